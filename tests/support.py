@@ -7,15 +7,26 @@ import inspect
 import math
 import os
 import pkgutil
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 import wrackline
+from tests.awkward_data import arrow_table
 from wrackline.sources.tables import SCHEMAS
 
+# Settings under which even a small input is shuffled into several partitions, far from UTC.
+SPREAD_OUT = {
+    "spark.sql.shuffle.partitions": "3",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.files.maxPartitionBytes": "16k",
+    "spark.sql.session.timeZone": "Pacific/Kiritimati",
+}
+
 _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string"}
 
 
@@ -42,8 +53,8 @@ def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def rows_of(frame: DataFrame) -> list[tuple]:
-    return in_order(map(tuple, frame.collect()))
+def rows_of(result: DataFrame) -> list[tuple]:
+    return in_order(map(tuple, result.collect()))
 
 
 def in_order(rows: Iterable[tuple]) -> list[tuple]:
@@ -67,8 +78,41 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
         assert all(same), f"{got} != {wanted}"
 
 
-def assert_matches_sql(frame: DataFrame, folder: str, sql: str) -> None:
+def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
     expected = duckdb_over(folder).sql(sql)
     types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
-    assert frame.dtypes == list(zip(expected.columns, types))
-    assert_same_rows(map(tuple, frame.collect()), expected.fetchall())
+    assert result.dtypes == list(zip(expected.columns, types))
+    assert_same_rows(map(tuple, result.collect()), expected.fetchall())
+
+
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    session = spark.newSession()
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    return session
+
+
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    names = [column.split()[0] for column in schema.split(", ")]
+    return spark.createDataFrame(arrow_table([dict(zip(names, row, strict=True)) for row in rows], schema))
+
+
+def raw_samples(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:
+    """Raw samples numbered from 1, in which the fields that are not given are null."""
+    return spark.createDataFrame(arrow_table(numbered(rows), SCHEMAS["plastic_samples"]))
+
+
+def numbered(samples: Iterable[dict]) -> list[dict]:
+    return [{"sample_id": number} | sample for number, sample in enumerate(samples, start=1)]
+
+
+def evaluate(spark: SparkSession, expression: Callable[[Column], Column], values: Iterable, kind: str = "string") -> list:
+    """The expression's result for each value, in order."""
+    inputs = frame(spark, f"place int, value {kind}", enumerate(values)).repartition(1)
+    return [row[1] for row in sorted(inputs.select("place", expression(F.col("value"))).collect())]
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan with which Spark ends up computing the rows."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]

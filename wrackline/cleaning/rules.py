@@ -102,14 +102,18 @@ def clean_value(field: str) -> Column:
     return finite(F.col(field))
 
 
+def clean_values(raw: DataFrame, keep: tuple[str, ...] = (), fields: tuple[str, ...] = SAMPLE_FIELDS) -> DataFrame:
+    """Like :func:`clean_samples`, but the labels stay raw."""
+    return raw.select(*keep, *[field if field in LABELS else clean_value(field).alias(field) for field in fields])
+
+
 def clean_samples(raw: DataFrame, keep: tuple[str, ...] = (), fields: tuple[str, ...] = SAMPLE_FIELDS) -> DataFrame:
     """One clean row per raw sample: the ``keep`` columns as they are, then the cleaned ``fields``.
 
     Labels are standardized, dates parsed, NaN and infinities made null, and missing depths filled
     by method. No row is dropped and no unit converted. All other columns are left out.
     """
-    values = [field if field in LABELS else clean_value(field).alias(field) for field in fields]
-    return clean_labels(raw.select(*keep, *values))
+    return clean_labels(clean_values(raw, keep, fields))
 
 
 def clean_species(raw: DataFrame) -> DataFrame:

@@ -49,23 +49,26 @@ def date_literal(day: date) -> Column:
     return F.lit(day.isoformat()).cast("date")
 
 
-def _read_forms(text: Column, *forms: str) -> Column:
-    as_iso = [
-        F.when(text.rlike(pattern), F.regexp_replace(text, pattern, "${year}-${month}-${day}"))
-        for pattern in map(whole_text, forms)
-    ]
-    return plausible_date(F.coalesce(*as_iso))
+def _rewritten(text: Column, form: str) -> Column:
+    """The text as ``year-month-day`` if it has this form, or null."""
+    pattern = whole_text(form)
+    return F.when(text.rlike(pattern), F.regexp_replace(text, pattern, "${year}-${month}-${day}"))
 
 
 def parse_date(text: Column) -> Column:
     """The day that a text names in one of the accepted forms, or null. Times of day are dropped."""
-    return F.coalesce(_read_forms(text, *_FORMS), _read_forms(text, _DAY_FIRST))
+    # Most texts have the first form and no padding. Moving their year is cheaper than a rewrite.
+    year_moved = F.concat_ws("-", F.substring(text, -4, 4), F.substring_index(text, "-", 2))
+    usual = F.when(text.rlike(rf"\A{_FORMS[0]}\z"), year_moved)
+    month_first = F.coalesce(usual, *[_rewritten(text, form) for form in _FORMS])
+    return F.coalesce(plausible_date(month_first), plausible_date(_rewritten(text, _DAY_FIRST)))
 
 
 def date_form(text: Column) -> Column:
     """The number, 1 to 6, of the form in which :func:`parse_date` reads the text, or null."""
-    forms = enumerate([*_FORMS, _DAY_FIRST], start=1)
-    return F.coalesce(*[F.when(_read_forms(text, form).isNotNull(), number) for number, form in forms])
+    fits = [F.when(text.rlike(whole_text(form)), number) for number, form in enumerate(_FORMS, start=1)]
+    is_swapped = text.rlike(whole_text(_DAY_FIRST)) & plausible_date(_rewritten(text, _FORMS[1])).isNull()
+    return F.when(parse_date(text).isNotNull(), F.when(is_swapped, len(_FORMS) + 1).otherwise(F.coalesce(*fits)))
 
 
 def date_key(day: Column) -> Column:

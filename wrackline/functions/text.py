@@ -16,6 +16,9 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
+_PLAIN_WORDS = r"\A[A-Za-z ]*+\z"
+_PLAIN_TITLE = r"\A[A-Z][a-z]*+(?: [A-Z][a-z]*+)*+\z"
+
 _PRIVATE_USE = "".join(chr(0xE000 + place) for place in range(len(WHITE_SPACE)))
 
 # Latin, Greek and Cyrillic letters that carry an accent, and the same letters without it.
@@ -51,7 +54,8 @@ def title_case(text: Column) -> Column:
     """
     fenced = F.regexp_replace(text, r"\P{L}", "_$0 ")
     general = F.regexp_replace(F.initcap(fenced), r"_(\P{L}) ", "$1")
-    return F.when(text.rlike("[^A-Za-z ]"), general).otherwise(F.initcap(text))
+    # The two usual cases cost a fraction of the general one.
+    return F.when(text.rlike(_PLAIN_TITLE), text).when(text.rlike(_PLAIN_WORDS), F.initcap(text)).otherwise(general)
 
 
 def respell(text: Column, spellings: Mapping[str, str]) -> Column:

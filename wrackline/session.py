@@ -4,22 +4,32 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A refresh runs hundreds of small stages, many of them alike. By default Spark forgets their
+    # compiled code after a hundred, and compiles it again for every restarted stream.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
-def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session, or return the running one. Without ``master``, spark-submit decides."""
-    conf = SparkConf().setAppName("wrackline").setAll([*DEFAULT_SETTINGS.items(), *(settings or {}).items()])
+def build_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None, memory: str | None = None
+) -> SparkSession:
+    """Start a session, or return the running one.
+
+    ``memory`` is the heap of a local session. What is left out is for spark-submit to decide.
+    """
+    builder = SparkSession.builder.appName("wrackline").config(map={**DEFAULT_SETTINGS, **(settings or {})})
     if master:
-        conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+        builder = builder.master(master)
+    if memory:
+        builder = builder.config("spark.driver.memory", memory)
+    return builder.getOrCreate()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
