@@ -9,7 +9,8 @@ from wrackline.cleaning.rules import clean_species
 from wrackline.fields import POSITION
 from wrackline.operators.frames import melt
 from wrackline.operators.joins import lookup
-from wrackline.operators.ranking import rows_in_tiles, running_total
+from wrackline.operators.quantiles import TILE_ENDS, values_at
+from wrackline.operators.ranking import running_total
 from wrackline.reports.observations import RawObservations
 from wrackline.sources.scratch import materialize
 
@@ -45,7 +46,7 @@ def correlations(means: DataFrame) -> DataFrame:
     """
     points = materialize(_rounded(means))
     values = melt(points, _AXES, "value", keep=["unit"]).groupBy("unit", "column_name", "value").count()
-    spans = running_total(values, ["value"], F.col("count"), within=["unit", "column_name"])
+    spans = running_total(values, ["value"], "count", within=["unit", "column_name"])
     ranks = materialize(spans.selectExpr("unit", "column_name", "value", "weight_before + (count + 1) / 2 AS rank"))
     for axis in _AXES:
         own = ranks.where(F.col("column_name") == axis).selectExpr("unit", f"value AS {axis}", f"rank AS {axis}_rank")
@@ -63,16 +64,22 @@ def critical_locations(means: DataFrame) -> DataFrame:
     ``zone_kind`` is ``high_high`` for the richest quartile and ``low_high`` for the poorest.
     Quartiles have equal sizes, so ties at an edge are split by position.
     """
-    points = _rounded(means).withColumn("means", F.struct(*_AXES))
-    values = melt(points, _AXES, "value", keep=["unit", *POSITION, "means"])
-    placed = running_total(values, ["value", *POSITION], F.lit(1), within=["unit", "column_name"])
-
-    before, total = F.col("weight_before"), F.col("weight_total")
-    end = F.when(before >= rows_in_tiles(total, 3), "high").when(before < rows_in_tiles(total, 1), "low")
-    extremes = placed.withColumn("end", end).dropna(subset="end").groupBy("unit", *POSITION, "means")
-    ends = extremes.agg(*[F.expr(f"count_if(column_name = '{axis}' AND end = 'high') > 0 AS high_{axis}") for axis in _AXES], F.count("*").alias("n_ends"))
-    return ends.where("n_ends = 2 AND high_avg_measurement").selectExpr(
-        "unit", *POSITION, "means.*", "IF(high_avg_species, 'high_high', 'low_high') AS zone_kind"
+    points = materialize(_rounded(means))
+    values = melt(points, _AXES, "value", keep=["unit", *POSITION])
+    ends = values_at(values, ["unit", "column_name"], ["value", *POSITION], TILE_ENDS)
+    per_unit = [F.expr(f"max({end}) FILTER (WHERE column_name = '{axis}') AS {axis}_{end}") for axis in _AXES for end in TILE_ENDS]
+
+    def is_beyond(axis: str, end: str) -> Column:
+        last = f"{axis}_{end}"
+        return F.expr(f"({axis}, latitude, longitude) > ({last}.value, {last}.latitude, {last}.longitude)")
+
+    kind = F.when(is_beyond("avg_species", "third_end"), "high_high")
+    kind = kind.when(~is_beyond("avg_species", "first_end"), "low_high")
+    return (
+        lookup(points, ends.groupBy("unit").agg(*per_unit), ["unit"], "inner")
+        .where(is_beyond("avg_measurement", "third_end"))
+        .select(*points.columns, kind.alias("zone_kind"))
+        .dropna(subset="zone_kind")
     )
 
 

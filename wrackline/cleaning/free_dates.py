@@ -20,8 +20,11 @@ _MONTH_NUMBERS = {
     name[:length]: number for number, name in enumerate(_MONTH_NAMES, 1) for length in range(3, len(name) + 1)
 }
 
+_DAY = f"(?<day>{DAY})"
+_MONTH = f"(?<month>{MONTH})"
 _NAME = f"(?<month>{'|'.join(_MONTH_NUMBERS)})"
-_ANY_YEAR = r"(?<year>\d{4}|\d\d)"
+_YEAR = f"(?<year>{YEAR})"
+_ANY_YEAR = rf"(?<year>{YEAR}|\d\d)"
 
 # What a text may hold besides its date: a time of day, a weekday, an ordinal's ending, "of".
 _NOISE = (
@@ -33,18 +36,18 @@ _SEPARATORS = r"[\p{IsWhite_Space},./'-]+|(?<=\d)(?=[a-z])|(?<=[a-z])(?=\d)"
 
 # The layouts that are tried, in order. As in the accepted forms, the month comes first if it can.
 _LAYOUTS = {
-    "day name year": f"{DAY} {_NAME} {_ANY_YEAR}",
-    "name day year": f"{_NAME} {DAY} {_ANY_YEAR}",
-    "year name day": f"{YEAR} {_NAME} {DAY}",
-    "year month day": f"{YEAR} {MONTH} {DAY}",
-    "month day year": f"{MONTH} {DAY} {_ANY_YEAR}",
-    "day month year": f"{DAY} {MONTH} {_ANY_YEAR}",
-    "eight digits": rf"{YEAR}(?<month>\d\d)(?<day>\d\d)",
-    "name year": f"{_NAME} {YEAR}",
-    "year name": f"{YEAR} {_NAME}",
-    "month year": f"{MONTH} {YEAR}",
-    "year month": f"{YEAR} {MONTH}",
-    "year": YEAR,
+    "day name year": f"{_DAY} {_NAME} {_ANY_YEAR}",
+    "name day year": f"{_NAME} {_DAY} {_ANY_YEAR}",
+    "year name day": f"{_YEAR} {_NAME} {_DAY}",
+    "year month day": f"{_YEAR} {_MONTH} {_DAY}",
+    "month day year": f"{_MONTH} {_DAY} {_ANY_YEAR}",
+    "day month year": f"{_DAY} {_MONTH} {_ANY_YEAR}",
+    "eight digits": rf"{_YEAR}(?<month>\d\d)(?<day>\d\d)",
+    "name year": f"{_NAME} {_YEAR}",
+    "year name": f"{_YEAR} {_NAME}",
+    "month year": f"{_MONTH} {_YEAR}",
+    "year month": f"{_YEAR} {_MONTH}",
+    "year": _YEAR,
 }
 
 # Where two-digit years end when no date is readable: the POSIX convention.

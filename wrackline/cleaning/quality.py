@@ -2,25 +2,22 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wrackline.fields import MAX_LENGTHS, SAMPLE_FIELDS
+from wrackline.cleaning.rules import clean_samples, clean_value
+from wrackline.fields import LABELS, POSITION, SAMPLE_FIELDS, too_long
 from wrackline.functions.dates import whole_text
 from wrackline.functions.geo import is_on_map
-from wrackline.operators.concurrency import run_together
 from wrackline.operators.joins import lookup
-from wrackline.sources.scratch import materialize, scratch_scope
+from wrackline.sources.scratch import materialize
 from wrackline.sources.store import changing
 
 SOUND_SAMPLES = "sound_samples"
 QUARANTINED_SAMPLES = "quarantined_samples"
 
 _BOUND = r"\d++(?:\.\d++)?"
-_CLASS_RANGE = whole_text(f"(?:{_BOUND}-{_BOUND}|>=?{_BOUND})")
+_CLASS_RANGE = whole_text(f"{_BOUND}-{_BOUND}", f">=?{_BOUND}")
 
 
 def defects() -> Column:
@@ -33,32 +30,34 @@ def defects() -> Column:
         "no_date": F.col("full_date").isNull(),
         "no_measurement": measurement.isNull(),
         "negative_measurement": measurement < 0,
-        "label_too_long": reduce(or_, [F.length(label) > limit for label, limit in MAX_LENGTHS.items()]),
+        "label_too_long": F.expr(too_long(LABELS)),
     }
-    reasons = F.array(*[F.when(applies, reason) for reason, applies in tests.items()])
-    return F.array_except(reasons, F.array(F.lit(None).cast("string")))
+    return F.array_compact(F.array(*[F.when(applies, reason) for reason, applies in tests.items()]))
 
 
 def separate_defective(samples: DataFrame, store: str) -> None:
     """Publish the sound samples and, in a quarantine beside them, the others with their ``reasons``."""
-    spark = samples.sparkSession
-    with scratch_scope(spark), changing(spark, store) as change:
-        checked = materialize(samples.withColumn("reasons", defects()))
-        run_together(
-            spark,
-            lambda: change.replace(SOUND_SAMPLES, checked.where("size(reasons) = 0").drop("reasons")),
-            lambda: change.replace(QUARANTINED_SAMPLES, checked.where("size(reasons) > 0")),
-        )
+    checked = samples.withColumn("reasons", defects())
+    table = F.when(F.size("reasons") == 0, SOUND_SAMPLES).otherwise(QUARANTINED_SAMPLES)
+    with changing(samples.sparkSession, store) as change:
+        change.clear()
+        change.append_split(checked, table, {SOUND_SAMPLES: samples.columns, QUARANTINED_SAMPLES: checked.columns})
 
 
-def find_copies(samples: DataFrame) -> DataFrame:
-    """The clean samples that equal another in all 13 fields, each with its group's first id and size.
+def find_copies(raw: DataFrame) -> DataFrame:
+    """The samples that equal another in all 13 clean fields, each with its group's first id and size.
 
-    Groups are counted by an aggregate and joined back, because a window would send every copy of
-    a much-repeated sample to the same task.
+    Copies agree in position and measurement, which few other samples do. Only samples that share a
+    hash of those numbers are therefore cleaned and compared in full. Groups are counted by an
+    aggregate and joined back, because a window would send all copies of a sample to the same task.
     """
+    numbers = F.xxhash64(*map(clean_value, (*POSITION, "measurement")))
+    raw = raw.select("sample_id", *SAMPLE_FIELDS, numbers.alias("numbers"))
+    shared = raw.groupBy("numbers").count().where("count > 1").select("numbers")
+    suspects = materialize(clean_samples(lookup(raw, shared, ["numbers"], "left_semi"), keep=("sample_id",)))
+
     # In a struct, null equals null.
-    content = materialize(samples).select("sample_id", F.struct(*SAMPLE_FIELDS).alias("content"))
+    content = suspects.select("sample_id", F.struct(*SAMPLE_FIELDS).alias("content"))
     groups = (
         content.groupBy("content")
         .agg(F.min("sample_id").alias("first_sample_id"), F.count("*").alias("n_in_group"))

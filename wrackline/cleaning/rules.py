@@ -62,6 +62,14 @@ DEPTH_BANDS = ("0–5m", "5–20m", "20–50m", "50–200m", "200m+")
 UNKNOWN_DEPTH = "Unknown"
 
 
+def _compiled_apart(rule: Column) -> Column:
+    """The same value, from a generated method of its own, which Spark gives any expression it meets twice.
+
+    In one method, all rules together pass the size that the JVM compiles, and run three times slower.
+    """
+    return F.least(rule, rule)
+
+
 @cache
 def _label_steps(label: str) -> tuple[Column, ...]:
     """A label's rules in order. Each reads the result of the one before from the same column."""
@@ -72,7 +80,7 @@ def _label_steps(label: str) -> tuple[Column, ...]:
     if label in PLACEHOLDERS:
         steps.append(null_if_in(text, PLACEHOLDERS[label]))
     if label in TITLE_CASED:
-        steps.append(title_case(text))
+        steps.append(_compiled_apart(title_case(text)))
     if label in SPELLINGS:
         steps.append(respell(text, SPELLINGS[label]))
     return tuple(steps)
@@ -94,11 +102,12 @@ def clean_labels(rows: DataFrame) -> DataFrame:
 def clean_value(field: str) -> Column:
     """The clean date, coordinate, measurement or depth, as an expression over a raw sample."""
     if field == "full_date":
-        return parse_date(F.col(field))
+        return _compiled_apart(parse_date(F.col(field)))
     if field == "water_sample_depth":
         # Only case and padding separate a raw method from these, so it needs no title-casing.
         usual = constant({name.lower(): depth for name, depth in USUAL_DEPTHS.items()}, "map<string,double>")
-        return F.coalesce(finite(F.col(field)), F.try_element_at(usual, F.lower(strip(F.col("sampling_method")))))
+        by_method = F.try_element_at(usual, F.lower(strip(F.col("sampling_method"))))
+        return _compiled_apart(F.coalesce(finite(F.col(field)), by_method))
     return finite(F.col(field))
 
 

@@ -1,5 +1,7 @@
 """Names and types of the fields that samples and species estimates must have."""
 
+from collections.abc import Collection
+
 POSITION = ("latitude", "longitude")
 
 LABELS = (
@@ -25,3 +27,9 @@ HIGH_CLASSES = ("High", "Very High")
 
 # The longest value, in code points, that the warehouse accepts for each label.
 MAX_LENGTHS = {label: 64 if label == "concentration_class_range" else 255 for label in LABELS}
+
+
+def too_long(columns: Collection[str]) -> str:
+    """The SQL condition that a label among these columns exceeds its length limit."""
+    limits = [f"length({label}) > {limit}" for label, limit in MAX_LENGTHS.items() if label in columns]
+    return " OR ".join(limits) or "false"

@@ -9,39 +9,46 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Dates outside the range of nanosecond timestamps are treated as typing errors.
-EARLIEST_DATE = date(1677, 9, 22)
-LATEST_DATE = date(2262, 4, 11)
-
 SECONDS_PER_DAY = 24 * 60 * 60
+_NANOS_PER_DAY = SECONDS_PER_DAY * 10**9
 
-YEAR = r"(?<year>\d{4})"
-MONTH = r"(?<month>1[0-2]|0?[1-9])"
-DAY = r"(?<day>[12]\d|3[01]|0?[1-9])"
+YEAR = r"\d{4}"
+MONTH = r"(?:0?[1-9]|1[0-2])"
+DAY = r"(?:[12]\d|3[01]|0?[1-9])"
 _CLOCK_12 = r"(?:1[0-2]|0?[1-9]):[0-5]\d:[0-5]\d [AaPp][Mm]"
 _CLOCK_24 = r"(?:2[0-3]|[01]?\d):[0-5]\d:[0-5]\d"
 
-# The accepted forms, numbered from 1. No text fits two of them.
-_FORMS = (
-    f"{MONTH}-{DAY}-{YEAR}",
-    f"{MONTH}/{DAY}/{YEAR}",
-    f"{YEAR}-{MONTH}-{DAY}",
-    f"{MONTH}/{DAY}/{YEAR} {_CLOCK_12}",
-    f"{YEAR}-{MONTH}-{DAY} {_CLOCK_24}",
-)
-# The last form looks like the second, and applies only where that gives no date.
-_DAY_FIRST = f"{DAY}/{MONTH}/{YEAR}"
+# A text's first three numbers, and the ways to rearrange them into year, month and day.
+_THREE_NUMBERS = r"(?s)\A\D*+(\d++).(\d++).(\d++).*+"
+_MONTH_FIRST = "$3-$1-$2"
+_YEAR_FIRST = "$1-$2-$3"
+_DAY_FIRST = "$3-$2-$1"
+
+# The accepted forms, numbered from 1. The last looks like the second and applies only where that
+# gives no date. Apart from these two, no text fits more than one.
+_FORMS = {
+    f"{MONTH}-{DAY}-{YEAR}": _MONTH_FIRST,
+    f"{MONTH}/{DAY}/{YEAR}": _MONTH_FIRST,
+    f"{YEAR}-{MONTH}-{DAY}": _YEAR_FIRST,
+    f"{MONTH}/{DAY}/{YEAR} {_CLOCK_12}": _MONTH_FIRST,
+    f"{YEAR}-{MONTH}-{DAY} {_CLOCK_24}": _YEAR_FIRST,
+    f"{DAY}/{MONTH}/{YEAR}": _DAY_FIRST,
+}
 
 
-def whole_text(pattern: str) -> str:
-    """Anchor a regular expression so that only white space may surround the match."""
-    return rf"\A\p{{IsWhite_Space}}*+{pattern}\p{{IsWhite_Space}}*+\z"
+def whole_text(*patterns: str) -> str:
+    """A regular expression for a text that is one of the patterns, with only white space around it."""
+    return rf"\A\p{{IsWhite_Space}}*+(?:{'|'.join(patterns)})\p{{IsWhite_Space}}*+\z"
 
 
 def plausible_date(iso_text: Column) -> Column:
-    """A ``year-month-day`` text as a date, if that day exists and lies in the accepted range."""
-    day = iso_text.try_cast("date")
-    return F.when(day.between(date_literal(EARLIEST_DATE), date_literal(LATEST_DATE)), day)
+    """A ``year-month-day`` text as a date, if that day exists and lies from 1677-09-22 to 2262-04-11.
+
+    Those are the days that nanosecond timestamps can hold; any other is taken for a typing error.
+    """
+    # Comparing with both ends would compute the text three times. Overflow needs it only once.
+    nanos = F.try_multiply(F.unix_date(iso_text.try_cast("date")), F.lit(_NANOS_PER_DAY))
+    return F.date_from_unix_date((nanos / _NANOS_PER_DAY).cast("int"))
 
 
 def date_literal(day: date) -> Column:
@@ -49,26 +56,31 @@ def date_literal(day: date) -> Column:
     return F.lit(day.isoformat()).cast("date")
 
 
-def _rewritten(text: Column, form: str) -> Column:
-    """The text as ``year-month-day`` if it has this form, or null."""
-    pattern = whole_text(form)
-    return F.when(text.rlike(pattern), F.regexp_replace(text, pattern, "${year}-${month}-${day}"))
+def _has_order(text: Column, order: str) -> Column:
+    return text.rlike(whole_text(*[form for form in _FORMS if _FORMS[form] == order]))
+
+
+def _month_or_year_first(text: Column) -> Column:
+    order = F.when(_has_order(text, _YEAR_FIRST), _YEAR_FIRST).when(_has_order(text, _MONTH_FIRST), _MONTH_FIRST)
+    # Most texts have the first form and no padding. Moving their year is cheaper than a rewrite.
+    year_moved = F.concat_ws("-", F.substring_index(text, "-", -1), F.substring_index(text, "-", 2))
+    usual = F.when(text.rlike(r"\A\d\d?-\d\d?-\d{4}\z"), year_moved)
+    return plausible_date(usual.otherwise(F.regexp_replace(text, _THREE_NUMBERS, order)))
+
+
+def _day_first(text: Column) -> Column:
+    return plausible_date(F.when(_has_order(text, _DAY_FIRST), F.regexp_replace(text, _THREE_NUMBERS, _DAY_FIRST)))
 
 
 def parse_date(text: Column) -> Column:
     """The day that a text names in one of the accepted forms, or null. Times of day are dropped."""
-    # Most texts have the first form and no padding. Moving their year is cheaper than a rewrite.
-    year_moved = F.concat_ws("-", F.substring(text, -4, 4), F.substring_index(text, "-", 2))
-    usual = F.when(text.rlike(rf"\A{_FORMS[0]}\z"), year_moved)
-    month_first = F.coalesce(usual, *[_rewritten(text, form) for form in _FORMS])
-    return F.coalesce(plausible_date(month_first), plausible_date(_rewritten(text, _DAY_FIRST)))
+    return F.coalesce(_month_or_year_first(text), _day_first(text))
 
 
 def date_form(text: Column) -> Column:
     """The number, 1 to 6, of the form in which :func:`parse_date` reads the text, or null."""
-    fits = [F.when(text.rlike(whole_text(form)), number) for number, form in enumerate(_FORMS, start=1)]
-    is_swapped = text.rlike(whole_text(_DAY_FIRST)) & plausible_date(_rewritten(text, _FORMS[1])).isNull()
-    return F.when(parse_date(text).isNotNull(), F.when(is_swapped, len(_FORMS) + 1).otherwise(F.coalesce(*fits)))
+    first_fit = F.coalesce(*[F.when(text.rlike(whole_text(form)), number) for number, form in enumerate(_FORMS, 1)])
+    return F.when(_month_or_year_first(text).isNotNull(), first_fit).when(_day_first(text).isNotNull(), len(_FORMS))
 
 
 def date_key(day: Column) -> Column:

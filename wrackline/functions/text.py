@@ -16,7 +16,7 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
-_PLAIN_WORDS = r"\A[A-Za-z ]*+\z"
+_PLAIN_WORDS = r"\A[\p{L} ]*+\z"
 _PLAIN_TITLE = r"\A[A-Z][a-z]*+(?: [A-Z][a-z]*+)*+\z"
 
 _PRIVATE_USE = "".join(chr(0xE000 + place) for place in range(len(WHITE_SPACE)))
@@ -36,8 +36,9 @@ def quoted(name: str) -> str:
 
 def strip(text: Column) -> Column:
     """Remove surrounding white space, including the tabs and no-break spaces that ``trim`` keeps."""
-    # Two comparisons settle the usual case far faster than searching the list of spaces.
-    has_visible_ends = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
+    # A look at the first and last byte settles the usual case far faster than searching the list.
+    last_byte = F.substring(text.cast("binary"), -1, 1).cast("string")
+    has_visible_ends = (F.least(text, last_byte) > "!") & (F.greatest(text, last_byte) < "~")
     return F.when(has_visible_ends, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 

@@ -2,32 +2,51 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wrackline.operators.concurrency import run_each
+from wrackline.operators.frames import union_all
+from wrackline.operators.joins import fits_broadcast, null_safe_join
 from wrackline.operators.ranking import number_rows
+from wrackline.sources.scratch import materialize
 from wrackline.sources.store import Change
 from wrackline.warehouse.model import DATE, Dimension, table_schema
 from wrackline.warehouse.star import calendar
 
 
-def highest_id(change: Change, dimension: Dimension) -> int:
-    """The greatest id in a stored dimension, or 0 if it has no member."""
-    if dimension.table not in change.names:
-        return 0
-    return change.read(dimension.table).agg(F.max(dimension.key)).first()[0] or 0
-
-
-def add_members(change: Change, dimension: Dimension, samples: DataFrame) -> None:
-    """Append the members that clean samples name and the dimension lacks.
+def add_members(change: Change, dimensions: Sequence[Dimension], samples: DataFrame) -> None:
+    """Append the members that clean samples name and the dimensions lack.
 
-    Their ids continue without a gap, in the order of their natural keys.
+    Their ids continue without a gap, in the order of their natural keys. The dimensions are stacked
+    and handled together, so the number of shuffles does not depend on how many there are.
     """
-    stored = change.read(dimension.table, if_absent=table_schema(dimension.table))
-    fields = list(dimension.fields)
-    unseen = samples.select(*fields).dropna().distinct().join(stored, fields, "left").where(F.col(dimension.key).isNull())
-    if dimension == DATE:
-        members = calendar(unseen)
-    else:
-        members = number_rows(unseen.select(*fields), fields, dimension.key, after=highest_id(change, dimension))
-    change.append(dimension.table, members)
+    for dimension in dimensions:
+        if dimension.table not in change.names:
+            change.create(dimension.table, table_schema(dimension.table))
+    named = union_all(samples.selectExpr(f"'{each.table}' AS dim_name", *each.fields).dropna() for each in dimensions)
+    stored = union_all(
+        change.read(each.table).selectExpr(f"'{each.table}' AS dim_name", *each.fields, f"{each.key} AS id")
+        for each in dimensions
+    )
+    unseen = number_rows(_missing_from(stored, named.distinct()), named.columns, "place")
+
+    numbers = union_all([unseen.select("dim_name", "place"), stored.select("dim_name", "id")])
+    shifts = dict(numbers.groupBy("dim_name").agg(F.expr("coalesce(max(id), 0) + 1 - min(place)")).collect())
+
+    def append(dimension: Dimension) -> None:
+        own = unseen.where(F.col("dim_name") == dimension.table)
+        members = own.selectExpr(f"place + {shifts[dimension.table]} AS {dimension.key}", *dimension.fields)
+        change.append(dimension.table, calendar(members) if dimension == DATE else members)
+
+    run_each(change.spark, append, [each for each in dimensions if shifts.get(each.table) is not None])
+
+
+def _missing_from(stored: DataFrame, members: DataFrame) -> DataFrame:
+    if not fits_broadcast(stored):
+        # Picking out the few members in question lets a large dimension be scanned and not shuffled.
+        members = materialize(members)
+        stored = null_safe_join(stored, members, members.columns, "left_semi")
+    return null_safe_join(members, stored, members.columns, "left_anti")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wrackline.cleaning.rules import clean_samples
 from wrackline.fields import POSITION
-from wrackline.incremental.dimensions import add_members, highest_id
+from wrackline.incremental.dimensions import add_members
 from wrackline.incremental.samples import WITHDRAW, YEAR_TOTALS, SampleTable
 from wrackline.sources.scratch import scratch_path, scratch_scope
 from wrackline.sources.store import Snapshot, changing
@@ -40,8 +40,8 @@ def refresh_year_totals(spark: SparkSession, data_dir: str, store: str | None =
     """The stored count and total of every year, before and after the feed."""
     table = SampleTable(fields=("full_date", "measurement"), summaries=[YEAR_TOTALS])
     before, after = map(YEAR_TOTALS.read, _before_and_after(spark, data_dir, table, store))
-    years = before.toDF("year", "n_before", "total_before").join(after.toDF("year", "n_after", "total_after"), "year", "full")
-    return years.fillna(0, ["n_before", "n_after"])
+    before, after = before.toDF("year", "n_before", "total_before"), after.toDF("year", "n_after", "total_after")
+    return before.join(after, "year", "full").fillna(0, ["n_before", "n_after"])
 
 
 def extend_location_dimension(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
@@ -51,7 +51,7 @@ def extend_location_dimension(spark: SparkSession, data_dir: str, store: str | N
         with changing(spark, store) as change:
             change.replace(LOCATION.table, dim_location(spark, data_dir))
         with changing(spark, store) as change:
-            last_old_id = highest_id(change, LOCATION)
+            last_old_id = change.read(LOCATION.table).agg(F.max(LOCATION.key)).first()[0] or 0
             messages = read_table(spark, data_dir, "sample_feed").where(F.col("change_kind") != WITHDRAW)
-            add_members(change, LOCATION, clean_samples(messages, fields=POSITION))
+            add_members(change, [LOCATION], clean_samples(messages, fields=POSITION))
     return Snapshot(spark, store).read(LOCATION.table).withColumn("is_new", F.col(LOCATION.key) > last_old_id)

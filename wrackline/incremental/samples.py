@@ -27,6 +27,9 @@ WITHDRAW = "withdraw"
 
 TABLE = "samples"
 
+# What the table remembers of the message that decided a sample.
+_STAMP = ("last_message_id", "last_sent_at", "is_withdrawn")
+
 
 @dataclass(frozen=True)
 class Summary:
@@ -75,10 +78,12 @@ class SampleTable:
 
     def merge(self, change: Change, messages: DataFrame) -> None:
         """Apply raw messages. Each inserts, replaces or withdraws a sample unless a later one has been seen."""
-        proposed = materialize(self._deciding(messages))
+        proposed = materialize(self._deciding(messages), change.spark)
         stored = change.read(TABLE, if_absent=schema_of(proposed))
         known = stored.join(proposed.select("sample_id"), "sample_id", "left_semi")
-        compared = proposed.join(known.select("sample_id", F.struct("*").alias("old")), "sample_id", "left")
+        # Only summaries need to know what a message replaces.
+        old = F.struct(*_STAMP, *(self.fields if self.summaries else ())).alias("old")
+        compared = proposed.join(known.select("sample_id", old), "sample_id", "left")
         is_later = "(last_sent_at, last_message_id) > (old.last_sent_at, old.last_message_id)"
         accepted = materialize(compared.where(f"old.last_message_id IS NULL OR {is_later}"))
         if TABLE in change.names and accepted.isEmpty():
@@ -98,9 +103,7 @@ class SampleTable:
 
     def _deciding(self, messages: DataFrame) -> DataFrame:
         # An aggregate, not a window: each task passes on one message per sample, however busy it is.
-        latest = messages.groupBy("sample_id").agg(F.expr("max_by(struct(*), (sent_at, message_id)) AS message"))
-        stamped = latest.select("message.*").selectExpr(
-            "*", "message_id AS last_message_id", "sent_at AS last_sent_at", f"change_kind = '{WITHDRAW}' AS is_withdrawn"
-        )
-        stamp = ("last_message_id", "last_sent_at", "is_withdrawn")
-        return clean_samples(stamped, ("sample_id", *stamp), self.fields).select("sample_id", *self.fields, *stamp)
+        content = f"struct(message_id, sent_at, change_kind = '{WITHDRAW}', {', '.join(self.fields)})"
+        latest = messages.groupBy("sample_id").agg(F.expr(f"max_by({content}, (sent_at, message_id)) AS message"))
+        stamped = latest.select("sample_id", "message.*").toDF("sample_id", *_STAMP, *self.fields)
+        return clean_samples(stamped, ("sample_id", *_STAMP), self.fields).select("sample_id", *self.fields, *_STAMP)

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from wrackline.fields import NUMBER_FIELDS
 from wrackline.functions.numbers import parse_count, parse_number
-from wrackline.functions.text import quoted
 from wrackline.sources.csv_input import CsvFolder, read_header
 from wrackline.sources.scratch import materialize
 
@@ -78,9 +77,13 @@ SPECIES = Delivery(
     required={"latitude": "Latitude", "longitude": "Longitude", "species_count": "Species Count"},
 )
 
+QUARANTINE_COLUMNS = ("file_name", "record_text", "fault")
+
+_PARSERS = {**dict.fromkeys(NUMBER_FIELDS, parse_number), "species_count": parse_count}
+
 
 class Extract(NamedTuple):
-    """The typed rows of a delivery, and its malformed records as ``file_name``, ``record_text`` and ``fault``."""
+    """The typed rows of a delivery, and its malformed records with the columns of a quarantine."""
 
     accepted: DataFrame
     malformed: DataFrame
@@ -89,31 +92,25 @@ class Extract(NamedTuple):
 def extract(spark: SparkSession, path: str, delivery: Delivery, multi_line: bool = True) -> Extract:
     """Read the required fields of the CSV files under ``path``, finding them by their header names.
 
-    Text is kept exactly as sent. A number that cannot be read becomes null and its row stays.
+    Text is kept exactly as sent. A number that cannot be read becomes null and its row stays. Each
+    row gets a ``record_id``, which is unique but has gaps.
     """
     folder = CsvFolder(path, read_header(spark, path) or delivery.header, multi_line)
-    return split_malformed(materialize(typed_records(spark, folder, delivery)))
+    records = typed_records(spark, folder, delivery).withColumn("record_id", F.monotonically_increasing_id())
+    records = materialize(records)
+    return Extract(
+        accepted=records.where("fault IS NULL").drop(*QUARANTINE_COLUMNS),
+        malformed=records.where("fault IS NOT NULL").select(*QUARANTINE_COLUMNS),
+    )
 
 
 def typed_records(spark: SparkSession, folder: CsvFolder, delivery: Delivery, stream: bool = False) -> DataFrame:
-    """Every record with its required fields renamed and typed, malformed ones still among them."""
+    """Every record with its required fields renamed and typed. Those with a ``fault`` are malformed."""
     records = folder.read(spark, list(delivery.required.values()), stream)
-    fields = [_typed_field(field, heading) for field, heading in delivery.required.items()]
-    return records.select(*fields, "_fault", "_record", "_file")
-
-
-def split_malformed(records: DataFrame) -> Extract:
-    """Part the result of :func:`typed_records` in two."""
-    malformed = records.where("_fault IS NOT NULL")
-    return Extract(
-        accepted=records.where("_fault IS NULL").drop("_fault", "_record", "_file"),
-        malformed=malformed.selectExpr("_file AS file_name", "_record AS record_text", "_fault AS fault"),
-    )
+    records = records.toDF(*delivery.required, *QUARANTINE_COLUMNS)
+    return records.withColumns({field: _typed(field) for field in delivery.required if field in _PARSERS})
 
 
 @cache
-def _typed_field(field: str, heading: str) -> Column:
-    text = F.col(quoted(heading))
-    if field == "species_count":
-        return parse_count(text).alias(field)
-    return (parse_number(text) if field in NUMBER_FIELDS else text).alias(field)
+def _typed(field: str) -> Column:
+    return _PARSERS[field](F.col(field))

@@ -29,7 +29,7 @@ def _extracted(spark: SparkSession, data_dir: str, delivery: Delivery, quarantin
     accepted, malformed = extract(spark, folder, delivery)
     with changing(spark, quarantine or scratch_path(spark, "quarantine")) as change:
         change.replace(delivery.quarantine_table, malformed.unionByName(held_back))
-    return accepted
+    return accepted.drop("record_id")
 
 
 def extract_sample_csv(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:

@@ -26,11 +26,11 @@ _SETTING = "lower(marine_setting)"
 
 
 def _square(degrees: int) -> str:
-    return f"concat(rint(latitude / {degrees}) + 0, '/', rint(pmod(longitude, 360) / {degrees}))"
+    return f"concat(floor(latitude / {degrees}), '/', floor(pmod(longitude, 360) / {degrees}))"
 
 
 def _log_step(metres: str, steps_per_unit: int) -> str:
-    return f"rint(log1p(abs({metres})) * {steps_per_unit})"
+    return f"floor(log1p(abs({metres})) * {steps_per_unit} + 0.5)"
 
 
 def _circumstances(test_from: date) -> dict[str, str]:

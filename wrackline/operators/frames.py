@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wrackline.functions.text import quoted
+from wrackline.sources.tables import literal_table
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -28,3 +29,13 @@ def without_nulls(rows: DataFrame, column: str) -> DataFrame:
     It does not move one through ``explode``.
     """
     return rows.withColumn(column, F.explode(F.array(column))).where(F.col(column).isNotNull())
+
+
+def sums_for_each(
+    rows: DataFrame, by: Sequence[str], groups: Iterable[Sequence[str]], columns: Iterable[str]
+) -> DataFrame:
+    """Sum ``columns`` by some text columns. Each of the known ``groups`` gets a row, of zeros if need be."""
+    schema = ", ".join(f"{name} string" for name in by)
+    blanks = literal_table(rows.sparkSession, [dict(zip(by, group)) for group in groups], schema)
+    sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in columns]
+    return union_all([rows, blanks]).groupBy(*by).agg(*sums)

@@ -55,6 +55,16 @@ def lookup(
     return _cut_into_pieces(rows, pieces, "_piece").join(copies, [*keys, "_piece"], how).drop("_piece")
 
 
+def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A plain join in which null keys match each other. As with ``USING``, each key appears once."""
+    renamed = {key: f"_right_{key}" for key in keys}
+    matches = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
+    joined = left.join(right.withColumnsRenamed(renamed), matches, how)
+    if how == "full":
+        joined = joined.withColumns({key: F.coalesce(key, other) for key, other in renamed.items()})
+    return joined.drop(*renamed.values())
+
+
 def full_outer_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Many-to-many outer join in which null keys match each other and either side may be skewed.
 
@@ -104,9 +114,3 @@ def _copy_to_pieces(rows: DataFrame, pieces: Column, name: str) -> DataFrame:
 def _with_blank_partners(rows: DataFrame, others: DataFrame, keys: list[str]) -> DataFrame:
     own_keys, other_keys = rows.select(*keys).distinct(), others.select(*keys).distinct()
     return union_all([rows, null_safe_join(other_keys, own_keys, keys, "left_anti")])
-
-
-def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """A plain join in which null keys match: it compares structs of the keys, where null equals null."""
-    left, right = (side.withColumn("_key", F.struct(*keys)).drop(*keys) for side in (left, right))
-    return left.join(right, "_key", how).select("_key.*", "*").drop("_key")

@@ -1,12 +1,13 @@
-"""Exact quantiles of groups of any size.
+"""Exact quantiles and quartile edges of groups of any size.
 
-Spark's ``percentile`` gathers a whole group in one task, and a full sort shuffles every value. Here
-a first pass counts the values in narrow logarithmic buckets, which shows the bucket that holds each
-wanted place. A second pass sorts only the different values inside those buckets.
+Spark's ``percentile`` and ``ntile`` gather a whole group in one task, and a full sort shuffles every
+row. Here a first pass counts the rows in narrow logarithmic buckets, which shows the bucket that
+holds each wanted place. A second pass sorts only the different values inside those buckets.
 """
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -17,48 +18,72 @@ from wrackline.operators.ranking import running_total
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
+# Where SQL's NTILE(4) ends its first and its third tile, as places for :func:`values_at`.
+TILE_ENDS = {"first_end": "ceil(n_values * 0.25) - 1", "third_end": "ceil(n_values * 0.75) - 1"}
+
 _BUCKETS_PER_LOG_UNIT = 64
-# Above the negated logarithm of the smallest double, so that buckets order like their values.
-_LOG_OFFSET = 750
+# Above the logarithm of any double and of its inverse, so that buckets order like their values.
+_LOG_LIMIT = 750
+
 
+def values_at(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], places: Mapping[str, str], weight: str = "1"
+) -> DataFrame:
+    """Per group, ``n_values`` and what stands at each of ``places`` when its rows ascend by ``order``.
 
-def values_at(rows: DataFrame, by: Sequence[str], value: str, places: Mapping[str, str]) -> DataFrame:
-    """Per group, ``n_values`` and the value at each of ``places`` in ascending order.
+    A place counts from 0 and is a SQL expression over ``n_values``. A row fills ``weight`` places.
+    Each answer is a struct of the ``order`` columns and ``n_before``: how many earlier places hold
+    the very same values.
 
-    A place counts from 0 and is a SQL expression over ``n_values``. Values must be finite; rows with
-    a null in ``by`` or ``value`` are ignored. ``rows`` is read twice.
+    The first two ``order`` columns must be numbers, and nulls come first. Rows with a null in ``by``
+    are ignored. ``rows`` is read twice.
     """
-    bucket = f"signum({value}) * floor(({_LOG_OFFSET} + ln(abs({value}))) * {_BUCKETS_PER_LOG_UNIT})"
-    rows = rows.select(*by, value).dropna().withColumn("_bucket", F.expr(f"coalesce(int({bucket}), 0)"))
+    # Rows without a value go below all others, and the next column spreads them over buckets.
+    below_all = f"{_bucket(order[1]) if order[1:] else 0} - {4 * _LOG_LIMIT * _BUCKETS_PER_LOG_UNIT}"
+    bucket = f"nvl2({order[0]}, {_bucket(order[0])}, {below_all}) AS _bucket"
+    rows = rows.selectExpr(*by, *order, bucket, f"{weight} AS _weight")
+    total = F.sum("_weight").alias("_weight")
 
     group = Window.partitionBy(*by)
-    buckets = rows.groupBy(*by, "_bucket").count().withColumns(
-        {"_below": F.sum("count").over(group.orderBy("_bucket")) - F.col("count"), "n_values": F.sum("count").over(group)}
+    buckets = rows.groupBy(*by, "_bucket").agg(total)
+    buckets = buckets.withColumns(
+        {
+            "_below": F.sum("_weight").over(group.orderBy("_bucket")) - F.col("_weight"),
+            "n_values": F.sum("_weight").over(group),
+        }
     )
-    is_wanted = " OR ".join(f"({place}) - _below BETWEEN 0 AND count - 1" for place in places.values())
-    inside = lookup(rows, buckets.where(is_wanted).drop("count"), [*by, "_bucket"], "inner")
-
-    counts = inside.groupBy(*by, "_below", "n_values", value).count()
-    spans = running_total(counts, [value], F.col("count"), within=[*by, "_below"])
-    picks = [
-        F.expr(f"max(IF(({place}) - _below - weight_before BETWEEN 0 AND count - 1, {value}, NULL)) AS {name}")
-        for name, place in places.items()
-    ]
+    is_wanted = " OR ".join(f"({place}) - _below BETWEEN 0 AND _weight - 1" for place in places.values())
+    inside = lookup(rows, buckets.where(is_wanted).drop("_weight"), [*by, "_bucket"], "inner")
+
+    values = inside.groupBy(*by, "_below", "n_values", *order).agg(total)
+    spans = running_total(values, order, "_weight", within=[*by, "_below"])
+    picks = []
+    for name, place in places.items():
+        n_before = f"({place}) - _below - weight_before"
+        answer = f"struct({', '.join(order)}, {n_before} AS n_before)"
+        picks.append(F.expr(f"max({answer}) FILTER (WHERE {n_before} BETWEEN 0 AND _weight - 1) AS {name}"))
     return spans.groupBy(*by, "n_values").agg(*picks)
 
 
 def interpolated_quantiles(
     rows: DataFrame, by: Sequence[str], value: str, shares: Mapping[str, float] = QUARTILES
 ) -> DataFrame:
-    """Per group, the value at place ``share * (n - 1)``, interpolated between its two neighbours."""
+    """Per group, the non-null value at place ``share * (n - 1)``, interpolated between its two neighbours."""
     places, blends = {}, []
     for name, share in shares.items():
-        place = f"{share}D * (n_values - 1)"
-        places |= {f"{name}_low": f"floor({place})", f"{name}_high": f"ceil({place})"}
-        blends.append(f"{name}_low + ({name}_high - {name}_low) * ({place} % 1) AS {name}")
-    return values_at(rows, by, value, places).selectExpr(*by, "n_values", *blends)
+        place, low, high = f"{share}D * (n_values - 1)", f"{name}_low", f"{name}_high"
+        places |= {low: f"floor({place})", high: f"ceil({place})"}
+        blends.append(f"{low}.{value} + ({high}.{value} - {low}.{value}) * ({place} % 1) AS {name}")
+    return values_at(rows.dropna(subset=value), by, [value], places).selectExpr(*by, "n_values", *blends)
 
 
 def cut_offs(rows: DataFrame, by: Sequence[str], value: str, shares: Mapping[str, float]) -> DataFrame:
-    """Per group, the smallest value that has at least the given share of the values at or below it."""
-    return values_at(rows, by, value, {name: f"ceil({share}D * n_values) - 1" for name, share in shares.items()})
+    """Per group, the smallest value that has at least the given share of the non-null values at or below it."""
+    places = {name: f"ceil({share}D * n_values) - 1" for name, share in shares.items()}
+    found = values_at(rows.dropna(subset=value), by, [value], places)
+    return found.selectExpr(*by, *[f"{name}.{value} AS {name}" for name in shares])
+
+
+def _bucket(number: str) -> str:
+    logarithm = f"ln(least(abs({number}), {sys.float_info.max}D))"
+    return f"coalesce(signum({number}) * floor(({_LOG_LIMIT} + {logarithm}) * {_BUCKETS_PER_LOG_UNIT}), 0)"

@@ -15,7 +15,9 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wrackline.functions.bitmaps import ids_up_to, word_number, word_of
 from wrackline.functions.literals import constant
+from wrackline.operators.joins import null_safe_join
 from wrackline.session import shuffle_partitions
 from wrackline.sources.scratch import materialize
 
@@ -45,42 +47,46 @@ def number_rows(rows: DataFrame, order: Order, name: str, after: int = 0) -> Dat
     arranged = rows.orderBy(*order) if order else rows
     blocks = materialize(arranged.withColumns({"_block": F.spark_partition_id(), "_place": place_in_partition()}))
     number = F.col("_place") + (after + 1)
-    if len(blocks.inputFiles()) > 1:
+    if _has_several(blocks):
         number += _rows_before_block(dict(blocks.groupBy("_block").count().collect()))
     return blocks.select(number.alias(name), *rows.columns)
 
 
+def number_by_key(rows: DataFrame, key: str, name: str) -> DataFrame:
+    """Like :func:`number_rows`, for the order of an integer ``key`` that is unique and never null.
+
+    The rows are neither sorted nor stored: only a bitmap of their keys is. No word of it has more
+    than 64 rows, so joining it back cannot be skewed. ``rows`` is read twice.
+    """
+    keyed = rows.withColumn("_word_no", word_number(key))
+    words = keyed.groupBy("_word_no").agg(word_of(key).alias("_word"), F.count("*").alias("_size"))
+    complaint = F.raise_error(f"{key} is null or repeated in some rows")
+    checked = words.withColumn("_size", F.when(F.bit_count("_word") == F.col("_size"), F.col("_size")).otherwise(complaint))
+    counted = materialize(running_total(checked, ["_word_no"], "_size").select("_word_no", "_word", "weight_before"))
+    number = F.col("weight_before") + ids_up_to(key, "_word")
+    return keyed.join(counted, "_word_no").select(number.alias(name), *rows.columns)
+
+
 def ranked(rows: DataFrame, order: Order) -> DataFrame:
     """All rows with their ``rank_no`` in ``order``, for rankings that have no limit."""
     return number_rows(rows, order, "rank_no").withColumn("rank_no", F.col("rank_no").cast("int"))
 
 
-def running_total(rows: DataFrame, order: Order, weight: Column, within: Sequence[str] = ()) -> DataFrame:
-    """Add ``weight_before``, the weight of all earlier rows, and ``weight_total``, that of all rows.
+def running_total(rows: DataFrame, order: Order, weight: str, within: Sequence[str] = ()) -> DataFrame:
+    """Add ``weight_before``: the sum of the column ``weight`` over all earlier rows.
 
-    Both start anew in each group of ``within``. A group may span any number of tasks.
+    It starts anew in each group of ``within``. A group may span any number of tasks.
     """
     blocks = materialize(rows.orderBy(*within, *order).withColumn("_block", F.spark_partition_id()))
-    blocks = blocks.withColumn("_part", F.struct(*within, "_block"))
-
-    # A group has at most one part per partition, so this window is small whatever the data.
-    group = Window.partitionBy(*[F.col("_part")[name] for name in within])
-    parts = blocks.groupBy("_part").agg(F.sum(weight).alias("_weight"))
-    offsets = parts.select(
-        "_part",
-        (F.sum("_weight").over(group.orderBy("_part._block")) - F.col("_weight")).alias("_offset"),
-        F.sum("_weight").over(group).alias("weight_total"),
-    )
-
-    so_far = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    before = F.col("_offset") + F.sum(weight).over(so_far) - weight
-    return blocks.join(offsets, "_part").select(*rows.columns, before.alias("weight_before"), "weight_total")
-
-
-def rows_in_tiles(total: Column, first: int, of: int = 4) -> Column:
-    """How many of ``total`` ordered rows SQL's ``NTILE(of)`` puts in its ``first`` tiles."""
-    spare = total % of
-    return (total - spare) / of * first + F.least(spare, F.lit(first))
+    part = [*within, "_block"]
+    before = _sum_before(weight, part, order)
+    if _has_several(blocks):
+        # A group has at most one part per partition, so this window is small whatever the data.
+        parts = blocks.groupBy(*part).agg(F.sum(weight).alias(weight))
+        offsets = parts.select(*part, _sum_before(weight, within, ["_block"]).alias("_offset"))
+        blocks = null_safe_join(blocks, offsets, part, "inner")
+        before += F.col("_offset")
+    return blocks.select(*rows.columns, before.alias("weight_before"))
 
 
 def repeat_rows(rows: DataFrame, times: str, name: str) -> DataFrame:
@@ -103,10 +109,19 @@ def repeat_rows(rows: DataFrame, times: str, name: str) -> DataFrame:
 
     # The task count follows the output. Left to itself, Spark would size it by the few input bytes.
     tasks = max(1, min(partitions, math.ceil(sum(sizes.values()) / (10 * RUN_ROWS))))
-    so_far = Window.partitionBy("_block").orderBy(*kept, "_start").rowsBetween(Window.unboundedPreceding, 0)
-    last = _rows_before_block(sizes) + F.sum("_length").over(so_far)
-    placed = runs.repartition(tasks, "_block").withColumn("_last", last)
-    return placed.select(F.expr("explode(sequence(_last - _length + 1, _last))").alias(name), *kept)
+    before = _rows_before_block(sizes) + _sum_before("_length", ["_block"], [*kept, "_start"])
+    placed = runs.repartition(tasks, "_block").withColumn("_before", before)
+    return placed.select(F.expr("explode(sequence(_before + 1, _before + _length))").alias(name), *kept)
+
+
+def _has_several(blocks: DataFrame) -> bool:
+    """Each block was written by a task of its own, so a single file is a single block."""
+    return len(blocks.inputFiles()) > 1
+
+
+def _sum_before(weight: str, within: Sequence[str], order: Order) -> Column:
+    so_far = Window.partitionBy(*within).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return F.sum(weight).over(so_far) - F.col(weight)
 
 
 def _rows_before_block(sizes: Mapping[int, int]) -> Column:

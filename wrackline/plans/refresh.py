@@ -68,7 +68,7 @@ def full_refresh(
             samples, species = run_together(
                 spark, lambda: take_in(samples_path, SAMPLES), lambda: take_in(species_path, SPECIES)
             )
-        warehouse.load(build_star(samples, species))
+        warehouse.load(build_star(samples.withColumnRenamed("record_id", "sample_id"), species))
 
     tables = warehouse.tables()
     write_reports(tables, outputs.reports, window)

@@ -20,8 +20,12 @@ MAX_MISSING = 10_000
 
 
 def preview(rows: DataFrame, key: str, n_rows: int = 20) -> DataFrame:
-    """The rows with the smallest ``key``, numbered, with NaN shown as null."""
-    return without_nan(top_ranked(rows, [key], n_rows, "row_no"))
+    """The rows with the smallest non-null ``key``, numbered, with NaN shown as null.
+
+    The keys are found first, so that the other columns are read only from the files that hold them.
+    """
+    last = rows.select(key).dropna().orderBy(key).limit(n_rows).agg(F.max(key)).first()[0]
+    return without_nan(top_ranked(rows.where(F.col(key) <= last), [key], n_rows, "row_no"))
 
 
 def describe_columns(rows: DataFrame) -> DataFrame:

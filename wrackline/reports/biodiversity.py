@@ -7,15 +7,16 @@ estimates has ``m * m * max(s, 1)`` pairs. They are never produced here, only co
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wrackline.cleaning.rules import on_map
 from wrackline.fields import MEASURES, POSITION
 from wrackline.functions.literals import constant
-from wrackline.operators.frames import union_all
+from wrackline.operators.frames import melt, union_all
 from wrackline.operators.joins import full_outer_join, lookup
-from wrackline.operators.ranking import ranked, repeat_rows, rows_in_tiles, running_total
+from wrackline.operators.quantiles import TILE_ENDS, values_at
+from wrackline.operators.ranking import ranked
 from wrackline.reports.observations import Observations
 from wrackline.sources.scratch import materialize
 
@@ -29,10 +30,8 @@ def paired_observations(data: Observations) -> DataFrame:
     A row stands for ``n_copies`` pairs: the number of samples at its location, and at least 1.
     """
     key = list(data.location_key)
-    sites = data.locations.join(data.estimates, key, "left").fillna({"n_estimates": 1})
-    estimates = repeat_rows(materialize(sites), "n_estimates", "row_no").drop("row_no")
-    samples = data.samples(*key, "region", "ocean", *MEASURES, "full_date").dropna(subset=key)
-    return full_outer_join(samples, estimates, key).selectExpr(
+    samples = data.coded(*key, "region", "ocean", *MEASURES, "full_date").dropna(subset=key)
+    return data.decode(full_outer_join(samples, data.located_estimates(), key)).selectExpr(
         "region",
         "ocean",
         "location_id",
@@ -52,12 +51,41 @@ def critical_pairs(data: Observations) -> DataFrame:
     ranks as low. Pairs without a region shape the quartiles but are not reported.
 
     The pairs of one location, region and species count lie side by side in both orders, and in the
-    same sequence. Each such run is handled as one weighted row: where it starts in either order
-    tells how much of it falls beyond a quartile's edge.
+    same sequence. Each such run is one weighted row. Only the runs in which a quartile ends are
+    looked for; any other lies wholly before or after them, so nothing needs a full sort.
     """
+    ties = [*data.location_key, "spelling", "species_count"]
+    runs = materialize(_runs_of_pairs(data))
+    values = melt(runs, ["pollution", "richness"], "value", keep=[*ties, "n_pairs"])
+    ends = values_at(values, ["column_name"], ["value", *ties], TILE_ENDS, weight="n_pairs")
+
+    def pairs_until(axis: str, end: str) -> Column:
+        """How many of a run's pairs lie at or before the end of a tile."""
+        last = F.col("ends")[axis][end]
+        own, other = F.struct(axis, *ties), F.struct(*[last[name] for name in ("value", *ties)])
+        return F.when(own < other, F.col("n_pairs")).when(own == other, last["n_before"] + 1).otherwise(0)
+
+    by_axis = ends.selectExpr(f"map_from_entries(collect_list((column_name, struct({', '.join(TILE_ENDS)}))))")
+    split = runs.dropna(subset="region").withColumn("ends", by_axis.scalar()).withColumns(
+        {
+            "not_polluted": pairs_until("pollution", "third_end"),
+            "not_rich": pairs_until("richness", "third_end"),
+            "poor": pairs_until("richness", "first_end"),
+        }
+    )
+    return split.groupBy("region").agg(
+        F.expr("bigint(sum(n_pairs - greatest(not_polluted, not_rich))) AS n_high_high"),
+        F.expr("bigint(sum(greatest(poor - not_polluted, 0))) AS n_low_high"),
+    )
+
+
+def _runs_of_pairs(data: Observations) -> DataFrame:
+    """``n_pairs`` per location, exact region ``spelling`` and species count, with the values that order them."""
     key = list(data.location_key)
-    sampled = data.coded(*key, "region", "measurement").dropna(subset=key).groupBy(*key, "region_code")
-    sampled = sampled.agg(F.count("*").alias("n"), F.count("measurement").alias("n_measured"), F.sum("measurement").alias("total"))
+    samples = lookup(data.coded(*key, "region", "measurement").dropna(subset=key), data.spellings("region"), ["region_code"])
+    sampled = samples.groupBy(*key, "spelling", "region").agg(
+        F.count("*").alias("n"), F.count("measurement").alias("n_measured"), F.sum("measurement").alias("total")
+    )
     location = Window.partitionBy(*key)
     sampled = sampled.withColumns(
         {
@@ -65,27 +93,11 @@ def critical_pairs(data: Observations) -> DataFrame:
             "pollution": F.try_divide(F.sum("total").over(location), F.sum("n_measured").over(location)),
         }
     )
-    runs = lookup(sampled.join(data.estimates, key, "left"), data.spellings("region"), ["region_code"])
     # At a busy location the number of pairs outgrows 64 bits long before the samples do.
     n_pairs = "CAST(n AS decimal(38, 0)) * n_at_location * coalesce(n_estimates, 1) AS n_pairs"
-    ties = [*key, "spelling", "species_count", "region_code"]
-    runs = runs.selectExpr(*ties, "region", "pollution", n_pairs)
-
-    runs = running_total(runs, ["species_count", *ties], F.col("n_pairs"))
-    runs = runs.withColumnRenamed("weight_before", "poorer").drop("weight_total")
-    runs = running_total(runs, ["pollution", *ties], F.col("n_pairs")).withColumnRenamed("weight_before", "cleaner")
-
-    # The three edges, as places counted from the start of the run.
-    lower_edge, upper_edge = (rows_in_tiles(F.col("weight_total"), first) for first in (1, 3))
-    polluted_from = F.greatest(upper_edge - F.col("cleaner"), F.lit(0))
-    rich_from = upper_edge - F.col("poorer")
-    poor_until = F.least(lower_edge - F.col("poorer"), "n_pairs")
-    overlaps = {
-        "n_high_high": F.col("n_pairs") - F.greatest(polluted_from, rich_from),
-        "n_low_high": poor_until - polluted_from,
-    }
-    counts = [F.sum(F.greatest(overlap, F.lit(0))).cast("bigint").alias(name) for name, overlap in overlaps.items()]
-    return runs.dropna(subset="region").groupBy("region").agg(*counts)
+    return sampled.join(data.estimates, key, "left").selectExpr(
+        *key, "spelling", "region", "species_count", "pollution", "double(species_count) AS richness", n_pairs
+    )
 
 
 def zones_high_high(pairs: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from wrackline.cleaning.rules import DEPTH_BANDS, UNKNOWN_DEPTH
 from wrackline.functions.dates import ALL_DATES, DateWindow
 from wrackline.functions.literals import constant
+from wrackline.operators.frames import without_nulls
 from wrackline.operators.joins import lookup
 from wrackline.operators.ranking import ranked, top_ranked
 from wrackline.reports.observations import Observations
@@ -25,6 +26,11 @@ _MEAN = "mean AS avg_microplastics"
 _TOTAL = "total AS total_microplastics"
 
 
+def _per_period(data: Observations, period: str, *by: str, window: DateWindow) -> DataFrame:
+    """Summaries of the dated samples. A plain filter would make the scan parse every date twice."""
+    return without_nulls(data.summarize(period, *by, window=window), period)
+
+
 def region_avg_top10(data: Observations, window: DateWindow = ALL_DATES, top: int = 10) -> DataFrame:
     """The regions with the highest mean measurement."""
     regions = data.summarize("region", window=window).dropna(subset="region")
@@ -33,8 +39,8 @@ def region_avg_top10(data: Observations, window: DateWindow = ALL_DATES, top: in
 
 def depth_band_avg(data: Observations, window: DateWindow = ALL_DATES) -> DataFrame:
     """Depth bands by mean measurement. This report writes the bands with plain hyphens."""
-    bands = data.summarize("depth_band", window=window).where(F.col("depth_band") != UNKNOWN_DEPTH)
-    bands = bands.selectExpr("replace(depth_band, '–', '-') AS depth_band", _MEAN, "n_samples")
+    label = f"replace(nullif(depth_band, '{UNKNOWN_DEPTH}'), '–', '-') AS depth_band"
+    bands = without_nulls(data.summarize("depth_band", window=window).selectExpr(label, _MEAN, "n_samples"), "depth_band")
     return top_ranked(bands, [F.desc("avg_microplastics"), "depth_band"], len(DEPTH_BANDS))
 
 
@@ -81,7 +87,7 @@ def class_by_region(data: Observations, window: DateWindow = ALL_DATES, top: int
 
 def year_trend(data: Observations, window: DateWindow = ALL_DATES) -> DataFrame:
     """Mean, total and count per year. ``is_peak`` marks the earliest year with the highest total."""
-    years = data.summarize("year", window=window).dropna(subset="year").selectExpr("year", _MEAN, _TOTAL, "n_samples")
+    years = _per_period(data, "year", window=window).selectExpr("year", _MEAN, _TOTAL, "n_samples")
     # Accepted dates span under 600 years, which bounds this window.
     place = F.row_number().over(Window.orderBy(F.desc("total_microplastics"), "year"))
     return years.withColumn("is_peak", (place == 1) & F.col("total_microplastics").isNotNull())
@@ -107,12 +113,12 @@ def organization_activity(data: Observations, window: DateWindow = ALL_DATES, ch
 
 def samples_per_year(data: Observations, window: DateWindow = ALL_DATES) -> DataFrame:
     """The number of samples in each year that has any."""
-    return data.summarize("year", window=window).dropna(subset="year").select("year", "n_samples")
+    return _per_period(data, "year", window=window).select("year", "n_samples")
 
 
 def methods_by_year(data: Observations, window: DateWindow = ALL_DATES) -> DataFrame:
     """How often each sampling method was used in each year, ranked within the year."""
-    return _rank_methods(data.summarize("year", "sampling_method", window=window).dropna(subset="year"), "year")
+    return _rank_methods(_per_period(data, "year", "sampling_method", window=window), "year")
 
 
 def methods_by_depth(data: Observations) -> DataFrame:
@@ -138,7 +144,7 @@ def monthly_trend(data: Observations, window: DateWindow = ALL_DATES) -> DataFra
 
     A month without samples has nulls, not zeros. Without any dated sample there are no rows.
     """
-    sampled = data.summarize("month", window=window).dropna(subset="month")
+    sampled = _per_period(data, "month", window=window)
     by_month = sampled.selectExpr("map_from_entries(collect_list((month, struct(mean, n_samples)))) AS figures")
     names = F.posexplode(constant(MONTH_NAMES, "array<string>")).alias("place", "month_name")
     return (

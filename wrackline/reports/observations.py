@@ -20,8 +20,8 @@ from wrackline.cleaning.rules import clean_labels, clean_species, clean_value, d
 from wrackline.fields import LABELS, NUMBER_FIELDS, POSITION
 from wrackline.functions.dates import ALL_DATES, DateWindow, date_key, key_date
 from wrackline.operators.concurrency import computed_once
-from wrackline.operators.frames import union_all
 from wrackline.operators.joins import lookup
+from wrackline.operators.ranking import repeat_rows
 from wrackline.sources.scratch import materialize
 from wrackline.warehouse.model import (
     CONCENTRATION,
@@ -32,7 +32,7 @@ from wrackline.warehouse.model import (
     SPECIES_FACT,
     Star,
 )
-from wrackline.warehouse.star import number_locations
+from wrackline.warehouse.star import locations_and_estimates
 
 _LABELS = (*LABELS, "country")
 
@@ -96,10 +96,12 @@ class Observations(ABC):
         A location without any may be absent, or present once with a null count.
         """
 
-    @property
     @abstractmethod
-    def locations(self) -> DataFrame:
-        """The location dimension, with the ``n_samples`` taken at each location."""
+    def located_estimates(self) -> DataFrame:
+        """One row per species row, with the ``location_id``, position and ``n_samples`` of its location.
+
+        A location without any is present once, with a null ``species_count``.
+        """
 
     @abstractmethod
     def with_position(self, rows: DataFrame) -> DataFrame:
@@ -151,20 +153,21 @@ class RawObservations(Observations):
 
     @property
     def estimates(self) -> DataFrame:
-        if self._species is None:
-            raise ValueError("this report needs species estimates as well as samples")
-        located = clean_species(self._species).dropna(subset=POSITION)
+        located = clean_species(self._raw_species()).dropna(subset=POSITION)
         return located.groupBy(*POSITION, "species_count").agg(F.count("*").alias("n_estimates"))
 
-    @computed_once
-    def locations(self) -> DataFrame:
-        sampled = self.coded(*POSITION).dropna().withColumn("is_sample", F.lit(True))
-        positions = union_all([sampled, self.estimates.select(*POSITION)])
-        return number_locations(positions.groupBy(*POSITION).agg(F.count("is_sample").alias("n_samples")))
+    def located_estimates(self) -> DataFrame:
+        _, estimates = locations_and_estimates(self._samples, self._raw_species())
+        return estimates.dropna(subset=LOCATION.key)
 
     def with_position(self, rows: DataFrame) -> DataFrame:
         return rows
 
+    def _raw_species(self) -> DataFrame:
+        if self._species is None:
+            raise ValueError("this report needs species estimates as well as samples")
+        return self._species
+
     def _stored_field(self, field: str) -> Column:
         if field in (*NUMBER_FIELDS, "full_date"):
             return clean_value(field)
@@ -200,20 +203,22 @@ class StarObservations(Observations):
         self._star = star
         self._samples = star[SAMPLE_FACT]
 
-    @computed_once
+    @property
     def estimates(self) -> DataFrame:
-        # The species fact repeats each estimate once per sample at its location.
-        facts = self._star[SPECIES_FACT].groupBy(LOCATION.key, "species_count").count()
-        return materialize(
-            facts.join(self.locations, LOCATION.key).selectExpr(
-                LOCATION.key, "species_count", "count DIV greatest(n_samples, 1) AS n_estimates"
-            )
-        )
+        return self._sites.select(LOCATION.key, "species_count", "n_estimates")
+
+    def located_estimates(self) -> DataFrame:
+        return repeat_rows(self._sites, "n_estimates", "row_no").drop("row_no")
 
     @computed_once
-    def locations(self) -> DataFrame:
-        counts = self._samples.groupBy(LOCATION.key).agg(F.count("*").alias("n_samples"))
-        return materialize(self._star[LOCATION.table].join(counts, LOCATION.key, "left").fillna({"n_samples": 0}))
+    def _sites(self) -> DataFrame:
+        """:attr:`estimates`, with each location's position and ``n_samples``."""
+        sampled = self._samples.groupBy(LOCATION.key).agg(F.count("*").alias("n_samples"))
+        locations = self._star[LOCATION.table].join(sampled, LOCATION.key, "left").fillna({"n_samples": 0})
+        facts = self._star[SPECIES_FACT].groupBy(LOCATION.key, "species_count").count()
+        # The species fact repeats each estimate once per sample at its location.
+        n_estimates = F.expr("count DIV greatest(n_samples, 1)")
+        return materialize(facts.join(locations, LOCATION.key).withColumn("n_estimates", n_estimates).drop("count"))
 
     def with_position(self, rows: DataFrame) -> DataFrame:
         return lookup(rows, self._star[LOCATION.table], self.location_key, "inner", stored=True)

@@ -19,7 +19,9 @@ from wrackline.sources.csv_output import read_csv_table, write_csv_table
 from wrackline.sources.scratch import materialize, scratch_path
 from wrackline.sources.store import changing
 from wrackline.sources.tables import read_table
-from wrackline.warehouse.queries import loaded_warehouse, raw_tables
+from wrackline.warehouse.model import REGION, SAMPLE_FACT
+from wrackline.warehouse.queries import raw_tables
+from wrackline.warehouse.star import build_mart
 
 COMPARED_WINDOWS = {
     "all": DateWindow(),
@@ -28,18 +30,18 @@ COMPARED_WINDOWS = {
     "between": DateWindow(date(2019, 3, 15), date(2021, 9, 1)),
 }
 
-# The region ranking as an analyst would write it against the warehouse's views.
+# The region ranking as an analyst would write it against the star. Either parameter may be null.
 TOP_REGIONS_SQL = """
 WITH per_member AS (
   SELECT region_id, count(*) AS n_samples, count(measurement) AS n_measured, sum(measurement) AS total
-  FROM fact_microplastics
+  FROM {fact_microplastics}
   WHERE (:start_date IS NULL OR date_id >= bigint(date_format(:start_date, 'yyyyMMdd')))
     AND (:end_date IS NULL OR date_id < bigint(date_format(:end_date, 'yyyyMMdd')))
   GROUP BY region_id
 ),
 best AS (
   SELECT region, try_divide(sum(total), sum(n_measured)) AS avg_microplastics, sum(n_samples) AS n_samples
-  FROM per_member JOIN shown_regions ON region_id = region_code
+  FROM per_member JOIN {shown_regions} ON region_id = region_code
   GROUP BY region
   ORDER BY avg_microplastics DESC, region
   LIMIT 10
@@ -159,12 +161,12 @@ def monthly_trend(spark: SparkSession, data_dir: str, start: date | None = None,
 def region_avg_date_windows(
     spark: SparkSession, data_dir: str, windows: Mapping[str, DateWindow] = COMPARED_WINDOWS
 ) -> DataFrame:
-    """Load a warehouse and run one parameterized SQL ranking of regions for several date windows."""
-    warehouse = loaded_warehouse(spark, data_dir)
-    StarObservations(warehouse.tables()).spellings("region").createOrReplaceTempView("shown_regions")
+    """Run one SQL ranking of regions against the star's tables, with each date window as its parameters."""
+    star = build_mart(read_table(spark, data_dir, "plastic_samples"), [REGION])
+    tables = {SAMPLE_FACT: star[SAMPLE_FACT], "shown_regions": StarObservations(star).spellings("region")}
 
     def ranking(name: str, window: DateWindow) -> DataFrame:
-        rows = warehouse.sql(TOP_REGIONS_SQL, {"start_date": window.start, "end_date": window.end})
+        rows = spark.sql(TOP_REGIONS_SQL, {"start_date": window.start, "end_date": window.end}, **tables)
         return rows.select(F.lit(name).alias("window_name"), "*")
 
     return union_all(ranking(name, window) for name, window in windows.items())

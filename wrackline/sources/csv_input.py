@@ -6,6 +6,7 @@ record's original text, which is checked against RFC 4180, so that such records
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wrackline.functions.literals import constant
-from wrackline.functions.text import null_if_in
+from wrackline.functions.text import quoted
 
 # The texts that stand for a missing value, besides the empty field.
 MISSING_MARKS = (
@@ -31,12 +32,9 @@ def is_well_quoted(record: Column) -> Column:
 
 
 def read_header(spark: SparkSession, path: str) -> tuple[str, ...] | None:
-    """The field names in the first record under ``path``, or None if there is no record."""
-    reader = spark.read.options(**_DIALECT, multiLine=True)
-    if reader.schema("first_field string").csv(path).isEmpty():
-        return None
-    first = spark.read.options(**_DIALECT, multiLine=True).csv(path).first()
-    return tuple(name or "" for name in first)
+    """The field names in the first line under ``path``, or None if there is no line."""
+    first = spark.read.text(path, recursiveFileLookup=True).where("value != ''").first()
+    return first and tuple(next(csv.reader([first.value])))
 
 
 @dataclass(frozen=True)
@@ -55,8 +53,8 @@ class CsvFolder:
         """One row per record, apart from empty ones and headers.
 
         The named ``fields`` are text, null where missing or beyond the end of a short record.
-        ``_fault`` is null unless the record is malformed; then ``_record`` and ``_file`` say what
-        it held and where it was found.
+        They are followed by the record's ``_file``, and by ``_record`` and ``_fault``, which are null
+        unless it is malformed.
         """
         absent = [name for name in fields if name not in self.header]
         if absent:
@@ -74,27 +72,31 @@ class CsvFolder:
         text = F.col("text")
         is_sound = text.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{0,{len(columns) - 1}}}+\z") & F.col("surplus").isNull()
         fault = F.when(is_sound, None).when(~is_well_quoted(text), "broken_quoting").otherwise("too_many_fields")
-        rewritten = F.to_csv(F.struct(*columns, "surplus"), {"escape": '"'})
+        # A record with exactly one field too many does fit, so its text has to be put together again.
+        rewritten = f"""to_csv(struct({', '.join(columns)}, surplus), map('escape', '"'))"""
+        marks = ", ".join(map(repr, MISSING_MARKS))
         places = {name: columns[self.header.index(name)] for name in fields}
         return (
             records.where(~self._is_header(columns, places))
             .withColumns({"_fault": fault, "_file": F.col("_metadata.file_path")})
-            .select(
-                *[null_if_in(F.col(column), MISSING_MARKS).alias(name) for name, column in places.items()],
-                "_fault",
-                F.when(F.col("_fault").isNotNull(), F.coalesce(text, rewritten)).alias("_record"),
+            .selectExpr(
+                *[f"IF({column} IN ({marks}), NULL, {column}) AS {quoted(name)}" for name, column in places.items()],
                 "_file",
+                f"nvl2(_fault, coalesce(text, {rewritten}), NULL) AS _record",
+                "_fault",
             )
         )
 
     def _is_header(self, columns: list[str], places: dict[str, str]) -> Column:
         """Whether a record is the header. One that orders the fields differently fails the job."""
-        values = F.array(*columns)
+        values = F.expr(f"array({', '.join(columns)})")
         wanted = constant(list(places), "array<string>")
-        is_reordered = (F.size(F.array_except(wanted, values)) == 0) & (F.array(*places.values()) != wanted)
+        in_their_places = F.expr(f"array({', '.join(places.values())})")
+        is_reordered = (F.size(F.array_except(wanted, values)) == 0) & (in_their_places != wanted)
         complaint = F.concat(F.lit("the fields are ordered differently in "), F.col("_metadata.file_path"))
+        header = constant([name or None for name in self.header], "array<string>")
         return (
             F.when(~F.coalesce(F.array_contains(values, next(iter(places))), F.lit(False)), False)
             .when(is_reordered, F.raise_error(complaint))
-            .otherwise((values == constant([name or None for name in self.header], "array<string>")) & F.expr("surplus IS NULL AND text IS NOT NULL"))
+            .otherwise((values == header) & F.expr("surplus IS NULL AND text IS NOT NULL"))
         )

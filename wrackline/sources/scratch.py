@@ -76,5 +76,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     """
     spark = spark or rows.sparkSession
     path = scratch_path(spark, "table")
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+    # Dictionaries pay off for labels. Ids and measurements overflow them, and are then encoded again.
+    plain = {f"parquet.enable.dictionary#{name}": False for name, kind in rows.dtypes if kind in ("bigint", "double")}
+    rows.write.options(**plain).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -10,12 +10,12 @@ from __future__ import annotations
 
 import json
 from bisect import bisect_left
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wrackline.functions.text import quoted
@@ -68,10 +68,14 @@ class Snapshot:
 
     def _newest_version(self) -> int:
         """Versions count from 1 without gaps, so bisection finds the last without listing them all."""
+
+        def is_absent(version: int) -> bool:
+            return not self._listing(version).exists()
+
         beyond = 1
-        while self._listing(beyond).exists():
+        while not is_absent(beyond):
             beyond *= 2
-        return bisect_left(range(beyond), True, beyond // 2 + 1, key=lambda version: not self._listing(version).exists()) - 1
+        return bisect_left(range(beyond), True, beyond // 2 + 1, key=is_absent) - 1
 
     def _entry(self, name: str) -> dict:
         if name not in self._tables:
@@ -103,6 +107,16 @@ class Change(Snapshot):
         """Add rows to a table, creating it if needed."""
         rows.write.parquet(self.new_folder(name, schema_of(rows)))
 
+    def append_split(self, rows: DataFrame, table: Column, columns: Mapping[str, Sequence[str]]) -> None:
+        """Add each row to the table that ``table`` names, in one pass. ``columns`` lists those of each table."""
+        folder = uuid4().hex
+        rows.withColumn("table", table).write.partitionBy("table").parquet(f"{self.root}/data/{folder}")
+        for name, own in columns.items():
+            if name not in self._tables:
+                self.create(name, schema_of(rows.select(*own)))
+            if SharedPath(self.spark, f"{self.root}/data/{folder}/table={name}").exists():
+                self._tables[name]["paths"].append(f"{folder}/table={name}")
+
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of a table."""
         self.create(name, schema_of(rows))
@@ -151,5 +165,5 @@ def schema_of(rows: DataFrame) -> str:
 
 
 def _relative(file_uri: str) -> str:
-    """``<table>/<folder>/<file>``. Versions hold relative paths, so that a store can be moved."""
+    """A file's path below ``data``. Versions hold relative paths, so that a store can be moved."""
     return "/".join(unquote(file_uri).split("/")[-3:])

@@ -23,6 +23,8 @@ ALERTS = "alerts"
 
 LOW, HIGH = 0.25, 0.75
 
+_ALERT_COLUMNS = ("message_id", "sample_id", "unit", "measurement", "avg_species", "zone_kind")
+
 
 def fix_thresholds(samples: DataFrame, species: DataFrame, store: str) -> None:
     """Store what counts as high in each unit, and the positions whose biodiversity is extreme.
@@ -33,11 +35,11 @@ def fix_thresholds(samples: DataFrame, species: DataFrame, store: str) -> None:
 
     def unit_cut_offs() -> DataFrame:
         measured = clean_samples(samples, fields=("unit", "measurement"))
-        return cut_offs(measured, ["unit"], "measurement", {"cut_off": HIGH}).drop("n_values")
+        return cut_offs(measured, ["unit"], "measurement", {"cut_off": HIGH})
 
     def watched_positions() -> DataFrame:
         positions = materialize(mean_species(species))
-        edges = cut_offs(positions, [], "avg_species", {"low": LOW, "high": HIGH}).select("low", "high")
+        edges = cut_offs(positions, [], "avg_species", {"low": LOW, "high": HIGH})
         low, high = edges.first() or (None, None)
         richness = F.col("avg_species")
         kind = F.when(richness >= high, "high_high").when(richness <= low, "low_high")
@@ -60,7 +62,8 @@ def raise_alerts(feed: DataFrame, store: str) -> DataStreamWriter:
     polluted = messages.join(limits, "unit").where("measurement >= cut_off").dropDuplicates(["message_id"])
 
     def append(change: Change, batch: DataFrame) -> None:
-        alerts = lookup(batch, change.read(WATCHED_POSITIONS), POSITION, "inner", stored=True)
-        change.append(ALERTS, alerts.select("message_id", "sample_id", "unit", "measurement", "avg_species", "zone_kind"))
+        watched = change.read(WATCHED_POSITIONS)
+        alerts = lookup(materialize(batch, change.spark), watched, POSITION, "inner", stored=True)
+        change.append(ALERTS, alerts.select(*_ALERT_COLUMNS))
 
     return into_store(polluted, store, append)

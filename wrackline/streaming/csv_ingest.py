@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wrackline.cleaning.rules import clean_samples
-from wrackline.intake.deliveries import SAMPLES, split_malformed, typed_records
-from wrackline.operators.concurrency import run_together
+from wrackline.fields import SAMPLE_FIELDS
+from wrackline.intake.deliveries import QUARANTINE_COLUMNS, SAMPLES, typed_records
 from wrackline.sources.csv_input import CsvFolder
 from wrackline.sources.store import Change
 from wrackline.streaming.sink import into_store
@@ -16,14 +17,11 @@ CLEAN_SAMPLES = "clean_samples"
 
 
 def ingest_csv(spark: SparkSession, inbox: str, store: str, header: tuple[str, ...] = SAMPLES.header) -> DataStreamWriter:
-    """Append every file that appears under ``inbox`` to the clean samples, and its malformed records to a quarantine."""
+    """Append each file that appears under ``inbox`` to the clean samples, or record by record to a quarantine."""
 
-    def append(change: Change, records: DataFrame) -> None:
-        accepted, malformed = split_malformed(records)
-        run_together(
-            spark,
-            lambda: change.append(CLEAN_SAMPLES, clean_samples(accepted)),
-            lambda: change.append(SAMPLES.quarantine_table, malformed),
-        )
+    def append(change: Change, batch: DataFrame) -> None:
+        table = F.when(F.col("fault").isNull(), CLEAN_SAMPLES).otherwise(SAMPLES.quarantine_table)
+        change.append_split(batch, table, {CLEAN_SAMPLES: SAMPLE_FIELDS, SAMPLES.quarantine_table: QUARANTINE_COLUMNS})
 
-    return into_store(typed_records(spark, CsvFolder(inbox, header), SAMPLES, stream=True), store, append)
+    records = typed_records(spark, CsvFolder(inbox, header), SAMPLES, stream=True)
+    return into_store(clean_samples(records, keep=QUARANTINE_COLUMNS), store, append)

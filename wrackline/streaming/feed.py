@@ -13,7 +13,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from wrackline.functions.dates import SECONDS_PER_DAY, utc_day
 from wrackline.incremental.samples import REGION_TOTALS, SampleTable
-from wrackline.sources.store import Snapshot
+from wrackline.sources.scratch import materialize
+from wrackline.sources.store import Change, Snapshot
 from wrackline.sources.tables import SCHEMAS
 from wrackline.streaming.sink import into_store
 
@@ -30,7 +31,7 @@ def read_feed(spark: SparkSession, inbox: str) -> DataFrame:
 def track_region_totals(feed: DataFrame, store: str) -> DataStreamWriter:
     """Keep each sample's current version, and totals per region and ocean that follow its changes."""
     samples = SampleTable(fields=("region", "ocean", "measurement"), summaries=[REGION_TOTALS])
-    return into_store(feed.select("message_id", "sample_id", "change_kind", "sent_at", *samples.fields), store, samples.merge)
+    return into_store(feed, store, samples.merge)
 
 
 def region_totals(snapshot: Snapshot) -> DataFrame:
@@ -55,4 +56,8 @@ def track_daily_intake(feed: DataFrame, store: str) -> DataStreamWriter:
         F.expr(f"count_if(delay > {SECONDS_PER_DAY * _MICROS_PER_SECOND}) AS n_late"),
         F.expr(f"(max(delay) - pmod(max(delay), {_MICROS_PER_SECOND})) DIV {_MICROS_PER_SECOND} AS max_delay_seconds"),
     )
-    return into_store(days, store, lambda change, updated: change.merge(DAILY_INTAKE, updated, keys), "update")
+
+    def update(change: Change, batch: DataFrame) -> None:
+        change.merge(DAILY_INTAKE, materialize(batch, change.spark), keys)
+
+    return into_store(days, store, update, "update")

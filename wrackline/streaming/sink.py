@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from wrackline.sources.scratch import materialize, scratch_scope
+from wrackline.sources.scratch import scratch_scope
 from wrackline.sources.store import Change
 
 
@@ -19,20 +19,23 @@ def into_store(
     The batch's number is published together with its tables. If the job stops before Spark has
     recorded its own progress, the repeated batch is therefore recognized and skipped. That progress
     is kept in the store as well, since neither is of any use without the other.
+
+    ``apply`` should compute its batch once and in full, because that advances the stream's state.
     """
     spark = stream.sparkSession
 
     def deliver(batch: DataFrame, batch_no: int) -> None:
+        change = Change(spark, store)
+        if batch_no <= change.notes.get("last_batch", -1):
+            batch.write.format("noop").mode("overwrite").save()
+            return
         with scratch_scope(spark):
-            # Even a batch that will be skipped must be computed, for the stream's state to advance.
-            rows = materialize(batch, spark)
-            change = Change(spark, store)
-            if batch_no > change.notes.get("last_batch", -1):
-                apply(change, rows)
-                change.notes["last_batch"] = batch_no
-                change.publish()
-
-    return stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{store}/progress").foreachBatch(deliver)
+            apply(change, batch)
+        change.notes["last_batch"] = batch_no
+        change.publish()
+
+    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{store}/progress")
+    return writer.foreachBatch(deliver)
 
 
 def catch_up(writer: DataStreamWriter) -> None:

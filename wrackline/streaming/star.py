@@ -10,8 +10,8 @@ from wrackline.cleaning.rules import clean_samples
 from wrackline.fields import MEASURES, SAMPLE_FIELDS
 from wrackline.incremental.dimensions import add_members
 from wrackline.incremental.samples import NEW
-from wrackline.operators.concurrency import run_each
 from wrackline.operators.joins import lookup
+from wrackline.sources.scratch import materialize
 from wrackline.sources.store import Change, Snapshot
 from wrackline.streaming.sink import into_store
 from wrackline.warehouse.model import DIMENSIONS, SAMPLE_FACT
@@ -26,8 +26,9 @@ def append_to_star(feed: DataFrame, store: str) -> DataStreamWriter:
     return into_store(clean_samples(messages, keep=_IDS), store, _append)
 
 
-def _append(change: Change, samples: DataFrame) -> None:
-    run_each(change.spark, lambda dimension: add_members(change, dimension, samples), DIMENSIONS)
+def _append(change: Change, batch: DataFrame) -> None:
+    samples = materialize(batch, change.spark)
+    add_members(change, DIMENSIONS, samples)
     facts = with_dimension_keys(samples, {dimension.table: change.read(dimension.table) for dimension in DIMENSIONS})
     change.append(SAMPLE_FACT, facts.select(*_IDS, *[dimension.key for dimension in DIMENSIONS], *MEASURES))
 

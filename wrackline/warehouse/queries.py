@@ -9,15 +9,14 @@ import logging
 from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wrackline.sources.jdbc import Database, trial_database
 from wrackline.sources.scratch import materialize, scratch_path, scratch_scope
 from wrackline.sources.store import Snapshot
 from wrackline.sources.tables import read_table
 from wrackline.warehouse import export, integrity, staged, star
-from wrackline.warehouse.model import SAMPLE_FACT, Star
-from wrackline.warehouse.storage import Warehouse, column_counts, key_counts, row_counts
+from wrackline.warehouse.model import DIMENSIONS, SAMPLE_FACT, Star
+from wrackline.warehouse.storage import Warehouse, column_counts, register_views, row_counts
 
 log = logging.getLogger(__name__)
 
@@ -75,9 +74,9 @@ def warehouse_load(spark: SparkSession, data_dir: str, root: str | None = None)
     """Reset and load the warehouse, then count what each column of its SQL views holds."""
     root = root or scratch_path(spark, "warehouse")
     Warehouse(spark, root).reset()
-    warehouse = loaded_warehouse(spark, data_dir, root)
-    warehouse.register_views()
-    return column_counts(warehouse.tables())
+    tables = loaded_warehouse(spark, data_dir, root).tables()
+    register_views(tables)
+    return column_counts(tables)
 
 
 def warehouse_load_restart(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -86,10 +85,11 @@ def warehouse_load_restart(spark: SparkSession, data_dir: str, root: str | None
     warehouse.reset()
     with scratch_scope(spark):
         tables = star.build_star(*raw_tables(spark, data_dir))
-        warehouse.begin_load(tables).write_dimensions()
+        warehouse.begin_load(tables).write(dimension.table for dimension in DIMENSIONS)
         after_stop = row_counts(warehouse.tables()).withColumnRenamed("n_rows", "n_rows_after_stop")
         warehouse.load(tables)
-    after_restart = key_counts(warehouse.tables()).withColumnRenamed("n_rows", "n_rows_after_restart")
+    after_restart = integrity.key_figures(warehouse.tables())
+    after_restart = after_restart.selectExpr("table_name", "n_rows AS n_rows_after_restart", "n_distinct_keys")
     return after_stop.join(after_restart, "table_name")
 
 
@@ -118,5 +118,4 @@ def database_export(spark: SparkSession, data_dir: str, database: Database | Non
                 export.export_star(star.build_star(*raw_tables(spark, data_dir)), target)
         except integrity.IntegrityError as refusal:
             log.warning("nothing was exported: %s", refusal)
-        arrived = column_counts(export.read_star(target)).groupBy("table_name", "n_rows")
-        return materialize(arrived.agg(F.expr("sum(n_rows - n_filled) AS n_null_values")))
+        return materialize(export.exported_counts(target))

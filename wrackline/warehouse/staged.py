@@ -10,7 +10,7 @@ from wrackline.operators.frames import melt, union_all
 from wrackline.operators.joins import lookup
 from wrackline.sources.scratch import materialize, scratch_scope
 from wrackline.sources.store import Change, Snapshot, changing, schema_of
-from wrackline.warehouse.integrity import foreign_key_uses
+from wrackline.warehouse.integrity import unknown_ids
 from wrackline.warehouse.model import (
     DIMENSIONS,
     FOREIGN_KEYS,
@@ -95,8 +95,7 @@ def _not_yet_loaded(staged: Star, target: Change) -> dict[str, DataFrame]:
 
 def _find_faults(staged: Star, target: Change) -> DataFrame:
     """One row per fact row and faulty column."""
-    orphans = foreign_key_uses(staged).where("NOT is_member")
-    bad_ids = [orphans.selectExpr("column_name", "id", "'unknown_member' AS fault")]
+    bad_ids = [unknown_ids(staged).withColumn("fault", F.lit("unknown_member"))]
     cells = []
     for fact, dimensions in FOREIGN_KEYS.items():
         rows, key = staged[fact], PRIMARY_KEYS[fact]

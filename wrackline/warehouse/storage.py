@@ -12,7 +12,7 @@ from wrackline.operators.concurrency import run_each
 from wrackline.operators.frames import melt, union_all
 from wrackline.sources.store import Change, Snapshot, changing
 from wrackline.warehouse.integrity import require_integrity
-from wrackline.warehouse.model import COLUMNS, DIMENSIONS, FOREIGN_KEYS, PRIMARY_KEYS, Star, table_schema
+from wrackline.warehouse.model import COLUMNS, Star, table_schema
 
 
 class Warehouse:
@@ -32,8 +32,8 @@ class Warehouse:
     def load(self, star: Star) -> None:
         """Replace every table by those of ``star``. If anything fails, readers keep the old ones."""
         load = self.begin_load(star)
-        load.write_dimensions()
-        load.write_facts()
+        # The facts take longest, so they start first.
+        load.write(reversed(COLUMNS))
         load.publish()
 
     def begin_load(self, star: Star) -> Load:
@@ -45,14 +45,9 @@ class Warehouse:
         snapshot = Snapshot(self.spark, self.root)
         return {table: snapshot.read(table) for table in COLUMNS}
 
-    def register_views(self) -> None:
-        """Make the published tables available to SQL in this session, under their own names."""
-        for table, rows in self.tables().items():
-            rows.createOrReplaceTempView(table)
-
     def sql(self, text: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
         """Run SQL on the published tables. ``:name`` markers take ``parameters``; None binds as null."""
-        self.register_views()
+        register_views(self.tables())
         return self.spark.sql(text, args=dict(parameters or {}))
 
 
@@ -64,21 +59,20 @@ class Load:
         self._change = change
         self._star = star
 
-    def write_dimensions(self) -> None:
-        """Write the nine dimensions."""
-        self._write(dimension.table for dimension in DIMENSIONS)
-
-    def write_facts(self) -> None:
-        """Write the two facts."""
-        self._write(FOREIGN_KEYS)
+    def write(self, tables: Iterable[str]) -> None:
+        """Write these tables of the star, side by side."""
+        run_each(self._change.spark, lambda table: self._change.replace(table, self._star[table]), tables)
 
     def publish(self) -> None:
         """Check the tables as they were written and, if they are sound, show them to readers."""
         require_integrity({table: self._change.read(table) for table in COLUMNS})
         self._change.publish()
 
-    def _write(self, tables: Iterable[str]) -> None:
-        run_each(self._change.spark, lambda table: self._change.replace(table, self._star[table]), tables)
+
+def register_views(star: Star) -> None:
+    """Make a star's tables available to SQL in their session, under their own names."""
+    for table, rows in star.items():
+        rows.createOrReplaceTempView(table)
 
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -86,14 +80,6 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(rows.selectExpr(f"'{table}' AS table_name", "count(*) AS n_rows") for table, rows in tables.items())
 
 
-def key_counts(star: Star) -> DataFrame:
-    """``n_rows`` and ``n_distinct_keys`` per ``table_name``; in a sound star they are equal."""
-    return union_all(
-        star[table].selectExpr(f"'{table}' AS table_name", "count(*) AS n_rows", f"count(DISTINCT {key}) AS n_distinct_keys")
-        for table, key in PRIMARY_KEYS.items()
-    )
-
-
 def column_counts(star: Star) -> DataFrame:
     """Per ``table_name`` and ``column_name``, the table's ``n_rows`` and the column's ``n_filled``."""
 
