@@ -55,17 +55,22 @@ _CHOICES = {
     "marine_setting": [*(f"Setting {number}" for number in range(11)), "setting 1 ", "  ", "None", None],
     "sampling_method": [
         *("manta net", " MANTA NET\xa0", "Hand picking", "PVC cylinder", "neuston net", "stainless-steel sampler"),
-        *("Stainless steel sampler", "o'neil 3d net", "épuisette tow", "Epuisette tow", "others", "a_b  c", "year", " ", None),
+        *("Stainless steel sampler", "o'neil 3d net", "épuisette tow", "Epuisette tow"),
+        *("others", "a_b  c", "year", " ", None),
+    ],
+    "unit": [*["pieces/m3"] * 3, "PIECES/M3", "pieces/m3 ", "pieces/10min", "pieces/10 mins", "", None],
+    "concentration_class_range": [
+        *("0", ">10", ">=10", ">3", "1-10", "\t1-10\xa0"),
+        *("10-1", "0.5-2.25", "1.-2", "low", None),
     ],
-    "unit": ["pieces/m3", "pieces/m3", "pieces/m3", "PIECES/M3", "pieces/m3 ", "pieces/10min", "pieces/10 mins", "", None],
-    "concentration_class_range": ["0", ">10", ">=10", ">3", "1-10", "\t1-10\xa0", "10-1", "0.5-2.25", "1.-2", "low", None],
     "concentration_class_text": ["very low", "LOW", "Medium", "high", "very HIGH", "High ", "Not rated", "", None],
     "organization": [*(f"Lab {number}" for number in range(14)), "LÁB 1", ' A, "B" ', "back\\slash", "", None],
     "full_date": [
         *(f"{month}-{month + 9}-{year}" for year in (2009, 2010, 2011, 2015, 2019, 2020, 2022) for month in (1, 3, 11)),
         *("01-01-2010", "01-01-2020", " 2015-1-1\xa0", "03/04/2001", "13/04/2001", "7/13/1989 12:00:00 am"),
         *("7/13/1989 0:00:00 AM", "2021-08-31 23:59:59", "2021-08-31 24:00:00", "09-21-1677", "09-22-1677"),
-        *("05/04/2262", "01/10/1677", "02-30-2020", "2-29-2020", "6/5/98", "Mar 2001", "٠٣-٠٤-٢٠٠١", "1-1-0000", "", None),
+        *("05/04/2262", "01/10/1677", "02-30-2020", "2-29-2020", "6/5/98", "Mar 2001"),
+        *("٠٣-٠٤-٢٠٠١", "1-1-0000", "", None),
     ],
     "measurement": [0.0, -0.0, 0.25, 1.0, 1.0, 2.25, 3.0, 10.0, 10.5, 200.0, 1234567.75, -1.0, -2.5, NAN, INF, None],
     "water_sample_depth": [-1.0, 0.0, 4.75, 5.0, 20.0, 50.0, 199.75, 200.0, NAN, -INF, None, None],
@@ -140,7 +145,8 @@ def _estimate(random: Random) -> dict:
 
 
 def _archive(random: Random, delivery: Delivery, rows: list[dict]) -> list[dict]:
-    odd_values = ["NA", "#N/A", " NA", "null", "3,5", "<0.01", " 1.2E3 ", "\t4", "412.0", "17.5", "+.5", "1e999", "3000000000"]
+    odd_values = ["NA", "#N/A", " NA", "null", "3,5", "<0.01", " 1.2E3 ", "\t4"]
+    odd_values += ["412.0", "17.5", "+.5", "1e999", "3000000000"]
     fields = {heading: field for field, heading in delivery.required.items()}
 
     def written(value: object) -> str:
@@ -161,7 +167,8 @@ def _feed(random: Random, sample_ids: list[int]) -> list[dict]:
     messages = []
     for message_id in random.sample(range(10_000), 300):
         kind = random.choice(["new", "new", "new", "correct", "correct", "withdraw", "Withdraw", ""])
-        sent_at = datetime(2025, 1, 1, tzinfo=UTC) + timedelta(hours=6 * random.randrange(20), seconds=-random.randrange(2))
+        since_start = timedelta(hours=6 * random.randrange(20), seconds=-random.randrange(2))
+        sent_at = datetime(2025, 1, 1, tzinfo=UTC) + since_start
         delay = timedelta(seconds=random.choice([-0.5, 0, 3.7, 86_400, 86_400.000001, 20 * 86_400]))
         header = {
             "message_id": message_id,
@@ -195,7 +202,8 @@ def _staged(random: Random) -> dict[str, list[dict]]:
 
     def facts(key: str, id_columns: list[str], n_rows: int) -> list[dict]:
         rows = [
-            {key: rarely(number, None, 3), "batch_id": random.choice([0, random.randrange(1, 70), random.randrange(1, 70)])}
+            {key: rarely(number, None, 3)}
+            | {"batch_id": random.choice([0, random.randrange(1, 70), random.randrange(1, 70)])}
             | {column: rarely(random.choice([1, 1, 2, 3, None]), 4, 9) for column in id_columns}
             for number in range(n_rows)
         ]

@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
-import importlib
-import inspect
 import math
 import os
-import pkgutil
+from collections import Counter
 from collections.abc import Callable, Iterable, Mapping
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-import wrackline
 from tests.awkward_data import arrow_table
+from wrackline.definitions import sql_definition
 from wrackline.sources.tables import SCHEMAS
 
 # Settings under which even a small input is shuffled into several partitions, far from UTC.
@@ -34,17 +33,6 @@ def data_folder(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
-def all_jobs() -> dict[str, Callable]:
-    """Every function of a session and a data folder that returns a DataFrame."""
-    jobs = {}
-    for found in pkgutil.walk_packages(wrackline.__path__, "wrackline."):
-        if found.name.endswith(".queries"):
-            for name, job in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
-                if job.__module__ == found.name and name[0] != "_" and job.__annotations__["return"] == "DataFrame":
-                    jobs[name] = job
-    return jobs
-
-
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for table in SCHEMAS:
@@ -53,6 +41,10 @@ def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def defined_rows(folder: str, name: str) -> pd.DataFrame:
+    return duckdb_over(folder).sql(sql_definition(name)).df()
+
+
 def rows_of(result: DataFrame) -> list[tuple]:
     return in_order(map(tuple, result.collect()))
 
@@ -60,22 +52,28 @@ def rows_of(result: DataFrame) -> list[tuple]:
 def in_order(rows: Iterable[tuple]) -> list[tuple]:
     """Rows sorted column by column, nulls first, in a way that rounding noise does not disturb."""
 
-    def key(row: tuple) -> list:
-        return [(0, 0) if cell is None else (1, float(f"{cell:.10g}") if isinstance(cell, float) else cell) for cell in row]
+    def place(cell: object) -> tuple:
+        if cell is None:
+            return (0, 0)
+        if isinstance(cell, float):
+            return (2, 0) if math.isnan(cell) else (1, float(f"{cell:.10g}"))
+        return (1, cell)
 
-    return sorted(rows, key=key)
+    return sorted(rows, key=lambda row: list(map(place, row)))
 
 
 def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
     """Equal as multisets. Doubles may differ by the order of summing, or by one unit of a ninth decimal."""
+
+    def is_same(a: object, b: object) -> bool:
+        if isinstance(a, float) and isinstance(b, float):
+            return math.isclose(a, b, rel_tol=1e-9, abs_tol=1.5e-9)
+        return a == b
+
     actual, expected = in_order(actual), in_order(expected)
     assert len(actual) == len(expected)
     for got, wanted in zip(actual, expected):
-        same = [
-            math.isclose(a, b, rel_tol=1e-9, abs_tol=1.5e-9) if isinstance(a, float) and isinstance(b, float) else a == b
-            for a, b in zip(got, wanted, strict=True)
-        ]
-        assert all(same), f"{got} != {wanted}"
+        assert all(is_same(a, b) for a, b in zip(got, wanted, strict=True)), f"{got} != {wanted}"
 
 
 def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
@@ -106,7 +104,9 @@ def numbered(samples: Iterable[dict]) -> list[dict]:
     return [{"sample_id": number} | sample for number, sample in enumerate(samples, start=1)]
 
 
-def evaluate(spark: SparkSession, expression: Callable[[Column], Column], values: Iterable, kind: str = "string") -> list:
+def evaluate(
+    spark: SparkSession, expression: Callable[[Column], Column], values: Iterable, kind: str = "string"
+) -> list:
     """The expression's result for each value, in order."""
     inputs = frame(spark, f"place int, value {kind}", enumerate(values)).repartition(1)
     return [row[1] for row in sorted(inputs.select("place", expression(F.col("value"))).collect())]
@@ -116,3 +116,9 @@ def plan_of(result: DataFrame) -> str:
     """The physical plan with which Spark ends up computing the rows."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def largest_task_share(result: DataFrame) -> float:
+    """The share of the rows that the busiest task of the last stage produces."""
+    tasks = Counter(row[0] for row in result.select(F.spark_partition_id(), "*").collect())
+    return max(tasks.values()) / tasks.total()

@@ -67,7 +67,11 @@ def critical_locations(means: DataFrame) -> DataFrame:
     points = materialize(_rounded(means))
     values = melt(points, _AXES, "value", keep=["unit", *POSITION])
     ends = values_at(values, ["unit", "column_name"], ["value", *POSITION], TILE_ENDS)
-    per_unit = [F.expr(f"max({end}) FILTER (WHERE column_name = '{axis}') AS {axis}_{end}") for axis in _AXES for end in TILE_ENDS]
+    per_unit = [
+        F.expr(f"max({end}) FILTER (WHERE column_name = '{axis}') AS {axis}_{end}")
+        for axis in _AXES
+        for end in TILE_ENDS
+    ]
 
     def is_beyond(axis: str, end: str) -> Column:
         last = f"{axis}_{end}"

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wrackline.analysis import locations, regions, trends
-from wrackline.reports.queries import region_hotspots, samples_in
-from wrackline.warehouse.queries import raw_tables
+from wrackline.reports.observations import samples_in
+from wrackline.reports.queries import region_hotspots
+from wrackline.sources.tables import raw_tables
 
 
 def biodiversity_pollution_correlation(spark: SparkSession, data_dir: str) -> DataFrame:

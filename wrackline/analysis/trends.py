@@ -35,17 +35,17 @@ def location_trends(data: Observations) -> DataFrame:
     """The least-squares change per year for each unit and location sampled in three or more years."""
     keys = ["unit", *data.location_key]
     measured = data.samples(*keys, "measurement", "full_date").dropna(subset=[*keys, "measurement"])
+    # The sum of (year - first) * (last - year) is positive exactly if a third year lies between the
+    # two. Multiplied out, it needs no second shuffle, as a distinct count would.
+    year = F.year("full_date")
+    first, last = F.min(year), F.max(year)
+    has_third_year = F.sum(year) * (first + last) - F.sum(year * year) > F.count("*") * first * last
     fitted = without_nulls(measured, "full_date").groupBy(*keys).agg(
         F.expr("count(*) AS n_measured"),
         F.expr("min(full_date) AS first_date"),
         F.expr("max(full_date) AS last_date"),
         F.expr(f"round(regr_slope(measurement, unix_date(full_date) / {DAYS_PER_YEAR}D), 9) AS slope_per_year"),
-        # The sum of (year - first) * (last - year) is positive exactly if a third year lies between
-        # the two. Unlike a distinct count, it needs no second shuffle.
-        F.expr(
-            "sum(year(full_date)) * (year(min(full_date)) + year(max(full_date))) - sum(year(full_date) * year(full_date))"
-            " > count(*) * year(min(full_date)) * year(max(full_date)) AS has_third_year"
-        ),
+        has_third_year.alias("has_third_year"),
     )
     return data.with_position(fitted.where("has_third_year")).select(
         "unit", *POSITION, "n_measured", "first_date", "last_date", "slope_per_year"

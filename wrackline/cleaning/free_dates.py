@@ -67,9 +67,11 @@ def guess_dates(samples: DataFrame) -> DataFrame:
     last_year = _last_sampling_year(texts)
 
     words = F.regexp_replace(F.regexp_replace(F.lower("raw_date"), _NOISE, " "), _SEPARATORS, " ")
-    matched = texts.where("known IS NULL").withColumn("words", F.trim(words)).withColumn("parts", _parts(F.col("words")))
-    layout, precision, year, month, day = (F.col("parts")[place] for place in range(5))
-    year = F.when(F.length(year) == 2, last_year - F.pmod(last_year - year.cast("int"), F.lit(100))).otherwise(year.cast("int"))
+    unread = texts.where("known IS NULL").withColumn("words", F.trim(words))
+    matched = unread.withColumn("parts", _parts(F.col("words")))
+    layout, precision, year_text, month, day = (F.col("parts")[place] for place in range(5))
+    year = year_text.cast("int")
+    year = F.when(F.length(year_text) == 2, last_year - F.pmod(last_year - year, F.lit(100))).otherwise(year)
     month = F.coalesce(F.try_element_at(constant(_MONTH_NUMBERS, "map<string,int>"), month), month.try_cast("int"))
     could_swap = (layout == "month day year") & (day.cast("int") <= 12) & (day.cast("int") != month)
 
@@ -86,7 +88,8 @@ def _parts(words: Column) -> Column:
         present = [part for part in ("year", "month", "day") if f"<{part}>" in pattern]
         numbers = [f"${{{part}}}" for part in present] + ["1"] * (3 - len(present))
         whole = rf"\A{pattern}\z"
-        readings.append(F.when(words.rlike(whole), F.regexp_replace(words, whole, ";".join([layout, present[-1], *numbers]))))
+        parts = ";".join([layout, present[-1], *numbers])
+        readings.append(F.when(words.rlike(whole), F.regexp_replace(words, whole, parts)))
     return F.split(F.coalesce(*readings), ";")
 
 

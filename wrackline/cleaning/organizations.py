@@ -103,5 +103,6 @@ def _confirm(candidates: DataFrame, visits: DataFrame) -> DataFrame:
     compared = lookup(visits, candidates, ["organization"], "inner").join(main_visits, ["main_name", *POSITION], "left")
     supported = compared.groupBy(*candidates.columns).agg(F.expr("count(is_shared) / count(*) AS shared"))
     accepted = supported.where(f"is_marked OR shared >= {MIN_SHARED_POSITIONS} OR n_samples <= {FEW_SAMPLES}")
-    best = accepted.groupBy("node").agg(F.expr("min(struct(-shared, -main_samples, main_name, match_kind, main_node)) AS best"))
+    preference = "struct(-shared, -main_samples, main_name, match_kind, main_node)"
+    best = accepted.groupBy("node").agg(F.expr(f"min({preference}) AS best"))
     return best.select("node", "best.main_node", "best.match_kind")

@@ -54,10 +54,10 @@ def find_copies(raw: DataFrame) -> DataFrame:
     numbers = F.xxhash64(*map(clean_value, (*POSITION, "measurement")))
     raw = raw.select("sample_id", *SAMPLE_FIELDS, numbers.alias("numbers"))
     shared = raw.groupBy("numbers").count().where("count > 1").select("numbers")
-    suspects = materialize(clean_samples(lookup(raw, shared, ["numbers"], "left_semi"), keep=("sample_id",)))
+    suspects = clean_samples(lookup(raw, shared, ["numbers"], "left_semi"), keep=("sample_id",))
 
     # In a struct, null equals null.
-    content = suspects.select("sample_id", F.struct(*SAMPLE_FIELDS).alias("content"))
+    content = materialize(suspects.select("sample_id", F.struct(*SAMPLE_FIELDS).alias("content")))
     groups = (
         content.groupBy("content")
         .agg(F.min("sample_id").alias("first_sample_id"), F.count("*").alias("n_in_group"))

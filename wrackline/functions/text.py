@@ -66,7 +66,8 @@ def respell(text: Column, spellings: Mapping[str, str]) -> Column:
 
 def without_accents(text: Column) -> Column:
     """The text with composed and combining accents removed."""
-    return F.regexp_replace(F.translate(text, "".join(_BASE_LETTERS), "".join(_BASE_LETTERS.values())), r"[\u0300-\u036f]", "")
+    composed = F.translate(text, "".join(_BASE_LETTERS), "".join(_BASE_LETTERS.values()))
+    return F.regexp_replace(composed, r"[̀-ͯ]", "")
 
 
 def spelling_key(text: Column) -> Column:

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from wrackline.operators.concurrency import run_each
 from wrackline.operators.frames import union_all
-from wrackline.operators.joins import fits_broadcast, null_safe_join
+from wrackline.operators.joins import null_safe_join
 from wrackline.operators.ranking import number_rows
+from wrackline.session import fits_broadcast
 from wrackline.sources.scratch import materialize
 from wrackline.sources.store import Change
 from wrackline.warehouse.model import DATE, Dimension, table_schema
-from wrackline.warehouse.star import calendar
+from wrackline.warehouse.star import calendar, stacked_values, with_dim_name
 
 
 def add_members(change: Change, dimensions: Sequence[Dimension], samples: DataFrame) -> None:
@@ -26,12 +27,12 @@ def add_members(change: Change, dimensions: Sequence[Dimension], samples: DataFr
     for dimension in dimensions:
         if dimension.table not in change.names:
             change.create(dimension.table, table_schema(dimension.table))
-    named = union_all(samples.selectExpr(f"'{each.table}' AS dim_name", *each.fields).dropna() for each in dimensions)
+    named = with_dim_name(stacked_values(samples, dimensions), dimensions)
     stored = union_all(
         change.read(each.table).selectExpr(f"'{each.table}' AS dim_name", *each.fields, f"{each.key} AS id")
         for each in dimensions
     )
-    unseen = number_rows(_missing_from(stored, named.distinct()), named.columns, "place")
+    unseen = number_rows(_missing_from(stored, named), named.columns, "place")
 
     numbers = union_all([unseen.select("dim_name", "place"), stored.select("dim_name", "id")])
     shifts = dict(numbers.groupBy("dim_name").agg(F.expr("coalesce(max(id), 0) + 1 - min(place)")).collect())

@@ -2,14 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wrackline.intake.deliveries import Delivery
+from wrackline.intake.deliveries import SAMPLES, SPECIES, Delivery
 from wrackline.operators.ranking import place_in_partition
+from wrackline.session import estimated_bytes, shuffle_partitions
 from wrackline.sources.csv_input import is_well_quoted
+from wrackline.sources.scratch import scratch_path
+from wrackline.sources.tables import read_table
 
-RECORDS_PER_FILE = 50_000
+ARCHIVES = {SAMPLES.name: "sample_csv", SPECIES.name: "species_csv"}
+
+# One task reads a whole file. Within these limits, files are cut so that every partition gets one.
+MIN_FILE_RECORDS = 2_000
+MAX_FILE_RECORDS = 400_000
+_ARCHIVED_RECORD_BYTES = 100
+
+
+def unpacked(spark: SparkSession, data_dir: str, delivery: Delivery) -> tuple[str, DataFrame]:
+    """:func:`unpack` a data folder's archive into scratch space: the new folder, and the records held back."""
+    folder = scratch_path(spark, f"{delivery.name}-csv")
+    return folder, unpack(read_table(spark, data_dir, ARCHIVES[delivery.name]), delivery, folder)
 
 
 def unpack(archive: DataFrame, delivery: Delivery, folder: str) -> DataFrame:
@@ -20,9 +34,11 @@ def unpack(archive: DataFrame, delivery: Delivery, folder: str) -> DataFrame:
     In a file, a stray quote or line break would merge a record with its neighbours or tear it in
     two. Such records are held back and returned, with the columns of a quarantine.
     """
+    per_partition = estimated_bytes(archive) // (_ARCHIVED_RECORD_BYTES * shuffle_partitions(archive.sparkSession))
+    per_file = min(max(per_partition, MIN_FILE_RECORDS), MAX_FILE_RECORDS)
     text = F.col("record_text")
     header = ",".join(delivery.header)
     records = archive.where(is_well_quoted(text) & (text != header)).select(text, place_in_partition().alias("place"))
-    lines = F.when(F.col("place") % RECORDS_PER_FILE == 0, F.concat(F.lit(header + "\n"), text)).otherwise(text)
-    records.select(lines).write.option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder)
+    lines = F.when(F.col("place") % per_file == 0, F.concat(F.lit(header + "\n"), text)).otherwise(text)
+    records.select(lines).write.option("maxRecordsPerFile", per_file).text(folder)
     return archive.where(~is_well_quoted(text)).selectExpr("file_name", "record_text", "'broken_quoting' AS fault")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wrackline.intake.archive import unpack
+from wrackline.intake.archive import ARCHIVES, unpacked
 from wrackline.intake.deliveries import SAMPLES, SPECIES, Delivery, extract
 from wrackline.intake.inference import infer_types, read_as_text, read_inferred
 from wrackline.operators.concurrency import run_each
@@ -13,15 +13,6 @@ from wrackline.operators.frames import union_all
 from wrackline.sources.csv_input import CsvFolder
 from wrackline.sources.scratch import scratch_path
 from wrackline.sources.store import changing
-from wrackline.sources.tables import read_table
-
-ARCHIVES = {SAMPLES.name: "sample_csv", SPECIES.name: "species_csv"}
-
-
-def unpacked(spark: SparkSession, data_dir: str, delivery: Delivery) -> tuple[str, DataFrame]:
-    """A new folder with the delivery's CSV files, and the records too broken to be put in one."""
-    folder = scratch_path(spark, f"{delivery.name}-csv")
-    return folder, unpack(read_table(spark, data_dir, ARCHIVES[delivery.name]), delivery, folder)
 
 
 def _extracted(spark: SparkSession, data_dir: str, delivery: Delivery, quarantine: str | None) -> DataFrame:

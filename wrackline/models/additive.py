@@ -7,6 +7,7 @@ row gets a finite estimate.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 
 from pyspark.ml.classification import LogisticRegression
@@ -47,19 +48,22 @@ def fit_ridge(rows: DataFrame, target: str, n_features: int, penalty: float) ->
     """
     if "weight" not in rows.columns:
         rows = rows.withColumn("weight", F.lit(1.0))
-    weight, mean, mean_square = rows.selectExpr(
-        "sum(weight)", f"sum(weight * {target}) / sum(weight)", f"sum(weight * {target} * {target}) / sum(weight)"
-    ).first()
+    sums = rows.selectExpr(*[f"sum(weight * {term})" for term in ("1D", "double(weight)", target, f"pow({target}, 2)")])
+    weight, squared_weights, total, squares = sums.first()
     if weight is None:
         return None
-    # MLlib averages the errors, and divides its penalty by the target's standard deviation.
-    deviation = max(mean_square - mean**2, 0.0) ** 0.5 or 1.0
+    # MLlib averages the errors, and divides its penalty by the target's standard deviation: that of
+    # the population in the direct solver, and the unbiased estimate in the iterative one.
+    is_direct = n_features <= DIRECT_SOLVER_TRAITS
+    divisor = weight if is_direct else weight - squared_weights / weight
+    spread = squares - total**2 / weight
+    deviation = math.sqrt(spread / divisor) if spread > 0 and divisor > 0 else 1.0
     regression = LinearRegression(
         labelCol=target,
         weightCol="weight",
         regParam=penalty * deviation / weight,
         standardization=False,
-        solver="normal" if n_features <= DIRECT_SOLVER_TRAITS else "l-bfgs",
+        solver="normal" if is_direct else "l-bfgs",
         tol=1e-14,
         maxIter=1_000,
     )

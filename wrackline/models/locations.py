@@ -26,6 +26,8 @@ STEPS_PER_DEVIATION = 20
 # K-means finds a local optimum. The best of several starts is kept.
 CLUSTERING_SEEDS = (1, 2, 3)
 
+_SCORES = ("z_pollution", "z_species")
+
 
 def species_richness_model(samples: DataFrame, species: DataFrame) -> DataFrame:
     """``predicted`` ln(1 + species count) at every mappable position of the raw tables.
@@ -35,7 +37,8 @@ def species_richness_model(samples: DataFrame, species: DataFrame) -> DataFrame:
     """
     positions = union_all([samples.select(*POSITION), species]).where(is_on_map(*map(F.col, POSITION)))
     actual = F.expr("log1p(avg(species_count) FILTER (WHERE species_count >= 0)) AS actual")
-    row_use = "CASE WHEN actual IS NULL THEN 'fill' WHEN (floor(latitude) + floor(longitude)) % 5 = 0 THEN 'test' ELSE 'train' END"
+    is_held_out = "(floor(latitude) + floor(longitude)) % 5 = 0"
+    row_use = f"CASE WHEN actual IS NULL THEN 'fill' WHEN {is_held_out} THEN 'test' ELSE 'train' END"
     rows = materialize(positions.groupBy(*POSITION).agg(actual).withColumn("row_use", F.expr(row_use)))
 
     waves = [f"cos({k} * radians(latitude + 90))" for k in range(1, LATITUDE_WAVES + 1)]
@@ -56,8 +59,9 @@ def cluster_locations(samples: DataFrame, species: DataFrame, n_clusters: int =
     One k-means clustering covers all units. Clusters are numbered from the least polluted.
     """
     scores = materialize(_standard_scores(location_means(samples, species, lowest=0)))
-    coarse = F.expr(f"transform(array(z_pollution, z_species), z -> rint(z * {STEPS_PER_DEVIATION}) / {STEPS_PER_DEVIATION})")
-    histogram = materialize(scores.groupBy(coarse.alias("point")).count()).withColumn("features", array_to_vector(F.col("point")))
+    coarse = [F.rint(F.col(score) * STEPS_PER_DEVIATION) / STEPS_PER_DEVIATION for score in _SCORES]
+    histogram = materialize(scores.groupBy(F.array(*coarse).alias("point")).count())
+    histogram = histogram.withColumn("features", array_to_vector(F.col("point")))
     if histogram.isEmpty():
         return scores.withColumn("cluster_no", F.lit(1))
 
@@ -67,19 +71,20 @@ def cluster_locations(samples: DataFrame, species: DataFrame, n_clusters: int =
     model = min(run_each(scores.sparkSession, fit, CLUSTERING_SEEDS), key=lambda fitted: fitted.summary.trainingCost)
     centres = [tuple(centre) for centre in model.clusterCenters()]
     numbers = constant([sorted(centres).index(centre) + 1 for centre in centres], "array<int>")
-    assigned = model.transform(scores.withColumn("features", array_to_vector(F.array("z_pollution", "z_species"))))
+    assigned = model.transform(scores.withColumn("features", array_to_vector(F.array(*_SCORES))))
     return assigned.select(*scores.columns, numbers[F.col("prediction")].alias("cluster_no"))
 
 
 def _standard_scores(means: DataFrame) -> DataFrame:
-    axes = ("pollution", "species")
-    logs = materialize(means.selectExpr("unit", *POSITION, "log1p(avg_measurement) AS pollution", "log1p(avg_species) AS species"))
+    axes = {"pollution": "avg_measurement", "species": "avg_species"}
+    logs = materialize(means.select("unit", *POSITION, *[F.log1p(mean).alias(axis) for axis, mean in axes.items()]))
     norms = logs.groupBy("unit").agg(
         *[F.expr(f"struct(avg({axis}) AS mean, stddev_pop({axis}) AS sd) AS {axis}_norm") for axis in axes]
     )
-    # A spread this small is only the rounding noise of equal means.
-    scores = [
-        f"IF({axis}_norm.sd > 1e-14 * {axis}_norm.mean, round(({axis} - {axis}_norm.mean) / {axis}_norm.sd, 6), 0) AS z_{axis}"
-        for axis in axes
-    ]
-    return lookup(logs, norms, ["unit"], "inner").selectExpr("unit", *POSITION, *scores)
+
+    def score(axis: str) -> str:
+        mean, sd = f"{axis}_norm.mean", f"{axis}_norm.sd"
+        # A spread this small is only the rounding noise of equal means.
+        return f"IF({sd} > 1e-14 * {mean}, round(({axis} - {mean}) / {sd}, 6), 0) AS z_{axis}"
+
+    return lookup(logs, norms, ["unit"], "inner").selectExpr("unit", *POSITION, *map(score, axes))

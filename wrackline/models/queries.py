@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wrackline.models import locations, samples, trend
-from wrackline.reports.queries import samples_in
-from wrackline.sources.tables import read_table
-from wrackline.warehouse.queries import raw_tables
+from wrackline.reports.observations import samples_in
+from wrackline.sources.tables import raw_tables, read_table
 
 
 def predict_measurement(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,8 +65,9 @@ def predict_measurement(samples: DataFrame, test_from: date = TEST_FROM) -> Data
 def high_pollution_risk(samples: DataFrame, test_from: date = TEST_FROM) -> DataFrame:
     """For every dated raw sample of a standard class, whether that is High or above and the ``risk`` of it."""
     text = F.col("concentration_class_text")
-    examples = _dated_examples(samples, F.when(text.isin(*CLASSES), text.isin(*HIGH_CLASSES)).alias("is_high"), test_from)
-    return classify(examples, "is_high", ~F.col("is_test")).selectExpr("sample_id", "is_test", "is_high", "probability AS risk")
+    is_high = F.when(text.isin(*CLASSES), text.isin(*HIGH_CLASSES)).alias("is_high")
+    rated = classify(_dated_examples(samples, is_high, test_from), "is_high", ~F.col("is_test"))
+    return rated.selectExpr("sample_id", "is_test", "is_high", "probability AS risk")
 
 
 def impute_depth(samples: DataFrame, test_from: date = TEST_FROM) -> DataFrame:
@@ -75,13 +76,15 @@ def impute_depth(samples: DataFrame, test_from: date = TEST_FROM) -> DataFrame:
     ``row_use`` is ``fill`` where no usable depth was reported, and otherwise ``train`` or ``test``.
     """
     reported = finite(F.col("water_sample_depth"))
-    depths = {"actual": F.when(reported >= 0, F.log1p(reported)), "bottom": parse_typed_number(F.col("ocean_bottom_depth"))}
+    depths = {
+        "actual": F.when(reported >= 0, F.log1p(reported)),
+        "bottom": parse_typed_number(F.col("ocean_bottom_depth")),
+    }
     rows = clean_samples(
         samples.withColumns(depths), ("sample_id", *depths), ("sampling_method", "marine_setting", "full_date")
     )
-    row_use = (
-        F.when(F.col("actual").isNull(), "fill").when(F.col("full_date") >= date_literal(test_from), "test").otherwise("train")
-    )
+    is_late = F.col("full_date") >= date_literal(test_from)
+    row_use = F.when(F.col("actual").isNull(), "fill").when(is_late, "test").otherwise("train")
     # How much the depth of the sea matters depends on the gear and on where it is used.
     known = {
         "method": _METHOD,

@@ -25,8 +25,9 @@ def method_adjusted_trend(data: Observations) -> DataFrame:
     four factors enter as one weighted row, which gives the same fit.
     """
     samples = without_nulls(data.coded(*FACTORS, "measurement").where("measurement >= 0"), "year")
-    cells = samples.groupBy(*samples.columns[:-1]).agg(F.count("*").alias("weight"), F.avg(F.log1p("measurement")).alias("y"))
-    cells = materialize(data.decode(cells).select("year", "weight", "y", traits({factor: factor for factor in FACTORS})))
+    codes = [name for name in samples.columns if name != "measurement"]
+    cells = samples.groupBy(*codes).agg(F.count("*").alias("weight"), F.avg(F.log1p("measurement")).alias("y"))
+    cells = materialize(data.decode(cells).select("year", "weight", "y", traits({name: name for name in FACTORS})))
 
     levels = commonest_traits(cells, MAX_LEVELS + 1)
     if len(levels) > MAX_LEVELS:

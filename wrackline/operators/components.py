@@ -59,7 +59,8 @@ def _contract(batches: Iterator[pa.RecordBatch], mixer: int) -> Iterator[pa.Reco
     """Give each node of these edges the node of its local component that has the smallest hash."""
     while chunk := list(islice(batches, _BATCHES_AT_ONCE)):
         ends = np.concatenate([column.to_numpy() for column in pa.Table.from_batches(chunk).columns])
-        _, first_seen, places = np.unique(ends.view(np.uint64) * np.uint64(mixer), return_index=True, return_inverse=True)
+        hashes = ends.view(np.uint64) * np.uint64(mixer)
+        _, first_seen, places = np.unique(hashes, return_index=True, return_inverse=True)
         nodes = ends[first_seen]
         yield pa.record_batch({"node": nodes, "leader": nodes[_smallest_linked(*places.reshape(2, -1), len(nodes))]})
 

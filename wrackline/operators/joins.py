@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 
 from wrackline.functions.literals import constant
 from wrackline.functions.text import quoted
-from wrackline.operators.concurrency import run_each
 from wrackline.operators.frames import union_all
-from wrackline.session import shuffle_partitions
+from wrackline.session import fits_broadcast, shuffle_partitions
 from wrackline.sources.scratch import materialize
 
 SLOTS_PER_PARTITION = 16
@@ -26,12 +25,6 @@ PIECES_PER_PARTITION = 4
 MIN_PIECE_ROWS = 2_000
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the size that Spark derives from the files is within the session's broadcast limit."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
-
-
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", stored: bool = False
 ) -> DataFrame:
@@ -71,22 +64,37 @@ def full_outer_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> D
     Apart from the keys, the two sides must have different column names.
     """
     keys = list(keys)
-    pieces = run_each(left.sparkSession, lambda side: _piece_counts(side, keys), [left, right])
-    if all(count is None for count in pieces):
+    hot = _hot_keys(left, right, keys)
+    if hot is None:
         return null_safe_join(left, right, keys, "full")
 
-    left_pieces, right_pieces = (F.lit(1) if count is None else count for count in pieces)
-    is_hot = left_pieces * right_pieces > 1
-    calm = null_safe_join(left.where(~is_hot), right.where(~is_hot), keys, "full")
-
-    # A copied row could look unmatched in some pieces. With a blank partner for each key that has
-    # no real one, an inner join gives the outer join's rows and the question does not arise.
-    hot_left = _with_blank_partners(left.where(is_hot), right.where(is_hot), keys)
-    hot_right = _with_blank_partners(right.where(is_hot), left.where(is_hot), keys)
-    hot_left = _copy_to_pieces(_cut_into_pieces(hot_left, left_pieces, "_left"), right_pieces, "_right")
-    hot_right = _copy_to_pieces(_cut_into_pieces(hot_right, right_pieces, "_right"), left_pieces, "_left")
-    hot = null_safe_join(hot_left, hot_right, [*keys, "_left", "_right"], "inner")
-    return calm.unionByName(hot.drop("_left", "_right"))
+    def spread(rows: DataFrame, own: str, other: str) -> DataFrame:
+        marked = null_safe_join(rows, F.broadcast(hot), keys, "left").fillna({own: 1, other: 1, "_is_shared": False})
+        copies = _copy_to_pieces(_cut_into_pieces(marked, F.col(own), own), F.col(other), other)
+        return copies.withColumnRenamed("_is_shared", f"{own}_shared")
+
+    sides = ["_left", "_right"]
+    pairs = null_safe_join(spread(left, *sides), spread(right, *reversed(sides)), [*keys, *sides], "full")
+    # A copy may find no partner in its piece although the other side has the key.
+    is_genuine = "_left_shared = _right_shared OR NOT coalesce(_left_shared, _right_shared)"
+    return pairs.where(is_genuine).drop(*sides, "_left_shared", "_right_shared")
+
+
+def _hot_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame | None:
+    """The busiest keys, no more than there are slots: each side's pieces, and whether both sides have rows."""
+    sightings = union_all([left.selectExpr(*keys, "1 AS _left"), right.selectExpr(*keys, "1 AS _right")])
+    slot_pieces = _piece_counts(sightings, keys)
+    if slot_pieces is None:
+        return None
+    partitions = shuffle_partitions(left.sparkSession)
+    most = partitions * PIECES_PER_PARTITION
+    sizes = sightings.where(slot_pieces > 1).groupBy(*keys).agg(
+        F.expr(f"int(least(count(_left) DIV {MIN_PIECE_ROWS} + 1, {most})) AS _left"),
+        F.expr(f"int(least(count(_right) DIV {MIN_PIECE_ROWS} + 1, {most})) AS _right"),
+        F.expr("count(_left) > 0 AND count(_right) > 0 AS _is_shared"),
+        F.expr("count(*) AS _size"),
+    )
+    return materialize(sizes.orderBy(F.desc("_size")).limit(partitions * SLOTS_PER_PARTITION).drop("_size"))
 
 
 def _piece_counts(rows: DataFrame, keys: list[str]) -> Column | None:
@@ -109,8 +117,3 @@ def _cut_into_pieces(rows: DataFrame, pieces: Column, name: str) -> DataFrame:
 
 def _copy_to_pieces(rows: DataFrame, pieces: Column, name: str) -> DataFrame:
     return rows.withColumn(name, F.explode(F.sequence(F.lit(0), pieces - 1)))
-
-
-def _with_blank_partners(rows: DataFrame, others: DataFrame, keys: list[str]) -> DataFrame:
-    own_keys, other_keys = rows.select(*keys).distinct(), others.select(*keys).distinct()
-    return union_all([rows, null_safe_join(other_keys, own_keys, keys, "left_anti")])

@@ -11,7 +11,7 @@ Distances are great-circle metres, rounded to whole metres before they are compa
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -69,12 +69,12 @@ def chain_positions(rows: DataFrame, radius_m: int) -> DataFrame:
     extents = {axis: (f"{axis}_min", f"{axis}_max") for axis in _AXES}
     block_side = side * _CUBES_PER_BLOCK
     others = cubes.select(_cube(block_side).alias("block"), F.struct("*").alias("other"))
-    gaps = [F.expr(f"greatest({a}_min - other.{a}_max, other.{a}_min - {a}_max, 0)") for a in _AXES]
-    steps = [F.expr(f"{axis} - other.{axis}") for axis in _AXES]
+    box_gaps = [f"greatest({axis}_min - other.{axis}_max, other.{axis}_min - {axis}_max, 0)" for axis in _AXES]
+    visitors = _with_nearby_cubes(cubes, "block", block_side, extents, reach + side)
     neighbours = materialize(
-        lookup(_with_nearby_cubes(cubes, "block", block_side, extents, reach + side), others, ["block"], "inner", stored=True)
-        .where((F.col("point_no") < F.col("other.point_no")) & (_metres(gaps) <= radius_m))
-        .withColumn("is_linked", _metres(steps) <= radius_m)
+        lookup(visitors, others, ["block"], "inner", stored=True)
+        .where((F.col("point_no") < F.col("other.point_no")) & _is_within(box_gaps, radius_m))
+        .withColumn("is_linked", _is_within([f"{axis} - other.{axis}" for axis in _AXES], radius_m))
         .selectExpr("point_no AS a", "other.point_no AS b", "cube", "other.cube AS other_cube", "is_linked")
     )
 
@@ -82,12 +82,13 @@ def chain_positions(rows: DataFrame, radius_m: int) -> DataFrame:
     links = neighbours.where("is_linked").select("a", "b")
     unsettled = neighbours.where("NOT is_linked")
     if not unsettled.isEmpty():
-        visits = lookup(points, unsettled, ["cube"], "inner", stored=True).selectExpr("a", "b", *_AXES, "other_cube AS cube")
-        links = links.union(_search(visits, points.drop("cube"), ["a", "b"], side, radius_m).select("a", "b").distinct())
-        links = materialize(links)
+        visits = lookup(points, unsettled, ["cube"], "inner", stored=True)
+        visits = visits.selectExpr("a", "b", *_AXES, "other_cube AS cube")
+        found = _search(visits, points.drop("cube"), ["a", "b"], side, radius_m)
+        links = materialize(links.union(found.select("a", "b").distinct()))
 
-    chains = connected_components(links).withColumnRenamed("node", "point_no")
-    chain_of_cube = cubes.join(chains, "point_no", "left").selectExpr("cube", "coalesce(component, point_no) AS chain_id")
+    chains = cubes.join(connected_components(links).toDF("point_no", "component"), "point_no", "left")
+    chain_of_cube = chains.selectExpr("cube", "coalesce(component, point_no) AS chain_id")
     placed = _in_space(rows).select(*rows.columns, _cube(side).alias("cube"))
     return lookup(placed, chain_of_cube, ["cube"]).drop("cube")
 
@@ -98,35 +99,38 @@ def _search(visits: DataFrame, points: DataFrame, keys: Sequence[str], side: flo
     A probe is identified by ``keys`` and its coordinates, and has a row per ``cube`` of this ``side``.
     """
     probe = [*keys, *_AXES]
-    exact = _score([F.expr(f"{axis} - entry.{axis}") for axis in _AXES], radius_m)
-    at_best = _score([F.expr(f"greatest(entry.{a}_min - {a}, {a} - entry.{a}_max, 0)") for a in _AXES], radius_m)
-    best = F.least(F.min(exact), F.min("score")).alias("score")
+    to_point = [f"{axis} - entry.{axis}" for axis in _AXES]
+    to_box = [f"greatest(entry.{axis}_min - {axis}, {axis} - entry.{axis}_max, 0)" for axis in _AXES]
 
-    def meet(visitors: DataFrame, entries: DataFrame) -> DataFrame:
-        return lookup(visitors, entries.select("cube", F.struct("*").alias("entry")), ["cube"], "inner", stored=True)
+    def meet(visitors: DataFrame, entries: DataFrame, gaps: list[str]) -> DataFrame:
+        """Each visitor's ``score`` for the entries of its cube that are within the radius."""
+        pairs = lookup(visitors, entries.select("cube", F.struct("*").alias("entry")), ["cube"], "inner", stored=True)
+        score = F.shiftleft(_metres(gaps), _NUMBER_BITS) + F.col("entry.point_no")
+        return pairs.where(_is_within(gaps, radius_m)).withColumn("score", score)
+
+    def best(scores: Iterable[DataFrame]) -> DataFrame:
+        together = union_all(rows.select(*probe, "score") for rows in scores)
+        return together.groupBy(*probe).agg(F.min("score").alias("score"))
 
-    visits = visits.withColumn("score", F.lit(None).cast("bigint"))
     found = []
     while True:
         points = points.withColumn("cube", _cube(side))
         crowded = materialize(points.groupBy("cube").count().where(F.col("count") > CUBE_CAPACITY).select("cube"))
         if crowded.isEmpty():
-            found.append(meet(visits, points).groupBy(*probe).agg(best))
-            break
+            return best([*found, meet(visits, points, to_point)])
 
+        # Each part of a crowded cube offers its first point. Its box shows if another could do better.
         side /= _SPLIT
         loose = lookup(points, crowded, ["cube"], "left_anti", stored=True)
         points = materialize(lookup(points, crowded, ["cube"], "left_semi", stored=True))
-        entries = materialize(union_all([loose, _boxes(points.withColumn("part", _cube(side)), "cube", "part")]))
-        seen = materialize(meet(visits, entries).groupBy(*probe).agg(best))
-        found.append(seen)
+        parts = materialize(_boxes(points.withColumn("part", _cube(side)), "cube", "part"))
+        offered = loose.unionByName(parts.select(*loose.columns))
+        found = [materialize(best([*found, meet(visits, offered, to_point)]))]
 
-        parts = meet(visits.drop("score").join(seen, probe), entries.where("part IS NOT NULL"))
-        promising = parts.where(at_best < F.coalesce("score", F.lit((1 << 63) - 1)))
-        visits = materialize(promising.selectExpr(*probe, "score", "entry.part AS cube"))
+        hopes = meet(visits, parts, to_box).withColumnRenamed("score", "at_best").join(found[0], probe, "left")
+        visits = materialize(hopes.where("score IS NULL OR at_best < score").selectExpr(*probe, "entry.part AS cube"))
         if visits.isEmpty():
-            break
-    return union_all(found).groupBy(*probe).agg(F.min("score").alias("score")).dropna(subset="score")
+            return found[0]
 
 
 def _reach(radius_m: int) -> float:
@@ -170,10 +174,11 @@ def _boxes(points: DataFrame, *by: str) -> DataFrame:
     return points.groupBy(*by).agg(*first, *bounds)
 
 
-def _metres(differences: Sequence[Column]) -> Column:
-    return F.floor(surface_distance(*differences) + 0.5)
+def _metres(gaps: Sequence[str]) -> Column:
+    return F.floor(surface_distance(*map(F.expr, gaps)) + 0.5)
 
 
-def _score(differences: Sequence[Column], radius_m: int) -> Column:
-    metres = _metres(differences)
-    return F.when(metres <= radius_m, F.shiftleft(metres, _NUMBER_BITS) + F.col("entry.point_no"))
+def _is_within(gaps: Sequence[str], radius_m: int) -> Column:
+    """Whether :func:`_metres` is the radius or less. Comparing chords needs no trigonometry."""
+    squares = " + ".join(f"({gap}) * ({gap})" for gap in gaps)
+    return F.expr(squares) < chord_length(radius_m + 0.5) ** 2

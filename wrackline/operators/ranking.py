@@ -59,10 +59,10 @@ def number_by_key(rows: DataFrame, key: str, name: str) -> DataFrame:
     than 64 rows, so joining it back cannot be skewed. ``rows`` is read twice.
     """
     keyed = rows.withColumn("_word_no", word_number(key))
-    words = keyed.groupBy("_word_no").agg(word_of(key).alias("_word"), F.count("*").alias("_size"))
-    complaint = F.raise_error(f"{key} is null or repeated in some rows")
-    checked = words.withColumn("_size", F.when(F.bit_count("_word") == F.col("_size"), F.col("_size")).otherwise(complaint))
-    counted = materialize(running_total(checked, ["_word_no"], "_size").select("_word_no", "_word", "weight_before"))
+    is_sound = F.bit_count(word_of(key)) == F.count("*")
+    size = F.when(is_sound, F.count("*")).otherwise(F.raise_error(f"{key} is null or repeated in some rows"))
+    words = keyed.groupBy("_word_no").agg(word_of(key).alias("_word"), size.alias("_size"))
+    counted = materialize(running_total(words, ["_word_no"], "_size").drop("_size"))
     number = F.col("weight_before") + ids_up_to(key, "_word")
     return keyed.join(counted, "_word_no").select(number.alias(name), *rows.columns)
 

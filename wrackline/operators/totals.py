@@ -16,6 +16,10 @@ from wrackline.operators.joins import null_safe_join
 
 # Steps of eight bits leave room in 64 for a double's 53, even if the logarithm is off by one.
 _EXPONENT = "int(greatest(floor(log2(abs(measurement)) / 8) * 8 - 53, -1074))"
+_DIGITS = "CAST(bigint(measurement / pow(2, exponent)) AS decimal(38, 0))"
+
+# The unmeasured samples' part sorts first, so the total stays null only if no other part follows.
+_TOTAL = "aggregate(parts, double(NULL), (sum, part) -> coalesce(sum, 0) + double(part.digits) * pow(2, part.exponent))"
 
 
 def totals_after(stored: DataFrame | None, changes: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -26,7 +30,7 @@ def totals_after(stored: DataFrame | None, changes: DataFrame, by: Sequence[str]
     """
     exponent = F.expr(f"nvl2(measurement, {_EXPONENT}, NULL)")
     parts = changes.withColumn("exponent", exponent).selectExpr(
-        *by, "exponent", "bigint(sign) AS n", "CAST(bigint(measurement / pow(2, exponent)) * sign AS decimal(38, 0)) AS digits"
+        *by, "exponent", "bigint(sign) AS n", f"{_DIGITS} * sign AS digits"
     )
     if stored is not None:
         touched = null_safe_join(stored, changes.select(*by).distinct(), by, "left_semi")
@@ -36,6 +40,4 @@ def totals_after(stored: DataFrame | None, changes: DataFrame, by: Sequence[str]
         F.expr("sum(n) AS n_samples"),
         F.expr("array_sort(collect_list(IF(n > 0, struct(exponent, n, digits), NULL))) AS parts"),
     )
-    # The unmeasured samples' part sorts first, so the total stays null only if no other part follows.
-    total = "aggregate(parts, double(NULL), (sum, part) -> coalesce(sum, 0) + double(part.digits) * pow(2, part.exponent))"
-    return groups.selectExpr(*by, "n_samples", f"{total} AS total", "parts")
+    return groups.selectExpr(*by, "n_samples", f"{_TOTAL} AS total", "parts")

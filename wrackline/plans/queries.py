@@ -7,14 +7,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from wrackline.functions.dates import DateWindow
+from wrackline.intake.archive import unpacked
 from wrackline.intake.deliveries import SAMPLES, SPECIES
-from wrackline.intake.queries import unpacked
 from wrackline.operators.concurrency import run_each
 from wrackline.operators.frames import union_all
 from wrackline.plans.refresh import full_refresh
 from wrackline.plans.reporting import read_reports, write_reports
 from wrackline.sources.scratch import scratch_path
-from wrackline.warehouse.queries import loaded_warehouse
+from wrackline.sources.tables import raw_tables
+from wrackline.warehouse.storage import Warehouse
 
 
 def full_refresh_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -35,7 +36,9 @@ def report_run(
 ) -> DataFrame:
     """Load a warehouse, write its reports, by default for the 2010s, and count what each file holds."""
     output = output or scratch_path(spark, "reports")
-    write_reports(loaded_warehouse(spark, data_dir).tables(), output, DateWindow(start, end))
+    warehouse = Warehouse(spark, scratch_path(spark, "warehouse"))
+    warehouse.rebuild(*raw_tables(spark, data_dir))
+    write_reports(warehouse.tables(), output, DateWindow(start, end))
     return union_all(
         rows.selectExpr(
             f"'{name}' AS report_name",

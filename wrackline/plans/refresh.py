@@ -14,7 +14,6 @@ from wrackline.operators.frames import union_all
 from wrackline.plans.reporting import read_reports, write_reports
 from wrackline.sources.scratch import scratch_scope
 from wrackline.sources.store import changing
-from wrackline.warehouse.star import build_star
 from wrackline.warehouse.storage import Warehouse, row_counts
 
 
@@ -68,7 +67,7 @@ def full_refresh(
             samples, species = run_together(
                 spark, lambda: take_in(samples_path, SAMPLES), lambda: take_in(species_path, SPECIES)
             )
-        warehouse.load(build_star(samples.withColumnRenamed("record_id", "sample_id"), species))
+        warehouse.rebuild(samples.withColumnRenamed("record_id", "sample_id"), species)
 
     tables = warehouse.tables()
     write_reports(tables, outputs.reports, window)

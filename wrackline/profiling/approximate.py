@@ -26,7 +26,8 @@ def sketch_numbers(rows: DataFrame) -> DataFrame:
         "max_value": "max({0})",
     }
     quartiles = [f"quartiles[{place}] AS {name}" for place, name in enumerate(QUARTILES)]
-    return per_column(numbers_of(rows), figures).selectExpr("column_name", "n_values", "min_value", *quartiles, "max_value")
+    sketched = per_column(numbers_of(rows), figures)
+    return sketched.selectExpr("column_name", "n_values", "min_value", *quartiles, "max_value")
 
 
 def sketch_distinct(rows: DataFrame) -> DataFrame:

@@ -74,7 +74,8 @@ def list_values(rows: DataFrame) -> DataFrame:
 
 def _value_counts(rows: DataFrame) -> DataFrame:
     texts = texts_of(rows)
-    return melt(texts, texts.columns, "text_value").groupBy("column_name", "text_value").agg(F.count("*").alias("n_rows"))
+    values = melt(texts, texts.columns, "text_value")
+    return values.groupBy("column_name", "text_value").agg(F.count("*").alias("n_rows"))
 
 
 class Narrowed(NamedTuple):

@@ -82,7 +82,8 @@ def critical_pairs(data: Observations) -> DataFrame:
 def _runs_of_pairs(data: Observations) -> DataFrame:
     """``n_pairs`` per location, exact region ``spelling`` and species count, with the values that order them."""
     key = list(data.location_key)
-    samples = lookup(data.coded(*key, "region", "measurement").dropna(subset=key), data.spellings("region"), ["region_code"])
+    located = data.coded(*key, "region", "measurement").dropna(subset=key)
+    samples = lookup(located, data.spellings("region"), ["region_code"])
     sampled = samples.groupBy(*key, "spelling", "region").agg(
         F.count("*").alias("n"), F.count("measurement").alias("n_measured"), F.sum("measurement").alias("total")
     )
@@ -126,7 +127,8 @@ def map_points(data: Observations, top: int = 200) -> DataFrame:
     order = [F.desc("point_value"), *POSITION]
 
     def best(rows: DataFrame, layer: str, value: str, n_rows: str) -> DataFrame:
-        points = rows.selectExpr(*key, location, f"'{layer}' AS layer", f"double({value}) AS point_value", f"{n_rows} AS n_rows")
+        figures = [f"'{layer}' AS layer", f"double({value}) AS point_value", f"{n_rows} AS n_rows"]
+        points = rows.selectExpr(*key, location, *figures)
         return on_map(data.with_position(points.dropna())).orderBy(*order).limit(top)
 
     samples = data.coded(*key, "measurement")

@@ -40,8 +40,8 @@ def region_avg_top10(data: Observations, window: DateWindow = ALL_DATES, top: in
 def depth_band_avg(data: Observations, window: DateWindow = ALL_DATES) -> DataFrame:
     """Depth bands by mean measurement. This report writes the bands with plain hyphens."""
     label = f"replace(nullif(depth_band, '{UNKNOWN_DEPTH}'), '–', '-') AS depth_band"
-    bands = without_nulls(data.summarize("depth_band", window=window).selectExpr(label, _MEAN, "n_samples"), "depth_band")
-    return top_ranked(bands, [F.desc("avg_microplastics"), "depth_band"], len(DEPTH_BANDS))
+    bands = data.summarize("depth_band", window=window).selectExpr(label, _MEAN, "n_samples")
+    return top_ranked(without_nulls(bands, "depth_band"), [F.desc("avg_microplastics"), "depth_band"], len(DEPTH_BANDS))
 
 
 def region_ocean_totals(data: Observations, window: DateWindow = ALL_DATES) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wrackline.cleaning.labels import shown_spelling
@@ -23,6 +23,7 @@ from wrackline.operators.concurrency import computed_once
 from wrackline.operators.joins import lookup
 from wrackline.operators.ranking import repeat_rows
 from wrackline.sources.scratch import materialize
+from wrackline.sources.tables import raw_tables, read_table
 from wrackline.warehouse.model import (
     CONCENTRATION,
     DATE,
@@ -247,3 +248,13 @@ class StarObservations(Observations):
         for label in set(by) & set(_LABELS):
             parts = parts.join(self.spellings(label).drop("spelling"), f"{label}_code", "left")
         return parts
+
+
+def samples_in(spark: SparkSession, data_dir: str) -> RawObservations:
+    """A data folder's samples, ready for reporting."""
+    return RawObservations(read_table(spark, data_dir, "plastic_samples"))
+
+
+def observations_in(spark: SparkSession, data_dir: str) -> RawObservations:
+    """A data folder's samples and species estimates, ready for reporting."""
+    return RawObservations(*raw_tables(spark, data_dir))

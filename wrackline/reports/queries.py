@@ -14,15 +14,16 @@ from pyspark.sql import functions as F
 from wrackline.functions.dates import DateWindow
 from wrackline.operators.frames import union_all
 from wrackline.reports import biodiversity, charts, kpis
-from wrackline.reports.observations import RawObservations, StarObservations
+from wrackline.reports.observations import StarObservations, observations_in, samples_in
 from wrackline.sources.csv_output import read_csv_table, write_csv_table
 from wrackline.sources.scratch import materialize, scratch_path
 from wrackline.sources.store import changing
 from wrackline.sources.tables import read_table
 from wrackline.warehouse.model import REGION, SAMPLE_FACT
-from wrackline.warehouse.queries import raw_tables
 from wrackline.warehouse.star import build_mart
 
+Bound = date | None
+
 COMPARED_WINDOWS = {
     "all": DateWindow(),
     "from": DateWindow(start=date(2015, 1, 1)),
@@ -50,16 +51,6 @@ SELECT row_number() OVER (ORDER BY avg_microplastics DESC, region) AS rank_no, *
 """
 
 
-def samples_in(spark: SparkSession, data_dir: str) -> RawObservations:
-    """The folder's samples, ready for reporting."""
-    return RawObservations(read_table(spark, data_dir, "plastic_samples"))
-
-
-def observations_in(spark: SparkSession, data_dir: str) -> RawObservations:
-    """The folder's samples and species estimates, ready for reporting."""
-    return RawObservations(*raw_tables(spark, data_dir))
-
-
 def _exported(rows: DataFrame, name: str, order: list[str], output: str | None) -> DataFrame:
     """Publish the rows as the CSV table ``name`` and return what its files hold."""
     spark = rows.sparkSession
@@ -68,35 +59,35 @@ def _exported(rows: DataFrame, name: str, order: list[str], output: str | None)
     return read_csv_table(change, name)
 
 
-def region_avg_top10(spark: SparkSession, data_dir: str, start: date | None = None, end: date | None = None) -> DataFrame:
+def region_avg_top10(spark: SparkSession, data_dir: str, start: Bound = None, end: Bound = None) -> DataFrame:
     """The ten regions with the highest mean measurement."""
     return kpis.region_avg_top10(samples_in(spark, data_dir), DateWindow(start, end))
 
 
-def depth_band_avg(spark: SparkSession, data_dir: str, start: date | None = None, end: date | None = None) -> DataFrame:
+def depth_band_avg(spark: SparkSession, data_dir: str, start: Bound = None, end: Bound = None) -> DataFrame:
     """Depth bands by mean measurement."""
     return kpis.depth_band_avg(samples_in(spark, data_dir), DateWindow(start, end))
 
 
 def region_ocean_totals(
-    spark: SparkSession, data_dir: str, start: date | None = None, end: date | None = None, output: str | None = None
+    spark: SparkSession, data_dir: str, start: Bound = None, end: Bound = None, output: str | None = None
 ) -> DataFrame:
     """Every region and ocean by total measurement, exported as CSV in rank order."""
     totals = kpis.region_ocean_totals(samples_in(spark, data_dir), DateWindow(start, end))
     return _exported(totals, "region_ocean_totals", ["rank_no"], output)
 
 
-def region_hotspots(spark: SparkSession, data_dir: str, start: date | None = None, end: date | None = None) -> DataFrame:
+def region_hotspots(spark: SparkSession, data_dir: str, start: Bound = None, end: Bound = None) -> DataFrame:
     """Every measurement of the ten regions with the highest total."""
     return kpis.region_hotspots(samples_in(spark, data_dir), DateWindow(start, end))
 
 
-def method_effects(spark: SparkSession, data_dir: str, start: date | None = None, end: date | None = None) -> DataFrame:
+def method_effects(spark: SparkSession, data_dir: str, start: Bound = None, end: Bound = None) -> DataFrame:
     """The ten sampling methods with the highest mean measurement, with their spread."""
     return kpis.method_effects(samples_in(spark, data_dir), DateWindow(start, end))
 
 
-def class_by_region(spark: SparkSession, data_dir: str, start: date | None = None, end: date | None = None) -> DataFrame:
+def class_by_region(spark: SparkSession, data_dir: str, start: Bound = None, end: Bound = None) -> DataFrame:
     """Mean measurement per concentration class in the 20 most sampled regions."""
     return kpis.class_by_region(samples_in(spark, data_dir), DateWindow(start, end))
 
@@ -106,19 +97,17 @@ def paired_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return biodiversity.paired_observations(observations_in(spark, data_dir))
 
 
-def year_trend(spark: SparkSession, data_dir: str, start: date | None = None, end: date | None = None) -> DataFrame:
+def year_trend(spark: SparkSession, data_dir: str, start: Bound = None, end: Bound = None) -> DataFrame:
     """Mean, total and count per year, with the peak year marked."""
     return kpis.year_trend(samples_in(spark, data_dir), DateWindow(start, end))
 
 
-def ocean_ranking(spark: SparkSession, data_dir: str, start: date | None = None, end: date | None = None) -> DataFrame:
+def ocean_ranking(spark: SparkSession, data_dir: str, start: Bound = None, end: Bound = None) -> DataFrame:
     """All oceans by total measurement."""
     return kpis.ocean_ranking(samples_in(spark, data_dir), DateWindow(start, end))
 
 
-def organization_activity(
-    spark: SparkSession, data_dir: str, start: date | None = None, end: date | None = None
-) -> DataFrame:
+def organization_activity(spark: SparkSession, data_dir: str, start: Bound = None, end: Bound = None) -> DataFrame:
     """All organizations by number of samples."""
     return kpis.organization_activity(samples_in(spark, data_dir), DateWindow(start, end))
 
@@ -133,12 +122,12 @@ def zones_low_high(spark: SparkSession, data_dir: str) -> DataFrame:
     return biodiversity.zones_low_high(biodiversity.critical_pairs(observations_in(spark, data_dir)))
 
 
-def samples_per_year(spark: SparkSession, data_dir: str, start: date | None = None, end: date | None = None) -> DataFrame:
+def samples_per_year(spark: SparkSession, data_dir: str, start: Bound = None, end: Bound = None) -> DataFrame:
     """The number of samples taken in each year."""
     return kpis.samples_per_year(samples_in(spark, data_dir), DateWindow(start, end))
 
 
-def methods_by_year(spark: SparkSession, data_dir: str, start: date | None = None, end: date | None = None) -> DataFrame:
+def methods_by_year(spark: SparkSession, data_dir: str, start: Bound = None, end: Bound = None) -> DataFrame:
     """How often each sampling method was used in each year."""
     return kpis.methods_by_year(samples_in(spark, data_dir), DateWindow(start, end))
 
@@ -148,12 +137,12 @@ def methods_by_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.methods_by_depth(samples_in(spark, data_dir))
 
 
-def setting_ranking(spark: SparkSession, data_dir: str, start: date | None = None, end: date | None = None) -> DataFrame:
+def setting_ranking(spark: SparkSession, data_dir: str, start: Bound = None, end: Bound = None) -> DataFrame:
     """The ten marine settings with the highest mean measurement."""
     return kpis.setting_ranking(samples_in(spark, data_dir), DateWindow(start, end))
 
 
-def monthly_trend(spark: SparkSession, data_dir: str, start: date | None = None, end: date | None = None) -> DataFrame:
+def monthly_trend(spark: SparkSession, data_dir: str, start: Bound = None, end: Bound = None) -> DataFrame:
     """The seasonal pattern: mean measurement in each of the twelve months."""
     return kpis.monthly_trend(samples_in(spark, data_dir), DateWindow(start, end))
 

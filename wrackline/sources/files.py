@@ -20,6 +20,10 @@ class SharedPath:
         """Whether anything is stored at this path."""
         return self._system.exists(self._path)
 
+    def find(self, pattern: str) -> list[str]:
+        """The full paths below this folder that match a glob pattern."""
+        return [found.getPath().toString() for found in self._system.globStatus(self._path.suffix(f"/{pattern}")) or ()]
+
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         with closing(self._system.open(self._path)) as stream:

@@ -58,6 +58,15 @@ class Snapshot:
             return literal_table(self.spark, [], if_absent)
         return self._read_paths(name, self._entry(name)["paths"])
 
+    def unused_folders(self) -> list[str]:
+        """The data folders that this version does not refer to. A store never deletes them by itself.
+
+        They may be removed once no job is writing and none still reads an earlier version.
+        """
+        in_use = {tuple(path.split("/")[:2]) for table in self._tables.values() for path in table["paths"]}
+        folders = SharedPath(self.spark, f"{self.root}/data").find("*/[^_.]*")
+        return [folder for folder in folders if tuple(folder.split("/")[-2:]) not in in_use]
+
     def _read_paths(self, name: str, paths: Sequence[str]) -> DataFrame:
         if not paths:
             return literal_table(self.spark, [], self.schema(name))

@@ -14,7 +14,6 @@ from wrackline.fields import CLASSES, HIGH_CLASSES, POSITION
 from wrackline.functions.geo import GRID_COLUMNS, GRID_ROWS, grid_column, grid_row, wrap_grid_column
 from wrackline.functions.literals import constant
 from wrackline.operators.components import connected_components
-from wrackline.operators.joins import lookup
 from wrackline.reports.observations import RawObservations
 from wrackline.sources.scratch import materialize
 
@@ -36,8 +35,8 @@ def spread(cells: DataFrame, reach: int = 1) -> DataFrame:
     ``north`` and ``east`` say how far a copy has moved. Columns wrap around; rows end at the poles.
     """
     steps = range(-reach, reach + 1)
-    moves = constant([{"north": north, "east": east} for north in steps for east in steps], "array<struct<north int, east int>>")
-    moved = cells.select("*", F.inline(moves)).withColumns(
+    moves = [{"north": north, "east": east} for north in steps for east in steps]
+    moved = cells.select("*", F.inline(constant(moves, "array<struct<north int, east int>>"))).withColumns(
         {"cell_row": F.expr("cell_row + north"), "cell_col": wrap_grid_column(F.expr("cell_col + east"))}
     )
     return moved.where(f"cell_row BETWEEN {GRID_ROWS[0]} AND {GRID_ROWS[-1]}")
@@ -79,26 +78,3 @@ def hotspot_patches(samples: DataFrame) -> DataFrame:
         F.min_by("cell_col", "node").over(patch).alias("patch_col"),
         F.count("*").over(patch).alias("patch_cells"),
     )
-
-
-def infer_missing_regions(samples: DataFrame, max_steps: int = 10) -> DataFrame:
-    """For each mapped sample without a region, the region of the nearest cell that has one.
-
-    A cell's region is its most frequent. ``n_steps`` counts the moves between touching cells, all of
-    which must hold samples. Ties go to the smaller region; beyond ``max_steps`` both columns are null.
-    """
-    placed = in_cells(RawObservations(samples).samples("sample_id", *POSITION, "region"))
-    votes = placed.groupBy(*CELL, "region").count()
-    favourite = "min(IF(region IS NOT NULL, struct(-count, region), NULL)).region"
-    cells = votes.groupBy(*CELL).agg(F.expr(f"{favourite} AS inferred_region"))
-    cells = cells.selectExpr("*", "nvl2(inferred_region, 0, NULL) AS n_steps")
-
-    for _ in range(max_steps):
-        offers = spread(cells).withColumn("has_moved", F.expr("north != 0 OR east != 0"))
-        heard = offers.where("n_steps IS NOT NULL OR NOT has_moved").groupBy(*CELL).agg(
-            F.expr("min(nvl2(n_steps, struct(n_steps + int(has_moved) AS n_steps, inferred_region), NULL)) AS best"),
-            F.expr("bool_or(NOT has_moved) AS is_sampled"),
-        )
-        cells = heard.where("is_sampled").select(*CELL, "best.inferred_region", "best.n_steps")
-
-    return lookup(placed.where("region IS NULL"), cells, CELL).select("sample_id", "inferred_region", "n_steps")

@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wrackline.sources.tables import read_table
-from wrackline.spatial import grid, sites, surface
-from wrackline.warehouse.queries import raw_tables
+from wrackline.sources.tables import raw_tables, read_table
+from wrackline.spatial import grid, regions, sites, surface
 
 
 def pollution_grid_map(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,7 +20,7 @@ def hotspot_patches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_missing_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A suggested region for each sample that lacks one, from the sampled cells around it."""
-    return grid.infer_missing_regions(read_table(spark, data_dir, "plastic_samples"))
+    return regions.infer_missing_regions(read_table(spark, data_dir, "plastic_samples"))
 
 
 def interpolate_pollution_surface(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,36 +33,43 @@ def interpolate_surface(samples: DataFrame, reach: int = 3) -> DataFrame:
     ``low_90`` and ``high_90`` are back in the unit.
     """
     measured = RawObservations(samples).samples(*POSITION, "unit", "measurement").dropna().where("measurement >= 0")
-    cells = in_cells(measured).groupBy("unit", *CELL).agg(F.count("*").alias("n"), F.avg(F.log1p("measurement")).alias("level"))
+    level = F.avg(F.log1p("measurement")).alias("level")
+    cells = in_cells(measured).groupBy("unit", *CELL).agg(F.count("*").alias("n"), level)
+    estimates = materialize(_estimates_from_neighbours(cells, reach))
+    return lookup(estimates.where("observed IS NULL"), _errors_by_support(estimates), ["unit", "support"]).selectExpr(
+        *CELL,
+        "unit",
+        "expm1(log_estimate) AS estimate",
+        f"nvl2(log_error, greatest(expm1(log_estimate - {Z_90}D * log_error), 0), NULL) AS low_90",
+        f"expm1(log_estimate + {Z_90}D * log_error) AS high_90",
+        "log_estimate",
+        "log_error",
+        "n_neighbours",
+        "nearest_km",
+    )
+
 
+def _estimates_from_neighbours(cells: DataFrame, reach: int) -> DataFrame:
+    """Every cell in reach of a sampled one. A cell's own ``observed`` level has no part in its estimate."""
     here = cartesian(cell_centre(F.col("cell_row")), cell_centre(F.col("east")))
     source = cartesian(cell_centre(F.expr("cell_row - north")), cell_centre(F.lit(0)))
     km = surface_distance(*[here[axis] - source[axis] for axis in here]) / 1000
     reached = spread(cells, reach).withColumn("km", F.when(F.expr("north != 0 OR east != 0"), km))
     weight = f"n / (n + 1) / (km * km + {SMOOTHING_KM**2}D)"
-    estimates = materialize(
-        reached.groupBy("unit", *CELL).agg(
-            F.expr(f"sum({weight} * level) / sum({weight}) AS log_estimate"),
-            F.expr(f"floor(log2(sum({weight}))) AS support"),
-            F.expr("int(count(km)) AS n_neighbours"),
-            F.expr("min(km) AS nearest_km"),
-            F.expr("max(level) FILTER (WHERE km IS NULL) AS observed"),
-        )
+    return reached.groupBy("unit", *CELL).agg(
+        F.expr(f"sum({weight} * level) / sum({weight}) AS log_estimate"),
+        F.expr(f"floor(log2(sum({weight}))) AS support"),
+        F.expr("int(count(km)) AS n_neighbours"),
+        F.expr("min(km) AS nearest_km"),
+        F.expr("max(level) FILTER (WHERE km IS NULL) AS observed"),
     )
 
+
+def _errors_by_support(estimates: DataFrame) -> DataFrame:
     misses = estimates.groupBy("unit", "support").agg(
-        F.expr("coalesce(sum(pow(log_estimate - observed, 2)), 0) AS squares"), F.expr("count(log_estimate - observed) AS n")
+        F.expr("coalesce(sum(pow(log_estimate - observed, 2)), 0) AS squares"),
+        F.expr("count(log_estimate - observed) AS n"),
     )
     overall = "try_divide(sum(squares) OVER (PARTITION BY unit), sum(n) OVER (PARTITION BY unit))"
-    errors = misses.selectExpr("unit", "support", f"sqrt((squares + {PRIOR_CELLS} * {overall}) / (n + {PRIOR_CELLS})) AS log_error")
-    return lookup(estimates.where("observed IS NULL"), errors, ["unit", "support"]).selectExpr(
-        *CELL,
-        "unit",
-        "expm1(log_estimate) AS estimate",
-        f"nvl2(log_error, greatest(expm1(log_estimate - {Z_90}D * log_error), 0), NULL) AS low_90",
-        f"expm1(log_estimate + {Z_90}D * log_error) AS high_90",
-        "log_estimate",
-        "log_error",
-        "n_neighbours",
-        "nearest_km",
-    )
+    blended = f"(squares + {PRIOR_CELLS} * {overall}) / (n + {PRIOR_CELLS})"
+    return misses.selectExpr("unit", "support", f"sqrt({blended}) AS log_error")

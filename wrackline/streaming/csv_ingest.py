@@ -16,12 +16,14 @@ from wrackline.streaming.sink import into_store
 CLEAN_SAMPLES = "clean_samples"
 
 
-def ingest_csv(spark: SparkSession, inbox: str, store: str, header: tuple[str, ...] = SAMPLES.header) -> DataStreamWriter:
-    """Append each file that appears under ``inbox`` to the clean samples, or record by record to a quarantine."""
+def ingest_csv(
+    spark: SparkSession, inbox: str, store: str, header: tuple[str, ...] = SAMPLES.header
+) -> DataStreamWriter:
+    """Append each file that appears under ``inbox`` to the clean samples, and its malformed records to a quarantine."""
+    return into_store(typed_records(spark, CsvFolder(inbox, header), SAMPLES, stream=True), store, _append)
 
-    def append(change: Change, batch: DataFrame) -> None:
-        table = F.when(F.col("fault").isNull(), CLEAN_SAMPLES).otherwise(SAMPLES.quarantine_table)
-        change.append_split(batch, table, {CLEAN_SAMPLES: SAMPLE_FIELDS, SAMPLES.quarantine_table: QUARANTINE_COLUMNS})
 
-    records = typed_records(spark, CsvFolder(inbox, header), SAMPLES, stream=True)
-    return into_store(clean_samples(records, keep=QUARANTINE_COLUMNS), store, append)
+def _append(change: Change, records: DataFrame) -> None:
+    table = F.when(F.col("fault").isNull(), CLEAN_SAMPLES).otherwise(SAMPLES.quarantine_table)
+    columns = {CLEAN_SAMPLES: SAMPLE_FIELDS, SAMPLES.quarantine_table: QUARANTINE_COLUMNS}
+    change.append_split(clean_samples(records, keep=QUARANTINE_COLUMNS), table, columns)

@@ -36,7 +36,8 @@ def track_region_totals(feed: DataFrame, store: str) -> DataStreamWriter:
 
 def region_totals(snapshot: Snapshot) -> DataFrame:
     """The totals that :func:`track_region_totals` has reached."""
-    return REGION_TOTALS.read(snapshot).selectExpr("region", "ocean", "n_samples", "round(total, 6) AS sum_measurements")
+    totals = REGION_TOTALS.read(snapshot)
+    return totals.selectExpr("region", "ocean", "n_samples", "round(total, 6) AS sum_measurements")
 
 
 def track_daily_intake(feed: DataFrame, store: str) -> DataStreamWriter:

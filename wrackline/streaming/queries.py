@@ -8,39 +8,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wrackline.sources.scratch import scratch_path
-from wrackline.sources.tables import read_table
+from wrackline.sources.store import Snapshot
+from wrackline.sources.tables import raw_tables, read_table
 from wrackline.streaming import alerts, feed, star
 from wrackline.streaming.csv_ingest import CLEAN_SAMPLES
-from wrackline.streaming.replay import replay_csv, replay_feed
-from wrackline.warehouse.queries import raw_tables
+from wrackline.streaming.replay import FeedJob, replay_csv, replay_feed
+
+
+def _replayed(spark: SparkSession, data_dir: str, job: FeedJob, store: str | None) -> Snapshot:
+    return replay_feed(read_table(spark, data_dir, "sample_feed"), job, store or scratch_path(spark, "stream"))
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The clean samples of the CSV delivery, ingested file by file."""
-    store = store or scratch_path(spark, "ingest")
+    store = store or scratch_path(spark, "stream")
     return replay_csv(read_table(spark, data_dir, "sample_csv"), store).read(CLEAN_SAMPLES)
 
 
 def stream_star_append(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The feed's new samples, loaded into a growing star and joined back together."""
-    store = store or scratch_path(spark, "star")
-    return star.appended_samples(replay_feed(read_table(spark, data_dir, "sample_feed"), star.append_to_star, store))
+    return star.appended_samples(_replayed(spark, data_dir, star.append_to_star, store))
 
 
 def stream_region_totals(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Live totals per region and ocean, with corrected and withdrawn samples taken back."""
-    store = store or scratch_path(spark, "totals")
-    return feed.region_totals(replay_feed(read_table(spark, data_dir, "sample_feed"), feed.track_region_totals, store))
+    return feed.region_totals(_replayed(spark, data_dir, feed.track_region_totals, store))
 
 
 def stream_daily_intake(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Deliveries, messages and late arrivals per day of sending and kind of change."""
-    store = store or scratch_path(spark, "intake")
-    return replay_feed(read_table(spark, data_dir, "sample_feed"), feed.track_daily_intake, store).read(feed.DAILY_INTAKE)
+    return _replayed(spark, data_dir, feed.track_daily_intake, store).read(feed.DAILY_INTAKE)
 
 
 def stream_critical_alerts(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The messages that report high pollution at a place of high or low biodiversity."""
-    store = store or scratch_path(spark, "alerts")
+    store = store or scratch_path(spark, "stream")
     alerts.fix_thresholds(*raw_tables(spark, data_dir), store)
-    return replay_feed(read_table(spark, data_dir, "sample_feed"), alerts.raise_alerts, store).read(alerts.ALERTS)
+    return _replayed(spark, data_dir, alerts.raise_alerts, store).read(alerts.ALERTS)

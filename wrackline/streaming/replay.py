@@ -20,6 +20,9 @@ from wrackline.streaming.csv_ingest import ingest_csv
 from wrackline.streaming.feed import read_feed
 from wrackline.streaming.sink import catch_up
 
+# A streaming job over the feed, given the stream of messages and the store to keep its tables in.
+FeedJob = Callable[[DataFrame, str], DataStreamWriter]
+
 
 def in_waves(rows: DataFrame, arrival: Column, n_waves: int) -> list[DataFrame]:
     """Split rows into consecutive, equally long spans of the non-null number ``arrival``."""
@@ -31,9 +34,7 @@ def in_waves(rows: DataFrame, arrival: Column, n_waves: int) -> list[DataFrame]:
     return [rows.where(arrival <= ends[0]), *later]
 
 
-def replay_feed(
-    messages: DataFrame, job: Callable[[DataFrame, str], DataStreamWriter], store: str, n_waves: int = 3
-) -> Snapshot:
+def replay_feed(messages: DataFrame, job: FeedJob, store: str, n_waves: int = 3) -> Snapshot:
     """Deliver messages to ``job`` in the order of their arrival, and return the store's final state."""
     spark, inbox = messages.sparkSession, f"{store}/inbox"
     for number, wave in enumerate(in_waves(messages, F.unix_micros("received_at"), n_waves)):

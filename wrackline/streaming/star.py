@@ -7,15 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wrackline.cleaning.rules import clean_samples
-from wrackline.fields import MEASURES, SAMPLE_FIELDS
+from wrackline.fields import MEASURES
 from wrackline.incremental.dimensions import add_members
 from wrackline.incremental.samples import NEW
-from wrackline.operators.joins import lookup
 from wrackline.sources.scratch import materialize
 from wrackline.sources.store import Change, Snapshot
 from wrackline.streaming.sink import into_store
 from wrackline.warehouse.model import DIMENSIONS, SAMPLE_FACT
-from wrackline.warehouse.star import with_dimension_keys
+from wrackline.warehouse.star import flatten, with_dimension_keys
 
 _IDS = ("message_id", "sample_id")
 
@@ -35,8 +34,4 @@ def _append(change: Change, batch: DataFrame) -> None:
 
 def appended_samples(snapshot: Snapshot) -> DataFrame:
     """The stored fact joined back to its dimensions."""
-    samples = snapshot.read(SAMPLE_FACT)
-    for dimension in DIMENSIONS:
-        members = snapshot.read(dimension.table).select(dimension.key, *dimension.fields)
-        samples = lookup(samples, members, [dimension.key], stored=True)
-    return samples.select(*_IDS, *SAMPLE_FIELDS)
+    return flatten({table: snapshot.read(table) for table in snapshot.names}, keep=_IDS)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wrackline.sources.jdbc import Database, trial_database
 from wrackline.sources.scratch import materialize, scratch_path, scratch_scope
 from wrackline.sources.store import Snapshot
-from wrackline.sources.tables import read_table
+from wrackline.sources.tables import raw_tables, read_table
 from wrackline.warehouse import export, integrity, staged, star
 from wrackline.warehouse.model import DIMENSIONS, SAMPLE_FACT, Star
 from wrackline.warehouse.storage import Warehouse, column_counts, register_views, row_counts
@@ -21,17 +21,11 @@ from wrackline.warehouse.storage import Warehouse, column_counts, register_views
 log = logging.getLogger(__name__)
 
 
-def raw_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The raw samples and the raw species estimates."""
-    return read_table(spark, data_dir, "plastic_samples"), read_table(spark, data_dir, "species_richness")
-
-
-def loaded_warehouse(spark: SparkSession, data_dir: str, root: str | None = None) -> Warehouse:
-    """A warehouse that holds the star of the raw tables and nothing else."""
+def _loaded(spark: SparkSession, data_dir: str, root: str | None) -> Star:
     warehouse = Warehouse(spark, root or scratch_path(spark, "warehouse"))
-    with scratch_scope(spark):
-        warehouse.load(star.build_star(*raw_tables(spark, data_dir)))
-    return warehouse
+    warehouse.reset()
+    warehouse.rebuild(*raw_tables(spark, data_dir))
+    return warehouse.tables()
 
 
 def _staged_star(spark: SparkSession, data_dir: str) -> Star:
@@ -72,13 +66,21 @@ def build_star(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Reset and load the warehouse, then count what each column of its SQL views holds."""
-    root = root or scratch_path(spark, "warehouse")
-    Warehouse(spark, root).reset()
-    tables = loaded_warehouse(spark, data_dir, root).tables()
+    tables = _loaded(spark, data_dir, root)
     register_views(tables)
     return column_counts(tables)
 
 
+def table_counts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Reset and load the warehouse, then count the rows of each table."""
+    return row_counts(_loaded(spark, data_dir, root))
+
+
+def flat_samples(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Reset and load the warehouse, then join its samples back to all nine dimensions as one wide table."""
+    return star.flatten(_loaded(spark, data_dir, root))
+
+
 def warehouse_load_restart(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """A recovery drill: abandon a load after its dimensions, load again, and report what readers saw."""
     warehouse = Warehouse(spark, root or scratch_path(spark, "warehouse"))

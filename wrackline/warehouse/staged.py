@@ -106,7 +106,8 @@ def _find_faults(staged: Star, target: Change) -> DataFrame:
         columns = [key, *(dimension.key for dimension in dimensions)]
         cells.append(melt(named, columns, "id", keep=["batch_id", "table_name", "row_key"]))
 
-    checked = lookup(union_all(cells).where("id IS NOT NULL OR row_key IS NULL"), union_all(bad_ids), ["column_name", "id"])
+    in_question = union_all(cells).where("id IS NOT NULL OR row_key IS NULL")
+    checked = lookup(in_question, union_all(bad_ids), ["column_name", "id"])
     is_null_key = F.col("id").isNull() & F.col("column_name").isin([PRIMARY_KEYS[fact] for fact in FOREIGN_KEYS])
     fault = F.when(is_null_key, "null_key").otherwise(F.col("fault")).alias("fault")
     return checked.select("batch_id", "table_name", "row_key", "column_name", "id", fault).where("fault IS NOT NULL")

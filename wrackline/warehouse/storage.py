@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from wrackline.operators.concurrency import run_each
 from wrackline.operators.frames import melt, union_all
+from wrackline.sources.scratch import scratch_scope
 from wrackline.sources.store import Change, Snapshot, changing
 from wrackline.warehouse.integrity import require_integrity
 from wrackline.warehouse.model import COLUMNS, Star, table_schema
+from wrackline.warehouse.star import build_star
 
 
 class Warehouse:
@@ -29,6 +31,11 @@ class Warehouse:
             for table in COLUMNS:
                 change.create(table, table_schema(table))
 
+    def rebuild(self, samples: DataFrame, species: DataFrame) -> None:
+        """Model the two raw tables as a star and :meth:`load` it."""
+        with scratch_scope(self.spark):
+            self.load(build_star(samples, species))
+
     def load(self, star: Star) -> None:
         """Replace every table by those of ``star``. If anything fails, readers keep the old ones."""
         load = self.begin_load(star)
@@ -77,7 +84,7 @@ def register_views(star: Star) -> None:
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """``n_rows`` per ``table_name``, for any set of named tables."""
-    return union_all(rows.selectExpr(f"'{table}' AS table_name", "count(*) AS n_rows") for table, rows in tables.items())
+    return union_all(rows.selectExpr(f"'{name}' AS table_name", "count(*) AS n_rows") for name, rows in tables.items())
 
 
 def column_counts(star: Star) -> DataFrame:
