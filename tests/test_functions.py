@@ -48,7 +48,7 @@ def test_long_texts_are_handled_whole(spark):
 
 
 def test_only_case_and_accents_are_ignored_when_spellings_merge(spark):
-    spellings = ["Río", "rio", "RIO", "Río", "rio ", "rio\xa0", "r-io", "", None]
+    spellings = ["Río", "rio", "RIO", "Río", "rio ", "rio\xa0", "r-io", "r'io", "r’io", "", None]
     shown = evaluate(spark, lambda _: shown_spelling("value"), spellings)
     assert shown == ["RIO"] * 4 + spellings[4:]
 
@@ -124,7 +124,7 @@ def test_depth_bands_exclude_their_upper_edge(spark):
 
 
 def test_labels_round_halves_to_even(spark):
-    assert_maps(spark, numbers.thousands_label, {1234567.8: "1,234,568", 2.5: "2", 1001.5: "1,002"}, "double")
+    assert_maps(spark, numbers.thousands_label, {1234567.8: "1,234,568", 2.5: "2", -0.4: "0", 1001.5: "1,002"}, "double")
     assert_maps(spark, numbers.percent_label, {0.04: "4.0%", 0.0625: "6.2%", 0.1875: "18.8%", 1.0: "100.0%"}, "double")
 
 

@@ -57,7 +57,7 @@ def band(number: Column, edges: Sequence[float], labels: Sequence[str]) -> Colum
 
 def thousands_label(number: Column) -> Column:
     """``1234567.8`` as ``1,234,568``: halves go to the even neighbour, in any locale."""
-    return F.format_number(number, 0)
+    return F.format_number(F.bround(number), 0)
 
 
 def percent_label(share: Column) -> Column:

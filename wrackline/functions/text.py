@@ -19,7 +19,9 @@ WHITE_SPACE = (
 _PLAIN_WORDS = r"\A[\p{L} ]*+\z"
 _PLAIN_TITLE = r"\A[A-Z][a-z]*+(?: [A-Z][a-z]*+)*+\z"
 
-_PRIVATE_USE = "".join(chr(0xE000 + place) for place in range(len(WHITE_SPACE)))
+# The characters that an accent-insensitive collation would mix up, and a stand-in for each.
+_SPACES_AND_QUOTES = WHITE_SPACE + "‘’‚‛“”„‟"
+_PRIVATE_USE = "".join(chr(0xE000 + place) for place in range(len(_SPACES_AND_QUOTES)))
 
 # Latin, Greek and Cyrillic letters that carry an accent, and the same letters without it.
 _BASE_LETTERS = {
@@ -71,9 +73,5 @@ def without_accents(text: Column) -> Column:
 
 
 def spelling_key(text: Column) -> Column:
-    """A key that is equal for texts that differ only in case or accents.
-
-    The collation alone would also equate the different kinds of space, so each is swapped for
-    a private-use character of its own first.
-    """
-    return F.collate(F.translate(text, WHITE_SPACE, _PRIVATE_USE), "UNICODE_CI_AI")
+    """A key that is equal for texts that differ only in case or accents."""
+    return F.collate(F.translate(text, _SPACES_AND_QUOTES, _PRIVATE_USE), "UNICODE_CI_AI")
