@@ -5,6 +5,7 @@ from __future__ import annotations
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from tests.support import rows_of
 from wrackline.catalog import all_jobs
@@ -56,7 +57,9 @@ def test_sql_takes_parameters(spark, folder, tmp_path):
 
 def test_export(spark, folder):
     with trial_database(spark) as database:
-        main(["export", f"{folder}/warehouse", database.url])
+        main(["export", f"{folder}/warehouse", database.url, "--foreign-keys"])
+        with pytest.raises(Py4JJavaError, match="foreign key"):
+            database.execute(["DELETE FROM dim_organization"])
         assert rows_of(read_star(database)["dim_organization"]) == [(1, "Lab"), (2, "Lab, North")]
 
 

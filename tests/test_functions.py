@@ -124,7 +124,8 @@ def test_depth_bands_exclude_their_upper_edge(spark):
 
 
 def test_labels_round_halves_to_even(spark):
-    assert_maps(spark, numbers.thousands_label, {1234567.8: "1,234,568", 2.5: "2", -0.4: "0", 1001.5: "1,002"}, "double")
+    totals = {1234567.8: "1,234,568", 2.5: "2", -0.4: "0", 1001.5: "1,002"}
+    assert_maps(spark, numbers.thousands_label, totals, "double")
     assert_maps(spark, numbers.percent_label, {0.04: "4.0%", 0.0625: "6.2%", 0.1875: "18.8%", 1.0: "100.0%"}, "double")
 
 

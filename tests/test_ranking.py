@@ -28,14 +28,15 @@ def test_equal_rows_get_different_numbers(spread_out):
 
 def test_keys_are_ranked_however_sparse_or_large(spread_out):
     keys = [-(2**63), 2**63 - 1, 2**40, *range(-70, 200), *range(1_000, 9_000, 97)]
-    numbered = ranking.number_by_key(frame(spread_out, "key bigint", zip(keys)), "key", "place")
+    rows = frame(spread_out, "key bigint", zip(keys))
+    numbered = ranking.KeyRanks(rows, "key").add_to(rows, "place")
     assert rows_of(numbered) == list(enumerate(sorted(keys), start=1))
 
 
 @pytest.mark.parametrize("keys", [[1, 2, 2], [1, None]])
 def test_numbering_refuses_what_is_no_key(spark, keys):
     with pytest.raises(Exception, match="key is null or repeated"):
-        ranking.number_by_key(frame(spark, "key bigint", zip(keys)), "key", "place")
+        ranking.KeyRanks(frame(spark, "key bigint", zip(keys)), "key")
 
 
 def test_running_totals_restart_in_each_group(spread_out):
@@ -49,8 +50,9 @@ def test_running_totals_restart_in_each_group(spread_out):
     assert rows_of(ranking.running_total(weighted, ["step"], "weight", ["kind"])) == in_order(expected)
 
 
-def test_a_huge_repeat_is_expanded_by_several_tasks(spread_out):
-    times = [("busy", 3_000), ("twice", 2), ("twice", 2), ("never", 0), (None, 8)]
+@pytest.mark.parametrize("busy", [[("busy", 3_000)], [("busy", 5)] * 600], ids=["one row", "many equal rows"])
+def test_a_huge_repeat_is_expanded_by_several_tasks(spread_out, busy):
+    times = [*busy, ("twice", 2), ("twice", 2), ("never", 0), (None, 8)]
     repeated = ranking.repeat_rows(materialize(frame(spread_out, "name string, n bigint", times)), "n", "row_no")
     numbers, names = zip(*rows_of(repeated))
     assert numbers == tuple(range(1, 3_013))

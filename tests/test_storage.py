@@ -66,6 +66,13 @@ def test_a_merge_rewrites_only_the_files_it_touches(spark, store):
     assert rows_of(spark.read.parquet(unused)) == [(1, "one"), (2, "two")]
 
 
+def test_compacting_keeps_the_rows(spark, store):
+    with changing(spark, store) as change:
+        change.compact("things")
+    assert len(change.paths("things")) == 1
+    assert rows_of(change.read("things")) == [(1, "one"), (2, "two"), (3, "three")]
+
+
 def test_one_pass_can_fill_several_tables(spark, store):
     rows = frame(spark, SCHEMA, [(4, "four"), (5, None)])
     columns = {"things": ["key", "name"], "nameless": ["key"], "unused": ["name"]}

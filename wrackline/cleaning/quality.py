@@ -32,7 +32,9 @@ def defects() -> Column:
         "negative_measurement": measurement < 0,
         "label_too_long": F.expr(too_long(LABELS)),
     }
-    return F.array_compact(F.array(*[F.when(applies, reason) for reason, applies in tests.items()]))
+    # ``array_compact`` would say the same, but takes the whole step out of generated code.
+    reasons = F.array(*[F.when(applies, reason).otherwise("") for reason, applies in tests.items()])
+    return F.array_remove(reasons, "")
 
 
 def separate_defective(samples: DataFrame, store: str) -> None:
@@ -40,7 +42,7 @@ def separate_defective(samples: DataFrame, store: str) -> None:
     checked = samples.withColumn("reasons", defects())
     table = F.when(F.size("reasons") == 0, SOUND_SAMPLES).otherwise(QUARANTINED_SAMPLES)
     with changing(samples.sparkSession, store) as change:
-        change.clear()
+        change.drop(SOUND_SAMPLES, QUARANTINED_SAMPLES)
         change.append_split(checked, table, {SOUND_SAMPLES: samples.columns, QUARANTINED_SAMPLES: checked.columns})
 
 

@@ -69,7 +69,7 @@ def validate_samples(spark: SparkSession, data_dir: str, store: str | None = Non
 
 def duplicate_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Samples that were reported more than once, which every total counts again."""
-    return quality.find_copies(clean_samples(spark, data_dir))
+    return quality.find_copies(read_table(spark, data_dir, "plastic_samples"))
 
 
 def class_range_audit(spark: SparkSession, data_dir: str) -> DataFrame:

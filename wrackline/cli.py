@@ -19,7 +19,7 @@ from wrackline.profiling.columns import numbers_of, texts_of
 from wrackline.profiling.exact import describe_columns, describe_numbers, describe_texts, preview
 from wrackline.session import build_session
 from wrackline.sources.jdbc import Database
-from wrackline.sources.store import Snapshot
+from wrackline.sources.store import Snapshot, changing
 from wrackline.warehouse.export import export_star
 from wrackline.warehouse.model import PRIMARY_KEYS
 from wrackline.warehouse.storage import Warehouse, row_counts
@@ -57,11 +57,11 @@ def sql(warehouse: str, statement: str, parameters: dict, output: str | None) ->
     _deliver(Warehouse(build_session(), warehouse).sql(statement, parameters), output)
 
 
-def export(warehouse: str, url: str, properties: Path | None) -> None:
+def export(warehouse: str, url: str, properties: Path | None, foreign_keys: bool) -> None:
     """Copy a warehouse into a relational database, replacing its eleven tables there."""
     spark = build_session()
     database = Database(spark, url, json.loads(properties.read_text()) if properties else {})
-    export_star(Warehouse(spark, warehouse).tables(), database)
+    export_star(Warehouse(spark, warehouse).tables(), database, foreign_keys)
 
 
 def files(store: str, unused: bool) -> None:
@@ -72,6 +72,13 @@ def files(store: str, unused: bool) -> None:
         print(line)
 
 
+def compact(store: str) -> None:
+    """Gather the many small files that a stream leaves in a store. The stream must be stopped meanwhile."""
+    with changing(build_session(), store) as change:
+        for name in change.names:
+            change.compact(name)
+
+
 def profile(path: str) -> None:
     """Describe the columns of CSV files of any layout."""
     rows = read_inferred(build_session(), path)
@@ -133,12 +140,13 @@ def _parser() -> ArgumentParser:
     with_output(command(sql, "warehouse", "statement")).add_argument(
         "--parameters", type=json.loads, default={}, help="a JSON object with a value for each :name"
     )
-    command(export, "warehouse", "url").add_argument(
-        "--properties", type=Path, help="a JSON file of connection properties, such as user and password"
-    )
+    exporter = command(export, "warehouse", "url")
+    exporter.add_argument("--properties", type=Path, help="a JSON file of connection properties, such as the login")
+    exporter.add_argument("--foreign-keys", action="store_true", help="have the database enforce these too")
     command(files, "store").add_argument(
         "--unused", action="store_true", help="list the folders that the newest version no longer needs"
     )
+    command(compact, "store")
     command(profile, "path")
     command(jobs)
     runner = with_output(command(run))

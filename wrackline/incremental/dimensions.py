@@ -7,15 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wrackline.operators.concurrency import run_each
+from wrackline.functions.literals import constant
 from wrackline.operators.frames import union_all
 from wrackline.operators.joins import null_safe_join
 from wrackline.operators.ranking import number_rows
 from wrackline.session import fits_broadcast
 from wrackline.sources.scratch import materialize
 from wrackline.sources.store import Change
-from wrackline.warehouse.model import DATE, Dimension, table_schema
-from wrackline.warehouse.star import calendar, stacked_values, with_dim_name
+from wrackline.warehouse.model import COLUMNS, DATE, Dimension, table_schema
+from wrackline.warehouse.star import stacked_values, with_calendar, with_dim_name
 
 
 def add_members(change: Change, dimensions: Sequence[Dimension], samples: DataFrame) -> None:
@@ -24,25 +24,22 @@ def add_members(change: Change, dimensions: Sequence[Dimension], samples: DataFr
     Their ids continue without a gap, in the order of their natural keys. The dimensions are stacked
     and handled together, so the number of shuffles does not depend on how many there are.
     """
-    for dimension in dimensions:
-        if dimension.table not in change.names:
-            change.create(dimension.table, table_schema(dimension.table))
     named = with_dim_name(stacked_values(samples, dimensions), dimensions)
-    stored = union_all(
-        change.read(each.table).selectExpr(f"'{each.table}' AS dim_name", *each.fields, f"{each.key} AS id")
-        for each in dimensions
-    )
+    stored = union_all(_stored_members(change, dimension) for dimension in dimensions)
     unseen = number_rows(_missing_from(stored, named), named.columns, "place")
 
     numbers = union_all([unseen.select("dim_name", "place"), stored.select("dim_name", "id")])
     shifts = dict(numbers.groupBy("dim_name").agg(F.expr("coalesce(max(id), 0) + 1 - min(place)")).collect())
+    new_id = F.col("place") + constant(shifts, "map<string,bigint>")[F.col("dim_name")]
+    members = unseen.withColumns({dimension.key: new_id for dimension in dimensions})
+    if DATE in dimensions:
+        members = with_calendar(members)
+    change.append_split(members, F.col("dim_name"), {each.table: COLUMNS[each.table] for each in dimensions})
 
-    def append(dimension: Dimension) -> None:
-        own = unseen.where(F.col("dim_name") == dimension.table)
-        members = own.selectExpr(f"place + {shifts[dimension.table]} AS {dimension.key}", *dimension.fields)
-        change.append(dimension.table, calendar(members) if dimension == DATE else members)
 
-    run_each(change.spark, append, [each for each in dimensions if shifts.get(each.table) is not None])
+def _stored_members(change: Change, dimension: Dimension) -> DataFrame:
+    members = change.read(dimension.table, if_absent=table_schema(dimension.table))
+    return members.selectExpr(f"'{dimension.table}' AS dim_name", *dimension.fields, f"{dimension.key} AS id")
 
 
 def _missing_from(stored: DataFrame, members: DataFrame) -> DataFrame:

@@ -23,16 +23,25 @@ SLOTS_PER_PARTITION = 16
 # Pieces are several times smaller than a partition, because hashing may put a few in the same one.
 PIECES_PER_PARTITION = 4
 MIN_PIECE_ROWS = 2_000
+# A stream cannot be counted beforehand, so all its keys are cut into this many pieces.
+STREAM_PIECES = 32
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", stored: bool = False
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    *,
+    stored: bool = False,
+    same_keys: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows``, however skewed, to a ``table`` that has few rows per key.
 
     The table is broadcast if it proves small enough. Otherwise both sides are shuffled, with hot
     keys spread over many tasks. A computed table is written out first to learn its size; pass
-    ``stored`` if it already comes straight from files.
+    ``stored`` if it already comes straight from files. Hot keys are counted in ``rows``, or in
+    ``same_keys`` if that frame is a cheaper way to read their keys.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
@@ -41,7 +50,7 @@ def lookup(
         table = materialize(table)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
-    pieces = _piece_counts(rows, keys)
+    pieces = _piece_counts(rows if same_keys is None else same_keys, keys)
     if pieces is None:
         return rows.join(table, keys, how)
     copies = _copy_to_pieces(table, pieces, "_piece")
@@ -99,6 +108,8 @@ def _hot_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame |
 
 def _piece_counts(rows: DataFrame, keys: list[str]) -> Column | None:
     """An expression for the number of pieces that a row's key needs, or None if no key is hot."""
+    if rows.isStreaming:
+        return F.lit(STREAM_PIECES)
     partitions = shuffle_partitions(rows.sparkSession)
     n_slots = partitions * SLOTS_PER_PARTITION
     slot = F.pmod(F.xxhash64(*keys), F.lit(n_slots)).cast("int")
@@ -109,9 +120,9 @@ def _piece_counts(rows: DataFrame, keys: list[str]) -> Column | None:
 
 
 def _cut_into_pieces(rows: DataFrame, pieces: Column, name: str) -> DataFrame:
-    # Unlike a random salt, this one is the same when a lost task runs again. The partition id
-    # also spreads rows that are equal in every column.
-    salt = F.xxhash64(F.spark_partition_id(), *map(quoted, rows.columns))
+    # The salt must be the same when a lost task runs again. That rules out a random one, and doubles,
+    # whose sums depend on the order of adding. The partition id spreads rows that are otherwise equal.
+    salt = F.xxhash64(F.spark_partition_id(), *[quoted(column) for column, kind in rows.dtypes if "double" not in kind])
     return rows.withColumn(name, F.when(pieces > 1, F.pmod(salt, pieces).cast("int")).otherwise(0))
 
 

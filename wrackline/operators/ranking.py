@@ -52,19 +52,25 @@ def number_rows(rows: DataFrame, order: Order, name: str, after: int = 0) -> Dat
     return blocks.select(number.alias(name), *rows.columns)
 
 
-def number_by_key(rows: DataFrame, key: str, name: str) -> DataFrame:
-    """Like :func:`number_rows`, for the order of an integer ``key`` that is unique and never null.
+class KeyRanks:
+    """The rank, from 1, of every value of an integer ``key`` that is unique and never null in ``rows``.
 
-    The rows are neither sorted nor stored: only a bitmap of their keys is. No word of it has more
-    than 64 rows, so joining it back cannot be skewed. ``rows`` is read twice.
+    Unlike :func:`number_rows`, this neither sorts nor stores the rows, but only a bitmap of their
+    keys. No word of it stands for more than 64 rows, so joining it back cannot be skewed.
     """
-    keyed = rows.withColumn("_word_no", word_number(key))
-    is_sound = F.bit_count(word_of(key)) == F.count("*")
-    size = F.when(is_sound, F.count("*")).otherwise(F.raise_error(f"{key} is null or repeated in some rows"))
-    words = keyed.groupBy("_word_no").agg(word_of(key).alias("_word"), size.alias("_size"))
-    counted = materialize(running_total(words, ["_word_no"], "_size").drop("_size"))
-    number = F.col("weight_before") + ids_up_to(key, "_word")
-    return keyed.join(counted, "_word_no").select(number.alias(name), *rows.columns)
+
+    def __init__(self, rows: DataFrame, key: str):
+        is_sound = F.bit_count(word_of(key)) == F.count("*")
+        size = F.when(is_sound, F.count("*")).otherwise(F.raise_error(f"{key} is null or repeated in some rows"))
+        words = rows.groupBy(word_number(key).alias("_word_no")).agg(word_of(key).alias("_word"), size.alias("_size"))
+        self._key = key
+        self._words = materialize(running_total(words, ["_word_no"], "_size").drop("_size"))
+
+    def add_to(self, rows: DataFrame, name: str) -> DataFrame:
+        """Prepend each row's rank as the bigint column ``name``."""
+        rank = F.col("weight_before") + ids_up_to(self._key, "_word")
+        joined = rows.withColumn("_word_no", word_number(self._key)).join(self._words, "_word_no")
+        return joined.select(rank.alias(name), "*").drop(*self._words.columns)
 
 
 def ranked(rows: DataFrame, order: Order) -> DataFrame:
@@ -93,7 +99,7 @@ def repeat_rows(rows: DataFrame, times: str, name: str) -> DataFrame:
     """Repeat each row as often as its column ``times`` says, and number the result from 1.
 
     Large repeats are cut into runs that different tasks expand, so one row may stand for a large
-    part of the output. ``rows`` is read twice and should come from files.
+    part of the output. ``rows`` is read twice and must come straight from Parquet files.
     """
     kept = [column for column in rows.columns if column != times]
     partitions = shuffle_partitions(rows.sparkSession)
@@ -102,7 +108,7 @@ def repeat_rows(rows: DataFrame, times: str, name: str) -> DataFrame:
     runs = runs.withColumns(
         {
             "_length": F.least(F.col(times) - F.col("_start"), F.lit(RUN_ROWS)),
-            "_block": F.pmod(F.hash(*kept, "_start"), F.lit(partitions * _BLOCKS_PER_PARTITION)),
+            "_block": F.pmod(F.hash(*kept, "_metadata.row_index", "_start"), F.lit(partitions * _BLOCKS_PER_PARTITION)),
         }
     )
     sizes = dict(runs.groupBy("_block").sum("_length").collect())
@@ -110,7 +116,7 @@ def repeat_rows(rows: DataFrame, times: str, name: str) -> DataFrame:
     # The task count follows the output. Left to itself, Spark would size it by the few input bytes.
     tasks = max(1, min(partitions, math.ceil(sum(sizes.values()) / (10 * RUN_ROWS))))
     before = _rows_before_block(sizes) + _sum_before("_length", ["_block"], [*kept, "_start"])
-    placed = runs.repartition(tasks, "_block").withColumn("_before", before)
+    placed = runs.repartitionById(tasks, "_block").withColumn("_before", before)
     return placed.select(F.expr("explode(sequence(_before + 1, _before + _length))").alias(name), *kept)
 
 

@@ -26,9 +26,14 @@ _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
 _DIALECT = {"escape": '"', "recursiveFileLookup": True}
 
 
-def is_well_quoted(record: Column) -> Column:
-    """Whether quotes and line breaks occur in a record only where RFC 4180 allows them."""
-    return record.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
+def is_well_quoted(record: Column, max_fields: int | None = None) -> Column:
+    """Whether quotes and line breaks occur only where RFC 4180 allows them, in at most so many fields."""
+    more_fields = "*+" if max_fields is None else f"{{0,{max_fields - 1}}}+"
+    # Most records have neither, and searching for single characters is ten times faster than matching.
+    is_plain = ~record.contains('"') & ~record.contains("\n") & ~record.contains("\r")
+    if max_fields is not None:
+        is_plain &= F.substring_index(record, ",", max_fields) == record
+    return is_plain | record.rlike(rf"\A{_FIELD}(?:,{_FIELD}){more_fields}\z")
 
 
 def read_header(spark: SparkSession, path: str) -> tuple[str, ...] | None:
@@ -53,8 +58,8 @@ class CsvFolder:
         """One row per record, apart from empty ones and headers.
 
         The named ``fields`` are text, null where missing or beyond the end of a short record.
-        They are followed by the record's ``_file``, and by ``_record`` and ``_fault``, which are null
-        unless it is malformed.
+        They are followed by ``_file``, ``_record`` and ``_fault``, which are null unless the record is
+        malformed.
         """
         absent = [name for name in fields if name not in self.header]
         if absent:
@@ -70,33 +75,32 @@ class CsvFolder:
         ).csv(self.path)
 
         text = F.col("text")
-        is_sound = text.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{0,{len(columns) - 1}}}+\z") & F.col("surplus").isNull()
+        is_sound = is_well_quoted(text, len(columns)) & F.col("surplus").isNull()
         fault = F.when(is_sound, None).when(~is_well_quoted(text), "broken_quoting").otherwise("too_many_fields")
         # A record with exactly one field too many does fit, so its text has to be put together again.
         rewritten = f"""to_csv(struct({', '.join(columns)}, surplus), map('escape', '"'))"""
         marks = ", ".join(map(repr, MISSING_MARKS))
         places = {name: columns[self.header.index(name)] for name in fields}
         return (
-            records.where(~self._is_header(columns, places))
+            records.where(~self._is_header(places))
             .withColumns({"_fault": fault, "_file": F.col("_metadata.file_path")})
             .selectExpr(
                 *[f"IF({column} IN ({marks}), NULL, {column}) AS {quoted(name)}" for name, column in places.items()],
-                "_file",
+                "nvl2(_fault, _file, NULL) AS _file",
                 f"nvl2(_fault, coalesce(text, {rewritten}), NULL) AS _record",
                 "_fault",
             )
         )
 
-    def _is_header(self, columns: list[str], places: dict[str, str]) -> Column:
-        """Whether a record is the header. One that orders the fields differently fails the job."""
-        values = F.expr(f"array({', '.join(columns)})")
+    def _is_header(self, places: dict[str, str]) -> Column:
+        """Whether a record is the header, however quoted. One that orders the fields differently fails the job."""
+        unquoted = F.replace("text", F.lit('"'), F.lit(""))
         wanted = constant(list(places), "array<string>")
-        in_their_places = F.expr(f"array({', '.join(places.values())})")
-        is_reordered = (F.size(F.array_except(wanted, values)) == 0) & (in_their_places != wanted)
+        names_them_all = F.size(F.array_except(wanted, F.split(unquoted, ","))) == 0
+        is_reordered = names_them_all & (F.concat_ws(",", *places.values()) != ",".join(places))
         complaint = F.concat(F.lit("the fields are ordered differently in "), F.col("_metadata.file_path"))
-        header = constant([name or None for name in self.header], "array<string>")
         return (
-            F.when(~F.coalesce(F.array_contains(values, next(iter(places))), F.lit(False)), False)
+            F.when(~F.col("text").contains(next(iter(places))), False)
             .when(is_reordered, F.raise_error(complaint))
-            .otherwise((values == header) & F.expr("surplus IS NULL AND text IS NOT NULL"))
+            .otherwise(unquoted.eqNullSafe(",".join(self.header)))
         )

@@ -102,6 +102,11 @@ class Change(Snapshot):
         """Start from a store without tables."""
         self._tables, self.notes = {}, {}
 
+    def drop(self, *names: str) -> None:
+        """Leave these tables out of the new version, if they exist."""
+        for name in names:
+            self._tables.pop(name, None)
+
     def create(self, name: str, schema: str) -> None:
         """Make ``name`` an empty table."""
         self._tables[name] = {"schema": schema, "paths": []}
@@ -151,6 +156,11 @@ class Change(Snapshot):
                 self._tables[name]["paths"] = sorted(set(map(_relative, stored.inputFiles())) - touched)
         self.append(name, rows)
 
+    def compact(self, name: str) -> None:
+        """Rewrite a table that many small appends have scattered. Spark's reader packs small files together."""
+        if len(self.paths(name)) > 1:
+            self.replace(name, self.read(name))
+
     def publish(self) -> None:
         """Make every write visible at once."""
         listing = {"notes": self.notes, "tables": self._tables}

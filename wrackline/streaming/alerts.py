@@ -15,6 +15,7 @@ from wrackline.operators.joins import lookup
 from wrackline.operators.quantiles import cut_offs
 from wrackline.sources.scratch import materialize, scratch_scope
 from wrackline.sources.store import Change, Snapshot, changing
+from wrackline.streaming.feed import first_deliveries
 from wrackline.streaming.sink import into_store
 
 UNIT_CUT_OFFS = "unit_cut_offs"
@@ -59,11 +60,11 @@ def raise_alerts(feed: DataFrame, store: str) -> DataStreamWriter:
         feed.where(F.col("change_kind") != WITHDRAW), ("message_id", "sample_id"), (*POSITION, "unit", "measurement")
     )
     limits = Snapshot(feed.sparkSession, store).read(UNIT_CUT_OFFS)
-    polluted = messages.join(limits, "unit").where("measurement >= cut_off").dropDuplicates(["message_id"])
+    polluted = lookup(messages, limits, ["unit"], "inner", stored=True).where("measurement >= cut_off")
 
     def append(change: Change, batch: DataFrame) -> None:
         watched = change.read(WATCHED_POSITIONS)
         alerts = lookup(materialize(batch, change.spark), watched, POSITION, "inner", stored=True)
         change.append(ALERTS, alerts.select(*_ALERT_COLUMNS))
 
-    return into_store(polluted, store, append)
+    return into_store(first_deliveries(polluted), store, append)

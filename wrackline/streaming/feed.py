@@ -28,6 +28,16 @@ def read_feed(spark: SparkSession, inbox: str) -> DataFrame:
     return spark.readStream.schema(SCHEMAS["sample_feed"]).option("recursiveFileLookup", True).parquet(inbox)
 
 
+def first_deliveries(messages: DataFrame) -> DataFrame:
+    """Each message of a stream once, however often and however late it is delivered again.
+
+    On a stream, ``dropDuplicates`` has no map-side step and would send all copies of a message to one
+    task. They are therefore thinned out per input partition first.
+    """
+    thinned = messages.withColumn("_lane", F.spark_partition_id()).dropDuplicates(["message_id", "_lane"])
+    return thinned.drop("_lane").dropDuplicates(["message_id"])
+
+
 def track_region_totals(feed: DataFrame, store: str) -> DataStreamWriter:
     """Keep each sample's current version, and totals per region and ocean that follow its changes."""
     samples = SampleTable(fields=("region", "ocean", "measurement"), summaries=[REGION_TOTALS])
@@ -48,7 +58,7 @@ def track_daily_intake(feed: DataFrame, store: str) -> DataStreamWriter:
     keys = ["sent_day", "change_kind"]
     delay = F.expr("unix_micros(received_at) - unix_micros(sent_at) AS delay")
     deliveries = feed.select("message_id", utc_day(F.col("sent_at")).alias("sent_day"), "change_kind", delay)
-    messages = deliveries.dropDuplicates(["message_id"])
+    messages = first_deliveries(deliveries)
     # Every delivery enters once without its delay, and every message once more with it.
     both = messages.unionByName(deliveries.drop("delay"), allowMissingColumns=True)
     days = both.groupBy(*keys).agg(

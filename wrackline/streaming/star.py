@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wrackline.cleaning.rules import clean_samples
-from wrackline.fields import MEASURES
+from wrackline.fields import MEASURES, SAMPLE_FIELDS
 from wrackline.incremental.dimensions import add_members
 from wrackline.incremental.samples import NEW
 from wrackline.sources.scratch import materialize
 from wrackline.sources.store import Change, Snapshot
+from wrackline.streaming.feed import first_deliveries
 from wrackline.streaming.sink import into_store
 from wrackline.warehouse.model import DIMENSIONS, SAMPLE_FACT
 from wrackline.warehouse.star import flatten, with_dimension_keys
@@ -21,7 +22,7 @@ _IDS = ("message_id", "sample_id")
 
 def append_to_star(feed: DataFrame, store: str) -> DataStreamWriter:
     """Add one fact row per ``new`` message, after any dimension members that it is the first to name."""
-    messages = feed.where(F.col("change_kind") == NEW).dropDuplicates(["message_id"])
+    messages = first_deliveries(feed.where(F.col("change_kind") == NEW).select(*_IDS, *SAMPLE_FIELDS))
     return into_store(clean_samples(messages, keep=_IDS), store, _append)
 
 
