@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from tests.support import frame, in_order, rows_of
-from wrackline.intake.deliveries import SPECIES, extract
+from wrackline.intake.deliveries import SPECIES, extract_files
 from wrackline.intake.inference import read_inferred
 from wrackline.sources.csv_output import read_csv_table, write_csv_table
 from wrackline.sources.store import changing
@@ -20,7 +20,7 @@ def delivery(folder: Path, **files: str) -> str:
 
 
 def accepted_species(spark, folder: str, multi_line: bool = True) -> list[tuple]:
-    return rows_of(extract(spark, folder, SPECIES, multi_line).accepted.drop("record_id"))
+    return rows_of(extract_files(spark, folder, SPECIES, multi_line).accepted.drop("record_id"))
 
 
 @pytest.mark.parametrize("multi_line", [True, False])
@@ -33,7 +33,7 @@ def test_fields_are_found_by_name_among_others(spark, tmp_path, multi_line):
 def test_malformed_records_are_set_aside_with_their_fault(spark, tmp_path):
     records = ['"two\nlines",1,2,3', "a,1,2,3,4", "a,1,2,3,4,5", "a,1,2,3,", 'a"b,1,2,3']
     folder = delivery(tmp_path, a="\n".join([",".join(SPECIES.header), *records]))
-    accepted, malformed = extract(spark, folder, SPECIES)
+    accepted, malformed = extract_files(spark, folder, SPECIES)
     assert accepted.count() == 1
     assert {row.record_text: row.fault for row in malformed.collect()} == {
         **dict.fromkeys(records[1:4], "too_many_fields"),
@@ -44,13 +44,13 @@ def test_malformed_records_are_set_aside_with_their_fault(spark, tmp_path):
 
 def test_a_missing_field_is_named(spark, tmp_path):
     with pytest.raises(ValueError, match="lacks Species Count"):
-        extract(spark, delivery(tmp_path, a="Latitude,Longitude\n1,2\n"), SPECIES)
+        extract_files(spark, delivery(tmp_path, a="Latitude,Longitude\n1,2\n"), SPECIES)
 
 
 def test_files_that_order_their_fields_differently_are_refused(spark, tmp_path):
     folder = delivery(tmp_path, a="Latitude,Longitude,Species Count\n", b="Longitude,Latitude,Species Count\n")
     with pytest.raises(Exception, match="ordered differently"):
-        extract(spark, folder, SPECIES)
+        extract_files(spark, folder, SPECIES)
 
 
 def test_types_are_inferred_from_every_record(spark, tmp_path):

@@ -13,6 +13,7 @@ from wrackline.incremental.dimensions import add_members
 from wrackline.incremental.samples import YEAR_TOTALS, SampleTable
 from wrackline.intake.archive import unpack
 from wrackline.intake.deliveries import SAMPLES
+from wrackline.sources.csv_input import CsvFolder
 from wrackline.sources.scratch import materialize
 from wrackline.sources.store import Change, Snapshot, changing
 from wrackline.sources.tables import raw_tables, read_table
@@ -100,9 +101,13 @@ def test_a_feed_job_survives_crashes_on_either_side_of_publishing(spark, awkward
 
 def test_csv_ingest_survives_crashes_on_either_side_of_publishing(spark, awkward_folder, tmp_path):
     archive = read_table(spark, awkward_folder, "sample_csv")
-    inbox, store = str(tmp_path / "inbox"), str(tmp_path / "store")
+    inbox, store = CsvFolder(str(tmp_path / "inbox"), SAMPLES.header), str(tmp_path / "store")
     for is_published in (True, False):
-        unpack(archive.where(f"(file_name = 'part_2.csv') = {is_published}"), SAMPLES, f"{inbox}/{is_published}")
+        unpack(archive.where(f"(file_name = 'part_2.csv') = {is_published}"), SAMPLES, f"{inbox.path}/{is_published}")
         crash_while_publishing(lambda: ingest_csv(spark, inbox, store), is_published)
+    # Made up, and malformed on purpose.
+    (tmp_path / "inbox" / "late.csv").write_text('1,2,in"side\n')
     catch_up(ingest_csv(spark, inbox, store))
+    quarantined = Snapshot(spark, store).read(SAMPLES.quarantine_table).drop("file_name")
+    assert rows_of(quarantined) == [('1,2,in"side', "broken_quoting")]
     assert_matches_sql(Snapshot(spark, store).read(CLEAN_SAMPLES), awkward_folder, sql_definition("stream_csv_ingest"))

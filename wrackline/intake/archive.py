@@ -5,40 +5,53 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wrackline.intake.deliveries import SAMPLES, SPECIES, Delivery
+from wrackline.intake.deliveries import QUARANTINE_COLUMNS, SAMPLES, SPECIES, Delivery, Extract, extract
 from wrackline.operators.ranking import place_in_partition
 from wrackline.session import estimated_bytes, shuffle_partitions
-from wrackline.sources.csv_input import is_well_quoted
+from wrackline.sources.csv_input import CsvFolder, fault_of
 from wrackline.sources.scratch import scratch_path
 from wrackline.sources.tables import read_table
 
 ARCHIVES = {SAMPLES.name: "sample_csv", SPECIES.name: "species_csv"}
 
 # One task reads a whole file. Within these limits, files are cut so that every partition gets one.
-MIN_FILE_RECORDS = 2_000
+MIN_FILE_RECORDS = 5_000
 MAX_FILE_RECORDS = 400_000
 _ARCHIVED_RECORD_BYTES = 100
 
 
-def unpacked(spark: SparkSession, data_dir: str, delivery: Delivery) -> tuple[str, DataFrame]:
-    """:func:`unpack` a data folder's archive into scratch space: the new folder, and the records held back."""
-    folder = scratch_path(spark, f"{delivery.name}-csv")
-    return folder, unpack(read_table(spark, data_dir, ARCHIVES[delivery.name]), delivery, folder)
+def extract_archive(spark: SparkSession, data_dir: str, delivery: Delivery) -> Extract:
+    """Lay a data folder's archive out as CSV files and :func:`extract` those."""
+    accepted, malformed = extract(spark, unpacked(spark, data_dir, delivery), delivery)
+    archive = read_table(spark, data_dir, ARCHIVES[delivery.name])
+    return Extract(accepted, malformed.unionByName(held_back(archive, delivery)))
 
 
-def unpack(archive: DataFrame, delivery: Delivery, folder: str) -> DataFrame:
-    """Write the records into the new ``folder`` as CSV files, each starting with the header.
+def unpacked(spark: SparkSession, data_dir: str, delivery: Delivery) -> CsvFolder:
+    """:func:`unpack` a data folder's archive into scratch space."""
+    path = scratch_path(spark, f"{delivery.name}-csv")
+    unpack(read_table(spark, data_dir, ARCHIVES[delivery.name]), delivery, path)
+    return CsvFolder(path, delivery.header, check_order=False)
 
-    Files are cut to an even size, whatever the sender's were, and without a shuffle.
 
-    In a file, a stray quote or line break would merge a record with its neighbours or tear it in
-    two. Such records are held back and returned, with the columns of a quarantine.
+def unpack(archive: DataFrame, delivery: Delivery, folder: str) -> None:
+    """Write the records, but for those :func:`held_back`, into the new ``folder`` as CSV files with a header.
+
+    Files are cut to an even size, whatever the sender's were, and without a shuffle.
     """
     per_partition = estimated_bytes(archive) // (_ARCHIVED_RECORD_BYTES * shuffle_partitions(archive.sparkSession))
     per_file = min(max(per_partition, MIN_FILE_RECORDS), MAX_FILE_RECORDS)
     text = F.col("record_text")
     header = ",".join(delivery.header)
-    records = archive.where(is_well_quoted(text) & (text != header)).select(text, place_in_partition().alias("place"))
-    lines = F.when(F.col("place") % per_file == 0, F.concat(F.lit(header + "\n"), text)).otherwise(text)
+    records = archive.where(fault_of(text, len(delivery.header)).isNull() & (text != header))
+    lines = F.when(place_in_partition() % per_file == 0, F.concat(F.lit(header + "\n"), text)).otherwise(text)
     records.select(lines).write.option("maxRecordsPerFile", per_file).text(folder)
-    return archive.where(~is_well_quoted(text)).selectExpr("file_name", "record_text", "'broken_quoting' AS fault")
+
+
+def held_back(archive: DataFrame, delivery: Delivery) -> DataFrame:
+    """The malformed records, with the columns of a quarantine.
+
+    They are kept out of files, where a stray quote or line break would spoil their neighbours too.
+    """
+    judged = archive.withColumn("fault", fault_of(F.col("record_text"), len(delivery.header)))
+    return judged.dropna(subset="fault").select(*QUARANTINE_COLUMNS)

@@ -89,13 +89,17 @@ class Extract(NamedTuple):
     malformed: DataFrame
 
 
-def extract(spark: SparkSession, path: str, delivery: Delivery, multi_line: bool = True) -> Extract:
-    """Read the required fields of the CSV files under ``path``, finding them by their header names.
+def extract_files(spark: SparkSession, path: str, delivery: Delivery, multi_line: bool = True) -> Extract:
+    """:func:`extract` the CSV files under ``path``, whatever their header is."""
+    return extract(spark, CsvFolder(path, read_header(spark, path) or delivery.header, multi_line), delivery)
+
+
+def extract(spark: SparkSession, folder: CsvFolder, delivery: Delivery) -> Extract:
+    """Read the required fields of a folder's files, finding them by their header names.
 
     Text is kept exactly as sent. A number that cannot be read becomes null and its row stays. Each
     row gets a ``record_id``, which is unique but has gaps.
     """
-    folder = CsvFolder(path, read_header(spark, path) or delivery.header, multi_line)
     records = typed_records(spark, folder, delivery).withColumn("record_id", F.monotonically_increasing_id())
     records = materialize(records)
     return Extract(

@@ -43,11 +43,13 @@ def infer_types(texts: DataFrame) -> DataFrame:
     )
 
 
-def read_inferred(spark: SparkSession, path: str, header: tuple[str, ...] | None = None) -> DataFrame:
+def read_inferred(spark: SparkSession, folder: CsvFolder | str) -> DataFrame:
     """Read CSV files of any layout, with the types of :func:`infer_types` and missing values as nulls."""
-    header = header or read_header(spark, path)
-    if header is None:
-        raise ValueError(f"there is no header to read in {path}")
-    texts = materialize(read_as_text(spark, CsvFolder(path, header)))
+    if not isinstance(folder, CsvFolder):
+        header = read_header(spark, folder)
+        if header is None:
+            raise ValueError(f"there is no header to read in {folder}")
+        folder = CsvFolder(folder, header)
+    texts = materialize(read_as_text(spark, folder))
     types = {row.field_name: row.inferred_type for row in infer_types(texts).collect()}
     return texts.select(*[F.col(quoted(name)).cast(types[name]).alias(name) for name in texts.columns])

@@ -5,21 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wrackline.intake.archive import ARCHIVES, unpacked
-from wrackline.intake.deliveries import SAMPLES, SPECIES, Delivery, extract
+from wrackline.intake.archive import ARCHIVES, extract_archive, unpacked
+from wrackline.intake.deliveries import SAMPLES, SPECIES, Delivery
 from wrackline.intake.inference import infer_types, read_as_text, read_inferred
 from wrackline.operators.concurrency import run_each
 from wrackline.operators.frames import union_all
-from wrackline.sources.csv_input import CsvFolder
 from wrackline.sources.scratch import scratch_path
 from wrackline.sources.store import changing
 
 
 def _extracted(spark: SparkSession, data_dir: str, delivery: Delivery, quarantine: str | None) -> DataFrame:
-    folder, held_back = unpacked(spark, data_dir, delivery)
-    accepted, malformed = extract(spark, folder, delivery)
+    accepted, malformed = extract_archive(spark, data_dir, delivery)
     with changing(spark, quarantine or scratch_path(spark, "quarantine")) as change:
-        change.replace(delivery.quarantine_table, malformed.unionByName(held_back))
+        change.replace(delivery.quarantine_table, malformed)
     return accepted.drop("record_id")
 
 
@@ -37,8 +35,7 @@ def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of every field in both deliveries, judged from all their records."""
 
     def infer(delivery: Delivery) -> DataFrame:
-        folder, _ = unpacked(spark, data_dir, delivery)
-        types = infer_types(read_as_text(spark, CsvFolder(folder, delivery.header)))
+        types = infer_types(read_as_text(spark, unpacked(spark, data_dir, delivery)))
         return types.select(F.lit(ARCHIVES[delivery.name]).alias("table_name"), "*")
 
     return union_all(run_each(spark, infer, [SAMPLES, SPECIES]))
@@ -46,5 +43,4 @@ def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """All 20 fields of the sample delivery under their header names, with inferred types."""
-    folder, _ = unpacked(spark, data_dir, SAMPLES)
-    return read_inferred(spark, folder, SAMPLES.header)
+    return read_inferred(spark, unpacked(spark, data_dir, SAMPLES))

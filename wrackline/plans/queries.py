@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wrackline.functions.dates import DateWindow
-from wrackline.intake.archive import unpacked
-from wrackline.intake.deliveries import SAMPLES, SPECIES
-from wrackline.operators.concurrency import run_each
+from wrackline.intake.archive import extract_archive
 from wrackline.operators.frames import union_all
-from wrackline.plans.refresh import full_refresh
+from wrackline.plans.refresh import refresh_from
 from wrackline.plans.reporting import read_reports, write_reports
 from wrackline.sources.scratch import scratch_path
 from wrackline.sources.tables import raw_tables
@@ -20,11 +19,7 @@ from wrackline.warehouse.storage import Warehouse
 
 def full_refresh_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Refresh warehouse and reports from the archived CSV deliveries, and count every output's rows."""
-    (samples, broken_samples), (species, broken_species) = run_each(
-        spark, lambda delivery: unpacked(spark, data_dir, delivery), [SAMPLES, SPECIES]
-    )
-    held_back = {SAMPLES.name: broken_samples, SPECIES.name: broken_species}
-    return full_refresh(spark, samples, species, output or scratch_path(spark, "refresh"), held_back=held_back)
+    return refresh_from(spark, partial(extract_archive, spark, data_dir), output or scratch_path(spark, "refresh"))
 
 
 def report_run(

@@ -1,15 +1,19 @@
-"""The full refresh: from two CSV deliveries to a new warehouse and new reports."""
+"""The full refresh: from two CSV deliveries to a new warehouse and new reports.
+
+The output folder gets three stores: ``quarantine``, ``warehouse`` and ``reports``. Each changes in
+one step, and only after its input was read in full. If a run stops, the earlier results stay
+readable and the remedy is to run it again.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wrackline.functions.dates import ALL_DATES, DateWindow
-from wrackline.intake.deliveries import SAMPLES, SPECIES, Delivery, extract
-from wrackline.operators.concurrency import run_together
+from wrackline.intake.deliveries import SAMPLES, SPECIES, Delivery, Extract, extract_files
+from wrackline.operators.concurrency import run_each
 from wrackline.operators.frames import union_all
 from wrackline.plans.reporting import read_reports, write_reports
 from wrackline.sources.scratch import scratch_scope
@@ -17,25 +21,6 @@ from wrackline.sources.store import changing
 from wrackline.warehouse.storage import Warehouse, row_counts
 
 
-@dataclass(frozen=True)
-class Outputs:
-    """The three stores that a refresh keeps under its output folder."""
-
-    root: str
-
-    @property
-    def quarantine(self) -> str:
-        return f"{self.root}/quarantine"
-
-    @property
-    def warehouse(self) -> str:
-        return f"{self.root}/warehouse"
-
-    @property
-    def reports(self) -> str:
-        return f"{self.root}/reports"
-
-
 def full_refresh(
     spark: SparkSession,
     samples_path: str,
@@ -43,35 +28,31 @@ def full_refresh(
     output: str,
     window: DateWindow = ALL_DATES,
     multi_line: bool = True,
-    held_back: Mapping[str, DataFrame] | None = None,
 ) -> DataFrame:
-    """Extract, clean, model, check, load and report; return the row count of every output.
+    """Extract, clean, model, check, load and report; return the row count of every output."""
+    paths = {SAMPLES.name: samples_path, SPECIES.name: species_path}
+    return refresh_from(spark, lambda kind: extract_files(spark, paths[kind.name], kind, multi_line), output, window)
 
-    Each store changes in one step, and only after its input was read in full. If a run stops, the
-    earlier results stay readable and the remedy is to run it again.
 
-    ``held_back`` adds records that never reached the files to the quarantine, by delivery name.
-    """
-    outputs = Outputs(str(output))
-    warehouse = Warehouse(spark, outputs.warehouse)
+def refresh_from(
+    spark: SparkSession, read: Callable[[Delivery], Extract], output: str, window: DateWindow = ALL_DATES
+) -> DataFrame:
+    """:func:`full_refresh` for deliveries that ``read`` fetches from anywhere."""
+    warehouse = Warehouse(spark, f"{output}/warehouse")
     with scratch_scope(spark):
-        with changing(spark, outputs.quarantine) as quarantine:
+        with changing(spark, f"{output}/quarantine") as quarantine:
 
-            def take_in(path: str, delivery: Delivery) -> DataFrame:
-                accepted, malformed = extract(spark, str(path), delivery, multi_line)
-                if held_back and delivery.name in held_back:
-                    malformed = malformed.unionByName(held_back[delivery.name])
+            def take_in(delivery: Delivery) -> DataFrame:
+                accepted, malformed = read(delivery)
                 quarantine.replace(delivery.quarantine_table, malformed)
                 return accepted
 
-            samples, species = run_together(
-                spark, lambda: take_in(samples_path, SAMPLES), lambda: take_in(species_path, SPECIES)
-            )
+            samples, species = run_each(spark, take_in, [SAMPLES, SPECIES])
         warehouse.rebuild(samples.withColumnRenamed("record_id", "sample_id"), species)
 
-    tables = warehouse.tables()
-    write_reports(tables, outputs.reports, window)
-    counts = {"table": row_counts(tables), "report": row_counts(read_reports(spark, outputs.reports))}
+    tables, reports = warehouse.tables(), f"{output}/reports"
+    write_reports(tables, reports, window)
+    counts = {"table": row_counts(tables), "report": row_counts(read_reports(spark, reports))}
     return union_all(
         rows.selectExpr(f"'{kind}' AS output_kind", "table_name AS output_name", "n_rows")
         for kind, rows in counts.items()

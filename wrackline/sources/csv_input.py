@@ -26,14 +26,14 @@ _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
 _DIALECT = {"escape": '"', "recursiveFileLookup": True}
 
 
-def is_well_quoted(record: Column, max_fields: int | None = None) -> Column:
-    """Whether quotes and line breaks occur only where RFC 4180 allows them, in at most so many fields."""
-    more_fields = "*+" if max_fields is None else f"{{0,{max_fields - 1}}}+"
-    # Most records have neither, and searching for single characters is ten times faster than matching.
+def fault_of(record: Column, max_fields: int) -> Column:
+    """What is wrong with a record's text: ``broken_quoting``, ``too_many_fields``, or null if nothing is."""
+    # Most records have no quote or line break, and looking for those is far faster than matching.
     is_plain = ~record.contains('"') & ~record.contains("\n") & ~record.contains("\r")
-    if max_fields is not None:
-        is_plain &= F.substring_index(record, ",", max_fields) == record
-    return is_plain | record.rlike(rf"\A{_FIELD}(?:,{_FIELD}){more_fields}\z")
+    is_short_enough = F.substring_index(record, ",", max_fields) == record
+    is_sound = (is_plain & is_short_enough) | record.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{0,{max_fields - 1}}}+\z")
+    is_broken = ~record.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
+    return F.when(is_sound, None).when(is_broken, "broken_quoting").otherwise("too_many_fields")
 
 
 def read_header(spark: SparkSession, path: str) -> tuple[str, ...] | None:
@@ -48,11 +48,14 @@ class CsvFolder:
 
     A file with line breaks inside fields must be read from its start, by one task. If the sender
     rules those out, set ``multi_line`` to False and large files are split among tasks.
+
+    A file whose header orders the fields differently fails the job, unless ``check_order`` is off.
     """
 
     path: str
     header: tuple[str, ...]
     multi_line: bool = True
+    check_order: bool = True
 
     def read(self, spark: SparkSession, fields: Sequence[str], stream: bool = False) -> DataFrame:
         """One row per record, apart from empty ones and headers.
@@ -74,16 +77,13 @@ class CsvFolder:
             **_DIALECT, multiLine=self.multi_line, columnNameOfCorruptRecord="text", columnPruning=False
         ).csv(self.path)
 
-        text = F.col("text")
-        is_sound = is_well_quoted(text, len(columns)) & F.col("surplus").isNull()
-        fault = F.when(is_sound, None).when(~is_well_quoted(text), "broken_quoting").otherwise("too_many_fields")
         # A record with exactly one field too many does fit, so its text has to be put together again.
         rewritten = f"""to_csv(struct({', '.join(columns)}, surplus), map('escape', '"'))"""
         marks = ", ".join(map(repr, MISSING_MARKS))
         places = {name: columns[self.header.index(name)] for name in fields}
         return (
             records.where(~self._is_header(places))
-            .withColumns({"_fault": fault, "_file": F.col("_metadata.file_path")})
+            .withColumns({"_fault": fault_of(F.col("text"), len(columns)), "_file": F.col("_metadata.file_path")})
             .selectExpr(
                 *[f"IF({column} IN ({marks}), NULL, {column}) AS {quoted(name)}" for name, column in places.items()],
                 "nvl2(_fault, _file, NULL) AS _file",
@@ -93,7 +93,7 @@ class CsvFolder:
         )
 
     def _is_header(self, places: dict[str, str]) -> Column:
-        """Whether a record is the header, however quoted. One that orders the fields differently fails the job."""
+        """Whether a record is the header, however it is quoted."""
         unquoted = F.replace("text", F.lit('"'), F.lit(""))
         wanted = constant(list(places), "array<string>")
         names_them_all = F.size(F.array_except(wanted, F.split(unquoted, ","))) == 0
@@ -101,6 +101,6 @@ class CsvFolder:
         complaint = F.concat(F.lit("the fields are ordered differently in "), F.col("_metadata.file_path"))
         return (
             F.when(~F.col("text").contains(next(iter(places))), False)
-            .when(is_reordered, F.raise_error(complaint))
+            .when(is_reordered & F.lit(self.check_order), F.raise_error(complaint))
             .otherwise(unquoted.eqNullSafe(",".join(self.header)))
         )

@@ -16,11 +16,9 @@ from wrackline.streaming.sink import into_store
 CLEAN_SAMPLES = "clean_samples"
 
 
-def ingest_csv(
-    spark: SparkSession, inbox: str, store: str, header: tuple[str, ...] = SAMPLES.header
-) -> DataStreamWriter:
-    """Append each file that appears under ``inbox`` to the clean samples, and its malformed records to a quarantine."""
-    return into_store(typed_records(spark, CsvFolder(inbox, header), SAMPLES, stream=True), store, _append)
+def ingest_csv(spark: SparkSession, inbox: CsvFolder, store: str) -> DataStreamWriter:
+    """Append each file that appears in ``inbox`` to the clean samples, and its malformed records to a quarantine."""
+    return into_store(typed_records(spark, inbox, SAMPLES, stream=True), store, _append)
 
 
 def _append(change: Change, records: DataFrame) -> None:

@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from wrackline.intake.archive import unpack
+from wrackline.intake.archive import held_back, unpack
 from wrackline.intake.deliveries import SAMPLES
-from wrackline.operators.frames import union_all
+from wrackline.sources.csv_input import CsvFolder
 from wrackline.sources.store import Snapshot, changing
 from wrackline.streaming.csv_ingest import ingest_csv
 from wrackline.streaming.feed import read_feed
@@ -45,11 +45,10 @@ def replay_feed(messages: DataFrame, job: FeedJob, store: str, n_waves: int = 3)
 
 def replay_csv(archive: DataFrame, store: str, n_waves: int = 2) -> Snapshot:
     """Deliver an archived sample delivery to :func:`ingest_csv`, and return the store's final state."""
-    spark, inbox = archive.sparkSession, f"{store}/inbox"
-    held_back = []
+    spark, inbox = archive.sparkSession, CsvFolder(f"{store}/inbox", SAMPLES.header, check_order=False)
     for number, wave in enumerate(in_waves(archive, F.col("record_no"), n_waves)):
-        held_back.append(unpack(wave, SAMPLES, f"{inbox}/wave-{number}"))
+        unpack(wave, SAMPLES, f"{inbox.path}/wave-{number}")
         catch_up(ingest_csv(spark, inbox, store))
     with changing(spark, store) as change:
-        change.append(SAMPLES.quarantine_table, union_all(held_back))
+        change.append(SAMPLES.quarantine_table, held_back(archive, SAMPLES))
     return Snapshot(spark, store)
