@@ -17,7 +17,8 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", settings, memory="6g")
+    # As on a cluster, a failed task gets a second attempt.
+    session = build_session("local[*,2]", settings, memory="6g")
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import data_folder, defined_rows, raw_samples
+from tests.support import data_folder, defined_rows, numbered, raw_samples, rows_of
 from wrackline.models import additive, queries, samples
 from wrackline.sources.tables import read_table
 
@@ -113,6 +113,24 @@ def test_every_eligible_awkward_sample_gets_a_finite_estimate(spark, awkward_fol
     assert np.isfinite(rows[estimate]).all()
 
 
+def test_every_mappable_awkward_position_gets_one_finite_richness(spark, awkward_folder):
+    rows = queries.species_richness_model(spark, awkward_folder).toPandas()
+    mappable = defined_rows(awkward_folder, "dim_location").query("-90 <= latitude <= 90 and -180 <= longitude <= 540")
+    assert sorted(zip(rows.latitude, rows.longitude)) == sorted(zip(mappable.latitude, mappable.longitude))
+    assert (rows.row_use == "fill").equals(rows.actual.isna())
+    assert np.isfinite(rows.predicted).all()
+
+
+def test_few_locations_are_still_clustered_and_constant_scores_are_zero(spark, folder_with):
+    places = [{"latitude": float(number), "longitude": 0.0} for number in range(3)]
+    folder = folder_with(
+        plastic_samples=numbered(place | {"unit": "u", "measurement": m} for place, m in zip(places, [0.0, 9.0, -1.0])),
+        species_richness=[place | {"species_count": count} for place in places for count in (7, -3, None)],
+    )
+    rows = rows_of(queries.cluster_locations(spark, folder))
+    assert rows == [("u", 0.0, 0.0, -1.0, 0.0, 1), ("u", 1.0, 0.0, 1.0, 0.0, 2)]
+
+
 @pytest.mark.parametrize("day", ["1-1-2000", "1-1-2024"], ids=["all alike", "nothing to train on"])
 def test_models_cope_without_anything_to_learn(spark, day):
     raw = raw_samples(spark, [{"full_date": day, "measurement": 2.0, "concentration_class_text": "High"}] * 3)

@@ -1,11 +1,12 @@
-"""Defective and repeated samples."""
+"""Defective samples, repeated samples and sparse columns."""
 
 from __future__ import annotations
 
 import math
 
-from tests.support import numbered, rows_of
+from tests.support import frame, numbered, rows_of
 from wrackline.cleaning import quality, queries
+from wrackline.profiling.exact import drop_sparse_columns
 from wrackline.sources.store import Snapshot
 
 SOUND = {"latitude": 1.0, "longitude": 2.0, "full_date": "03-04-2001", "measurement": 0.0}
@@ -33,3 +34,11 @@ def test_every_sample_is_either_sound_or_quarantined(spark, folder_with, tmp_pat
         (2, ["position_out_of_range", "negative_measurement", "label_too_long"]),
         (3, ["no_position", "no_date", "no_measurement"]),
     ]
+
+
+def test_only_optional_columns_beyond_the_limit_are_dropped(spark):
+    schema = "required string, sparse double, borderline string"
+    rows = frame(spark, schema, [(None, math.nan, None), (None, None, ""), ("a", 1.0, "None")])
+    narrowed = drop_sparse_columns(rows, required=["required"], max_missing=1).table
+    assert narrowed.columns == ["required", "borderline"]
+    assert rows_of(narrowed) == [(None, None), (None, ""), ("a", "None")]

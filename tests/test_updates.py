@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from tests.support import assert_matches_sql, rows_of
 from wrackline.cleaning.rules import clean_samples
 from wrackline.definitions import sql_definition
+from wrackline.incremental import samples
 from wrackline.incremental.dimensions import add_members
-from wrackline.incremental.samples import YEAR_TOTALS, SampleTable
+from wrackline.incremental.samples import REGION_TOTALS, YEAR_TOTALS, SampleTable
 from wrackline.intake.archive import unpack
 from wrackline.intake.deliveries import SAMPLES
 from wrackline.sources.csv_input import CsvFolder
@@ -68,13 +69,25 @@ def test_merging_pieces_out_of_order_and_again_equals_one_merge(spark, awkward_f
     assert_matches_sql(YEAR_TOTALS.read(repeated), awkward_folder, f"{rebuilt} WHERE n_after > 0")
 
 
+def test_a_folded_log_still_remembers_withdrawals(spark, awkward_folder, pieces, tmp_path, monkeypatch):
+    monkeypatch.setattr(samples, "MIN_FOLD_BYTES", 0)
+    table = SampleTable(summaries=[REGION_TOTALS])
+    has_log = []
+    for piece in (*pieces, pieces[0]):
+        with changing(spark, tmp_path) as change:
+            table.merge(change, piece)
+        has_log.append(samples.LOG in change.names)
+    assert not has_log[0]
+    assert_matches_sql(feed.region_totals(change), awkward_folder, sql_definition("stream_region_totals"))
+
+
 def test_members_keep_their_ids_and_are_stored_once(spark, pieces, tmp_path):
     dimensions = [LOCATION, REGION, DATE]
     first, second = (materialize(clean_samples(piece)) for piece in pieces)
     states = []
-    for samples in (first, second, first):
+    for piece in (first, second, first):
         with changing(spark, tmp_path) as change:
-            add_members(change, dimensions, samples)
+            add_members(change, dimensions, piece)
         states.append([rows_of(change.read(dimension.table)) for dimension in dimensions])
 
     for early, late, again in zip(*states):

@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, plan_of, rows_of
@@ -64,6 +65,19 @@ def test_a_star_that_breaks_constraints_is_never_shown(warehouse):
     assert rows_of(row_counts(warehouse.tables())) == sizes_before
 
 
+def test_a_load_is_whole_although_tasks_die_halfway(spread_out, awkward_folder, tmp_path):
+    def die_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("executor lost")
+
+    flaky = [rows.mapInArrow(die_on_first_attempt, rows.schema) for rows in raw_tables(spread_out, awkward_folder)]
+    loaded = Warehouse(spread_out, tmp_path)
+    loaded.rebuild(*flaky)
+    assert_matches_sql(loaded.tables()[SAMPLE_FACT], awkward_folder, sql_definition("build_star"))
+    assert_matches_sql(row_counts(loaded.tables()), awkward_folder, sql_definition("table_counts"))
+
+
 def test_sql_parameters_may_be_null(warehouse):
     statement = "SELECT min(full_date) FROM dim_date WHERE :start IS NULL OR full_date >= :start"
     assert warehouse.sql(statement, {"start": None}).first()[0] == date(1677, 9, 22)

@@ -14,8 +14,8 @@ from wrackline.operators.ranking import number_rows
 from wrackline.session import fits_broadcast
 from wrackline.sources.scratch import materialize
 from wrackline.sources.store import Change
+from wrackline.warehouse.dimensions import stacked_values, with_calendar, with_dim_name
 from wrackline.warehouse.model import COLUMNS, DATE, Dimension, table_schema
-from wrackline.warehouse.star import stacked_values, with_calendar, with_dim_name
 
 
 def add_members(change: Change, dimensions: Sequence[Dimension], samples: DataFrame) -> None:

@@ -3,32 +3,40 @@
 A sample is decided by its message with the latest ``sent_at``, then the highest ``message_id``. The
 table remembers that message, also for withdrawn samples, so messages may be merged in any order
 and any number of times.
+
+Corrections are scattered over all files, so rewriting those would cost the whole table at every
+merge. New versions are appended to a log instead, each naming the version that it replaces. The
+log is folded into the table only once it has outgrown it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wrackline.cleaning.rules import clean_samples
 from wrackline.fields import SAMPLE_FIELDS
-from wrackline.operators.concurrency import run_together
 from wrackline.operators.frames import union_all
+from wrackline.operators.joins import null_safe_join
 from wrackline.operators.totals import totals_after
+from wrackline.session import estimated_bytes
 from wrackline.sources.scratch import materialize
 from wrackline.sources.store import Change, Snapshot, schema_of
 
 NEW = "new"
 WITHDRAW = "withdraw"
 
-TABLE = "samples"
+BASE = "samples"
+LOG = "sample_changes"
+
+# A log of less than this is not worth folding.
+MIN_FOLD_BYTES = 128 << 20
 
-# What the table remembers of the message that decided a sample.
-_STAMP = ("last_message_id", "last_sent_at", "is_withdrawn")
+# What the table remembers of the message that decided a sample. Later messages sort higher.
+_STAMP = ("last_sent_at", "last_message_id", "is_withdrawn")
 
 
 @dataclass(frozen=True)
@@ -70,40 +78,54 @@ class SampleTable:
         """Start the store from an export. Any message outranks a row of it."""
         change.clear()
         rows = clean_samples(raw_samples, keep=("sample_id",), fields=self.fields).selectExpr(
-            "*", "bigint(NULL) AS last_message_id", "timestamp(NULL) AS last_sent_at", "false AS is_withdrawn"
+            "*", "timestamp(NULL) AS last_sent_at", "bigint(NULL) AS last_message_id", "false AS is_withdrawn"
         )
-        change.replace(TABLE, rows)
+        change.replace(BASE, rows)
         for summary in self.summaries:
-            summary.update(change, change.read(TABLE).withColumn("sign", F.lit(1)))
+            summary.update(change, change.read(BASE).withColumn("sign", F.lit(1)))
 
     def merge(self, change: Change, messages: DataFrame) -> None:
         """Apply raw messages. Each inserts, replaces or withdraws a sample unless a later one has been seen."""
         proposed = materialize(self._deciding(messages), change.spark)
-        stored = change.read(TABLE, if_absent=schema_of(proposed))
-        known = stored.join(proposed.select("sample_id"), "sample_id", "left_semi")
-        # Only summaries need to know what a message replaces.
-        old = F.struct(*_STAMP, *(self.fields if self.summaries else ())).alias("old")
-        compared = proposed.join(known.select("sample_id", old), "sample_id", "left")
-        is_later = "(last_sent_at, last_message_id) > (old.last_sent_at, old.last_message_id)"
-        accepted = materialize(compared.where(f"old.last_message_id IS NULL OR {is_later}"))
-        if TABLE in change.names and accepted.isEmpty():
-            return
-
-        versions = [accepted.drop("old").selectExpr("*", "1 AS sign"), accepted.selectExpr("old.*", "-1 AS sign")]
-        signed = union_all(versions).where("NOT is_withdrawn")
-        run_together(
-            change.spark,
-            lambda: change.merge(TABLE, accepted.drop("old"), ["sample_id"]),
-            *[partial(summary.update, change, signed) for summary in self.summaries],
-        )
+        is_first = BASE not in change.names
+        if is_first:
+            change.create(BASE, schema_of(proposed))
+        accepted = change.append_and_read(LOG, self._later_than_stored(change, proposed))
+        if is_first or accepted.inputFiles():
+            taken_back = accepted.selectExpr("replaced.*", "-1 AS sign")
+            signed = union_all([accepted.withColumn("sign", F.lit(1)), taken_back]).where("NOT is_withdrawn")
+            for summary in self.summaries:
+                summary.update(change, signed)
+        if estimated_bytes(change.read(LOG)) > max(estimated_bytes(change.read(BASE)), MIN_FOLD_BYTES):
+            change.replace(BASE, _newest_versions(change))
+            change.drop(LOG)
 
     def read(self, snapshot: Snapshot) -> DataFrame:
         """The current samples, each with the ``last_message_id`` that decided it, if any did."""
-        return snapshot.read(TABLE).where("NOT is_withdrawn").select("sample_id", *self.fields, "last_message_id")
+        return _newest_versions(snapshot).where("NOT is_withdrawn").drop("last_sent_at", "is_withdrawn")
+
+    def _later_than_stored(self, snapshot: Snapshot, proposed: DataFrame) -> DataFrame:
+        """The proposed versions that win, each with the one it ``replaced``, if there was one."""
+        # Only summaries need to know what the replaced version held.
+        replaced = F.max(F.struct(*_STAMP, *(self.fields if self.summaries else ()))).alias("replaced")
+        stored = _all_versions(snapshot).join(proposed.select("sample_id"), "sample_id", "left_semi")
+        compared = proposed.join(stored.groupBy("sample_id").agg(replaced), "sample_id", "left")
+        return compared.where("(last_sent_at, last_message_id) > (replaced.last_sent_at, replaced.last_message_id)")
 
     def _deciding(self, messages: DataFrame) -> DataFrame:
         # An aggregate, not a window: each task passes on one message per sample, however busy it is.
-        content = f"struct(message_id, sent_at, change_kind = '{WITHDRAW}', {', '.join(self.fields)})"
+        content = f"struct(sent_at, message_id, change_kind = '{WITHDRAW}', {', '.join(self.fields)})"
         latest = messages.groupBy("sample_id").agg(F.expr(f"max_by({content}, (sent_at, message_id)) AS message"))
         stamped = latest.select("sample_id", "message.*").toDF("sample_id", *_STAMP, *self.fields)
         return clean_samples(stamped, ("sample_id", *_STAMP), self.fields).select("sample_id", *self.fields, *_STAMP)
+
+
+def _all_versions(snapshot: Snapshot) -> DataFrame:
+    return union_all(snapshot.read(table).drop("replaced") for table in (BASE, LOG) if table in snapshot.names)
+
+
+def _newest_versions(snapshot: Snapshot) -> DataFrame:
+    if LOG not in snapshot.names:
+        return snapshot.read(BASE)
+    replaced = snapshot.read(LOG).where("replaced IS NOT NULL").select("sample_id", "replaced.last_message_id")
+    return null_safe_join(_all_versions(snapshot), replaced, replaced.columns, "left_anti")

@@ -24,6 +24,7 @@ from wrackline.operators.joins import lookup
 from wrackline.operators.ranking import repeat_rows
 from wrackline.sources.scratch import materialize
 from wrackline.sources.tables import raw_tables, read_table
+from wrackline.warehouse.locations import locations_and_estimates
 from wrackline.warehouse.model import (
     CONCENTRATION,
     DATE,
@@ -33,7 +34,6 @@ from wrackline.warehouse.model import (
     SPECIES_FACT,
     Star,
 )
-from wrackline.warehouse.star import locations_and_estimates
 
 _LABELS = (*LABELS, "country")
 

@@ -131,6 +131,12 @@ class Change(Snapshot):
             if SharedPath(self.spark, f"{self.root}/data/{folder}/table={name}").exists():
                 self._tables[name]["paths"].append(f"{folder}/table={name}")
 
+    def append_and_read(self, name: str, rows: DataFrame) -> DataFrame:
+        """Add rows to a table, and continue from their files. Without rows, no file is added."""
+        n_before = len(self.paths(name)) if name in self._tables else 0
+        self.append_split(rows, F.lit(name), {name: rows.columns})
+        return self._read_paths(name, self._entry(name)["paths"][n_before:])
+
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of a table."""
         self.create(name, schema_of(rows))

@@ -14,7 +14,7 @@ from wrackline.sources.jdbc import Database, trial_database
 from wrackline.sources.scratch import materialize, scratch_path, scratch_scope
 from wrackline.sources.store import Snapshot
 from wrackline.sources.tables import raw_tables, read_table
-from wrackline.warehouse import export, integrity, staged, star
+from wrackline.warehouse import dimensions, export, integrity, locations, staged, star
 from wrackline.warehouse.model import DIMENSIONS, SAMPLE_FACT, Star
 from wrackline.warehouse.storage import Warehouse, column_counts, register_views, row_counts
 
@@ -35,27 +35,27 @@ def _staged_star(spark: SparkSession, data_dir: str) -> Star:
 
 def sample_species_outer_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Samples beside the species estimates at exactly their position, with the unmatched of both."""
-    return star.join_by_position(*raw_tables(spark, data_dir))
+    return locations.join_by_position(*raw_tables(spark, data_dir))
 
 
 def dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """The location dimension that both facts share."""
-    return star.location_dimension(*raw_tables(spark, data_dir))
+    return locations.location_dimension(*raw_tables(spark, data_dir))
 
 
 def label_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members of the seven label dimensions, with their ids."""
-    return star.label_members(read_table(spark, data_dir, "plastic_samples"))
+    return dimensions.label_members(read_table(spark, data_dir, "plastic_samples"))
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date dimension: the days on which samples were taken."""
-    return star.date_dimension(read_table(spark, data_dir, "plastic_samples"))
+    return dimensions.date_dimension(read_table(spark, data_dir, "plastic_samples"))
 
 
 def fact_species(spark: SparkSession, data_dir: str) -> DataFrame:
     """The species fact, in which an estimate repeats for every sample at its position."""
-    _, fact = star.locations_and_species_fact(*raw_tables(spark, data_dir))
+    _, fact = locations.locations_and_species_fact(*raw_tables(spark, data_dir))
     return fact
 
 
