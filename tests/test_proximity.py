@@ -13,6 +13,7 @@ from tests.support import frame, rows_of
 from wrackline.functions.geo import EARTH_RADIUS_M
 from wrackline.operators.components import connected_components
 from wrackline.operators.proximity import chain_positions, nearest_point
+from wrackline.spatial.sites import group_into_sites
 
 POSITION = "latitude double, longitude double"
 
@@ -65,10 +66,10 @@ def test_the_nearest_point_is_found_at_any_density(spread_out):
 def test_chains_hold_across_the_pole_and_longitude_180(spread_out):
     positions = scattered(3, degrees=0.022)
     links = np.argwhere(haversine_metres(positions, positions) <= 500)
-    chained = chain_positions(frame(spread_out, POSITION, positions * 2), 500).collect()
-    assert len(chained) == 2 * len(positions)
-    expected = linked_groups((positions[a], positions[b]) for a, b in links)
-    assert labelled_groups((row[:2], row.chain_id) for row in chained) == expected
+    samples = [(number, *position) for number, position in enumerate(positions * 2)]
+    sites = group_into_sites(frame(spread_out, f"sample_id bigint, {POSITION}", samples)).collect()
+    expected = linked_groups((a, b + copy * len(positions)) for a, b in links for copy in (0, 1))
+    assert sorted(sites) == sorted((number, min(site), len(site)) for site in expected for number in site)
 
 
 def test_a_radius_must_be_positive(spark):

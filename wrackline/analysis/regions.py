@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wrackline.operators.joins import lookup
@@ -49,7 +49,9 @@ def boxplots(measurements: DataFrame) -> DataFrame:
 def tail_quantiles(data: Observations) -> DataFrame:
     """The approximate median, 90th and 99th percentile of the measurements per region and unit."""
     measured = data.samples("region", "unit", "measurement").dropna(subset="measurement")
-    sketched = measured.groupBy("region", "unit").agg(
+    sketched = _sketch_per_group(
+        measured,
+        ["region", "unit"],
         F.count("*").alias("n_measured"),
         F.percentile_approx("measurement", list(TAIL_QUANTILES.values()), QUANTILE_ACCURACY).alias("found"),
     )
@@ -63,12 +65,17 @@ def location_coverage(data: Observations) -> DataFrame:
     Each sample enters one sketch; the coarser levels merge those sketches.
     """
     located = data.samples("region", "year", *data.location_key).dropna(subset=data.location_key)
-    finest = located.groupBy("region", "year").agg(
-        F.count("*").alias("n"), F.hll_sketch_agg(F.xxhash64(*data.location_key), DISTINCT_PRECISION).alias("sketch")
-    )
+    sketch = F.hll_sketch_agg(F.xxhash64(*data.location_key), DISTINCT_PRECISION).alias("sketch")
+    finest = _sketch_per_group(located, ["region", "year"], F.count("*").alias("n"), sketch)
     rolled = finest.rollup("region", "year").agg(
         F.expr("int(2 - bit_count(grouping_id())) AS level_no"),
         F.expr("sum(n) AS n_samples"),
         F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS approx_locations"),
     )
     return rolled.select("level_no", "region", "year", "n_samples", "approx_locations")
+
+
+def _sketch_per_group(rows: DataFrame, by: list[str], *figures: Column) -> DataFrame:
+    """With sketches for more than a few groups, Spark sorts every row. A 64-bit hash sorts far faster than labels."""
+    group = F.xxhash64(*[part for name in by for part in (name, F.isnull(name))]).alias("_group")
+    return rows.groupBy(group).agg(*[F.first(name).alias(name) for name in by], *figures).drop("_group")

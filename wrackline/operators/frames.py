@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wrackline.functions.text import quoted
@@ -32,10 +32,13 @@ def without_nulls(rows: DataFrame, column: str) -> DataFrame:
 
 
 def sums_for_each(
-    rows: DataFrame, by: Sequence[str], groups: Iterable[Sequence[str]], columns: Iterable[str]
+    rows: DataFrame, by: Sequence[str], groups: Iterable[Sequence[str]], columns: Iterable[str], *more: Column
 ) -> DataFrame:
-    """Sum ``columns`` by some text columns. Each of the known ``groups`` gets a row, of zeros if need be."""
+    """Sums of ``columns``, and any ``more`` aggregates, by some text columns.
+
+    Each of the known ``groups`` gets a row, of zeros if need be.
+    """
     schema = ", ".join(f"{name} string" for name in by)
     blanks = literal_table(rows.sparkSession, [dict(zip(by, group)) for group in groups], schema)
     sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in columns]
-    return union_all([rows, blanks]).groupBy(*by).agg(*sums)
+    return union_all([rows, blanks]).groupBy(*by).agg(*sums, *more)

@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wrackline.functions.literals import constant
@@ -19,9 +19,12 @@ from wrackline.operators.frames import union_all
 from wrackline.session import fits_broadcast, shuffle_partitions
 from wrackline.sources.scratch import materialize
 
-SLOTS_PER_PARTITION = 16
-# Pieces are several times smaller than a partition, because hashing may put a few in the same one.
-PIECES_PER_PARTITION = 4
+SLOTS_PER_PARTITION = 32
+MIN_SLOTS = 4_096
+# A slot is hot if it alone would fill this share of a partition.
+HOT_SHARE = 0.25
+# A piece is as large as this many ordinary slots. Small pieces even out, although hashing places them.
+SLOTS_PER_PIECE = 8
 MIN_PIECE_ROWS = 2_000
 # A stream cannot be counted beforehand, so all its keys are cut into this many pieces.
 STREAM_PIECES = 32
@@ -95,34 +98,40 @@ def _hot_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame |
     slot_pieces = _piece_counts(sightings, keys)
     if slot_pieces is None:
         return None
-    partitions = shuffle_partitions(left.sparkSession)
-    most = partitions * PIECES_PER_PARTITION
+    n_slots = _slot_count(left.sparkSession)
+    most = n_slots // SLOTS_PER_PIECE
     sizes = sightings.where(slot_pieces > 1).groupBy(*keys).agg(
         F.expr(f"int(least(count(_left) DIV {MIN_PIECE_ROWS} + 1, {most})) AS _left"),
         F.expr(f"int(least(count(_right) DIV {MIN_PIECE_ROWS} + 1, {most})) AS _right"),
         F.expr("count(_left) > 0 AND count(_right) > 0 AS _is_shared"),
         F.expr("count(*) AS _size"),
     )
-    return materialize(sizes.orderBy(F.desc("_size")).limit(partitions * SLOTS_PER_PARTITION).drop("_size"))
+    return materialize(sizes.orderBy(F.desc("_size")).limit(n_slots).drop("_size"))
+
+
+def _slot_count(spark: SparkSession) -> int:
+    return max(shuffle_partitions(spark) * SLOTS_PER_PARTITION, MIN_SLOTS)
 
 
 def _piece_counts(rows: DataFrame, keys: list[str]) -> Column | None:
     """An expression for the number of pieces that a row's key needs, or None if no key is hot."""
     if rows.isStreaming:
         return F.lit(STREAM_PIECES)
-    partitions = shuffle_partitions(rows.sparkSession)
-    n_slots = partitions * SLOTS_PER_PARTITION
+    n_slots = _slot_count(rows.sparkSession)
     slot = F.pmod(F.xxhash64(*keys), F.lit(n_slots)).cast("int")
     loads = dict(rows.groupBy(slot).count().collect())
-    piece_rows = max(MIN_PIECE_ROWS, sum(loads.values()) / (partitions * PIECES_PER_PARTITION))
-    hot = {number: math.ceil(load / piece_rows) for number, load in loads.items() if load > 2 * piece_rows}
+    n_rows = sum(loads.values())
+    piece_rows = max(n_rows * SLOTS_PER_PIECE / n_slots, MIN_PIECE_ROWS)
+    hot_rows = max(n_rows * HOT_SHARE / shuffle_partitions(rows.sparkSession), 2 * piece_rows)
+    hot = {number: math.ceil(load / piece_rows) for number, load in loads.items() if load > hot_rows}
     return constant([hot.get(number, 1) for number in range(n_slots)], "array<int>")[slot] if hot else None
 
 
 def _cut_into_pieces(rows: DataFrame, pieces: Column, name: str) -> DataFrame:
     # The salt must be the same when a lost task runs again. That rules out a random one, and doubles,
     # whose sums depend on the order of adding. The partition id spreads rows that are otherwise equal.
-    salt = F.xxhash64(F.spark_partition_id(), *[quoted(column) for column, kind in rows.dtypes if "double" not in kind])
+    exact = [quoted(column) for column, kind in rows.dtypes if kind in ("bigint", "int", "date")]
+    salt = F.xxhash64(F.spark_partition_id(), *exact)
     return rows.withColumn(name, F.when(pieces > 1, F.pmod(salt, pieces).cast("int")).otherwise(0))
 
 

@@ -29,9 +29,12 @@ from wrackline.sources.scratch import materialize
 CUBE_CAPACITY = 64
 _SPLIT = 4
 # Neighbouring cubes find each other in blocks of this many cubes per side.
-_CUBES_PER_BLOCK = 8
+_CUBES_PER_BLOCK = 12
+# Where points crowd, a first search looks only this share of the radius far.
+_CLOSE_SHARE = 1 / 16
 
 _AXES = ("x", "y", "z")
+_INDEXES = ("ix", "iy", "iz")
 # A score holds the distance above the point's number, so the smallest score is the best point.
 _NUMBER_BITS = 43
 MAX_RADIUS_M = (1 << (63 - _NUMBER_BITS)) - 1
@@ -44,80 +47,82 @@ def nearest_point(rows: DataFrame, points: DataFrame, radius_m: int) -> DataFram
     new columns are ``point_latitude``, ``point_longitude``, the points' other columns and
     ``distance_m``. Ties go to the smaller latitude, then the smaller longitude.
     """
-    reach = _reach(radius_m)
-    numbered = _numbered(points)
-    probes = _in_space(rows.select(*POSITION).distinct())
-    visits = _with_nearby_cubes(probes, "cube", 2 * reach, {axis: (axis, axis) for axis in _AXES}, reach)
-    scores = _search(visits, numbered.select("point_no", *_AXES), POSITION, 2 * reach, radius_m)
-
+    numbered = number_rows(points, POSITION, "point_no")
+    candidates = _in_space(numbered).select("point_no", *_AXES)
+    scores = _nearest_scores(rows.select(*POSITION).distinct(), candidates, radius_m)
     winners = scores.selectExpr(
         *POSITION, f"score % {1 << _NUMBER_BITS} AS point_no", f"int(score >> {_NUMBER_BITS}) AS distance_m"
     )
-    details = numbered.drop(*_AXES).withColumnsRenamed({name: f"point_{name}" for name in POSITION})
-    answers = lookup(winners, details, ["point_no"], "inner", stored=True)
+    details = numbered.withColumnsRenamed({name: f"point_{name}" for name in POSITION})
+    answers = lookup(materialize(winners), details, ["point_no"], "inner", stored=True)
     return lookup(rows, answers, POSITION).select(*rows.columns, *details.columns[1:], "distance_m")
 
 
-def chain_positions(rows: DataFrame, radius_m: int) -> DataFrame:
-    """Add a ``chain_id`` that two rows share exactly if steps within the radius lead from one to the other."""
+def _nearest_scores(probes: DataFrame, points: DataFrame, radius_m: int) -> DataFrame:
+    def visits(positions: DataFrame, side: float, metres: int) -> DataFrame:
+        return _with_nearby_cubes(_in_space(positions), side, _reach(metres))
+
+    wide = 2 * _reach(radius_m)
+    if _crowded_cubes(points, wide).isEmpty():
+        return _best([_meet(visits(probes, wide, radius_m), _in_cubes(points, wide), radius_m)], POSITION)
+
+    # Among dense points most positions have one close by, which small cubes find at little cost.
+    close_m = math.ceil(radius_m * _CLOSE_SHARE)
+    narrow = 6 * _reach(close_m)
+    probes = materialize(probes)
+    close = materialize(_search(visits(probes, narrow, close_m), points, POSITION, narrow, close_m))
+    others = materialize(probes.join(close, list(POSITION), "left_anti"))
+    return close.union(_search(visits(others, wide, radius_m), points, POSITION, wide, radius_m))
+
+
+def chain_positions(positions: DataFrame, radius_m: int) -> DataFrame:
+    """Add a ``chain_id`` that two positions share exactly if steps within the radius lead from one to the other.
+
+    No two rows may have the same position.
+    """
     reach = _reach(radius_m)
     # Any two positions in a cube this small are linked, so only links between cubes are looked for.
     side = chord_length(radius_m) / math.sqrt(3)
-    points = _numbered(rows.select(*POSITION).distinct()).select("point_no", *_AXES, _cube(side).alias("cube"))
-    cubes = materialize(_boxes(points, "cube"))
+    points = _in_space(number_rows(positions, POSITION, "point_no")).withColumns(_indexes(side))
+    cubes = materialize(_boxes(points, *_INDEXES))
 
-    extents = {axis: (f"{axis}_min", f"{axis}_max") for axis in _AXES}
     block_side = side * _CUBES_PER_BLOCK
-    others = cubes.select(_cube(block_side).alias("block"), F.struct("*").alias("other"))
+    visitors = _with_nearby_cubes(cubes, block_side, reach + side, of_box=True)
+    others = cubes.select(_cube(block_side).alias("cube"), F.struct("*").alias("other"))
     box_gaps = [f"greatest({axis}_min - other.{axis}_max, other.{axis}_min - {axis}_max, 0)" for axis in _AXES]
-    visitors = _with_nearby_cubes(cubes, "block", block_side, extents, reach + side)
     neighbours = materialize(
-        lookup(visitors, others, ["block"], "inner", stored=True)
+        lookup(visitors, others, ["cube"], "inner", stored=True)
         .where((F.col("point_no") < F.col("other.point_no")) & _is_within(box_gaps, radius_m))
         .withColumn("is_linked", _is_within([f"{axis} - other.{axis}" for axis in _AXES], radius_m))
-        .selectExpr("point_no AS a", "other.point_no AS b", "cube", "other.cube AS other_cube", "is_linked")
+        .withColumn("cube", F.xxhash64(*[f"other.{index}" for index in _INDEXES]))
+        .selectExpr("point_no AS a", "other.point_no AS b", *_INDEXES, "cube", "is_linked")
     )
 
     # One point of each cube settles most pairs. For the rest, each point searches the other cube.
     links = neighbours.where("is_linked").select("a", "b")
     unsettled = neighbours.where("NOT is_linked")
     if not unsettled.isEmpty():
-        visits = lookup(points, unsettled, ["cube"], "inner", stored=True)
-        visits = visits.selectExpr("a", "b", *_AXES, "other_cube AS cube")
-        found = _search(visits, points.drop("cube"), ["a", "b"], side, radius_m)
+        visits = lookup(points, unsettled, _INDEXES, "inner", stored=True).select("a", "b", *_AXES, "cube")
+        hosts = lookup(_in_cubes(points, side), unsettled, ["cube"], "left_semi", stored=True)
+        found = _search(visits, materialize(hosts.select("point_no", *_AXES)), ["a", "b", *_AXES], side, radius_m)
         links = materialize(links.union(found.select("a", "b").distinct()))
 
     chains = cubes.join(connected_components(links).toDF("point_no", "component"), "point_no", "left")
-    chain_of_cube = chains.selectExpr("cube", "coalesce(component, point_no) AS chain_id")
-    placed = _in_space(rows).select(*rows.columns, _cube(side).alias("cube"))
-    return lookup(placed, chain_of_cube, ["cube"]).drop("cube")
+    chain_of_cube = chains.selectExpr(*_INDEXES, "coalesce(component, point_no) AS chain_id")
+    return lookup(points, chain_of_cube, _INDEXES).select(*positions.columns, "chain_id")
 
 
-def _search(visits: DataFrame, points: DataFrame, keys: Sequence[str], side: float, radius_m: int) -> DataFrame:
+def _search(visits: DataFrame, points: DataFrame, probe: Sequence[str], side: float, radius_m: int) -> DataFrame:
     """The best ``score`` that each probe finds within the radius, in the cubes it is to visit.
 
-    A probe is identified by ``keys`` and its coordinates, and has a row per ``cube`` of this ``side``.
+    The columns ``probe`` identify a probe. It has coordinates, and a row per ``cube`` of this ``side``.
     """
-    probe = [*keys, *_AXES]
-    to_point = [f"{axis} - entry.{axis}" for axis in _AXES]
-    to_box = [f"greatest(entry.{axis}_min - {axis}, {axis} - entry.{axis}_max, 0)" for axis in _AXES]
-
-    def meet(visitors: DataFrame, entries: DataFrame, gaps: list[str]) -> DataFrame:
-        """Each visitor's ``score`` for the entries of its cube that are within the radius."""
-        pairs = lookup(visitors, entries.select("cube", F.struct("*").alias("entry")), ["cube"], "inner", stored=True)
-        score = F.shiftleft(_metres(gaps), _NUMBER_BITS) + F.col("entry.point_no")
-        return pairs.where(_is_within(gaps, radius_m)).withColumn("score", score)
-
-    def best(scores: Iterable[DataFrame]) -> DataFrame:
-        together = union_all(rows.select(*probe, "score") for rows in scores)
-        return together.groupBy(*probe).agg(F.min("score").alias("score"))
-
     found = []
     while True:
-        points = points.withColumn("cube", _cube(side))
-        crowded = materialize(points.groupBy("cube").count().where(F.col("count") > CUBE_CAPACITY).select("cube"))
+        crowded = materialize(_crowded_cubes(points, side))
+        points = _in_cubes(points, side)
         if crowded.isEmpty():
-            return best([*found, meet(visits, points, to_point)])
+            return _best([*found, _meet(visits, points, radius_m)], probe)
 
         # Each part of a crowded cube offers its first point. Its box shows if another could do better.
         side /= _SPLIT
@@ -125,12 +130,36 @@ def _search(visits: DataFrame, points: DataFrame, keys: Sequence[str], side: flo
         points = materialize(lookup(points, crowded, ["cube"], "left_semi", stored=True))
         parts = materialize(_boxes(points.withColumn("part", _cube(side)), "cube", "part"))
         offered = loose.unionByName(parts.select(*loose.columns))
-        found = [materialize(best([*found, meet(visits, offered, to_point)]))]
+        so_far = materialize(_best([*found, _meet(visits, offered, radius_m)], probe))
+        found = [so_far]
 
-        hopes = meet(visits, parts, to_box).withColumnRenamed("score", "at_best").join(found[0], probe, "left")
-        visits = materialize(hopes.where("score IS NULL OR at_best < score").selectExpr(*probe, "entry.part AS cube"))
+        to_beat = so_far.withColumnRenamed("score", "to_beat")
+        undecided = lookup(visits, crowded, ["cube"], "left_semi", stored=True).join(to_beat, list(probe), "left")
+        hopes = _meet(undecided, parts, radius_m, to_box=True).where("to_beat IS NULL OR score < to_beat")
+        visits = materialize(hopes.withColumn("cube", F.col("entry.part")).select(*visits.columns))
         if visits.isEmpty():
-            return found[0]
+            return so_far
+
+
+def _meet(visits: DataFrame, entries: DataFrame, radius_m: int, to_box: bool = False) -> DataFrame:
+    """Each visitor's ``score`` for every ``entry`` of its cube within the radius: a point, or a box at its nearest."""
+    gap = "greatest(entry.{0}_min - {0}, {0} - entry.{0}_max, 0)" if to_box else "{0} - entry.{0}"
+    gaps = [gap.format(axis) for axis in _AXES]
+    pairs = lookup(visits, entries.select("cube", F.struct("*").alias("entry")), ["cube"], "inner", stored=True)
+    metres = F.floor(surface_distance(*map(F.expr, gaps)) + 0.5)
+    score = F.shiftleft(metres, _NUMBER_BITS) + F.col("entry.point_no")
+    return pairs.where(_is_within(gaps, radius_m)).withColumn("score", score)
+
+
+def _best(scores: Iterable[DataFrame], probe: Sequence[str]) -> DataFrame:
+    together = union_all(rows.select(*probe, "score") for rows in scores)
+    return together.groupBy(*probe).agg(F.min("score").alias("score"))
+
+
+def _is_within(gaps: Sequence[str], radius_m: int) -> Column:
+    """Whether a distance rounds to the radius or less. Comparing chords needs no trigonometry."""
+    squares = " + ".join(f"({gap}) * ({gap})" for gap in gaps)
+    return F.expr(squares) < chord_length(radius_m + 0.5) ** 2
 
 
 def _reach(radius_m: int) -> float:
@@ -151,20 +180,31 @@ def _in_space(rows: DataFrame) -> DataFrame:
     return rows.withColumns(_coordinates())
 
 
-def _numbered(points: DataFrame) -> DataFrame:
-    return number_rows(_in_space(points), POSITION, "point_no")
+def _indexes(side: float) -> dict[str, Column]:
+    return {index: F.floor(F.col(axis) / side) for index, axis in zip(_INDEXES, _AXES)}
 
 
 def _cube(side: float) -> Column:
-    return F.expr("struct(" + ", ".join(f"floor({axis} / {side!r}D) AS i{axis}" for axis in _AXES) + ")")
+    """A cube's hash, which joins faster than three indexes. A collision would only add candidates."""
+    return F.xxhash64(*_indexes(side).values())
+
+
+def _in_cubes(points: DataFrame, side: float) -> DataFrame:
+    return points.withColumn("cube", _cube(side))
+
+
+def _crowded_cubes(points: DataFrame, side: float) -> DataFrame:
+    return _in_cubes(points, side).groupBy("cube").count().where(F.col("count") > CUBE_CAPACITY).select("cube")
 
 
-def _with_nearby_cubes(rows: DataFrame, name: str, side: float, extents: dict, reach: float) -> DataFrame:
-    """One row per input row and cube within ``reach`` of its extent, given as two columns per axis."""
-    for axis, (low, high) in extents.items():
-        span = f"sequence(floor(({low} - {reach!r}D) / {side!r}D), floor(({high} + {reach!r}D) / {side!r}D))"
-        rows = rows.withColumn(f"i{axis}", F.expr(f"explode({span})"))
-    return rows.withColumn(name, F.struct("ix", "iy", "iz")).drop("ix", "iy", "iz")
+def _with_nearby_cubes(rows: DataFrame, side: float, reach: float, of_box: bool = False) -> DataFrame:
+    """One row per input row and ``cube`` within ``reach`` of its point, or of its box."""
+    visits = rows
+    for axis in _AXES:
+        low, high = (f"{axis}_min", f"{axis}_max") if of_box else (axis, axis)
+        span = f"floor(({low} - {reach!r}D) / {side!r}D), floor(({high} + {reach!r}D) / {side!r}D)"
+        visits = visits.withColumn(f"near_{axis}", F.expr(f"explode(sequence({span}))"))
+    return visits.select(*rows.columns, F.xxhash64(*[f"near_{axis}" for axis in _AXES]).alias("cube"))
 
 
 def _boxes(points: DataFrame, *by: str) -> DataFrame:
@@ -172,13 +212,3 @@ def _boxes(points: DataFrame, *by: str) -> DataFrame:
     first = [F.expr("min(point_no) AS point_no"), *[F.expr(f"min_by({axis}, point_no) AS {axis}") for axis in _AXES]]
     bounds = [F.expr(f"{end}({axis}) AS {axis}_{end}") for axis in _AXES for end in ("min", "max")]
     return points.groupBy(*by).agg(*first, *bounds)
-
-
-def _metres(gaps: Sequence[str]) -> Column:
-    return F.floor(surface_distance(*map(F.expr, gaps)) + 0.5)
-
-
-def _is_within(gaps: Sequence[str], radius_m: int) -> Column:
-    """Whether :func:`_metres` is the radius or less. Comparing chords needs no trigonometry."""
-    squares = " + ".join(f"({gap}) * ({gap})" for gap in gaps)
-    return F.expr(squares) < chord_length(radius_m + 0.5) ** 2

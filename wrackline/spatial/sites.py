@@ -10,6 +10,7 @@ from wrackline.cleaning.rules import on_map
 from wrackline.fields import POSITION
 from wrackline.operators.joins import lookup
 from wrackline.operators.proximity import chain_positions, nearest_point
+from wrackline.sources.scratch import materialize
 
 
 def nearest_species_point(samples: DataFrame, species: DataFrame, radius_m: int = 25_000) -> DataFrame:
@@ -23,6 +24,9 @@ def group_into_sites(samples: DataFrame, radius_m: int = 500) -> DataFrame:
 
     A site is named after its smallest ``sample_id``.
     """
-    chained = chain_positions(on_map(samples.select("sample_id", *POSITION)), radius_m).drop(*POSITION)
-    sites = chained.groupBy("chain_id").agg(F.min("sample_id").alias("site_id"), F.count("*").alias("site_samples"))
-    return lookup(chained, sites, ["chain_id"]).drop("chain_id")
+    mapped = on_map(samples.select("sample_id", *POSITION))
+    positions = mapped.groupBy(*POSITION).agg(F.min("sample_id").alias("first"), F.count("*").alias("n"))
+    chained = materialize(chain_positions(positions, radius_m))
+    sites = chained.groupBy("chain_id").agg(F.min("first").alias("site_id"), F.sum("n").alias("site_samples"))
+    site_of_position = lookup(chained, sites, ["chain_id"]).select(*POSITION, "site_id", "site_samples")
+    return lookup(mapped, site_of_position, POSITION).drop(*POSITION)
