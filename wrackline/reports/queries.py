@@ -19,8 +19,9 @@ from wrackline.sources.csv_output import read_csv_table, write_csv_table
 from wrackline.sources.scratch import materialize, scratch_path
 from wrackline.sources.store import changing
 from wrackline.sources.tables import read_table
-from wrackline.warehouse.model import REGION, SAMPLE_FACT
+from wrackline.warehouse.model import REGION
 from wrackline.warehouse.star import build_mart
+from wrackline.warehouse.storage import run_sql
 
 Bound = date | None
 
@@ -35,14 +36,14 @@ COMPARED_WINDOWS = {
 TOP_REGIONS_SQL = """
 WITH per_member AS (
   SELECT region_id, count(*) AS n_samples, count(measurement) AS n_measured, sum(measurement) AS total
-  FROM {fact_microplastics}
+  FROM fact_microplastics
   WHERE (:start_date IS NULL OR date_id >= bigint(date_format(:start_date, 'yyyyMMdd')))
     AND (:end_date IS NULL OR date_id < bigint(date_format(:end_date, 'yyyyMMdd')))
   GROUP BY region_id
 ),
 best AS (
   SELECT region, try_divide(sum(total), sum(n_measured)) AS avg_microplastics, sum(n_samples) AS n_samples
-  FROM per_member JOIN {shown_regions} ON region_id = region_code
+  FROM per_member JOIN shown_regions ON region_id = region_code
   GROUP BY region
   ORDER BY avg_microplastics DESC, region
   LIMIT 10
@@ -152,10 +153,10 @@ def region_avg_date_windows(
 ) -> DataFrame:
     """Run one SQL ranking of regions against the star's tables, with each date window as its parameters."""
     star = build_mart(read_table(spark, data_dir, "plastic_samples"), [REGION])
-    tables = {SAMPLE_FACT: star[SAMPLE_FACT], "shown_regions": StarObservations(star).spellings("region")}
+    tables = {**star, "shown_regions": StarObservations(star).spellings("region")}
 
     def ranking(name: str, window: DateWindow) -> DataFrame:
-        rows = spark.sql(TOP_REGIONS_SQL, {"start_date": window.start, "end_date": window.end}, **tables)
+        rows = run_sql(tables, TOP_REGIONS_SQL, {"start_date": window.start, "end_date": window.end})
         return rows.select(F.lit(name).alias("window_name"), "*")
 
     return union_all(ranking(name, window) for name, window in windows.items())

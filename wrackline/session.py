@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +18,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_SETTING_LOCK = Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None, memory: str | None = None
@@ -35,7 +40,19 @@ def build_session(
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with in this session."""
     adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(adaptive or spark.conf.get(_PARTITIONS))
+
+
+@contextmanager
+def at_most_partitions(spark: SparkSession, limit: int) -> Iterator[None]:
+    """Lower the session's shuffle partitions inside the block. A stream started there keeps the lower number."""
+    with _SETTING_LOCK:
+        usual = spark.conf.get(_PARTITIONS)
+        spark.conf.set(_PARTITIONS, min(limit, int(usual)))
+        try:
+            yield
+        finally:
+            spark.conf.set(_PARTITIONS, usual)
 
 
 def estimated_bytes(rows: DataFrame) -> int:

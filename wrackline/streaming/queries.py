@@ -1,6 +1,6 @@
 """Replay a data folder's feed or CSV delivery through a streaming job and return the table it builds.
 
-Without a ``store``, the jobs work in scratch space.
+A ``store`` must be new. Without one, the jobs work in scratch space.
 """
 
 from __future__ import annotations

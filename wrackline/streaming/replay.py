@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from wrackline.intake.archive import held_back, unpack
 from wrackline.intake.deliveries import SAMPLES
+from wrackline.session import at_most_partitions, estimated_bytes
 from wrackline.sources.csv_input import CsvFolder
 from wrackline.sources.store import Snapshot, changing
 from wrackline.streaming.csv_ingest import ingest_csv
@@ -23,6 +24,10 @@ from wrackline.streaming.sink import catch_up
 # A streaming job over the feed, given the stream of messages and the store to keep its tables in.
 FeedJob = Callable[[DataFrame, str], DataStreamWriter]
 
+# Spark never merges small partitions of state, and each costs a file per batch. So small feeds get few.
+MIN_PARTITION_BYTES = 1 << 20
+MIN_STATE_PARTITIONS = 4
+
 
 def in_waves(rows: DataFrame, arrival: Column, n_waves: int) -> list[DataFrame]:
     """Split rows into consecutive, equally long spans of the non-null number ``arrival``."""
@@ -37,9 +42,12 @@ def in_waves(rows: DataFrame, arrival: Column, n_waves: int) -> list[DataFrame]:
 def replay_feed(messages: DataFrame, job: FeedJob, store: str, n_waves: int = 3) -> Snapshot:
     """Deliver messages to ``job`` in the order of their arrival, and return the store's final state."""
     spark, inbox = messages.sparkSession, f"{store}/inbox"
+    state_partitions = max(estimated_bytes(messages) // MIN_PARTITION_BYTES, MIN_STATE_PARTITIONS)
     for number, wave in enumerate(in_waves(messages, F.unix_micros("received_at"), n_waves)):
         wave.write.parquet(f"{inbox}/wave-{number}")
-        catch_up(job(read_feed(spark, inbox), store))
+        with at_most_partitions(spark, state_partitions):
+            query = job(read_feed(spark, inbox), store).trigger(availableNow=True).start()
+        query.awaitTermination()
     return Snapshot(spark, store)
 
 

@@ -13,7 +13,7 @@ from wrackline.operators.frames import melt, union_all
 from wrackline.sources.scratch import scratch_scope
 from wrackline.sources.store import Change, Snapshot, changing
 from wrackline.warehouse.integrity import require_integrity
-from wrackline.warehouse.model import COLUMNS, Star, table_schema
+from wrackline.warehouse.model import COLUMNS, SAMPLE_FACT, Star, table_schema
 from wrackline.warehouse.star import build_star
 
 
@@ -53,9 +53,8 @@ class Warehouse:
         return {table: snapshot.read(table) for table in COLUMNS}
 
     def sql(self, text: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
-        """Run SQL on the published tables. ``:name`` markers take ``parameters``; None binds as null."""
-        register_views(self.tables())
-        return self.spark.sql(text, args=dict(parameters or {}))
+        """:func:`run_sql` on the published tables."""
+        return run_sql(self.tables(), text, parameters)
 
 
 class Load:
@@ -82,6 +81,12 @@ def register_views(star: Star) -> None:
         rows.createOrReplaceTempView(table)
 
 
+def run_sql(star: Star, text: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
+    """Run SQL on a star's tables. ``:name`` markers take ``parameters``; None binds as null."""
+    register_views(star)
+    return star[SAMPLE_FACT].sparkSession.sql(text, args=dict(parameters or {}))
+
+
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """``n_rows`` per ``table_name``, for any set of named tables."""
     return union_all(rows.selectExpr(f"'{name}' AS table_name", "count(*) AS n_rows") for name, rows in tables.items())
