@@ -71,6 +71,11 @@ def test_commands_that_describe(folder, capsys, command, path, shown):
     assert shown in capsys.readouterr().out
 
 
+def test_the_readme_names_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in all_jobs() if f"`{name}`" not in readme] == []
+
+
 def test_jobs_are_listed_and_run_by_name(spark, awkward_folder, capsys):
     main(["jobs"])
     assert [line.split("\t")[0] for line in capsys.readouterr().out.splitlines()] == list(all_jobs())

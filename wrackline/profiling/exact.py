@@ -9,12 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wrackline.functions.literals import constant
-from wrackline.operators.frames import melt
+from wrackline.operators.frames import literal_table, melt
 from wrackline.operators.quantiles import QUARTILES, interpolated_quantiles
 from wrackline.operators.ranking import top_ranked
 from wrackline.profiling.columns import numbers_of, per_column, texts_of, value_kinds, without_nan
 from wrackline.sources.scratch import materialize
-from wrackline.sources.tables import literal_table
 
 MAX_MISSING = 10_000
 

@@ -19,9 +19,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wrackline.functions.text import quoted
+from wrackline.operators.frames import literal_table
 from wrackline.operators.joins import lookup
 from wrackline.sources.files import SharedPath
-from wrackline.sources.tables import literal_table
 
 
 class ConcurrentChangeError(RuntimeError):

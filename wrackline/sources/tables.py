@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wrackline.fields import NUMBER_FIELDS, SAMPLE_FIELDS
-from wrackline.functions.literals import constant
 
 _RAW_FIELDS = ", ".join(f"{name} {'double' if name in NUMBER_FIELDS else 'string'}" for name in SAMPLE_FIELDS)
 _CSV_RECORDS = "record_no bigint, file_name string, record_text string"
@@ -47,9 +45,3 @@ def raw_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
 def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with whatever columns and types its files have."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
-
-
-def literal_table(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
-    """A few constant rows, or none. Unlike ``createDataFrame``, it needs no Python worker."""
-    table = spark.range(0, 1, 1, 1).select(F.inline(constant(rows, f"array<struct<{schema}>>")))
-    return table if rows else table.limit(0)
