@@ -90,6 +90,7 @@ _ODD_POSITIONS = [
     *((None, None), (None, 5.0), (5.0, None), (NAN, 5.0), (INF, -INF), (0.0, -0.0), (-0.0, 0.0), (90.5, 0.0)),
     *((90.0, 0.0), (90.0, 120.0), (89.999, -60.0), (-90.0, 7.0), (1.0, 180.0), (1.0, -180.0), (1.0, 179.999)),
     *((1.25, -179.75), (3.0, 200.25), (3.0, -159.75), (3.0, -190.0), (3.0, 600.0), (3.0, 540.0)),
+    *((1e19, -1e19), (5e-324, -5e-324), (89.99999999, 180.00000001)),
 ]
 
 
@@ -108,7 +109,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     random = Random(seed)
     samples = [_sample(random) | _pick(random, _OPTIONAL_CHOICES) for _ in range(400)]
     samples += random.sample(samples, 20) + [samples[0]] * 25
-    ids = random.sample([*range(-5, 600), 2**40, 2**62], len(samples))
+    ids = [2**63 - 1, -(2**63), *random.sample([*range(-5, 600), 2**40, 2**62], len(samples) - 2)]
     return {
         "plastic_samples": [sample | {"sample_id": number} for sample, number in zip(samples, ids)],
         "species_richness": [_estimate(random) for _ in range(150)],
@@ -141,7 +142,7 @@ def _sample(random: Random) -> dict:
 
 
 def _estimate(random: Random) -> dict:
-    return _position(random, 0.1) | {"species_count": random.choice([0, 7, 7, 100, 2500, -3, None])}
+    return _position(random, 0.1) | {"species_count": random.choice([0, 7, 7, 100, 2500, -3, 2**31 - 1, None])}
 
 
 def _archive(random: Random, delivery: Delivery, rows: list[dict]) -> list[dict]:
@@ -158,6 +159,7 @@ def _archive(random: Random, delivery: Delivery, rows: list[dict]) -> list[dict]
     records = [",".join(written(row.get(fields.get(heading), 7)) for heading in delivery.header) for row in rows]
     records += ["", " ", '""', ",", "1,2", header, records[0], records[0] + ",", records[1] + ",x,y", '1,2,"a\r\nb"']
     records += ['1,2,"never closed', '1,2,in"side', '1,2,"closed"late', '1,2, "padded"', "1,2,bare\nbreak", "#1,2,3"]
+    records += [header + ",", header[:-3], ",".join(reversed(delivery.header)), "," * 30_000, '"\\",1,2']
     random.shuffle(records)
     named = [(f"part_{part}.csv", record) for part in range(3) for record in (header, *records[part::3])]
     return [{"record_no": number, "file_name": name, "record_text": text} for number, (name, text) in enumerate(named)]

@@ -114,7 +114,7 @@ def test_a_feed_job_survives_crashes_on_either_side_of_publishing(spark, awkward
 
 def test_csv_ingest_survives_crashes_on_either_side_of_publishing(spark, awkward_folder, tmp_path):
     archive = read_table(spark, awkward_folder, "sample_csv")
-    inbox, store = CsvFolder(str(tmp_path / "inbox"), SAMPLES.header), str(tmp_path / "store")
+    inbox, store = CsvFolder(str(tmp_path / "inbox"), SAMPLES.header, check_order=False), str(tmp_path / "store")
     for is_published in (True, False):
         unpack(archive.where(f"(file_name = 'part_2.csv') = {is_published}"), SAMPLES, f"{inbox.path}/{is_published}")
         crash_while_publishing(lambda: ingest_csv(spark, inbox, store), is_published)

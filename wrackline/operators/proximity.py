@@ -104,18 +104,21 @@ def chain_positions(positions: DataFrame, radius_m: int) -> DataFrame:
     if not unsettled.isEmpty():
         visits = lookup(points, unsettled, _INDEXES, "inner", stored=True).select("a", "b", *_AXES, "cube")
         hosts = lookup(_in_cubes(points, side), unsettled, ["cube"], "left_semi", stored=True)
-        found = _search(visits, materialize(hosts.select("point_no", *_AXES)), ["a", "b", *_AXES], side, radius_m)
-        links = materialize(links.union(found.select("a", "b").distinct()))
+        hosts = materialize(hosts.select("point_no", *_AXES))
+        found = _search(visits, hosts, ["a", "b"], side, radius_m, any_will_do=True)
+        links = materialize(links.union(found.select("a", "b")))
 
     chains = cubes.join(connected_components(links).toDF("point_no", "component"), "point_no", "left")
     chain_of_cube = chains.selectExpr(*_INDEXES, "coalesce(component, point_no) AS chain_id")
     return lookup(points, chain_of_cube, _INDEXES).select(*positions.columns, "chain_id")
 
 
-def _search(visits: DataFrame, points: DataFrame, probe: Sequence[str], side: float, radius_m: int) -> DataFrame:
-    """The best ``score`` that each probe finds within the radius, in the cubes it is to visit.
+def _search(
+    visits: DataFrame, points: DataFrame, probe: Sequence[str], side: float, radius_m: int, any_will_do: bool = False
+) -> DataFrame:
+    """The best ``score`` that each probe finds within the radius, or the first if ``any_will_do``.
 
-    The columns ``probe`` identify a probe. It has coordinates, and a row per ``cube`` of this ``side``.
+    A visit has the columns that identify its ``probe``, coordinates, and a ``cube`` of this ``side``.
     """
     found = []
     while True:
@@ -135,7 +138,8 @@ def _search(visits: DataFrame, points: DataFrame, probe: Sequence[str], side: fl
 
         to_beat = so_far.withColumnRenamed("score", "to_beat")
         undecided = lookup(visits, crowded, ["cube"], "left_semi", stored=True).join(to_beat, list(probe), "left")
-        hopes = _meet(undecided, parts, radius_m, to_box=True).where("to_beat IS NULL OR score < to_beat")
+        is_wanted = "to_beat IS NULL" if any_will_do else "to_beat IS NULL OR score < to_beat"
+        hopes = _meet(undecided, parts, radius_m, to_box=True).where(is_wanted)
         visits = materialize(hopes.withColumn("cube", F.col("entry.part")).select(*visits.columns))
         if visits.isEmpty():
             return so_far

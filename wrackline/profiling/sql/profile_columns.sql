@@ -4,5 +4,6 @@ SELECT table_name, column_name,
        count(*) AS n_rows, count(*) FILTER (NOT isnan(number)) AS n_filled
 FROM ${numeric_values}
 GROUP BY ALL
-UNION ALL SELECT 'plastic_samples', column_name, 'text', (SELECT count(*) FROM plastic_samples), n_values FROM ${profile_text}
+UNION ALL SELECT 'plastic_samples', column_name, 'text', (SELECT count(*) FROM plastic_samples), n_values
+FROM ${profile_text}
 UNION ALL SELECT 'species_richness', 'c_square_code', 'text', count(*), count(c_square_code) FROM species_richness

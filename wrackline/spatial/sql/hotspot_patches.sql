@@ -10,7 +10,9 @@ touching AS MATERIALIZED (
   FROM hot a JOIN hot b
     ON b.cell_row BETWEEN a.cell_row - 1 AND a.cell_row + 1 AND abs(a.cell_col - b.cell_col) IN (0, 1, 719)
 ),
-reached (origin, cell) AS (SELECT cell, cell FROM hot UNION SELECT origin, other FROM reached JOIN touching USING (cell))
+reached (origin, cell) AS (
+  SELECT cell, cell FROM hot UNION SELECT origin, other FROM reached JOIN touching USING (cell)
+)
 SELECT cell_row, cell_col, n_rated, min(origin)[1] AS patch_row, min(origin)[2] AS patch_col, count(*) AS patch_cells
 FROM hot JOIN reached USING (cell)
 GROUP BY ALL

@@ -10,6 +10,8 @@ links AS MATERIALIZED (
           + cos(radians(a.latitude)) * cos(radians(b.latitude)) * sin(radians(b.longitude - a.longitude) / 2) ** 2
         )))) <= 500
 ),
-reached (origin, spot) AS (SELECT spot, spot FROM spots UNION SELECT origin, other FROM reached JOIN links USING (spot)),
+reached (origin, spot) AS (
+  SELECT spot, spot FROM spots UNION SELECT origin, other FROM reached JOIN links USING (spot)
+),
 sites AS (SELECT spot, min(origin) AS site_id FROM reached GROUP BY spot)
 SELECT sample_id, site_id, count(*) OVER (PARTITION BY site_id) AS site_samples FROM samples JOIN sites USING (spot)

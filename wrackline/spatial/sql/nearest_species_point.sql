@@ -15,4 +15,5 @@ nearest AS (
   FROM distances WHERE distance_m <= 25000
   QUALIFY row_number() OVER (PARTITION BY sample_id ORDER BY distance_m, point_latitude, point_longitude) = 1
 )
-SELECT sample_id, point_latitude, point_longitude, avg_species, distance_m FROM samples LEFT JOIN nearest USING (sample_id)
+SELECT sample_id, point_latitude, point_longitude, avg_species, distance_m
+FROM samples LEFT JOIN nearest USING (sample_id)

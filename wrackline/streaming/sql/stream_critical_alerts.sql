@@ -12,8 +12,10 @@ positions AS MATERIALIZED (
 ),
 zones AS (
   SELECT *, CASE
-    WHEN avg_species >= (SELECT list_sort(list(avg_species))[ceil(0.75 * count(*))::BIGINT] FROM positions) THEN 'high_high'
-    WHEN avg_species <= (SELECT list_sort(list(avg_species))[ceil(0.25 * count(*))::BIGINT] FROM positions) THEN 'low_high'
+    WHEN avg_species >= (SELECT list_sort(list(avg_species))[ceil(0.75 * count(*))::BIGINT] FROM positions)
+      THEN 'high_high'
+    WHEN avg_species <= (SELECT list_sort(list(avg_species))[ceil(0.25 * count(*))::BIGINT] FROM positions)
+      THEN 'low_high'
   END AS zone_kind
   FROM positions
 )

@@ -7,7 +7,8 @@ SELECT row_number() OVER (ORDER BY sample_id) AS unique_id, location_id,
        (SELECT member_id FROM members WHERE dim_name = 'dim_sampling_method' AND label_text = sampling_method)
          AS method_id,
        (SELECT member_id FROM members WHERE dim_name = 'dim_unit' AND label_text = unit) AS unit_id,
-       (SELECT member_id FROM members WHERE class_range = concentration_class_range AND label_text = concentration_class_text)
+       (SELECT member_id FROM members
+        WHERE class_range = concentration_class_range AND label_text = concentration_class_text)
          AS concentration_id,
        strftime(full_date, '%Y%m%d')::BIGINT AS date_id,
        (SELECT member_id FROM members WHERE dim_name = 'dim_organization' AND label_text = organization)
