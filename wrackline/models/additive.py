@@ -2,7 +2,7 @@
 
 A trait is a text such as ``unit=pieces/m3``, and a row carries an array of them in ``traits``. A
 missing value is a trait of its own. A trait that training never met simply adds nothing, so every
-row gets a finite estimate.
+row gets a finite estimate. In a regression, a row with a ``weight`` counts so many times.
 """
 
 from __future__ import annotations
@@ -32,8 +32,9 @@ def traits(sources: Mapping[str, str]) -> Column:
 
 def commonest_traits(rows: DataFrame, limit: int) -> list[str]:
     """The ``limit`` most frequent traits."""
-    counts = rows.select(F.explode("traits").alias("trait")).groupBy("trait").count()
-    return [row.trait for row in counts.orderBy(F.desc("count"), "trait").limit(limit).collect()]
+    uses = _weighted(rows).select(F.explode("traits").alias("trait"), "weight")
+    counts = uses.groupBy("trait").agg(F.sum("weight").alias("n"))
+    return [row.trait for row in counts.orderBy(F.desc("n"), "trait").limit(limit).collect()]
 
 
 def encode(rows: DataFrame, vocabulary: list[str]) -> DataFrame:
@@ -42,12 +43,8 @@ def encode(rows: DataFrame, vocabulary: list[str]) -> DataFrame:
 
 
 def fit_ridge(rows: DataFrame, target: str, n_features: int, penalty: float) -> LinearRegressionModel | None:
-    """Minimize the squared errors plus ``penalty`` times the squared effects, or return None without rows.
-
-    If there is a ``weight`` column, each row counts so many times.
-    """
-    if "weight" not in rows.columns:
-        rows = rows.withColumn("weight", F.lit(1.0))
+    """Minimize the squared errors plus ``penalty`` times the squared effects, or return None without rows."""
+    rows = _weighted(rows)
     sums = rows.selectExpr(*[f"sum(weight * {term})" for term in ("1D", "double(weight)", target, f"pow({target}, 2)")])
     weight, squared_weights, total, squares = sums.first()
     if weight is None:
@@ -94,3 +91,7 @@ def classify(rows: DataFrame, target: str, is_training: Column) -> DataFrame:
     rows = encode(rows, vocabulary).withColumn("label", F.col(target).cast("double"))
     model = LogisticRegression(family="binomial", regParam=0.01, maxIter=25, tol=1e-4).fit(rows.where(is_training))
     return model.transform(rows).withColumn("probability", vector_to_array(F.col("probability"))[1])
+
+
+def _weighted(rows: DataFrame) -> DataFrame:
+    return rows if "weight" in rows.columns else rows.withColumn("weight", F.lit(1.0))

@@ -11,39 +11,44 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wrackline.cleaning.rules import clean_samples
+from wrackline.cleaning.rules import clean_samples, clean_value
 from wrackline.fields import CLASSES, HIGH_CLASSES
 from wrackline.functions.dates import date_literal
 from wrackline.functions.numbers import finite, parse_typed_number
+from wrackline.functions.text import strip
 from wrackline.models.additive import classify, regress, traits
 from wrackline.operators.frames import without_nulls
+from wrackline.operators.joins import lookup
 from wrackline.sources.scratch import materialize
 
 TEST_FROM = date(2021, 1, 1)
 
-_METHOD = "lower(sampling_method)"
-_SETTING = "lower(marine_setting)"
+
+def _method_and_setting() -> list[Column]:
+    """The two raw labels without case or padding, which tells them apart as well as cleaning does."""
+    labels = {"method": "sampling_method", "setting": "marine_setting"}
+    return [F.lower(strip(F.col(label))).alias(name) for name, label in labels.items()]
 
 
 def _square(degrees: int) -> str:
     return f"concat(floor(latitude / {degrees}), '/', floor(pmod(longitude, 360) / {degrees}))"
 
 
-def _log_step(metres: str, steps_per_unit: int) -> str:
-    return f"floor(log1p(abs({metres})) * {steps_per_unit} + 0.5)"
+def _log_step(metres: str) -> str:
+    return f"floor(log1p(abs({metres})) * 2 + 0.5)"
 
 
 def _circumstances(test_from: date) -> dict[str, str]:
     """What is known of a sample before it is analysed."""
     return {
         "unit": "lower(trim(unit))",
-        "method": _METHOD,
-        "setting": _SETTING,
+        "method": "method",
+        "setting": "setting",
         "ocean": "lower(ocean)",
         "region": "lower(region)",
         "wide_square": _square(10),
         "narrow_square": _square(2),
-        "depth": _log_step("water_sample_depth", 2),
+        "depth": _log_step("water_sample_depth"),
         "month": "month(full_date)",
         # Three-year periods counted back from the test; later samples continue the last of them.
         "period": f"greatest({test_from.year - 1} - year(full_date), 0) DIV 3",
@@ -51,7 +56,8 @@ def _circumstances(test_from: date) -> dict[str, str]:
 
 
 def _dated_examples(samples: DataFrame, target: Column, test_from: date) -> DataFrame:
-    dated = without_nulls(clean_samples(samples, keep=("sample_id",)), "full_date")
+    cleaned = clean_samples(samples.select("*", *_method_and_setting()), keep=("sample_id", "method", "setting"))
+    dated = without_nulls(cleaned, "full_date")
     is_test = (F.col("full_date") >= date_literal(test_from)).alias("is_test")
     return materialize(dated.select("sample_id", is_test, target, traits(_circumstances(test_from)))).dropna()
 
@@ -74,26 +80,31 @@ def impute_depth(samples: DataFrame, test_from: date = TEST_FROM) -> DataFrame:
     """A ``predicted`` depth for every raw sample, from its method, its setting and the depth of the sea.
 
     ``row_use`` is ``fill`` where no usable depth was reported, and otherwise ``train`` or ``test``.
+    Samples in the same situation are learned from, and predicted, as one weighted row.
     """
     reported = finite(F.col("water_sample_depth"))
-    depths = {
+    figures = {
         "actual": F.when(reported >= 0, F.log1p(reported)),
         "bottom": parse_typed_number(F.col("ocean_bottom_depth")),
+        "is_late": clean_value("full_date") >= date_literal(test_from),
     }
-    rows = clean_samples(
-        samples.withColumns(depths), ("sample_id", *depths), ("sampling_method", "marine_setting", "full_date")
-    )
-    is_late = F.col("full_date") >= date_literal(test_from)
-    row_use = F.when(F.col("actual").isNull(), "fill").when(is_late, "test").otherwise("train")
+    row_use = F.when(F.col("actual").isNull(), "fill").when(F.col("is_late"), "test").otherwise("train")
+    situation = F.struct(*_method_and_setting(), F.expr(_log_step("bottom")).alias("bottom"))
+    rows = samples.withColumns(figures)
+    rows = materialize(rows.select("sample_id", row_use.alias("row_use"), "actual", situation.alias("situation")))
+
     # How much the depth of the sea matters depends on the gear and on where it is used.
     known = {
-        "method": _METHOD,
-        "setting": _SETTING,
-        "bottom": _log_step("bottom", 2),
-        "method_in_setting": f"concat({_METHOD}, '/', {_SETTING})",
-        "setting_over_bottom": f"concat({_SETTING}, '/', {_log_step('bottom', 2)})",
-        "method_over_bottom": f"concat({_METHOD}, '/', {_log_step('bottom', 1)})",
+        "method": "method",
+        "setting": "setting",
+        "bottom": "bottom",
+        "method_in_setting": "concat(method, '/', setting)",
+        "setting_over_bottom": "concat(setting, '/', bottom)",
+        "method_over_bottom": "concat(method, '/', bottom DIV 2)",
     }
-    examples = materialize(rows.select("sample_id", row_use.alias("row_use"), "actual", traits(known)))
-    estimated = regress(examples, "actual", F.col("row_use") == "train")
+    trained_on = F.when(F.col("row_use") == "train", F.col("actual"))
+    situations = rows.groupBy("situation").agg(F.count(trained_on).alias("weight"), F.avg(trained_on).alias("mean"))
+    situations = materialize(situations.select("*", "situation.*").select(*situations.columns, traits(known)))
+    estimates = regress(situations, "mean", F.col("weight") > 0).select("situation", "predicted")
+    estimated = lookup(rows, estimates, ["situation"])
     return estimated.selectExpr("sample_id", "row_use", "actual", "greatest(predicted, 0) AS predicted")
