@@ -5,7 +5,7 @@ from pyspark.sql import SparkSession
 
 from tests import awkward_data
 from tests.support import SPREAD_OUT, session_with
-from wrackline.operators import joins, proximity, ranking
+from wrackline.operators import components, joins, proximity, ranking
 from wrackline.session import build_session
 
 
@@ -30,6 +30,7 @@ def spread_out(spark) -> SparkSession:
         patch.setattr(joins, "MIN_PIECE_ROWS", 5)
         patch.setattr(ranking, "RUN_ROWS", 7)
         patch.setattr(proximity, "CUBE_CAPACITY", 8)
+        patch.setattr(components, "EDGES_AT_ONCE", 60)
         yield session_with(spark, SPREAD_OUT)
 
 

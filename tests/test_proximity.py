@@ -83,3 +83,4 @@ def test_components_of_a_long_shuffled_path_a_hub_and_loops(spread_out):
     labels = connected_components(frame(spread_out, "a bigint, b bigint", edges + edges[:5])).collect()
     assert len(labels) == 602
     assert labelled_groups(labels) == linked_groups(edges)
+    assert {label.component for label in labels} == {min(path), 2**40, 2**63 - 1}

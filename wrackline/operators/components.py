@@ -5,6 +5,7 @@ sees. Only nodes seen by several tasks give edges for the next pass. When neighb
 those are few, and two or three passes do. For any other numbering, choosing each part's leader by a
 hash still removes a constant share of the nodes per pass (Bögeholz, Brand and Todor, "In-database
 connected component analysis", 2020), so the length of a chain never sets the number of passes.
+The last pass is the first whose edges are counted to be few enough for one task.
 """
 
 from __future__ import annotations
@@ -12,7 +13,6 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 from functools import partial
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from wrackline.operators.joins import lookup
 from wrackline.sources.scratch import materialize
 
-# A task contracts this many Arrow batches at a time, which bounds its memory.
-_BATCHES_AT_ONCE = 400
+# A task contracts about this many edges at a time, which bounds its memory.
+EDGES_AT_ONCE = 1_000_000
 # An odd multiplier, so that multiplying by any of its powers permutes the 64-bit integers.
 _MIXER = 0x9E3779B97F4A7C15
 
@@ -33,36 +33,47 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For every ``node`` that occurs in the bigint columns ``a`` and ``b``, its ``component``.
-
-    A component is named after one of its nodes.
-    """
+    """For every ``node`` that occurs in the bigint columns ``a`` and ``b``, the smallest node of its ``component``."""
     return _components(edges, 1)
 
 
 def _components(edges: DataFrame, pass_no: int) -> DataFrame:
+    edges = materialize(edges.select("a", "b"))
+    if edges.count() < EDGES_AT_ONCE:
+        finish = partial(_contract, at_once=EDGES_AT_ONCE, mixer=1)
+        return materialize(edges.coalesce(1).mapInArrow(finish, "node bigint, component bigint"))
+
     both_ways = edges.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))").orderBy("a", "b")
-    contract = partial(_contract, mixer=pow(_MIXER, pass_no, 1 << 64))
-    sightings = both_ways.mapInArrow(contract, "node bigint, leader bigint")
-    nodes = materialize(sightings.groupBy("node").agg(F.collect_set("leader").alias("leaders")))
-
-    labels = nodes.selectExpr("node", "array_min(leaders) AS component")
-    shared = nodes.where("size(leaders) > 1")
-    if shared.isEmpty():
-        return labels
-    bridges = shared.selectExpr("array_min(leaders) AS a", "explode(leaders) AS b").where("a != b").distinct()
-    merged = _components(bridges, pass_no + 1).toDF("component", "merged")
-    return lookup(labels, merged, ["component"]).selectExpr("node", "coalesce(merged, component) AS component")
-
-
-def _contract(batches: Iterator[pa.RecordBatch], mixer: int) -> Iterator[pa.RecordBatch]:
-    """Give each node of these edges the node of its local component that has the smallest hash."""
-    while chunk := list(islice(batches, _BATCHES_AT_ONCE)):
-        ends = np.concatenate([column.to_numpy() for column in pa.Table.from_batches(chunk).columns])
-        hashes = ends.view(np.uint64) * np.uint64(mixer)
-        _, first_seen, places = np.unique(hashes, return_index=True, return_inverse=True)
+    contract = partial(_contract, at_once=EDGES_AT_ONCE, mixer=pow(_MIXER, pass_no, 1 << 63))
+    sightings = both_ways.mapInArrow(contract, "node bigint, component bigint")
+    nodes = materialize(sightings.groupBy("node").agg(F.collect_set("component").alias("leaders")))
+
+    bridges = nodes.selectExpr("array_min(leaders) AS a", "explode(leaders) AS b").where("a != b").distinct()
+    merged = _components(bridges, pass_no + 1).toDF("leader", "merged")
+    led = lookup(nodes.selectExpr("node", "array_min(leaders) AS leader"), merged, ["leader"])
+    parts = materialize(led.selectExpr("node", "coalesce(merged, leader) AS part"))
+    return lookup(parts, parts.groupBy("part").agg(F.min("node").alias("component")), ["part"]).drop("part")
+
+
+def _contract(batches: Iterator[pa.RecordBatch], at_once: int, mixer: int) -> Iterator[pa.RecordBatch]:
+    """Give each node of these edges the node of its local component whose product with ``mixer`` is smallest."""
+    for chunk in _chunks(batches, at_once):
+        ends = np.concatenate([column.to_numpy() for column in chunk.columns])
+        _, first_seen, places = np.unique(ends * mixer, return_index=True, return_inverse=True)
         nodes = ends[first_seen]
-        yield pa.record_batch({"node": nodes, "leader": nodes[_smallest_linked(*places.reshape(2, -1), len(nodes))]})
+        leaders = _smallest_linked(*places.reshape(2, -1), len(nodes))
+        yield pa.record_batch({"node": nodes, "component": nodes[leaders]})
+
+
+def _chunks(batches: Iterator[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table]:
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(map(len, waiting)) >= n_rows:
+            yield pa.Table.from_batches(waiting)
+            waiting = []
+    if waiting:
+        yield pa.Table.from_batches(waiting)
 
 
 def _smallest_linked(a: np.ndarray, b: np.ndarray, n_nodes: int) -> np.ndarray:
