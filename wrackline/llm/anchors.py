@@ -21,7 +21,8 @@ from wrackline.llm.texts import binary_array, flat_bytes, portions
 # Longer anchors are shared by chance less often, but give more and therefore more overlapping stretches.
 ANCHOR_BYTES = 24
 # A stretch covers ``length`` bytes from ``start``, of which ``n_before`` precede the anchor.
-STRETCHES = pa.schema(dict.fromkeys(["serial", "start", "length", "n_before"], pa.int64()) | {"text": pa.large_binary()})
+_NUMBERS = ("serial", "start", "length", "n_before")
+STRETCHES = pa.schema(dict.fromkeys(_NUMBERS, pa.int64()) | {"text": pa.large_binary()})
 
 _WINDOWS_AT_ONCE = 1 << 16
 _PLACE_BITS = np.uint64(0xFFFFFFFF)

@@ -101,7 +101,9 @@ def _passing(bloom: np.ndarray, seeds: np.ndarray) -> np.ndarray:
     return places
 
 
-def _hash_seeds(rule: OverlapRule, bloom: np.ndarray | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _hash_seeds(
+    rule: OverlapRule, bloom: np.ndarray | None, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for texts in portions(batches):
         words = Words.of(folded(texts["text"]), ALPHANUMERIC)
         for length, seeds in rule.seeds(words.hashes()):

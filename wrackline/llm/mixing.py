@@ -58,7 +58,8 @@ def plan_mix(documents: DataFrame, recipe: Recipe, priority: str | None = None)
     a document, whatever its id. Other columns are ignored, no rows give no rows, and reruns agree.
     """
     corpus = Corpus(documents)
-    sizes = materialize(corpus.rows.select("serial", corpus.column("doc_id").alias("doc_id"), *_traits(corpus, priority)))
+    doc_id = corpus.column("doc_id").alias("doc_id")
+    sizes = materialize(corpus.rows.select("serial", doc_id, *_traits(corpus, priority)))
     planned = lookup(sizes, _quotas(sizes, recipe), ["origin"], "inner", stored=True)
     return planned.select("doc_id", "size", "source_size", "target", _copies(recipe).alias("copies"))
 
@@ -102,7 +103,7 @@ def _with_targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
         sources, weight = materialize(sources), F.coalesce(F.try_element_at(by_origin, "origin"), F.lit(0.0))
     else:
         sources = number_rows(sources, ["origin"], "place")
-        weight = constant(list(recipe.weights), "array<double>")[((F.col("place") - 1) % len(recipe.weights)).cast("int")]
+        weight = constant(list(recipe.weights), "array<double>")[F.expr(f"int((place - 1) % {len(recipe.weights)})")]
     limit = F.col("source_size") * recipe.max_copies
 
     level, n_full_before = 0.0, None

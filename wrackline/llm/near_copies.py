@@ -75,7 +75,8 @@ def group_near_copies(documents: DataFrame, similarity: Similarity = Similarity(
     corpus = Corpus(documents)
     sketched = _sketched(corpus, similarity)
     groups = sketched.join(_near_copies(corpus, sketched, similarity), "serial", "left")
-    groups = groups.selectExpr("doc_id", "n_shingles", "coalesce(first, serial) AS component_id", "first IS NULL AS kept")
+    component = "coalesce(first, serial) AS component_id"
+    groups = groups.selectExpr("doc_id", "n_shingles", component, "first IS NULL AS kept")
     return corpus.serials_to_ids(groups, "component_id")
 
 
@@ -149,7 +150,8 @@ def _visits_across_blocks(crowded: DataFrame, members: DataFrame, components: Da
     met_from = "explode(IF(is_core, array(false), array(false, true))) AS is_core"
     blocks = placed.selectExpr("bucket", "block AS other", met_from).distinct()
     tile = F.xxhash64(F.least("block", "other"), F.greatest("block", "other")).alias("tile")
-    return materialize(lookup(placed, blocks, ["bucket", "is_core"], "inner").select(tile, "serial", "label").distinct())
+    visits = lookup(placed, blocks, ["bucket", "is_core"], "inner")
+    return materialize(visits.select(tile, "serial", "label").distinct())
 
 
 def _sketch(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

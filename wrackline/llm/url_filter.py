@@ -34,7 +34,7 @@ class Rule:
 def judge_urls(
     pages: DataFrame, rules: Sequence[Rule], threshold: float = 0.25, damping: float = 0.85, tolerance: float = 1e-3
 ) -> DataFrame:
-    """A row per page: ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, and the host's ``trust`` and ``distrust``.
+    """A row per page: ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, its host's ``trust`` and ``distrust``.
 
     Of the rules that fit a page's ``url``, the longest decides; between equal ones, blocking wins.
     The shares of a host's pages that rules allow and block are its seeds for

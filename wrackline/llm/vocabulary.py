@@ -6,7 +6,7 @@ import os
 from base64 import b64decode
 from pathlib import Path
 
-import tiktoken
+from tiktoken import Encoding
 
 DEFAULT_FILE = "byte_bpe_50k.tiktoken"
 # The GPT-2 pattern, which cuts a text into pre-tokens. No token reaches across two of them.
@@ -20,7 +20,7 @@ class Vocabulary:
         if path is None and "TOKENIZER_DIR" not in os.environ:
             raise ValueError("pass the path of a .tiktoken file, or set TOKENIZER_DIR")
         self._content = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)).read_bytes()
-        self._encoding: tiktoken.Encoding | None = None
+        self._encoding: Encoding | None = None
 
     def __getstate__(self) -> dict:
         return vars(self) | {"_encoding": None}
@@ -29,5 +29,5 @@ class Vocabulary:
         """The number of tokens of a text. The strings of special tokens are ordinary text."""
         if self._encoding is None:
             ranks = {b64decode(token): int(rank) for token, rank in map(bytes.split, self._content.splitlines())}
-            self._encoding = tiktoken.Encoding("ranks", pat_str=PRE_TOKEN_PATTERN, mergeable_ranks=ranks, special_tokens={})
+            self._encoding = Encoding("ranks", pat_str=PRE_TOKEN_PATTERN, mergeable_ranks=ranks, special_tokens={})
         return len(self._encoding.encode_ordinary(text))
