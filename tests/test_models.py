@@ -75,23 +75,56 @@ def test_clusters_are_tight_and_points_lie_nearest_their_own(spark, folder):
     squares = ((points.to_numpy()[:, None] - centres.to_numpy()) ** 2).sum(axis=2)
     assert list(centres.index) == [1, 2, 3, 4]
     assert np.allclose(points.groupby(rows.unit).mean(), 0, atol=1e-5)
-    assert (squares.argmin(axis=1) + 1 == rows.cluster_no).mean() >= 0.97
+    assert (squares.argmin(axis=1) + 1 == rows.cluster_no).all()
     assert squares[rows.index, rows.cluster_no - 1].sum() <= 0.38 * ((points - points.mean()) ** 2).to_numpy().sum()
 
 
-@pytest.mark.parametrize("direct_solver_traits", [1_000, 0], ids=["direct", "iterative"])
-def test_the_adjusted_trend_solves_its_normal_equations(spark, awkward_folder, monkeypatch, direct_solver_traits):
-    monkeypatch.setattr(additive, "DIRECT_SOLVER_TRAITS", direct_solver_traits)
-    used = defined_rows(awkward_folder, "shown_samples").dropna(subset="year").query("measurement >= 0")
+def assert_solves_normal_equations(trend: pd.DataFrame, used: pd.DataFrame) -> None:
     y = np.log1p(used.measurement)
     design = pd.get_dummies(used[["year", "sampling_method", "region", "unit"]].astype(str), dtype=float)
     design -= design.mean()
     effects = pd.Series(np.linalg.solve(design.T @ design + np.eye(design.shape[1]), design.T @ y), design.columns)
 
-    trend = queries.method_adjusted_trend(spark, awkward_folder).orderBy("year").toPandas()
+    trend = trend.sort_values("year")
     assert list(trend.n_measured) == list(y.groupby(used.year).size())
     assert np.allclose(trend.raw_index, np.exp(y.groupby(used.year).mean() - y.mean()))
-    assert np.allclose(trend.adjusted_index, np.exp(effects[[f"year_{year}" for year in trend.year]]))
+    assert np.allclose(trend.adjusted_index, np.exp(effects[[f"year_{year}" for year in trend.year]]), 1e-9, 0)
+
+
+def test_the_adjusted_trend_solves_its_normal_equations(spark, awkward_folder):
+    used = defined_rows(awkward_folder, "shown_samples").dropna(subset="year").query("measurement >= 0")
+    assert_solves_normal_equations(queries.method_adjusted_trend(spark, awkward_folder).toPandas(), used)
+
+
+def test_the_adjusted_trend_is_as_exact_with_over_a_thousand_levels(spark, folder_with):
+    random, n_rows = np.random.default_rng(1), 6_000
+    year = random.integers(1990, 2020, n_rows)
+    labels = {"sampling_method": (year + random.integers(0, 4, n_rows)) // 6, "region": np.arange(n_rows) % 1_200}
+    used = pd.DataFrame(labels).astype(str).assign(year=year, unit="u", measurement=random.lognormal(year / 10 - 199))
+    rows = used.assign(full_date=[f"1-1-{each}" for each in year]).drop(columns="year").to_dict("records")
+    trend = queries.method_adjusted_trend(spark, folder_with(plastic_samples=numbered(rows)))
+    assert_solves_normal_equations(trend.toPandas(), used)
+
+
+def test_the_rarest_of_many_traits_is_learned_too(spark):
+    rows = spark.range(20_008).selectExpr("IF(id < 20000, id % 1000, -1) AS place", "id >= 20000 AS is_high")
+    rows = rows.select("*", F.expr("10D * int(is_high) AS level"), additive.traits({"place": "place"}))
+    estimated = additive.regress(rows, "level", F.lit(True), penalty=2.0)
+    assert estimated.where("is_high").first().predicted == pytest.approx(8, 0.01)
+
+    rated = additive.classify(rows, "is_high", F.lit(True), penalty=0.1).groupBy("is_high").avg("probability")
+    chances = dict(rated.collect())
+    logits = {is_high: math.log(chance / (1 - chance)) for is_high, chance in chances.items()}
+    # At the optimum, each effect times the penalty equals the summed errors of its rows.
+    assert chances[True] > 0.8
+    assert 0.1 * (logits[True] - logits[False]) == pytest.approx(8 * (1 - chances[True]) + 20 * chances[False], 1e-5)
+
+
+def test_an_unfinished_fit_is_never_returned(spark, monkeypatch):
+    monkeypatch.setattr(additive, "MAX_NEWTON_STEPS", 1)
+    rows = spark.range(50).select(F.expr("id < 9 AS is_high"), additive.traits({"half": "id < 25"}))
+    with pytest.raises(additive.ConvergenceError):
+        additive.classify(rows, "is_high", F.lit(True))
 
 
 @pytest.mark.parametrize(

@@ -1,97 +1,151 @@
 """Additive models: an intercept plus one learned effect for each trait of a row.
 
-A trait is a text such as ``unit=pieces/m3``, and a row carries an array of them in ``traits``. A
-missing value is a trait of its own. A trait that training never met simply adds nothing, so every
-row gets a finite estimate. In a regression, a row with a ``weight`` counts so many times.
+A trait is the value of a factor, such as the unit ``pieces/m3``, and a row carries the ids of its traits
+in ``traits``. A missing value is a trait of its own. Every trait of the training rows is learned, and a
+penalty shrinks the rare ones. A trait that training never met adds nothing, so every row gets a finite
+estimate. A row with a ``weight`` counts so many times.
+
+One pass sums up how often traits occur together. The size of those sums follows the number of different
+traits and not the rows, and they are all that the fit needs.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Mapping
+import sys
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The size of a predictive model. Rarer traits have too few rows to learn much from.
-MODEL_TRAITS = 500
+# The equations count as solved once their residual has shrunk by this factor.
+RESIDUAL_SHARE = 1e-14
+# Newton's method squares its error, so a step this small leaves one of about a millionth.
+LAST_NEWTON_STEP = 1e-3
+MAX_NEWTON_STEPS = 50
 
-# Up to this many effects, one pass over the rows solves a regression. Beyond it, L-BFGS iterates.
-DIRECT_SOLVER_TRAITS = 1_000
+# Send this module's functions along with the job, so that executors need not have the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def traits(sources: Mapping[str, str]) -> Column:
-    """The ``traits`` column, from SQL expressions by trait name."""
-    texts = [f"coalesce(concat('{name}=', {sql}), '{name}')" for name, sql in sources.items()]
-    return F.expr(f"array({', '.join(texts)}) AS traits")
+class ConvergenceError(ArithmeticError):
+    """A fit did not reach its solution. No half-fitted model is ever returned."""
 
 
-def commonest_traits(rows: DataFrame, limit: int) -> list[str]:
-    """The ``limit`` most frequent traits."""
-    uses = _weighted(rows).select(F.explode("traits").alias("trait"), "weight")
-    counts = uses.groupBy("trait").agg(F.sum("weight").alias("n"))
-    return [row.trait for row in counts.orderBy(F.desc("n"), "trait").limit(limit).collect()]
+@dataclass(frozen=True)
+class AdditiveModel:
+    """An intercept, and the ``effects`` of the traits with the ascending ``ids``."""
 
+    intercept: float
+    ids: np.ndarray
+    effects: np.ndarray
 
-def encode(rows: DataFrame, vocabulary: list[str]) -> DataFrame:
-    """Add ``features``: a sparse vector with a 1 for each of the row's traits in the vocabulary."""
-    return CountVectorizerModel.from_vocabulary(vocabulary, "traits", "features").transform(rows)
+    def effect_of(self, traits: Column | str) -> Column:
+        """The summed effects of an array of trait ids, which is equally long in all rows."""
+        if not len(self.ids):
+            return F.lit(0.0)
 
+        @F.arrow_udf("double")
+        def summed(lists: pa.Array) -> pa.Array:
+            ids = lists.flatten().to_numpy().reshape(len(lists), -1)
+            places = np.searchsorted(self.ids, ids) % len(self.ids)
+            return pa.array(np.where(self.ids[places] == ids, self.effects[places], 0).sum(axis=1))
 
-def fit_ridge(rows: DataFrame, target: str, n_features: int, penalty: float) -> LinearRegressionModel | None:
-    """Minimize the squared errors plus ``penalty`` times the squared effects, or return None without rows."""
-    rows = _weighted(rows)
-    sums = rows.selectExpr(*[f"sum(weight * {term})" for term in ("1D", "double(weight)", target, f"pow({target}, 2)")])
-    weight, squared_weights, total, squares = sums.first()
-    if weight is None:
-        return None
-    # MLlib averages the errors, and divides its penalty by the target's standard deviation: that of
-    # the population in the direct solver, and the unbiased estimate in the iterative one.
-    is_direct = n_features <= DIRECT_SOLVER_TRAITS
-    divisor = weight if is_direct else weight - squared_weights / weight
-    spread = squares - total**2 / weight
-    deviation = math.sqrt(spread / divisor) if spread > 0 and divisor > 0 else 1.0
-    regression = LinearRegression(
-        labelCol=target,
-        weightCol="weight",
-        regParam=penalty * deviation / weight,
-        standardization=False,
-        solver="normal" if is_direct else "l-bfgs",
-        tol=1e-14,
-        maxIter=1_000,
-    )
-    return regression.fit(rows)
+        return summed(traits)
 
+    def prediction(self) -> Column:
+        """The estimate for a row's ``traits``."""
+        return self.effect_of("traits") + self.intercept
 
-def with_prediction(rows: DataFrame, model: LinearRegressionModel | None) -> DataFrame:
-    """Add ``predicted``. With nothing learned it is 0."""
-    if model is None:
-        return rows.withColumn("predicted", F.lit(0.0))
-    return model.transform(rows).withColumnRenamed("prediction", "predicted")
 
+_BLANK = AdditiveModel(0.0, np.zeros(0, np.int64), np.zeros(0))
 
-def regress(rows: DataFrame, target: str, is_training: Column, penalty: float = 3.0) -> DataFrame:
-    """Learn ``target`` from the training rows' traits and add ``predicted`` to all rows."""
-    vocabulary = commonest_traits(rows.where(is_training), MODEL_TRAITS)
-    if not vocabulary:
-        return with_prediction(rows, None)
-    rows = encode(rows, vocabulary)
-    return with_prediction(rows, fit_ridge(rows.where(is_training), target, len(vocabulary), penalty))
 
+def traits(factors: Mapping[str, str]) -> Column:
+    """The ``traits`` column, from SQL expressions by factor name."""
+    ids = [f"xxhash64('{name}', isnull({sql}), string({sql}))" for name, sql in factors.items()]
+    return F.expr(f"array({', '.join(ids)}) AS traits")
 
-def classify(rows: DataFrame, target: str, is_training: Column) -> DataFrame:
-    """Learn the boolean ``target`` from the training rows' traits and add its ``probability`` to all rows."""
-    vocabulary = commonest_traits(rows.where(is_training), MODEL_TRAITS)
-    if not vocabulary:
-        return rows.withColumn("probability", F.lit(0.5))
-    rows = encode(rows, vocabulary).withColumn("label", F.col(target).cast("double"))
-    model = LogisticRegression(family="binomial", regParam=0.01, maxIter=25, tol=1e-4).fit(rows.where(is_training))
-    return model.transform(rows).withColumn("probability", vector_to_array(F.col("probability"))[1])
 
+def fit_ridge(rows: DataFrame, target: str, penalty: float, intercept_penalty: float = 0.0) -> AdditiveModel:
+    """Minimize the squared errors plus ``penalty`` times the squared effects. Without rows, all is 0."""
+    weighted = rows.selectExpr("traits", target, f"double({'weight' if 'weight' in rows.columns else 1}) AS weight")
+    uses = weighted.select("*", F.posexplode("traits").alias("factor", "trait"))
+    pairs = uses.withColumn("other", F.explode(F.slice("traits", 1, F.col("factor") + 1)))
+    sums = pairs.groupBy("factor", "trait", "other").agg(F.sum("weight"), F.sum(F.col("weight") * F.col(target)))
+    sums = sums.toArrow().sort_by([("trait", "ascending"), ("other", "ascending")])
+    return _solve(*(column.to_numpy() for column in sums.columns), penalty, intercept_penalty) if len(sums) else _BLANK
 
-def _weighted(rows: DataFrame) -> DataFrame:
-    return rows if "weight" in rows.columns else rows.withColumn("weight", F.lit(1.0))
+
+def regress(rows: DataFrame, target: str, is_training: Column, penalty: float = 3.0) -> DataFrame:
+    """Learn ``target`` from the training rows' traits and add ``predicted`` to all rows."""
+    return rows.withColumn("predicted", fit_ridge(rows.where(is_training), target, penalty).prediction())
+
+
+def classify(rows: DataFrame, target: str, is_training: Column, penalty: float = 3.0) -> DataFrame:
+    """Learn the boolean ``target`` from the training rows' traits and add its ``probability`` to all rows.
+
+    This is logistic regression by Newton's method, in which every step is a weighted :func:`fit_ridge`.
+    """
+
+    def rated(model: AdditiveModel) -> DataFrame:
+        return rows.withColumn("logit", model.prediction()).withColumn("probability", F.expr("1 / (1 + exp(-logit))"))
+
+    weight = F.expr("greatest(probability * (1 - probability), 1e-15D)")
+    aim = F.col("logit") + (F.col(target).cast("double") - F.col("probability")) / weight
+    model, parameters = _BLANK, 0.0
+    for _ in range(MAX_NEWTON_STEPS):
+        step = rated(model).where(is_training).withColumns({"weight": weight, "aim": aim})
+        # The intercept is penalized too, or it would have no limit where all rows are of one class.
+        model, before = fit_ridge(step, "aim", penalty, intercept_penalty=penalty), parameters
+        parameters = np.append(model.effects, model.intercept)
+        if np.abs(parameters - before).max() < LAST_NEWTON_STEP:
+            return rated(model).drop("logit")
+    raise ConvergenceError(f"{target} was not learned in {MAX_NEWTON_STEPS} steps")
+
+
+def _solve(
+    factor: np.ndarray,
+    trait: np.ndarray,
+    other: np.ndarray,
+    weight: np.ndarray,
+    total: np.ndarray,
+    penalty: float,
+    intercept_penalty: float,
+) -> AdditiveModel:
+    """Solve the normal equations, given the weight and the target's total for each pair of traits, by ``trait``."""
+    alone = trait == other
+    ids, factor, counts, totals = trait[alone], factor[alone], weight[alone], total[alone]
+    # The intercept is one more trait, which every row has. Each row has one trait of the first factor.
+    n, is_first = len(ids), factor == 0
+    one = np.append(np.searchsorted(ids, trait[~alone]), np.arange(n))
+    two = np.append(np.searchsorted(ids, other[~alone]), np.full(n, n))
+    together = np.append(weight[~alone], counts)
+    diagonal = np.append(counts + penalty, counts[is_first].sum() + intercept_penalty)
+
+    def times(x: np.ndarray) -> np.ndarray:
+        return diagonal * x + np.bincount(one, together * x[two], n + 1) + np.bincount(two, together * x[one], n + 1)
+
+    solution = _conjugate_gradients(times, diagonal, np.append(totals, totals[is_first].sum()))
+    # Moving a constant between a factor's effects and the intercept changes no estimate, so rounding
+    # errors collect there. With a free intercept, the exact effects of each factor add up to 0.
+    drift = np.bincount(factor, solution[:n]) / np.bincount(factor)
+    return AdditiveModel(float(solution[n] + drift.sum()), ids, solution[:n] - drift[factor])
+
+
+def _conjugate_gradients(times: Callable, diagonal: np.ndarray, aim: np.ndarray) -> np.ndarray:
+    """The ``x`` with ``times(x) == aim``, for a positive definite matrix with this diagonal."""
+    solution, residual, direction = np.zeros_like(aim), aim, aim / diagonal
+    size = first_size = residual @ direction
+    for _ in range(100 * len(aim)):
+        if size <= first_size * RESIDUAL_SHARE**2:
+            return solution
+        image = times(direction)
+        step = size / (direction @ image)
+        solution, residual = solution + step * direction, residual - step * image
+        size, size_before = residual @ (residual / diagonal), size
+        direction = residual / diagonal + size / size_before * direction
+    raise ConvergenceError("the normal equations were not solved")

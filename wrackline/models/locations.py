@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wrackline.analysis.locations import location_means
 from wrackline.fields import POSITION
 from wrackline.functions.geo import is_on_map
-from wrackline.functions.literals import constant
-from wrackline.models.additive import fit_ridge, with_prediction
-from wrackline.operators.concurrency import run_each
+from wrackline.models.kmeans import fit_centres, nearest_centre
 from wrackline.operators.frames import union_all
 from wrackline.operators.joins import lookup
 from wrackline.sources.scratch import materialize
@@ -21,11 +19,6 @@ from wrackline.sources.scratch import materialize
 LATITUDE_WAVES = 8
 LONGITUDE_WAVES = 4
 
-# Clustering sees the scores at this resolution, so its cost does not grow with the locations.
-STEPS_PER_DEVIATION = 20
-# K-means finds a local optimum. The best of several starts is kept.
-CLUSTERING_SEEDS = (1, 2, 3)
-
 _SCORES = ("z_pollution", "z_species")
 
 
@@ -49,8 +42,7 @@ def species_richness_model(samples: DataFrame, species: DataFrame) -> DataFrame:
         for tilt in ("1", "sin(radians(latitude))")
     ]
     rows = rows.withColumn("features", array_to_vector(F.expr(f"array({', '.join(waves)})")))
-    model = fit_ridge(rows.where("row_use = 'train'"), "actual", len(waves), penalty=1.0)
-    return with_prediction(rows, model).select(*POSITION, "row_use", "actual", "predicted")
+    return _with_prediction(rows, rows.where("row_use = 'train'")).select(*POSITION, "row_use", "actual", "predicted")
 
 
 def cluster_locations(samples: DataFrame, species: DataFrame, n_clusters: int = 4) -> DataFrame:
@@ -59,20 +51,17 @@ def cluster_locations(samples: DataFrame, species: DataFrame, n_clusters: int =
     One k-means clustering covers all units. Clusters are numbered from the least polluted.
     """
     scores = materialize(_standard_scores(location_means(samples, species, lowest=0)))
-    coarse = [F.rint(F.col(score) * STEPS_PER_DEVIATION) / STEPS_PER_DEVIATION for score in _SCORES]
-    histogram = materialize(scores.groupBy(F.array(*coarse).alias("point")).count())
-    histogram = histogram.withColumn("features", array_to_vector(F.col("point")))
-    if histogram.isEmpty():
-        return scores.withColumn("cluster_no", F.lit(1))
-
-    def fit(seed: int) -> KMeansModel:
-        return KMeans(k=n_clusters, weightCol="count", seed=seed, initSteps=1, maxIter=50, tol=0.01).fit(histogram)
-
-    model = min(run_each(scores.sparkSession, fit, CLUSTERING_SEEDS), key=lambda fitted: fitted.summary.trainingCost)
-    centres = [tuple(centre) for centre in model.clusterCenters()]
-    numbers = constant([sorted(centres).index(centre) + 1 for centre in centres], "array<int>")
-    assigned = model.transform(scores.withColumn("features", array_to_vector(F.array(*_SCORES))))
-    return assigned.select(*scores.columns, numbers[F.col("prediction")].alias("cluster_no"))
+    return scores.withColumn("cluster_no", nearest_centre(fit_centres(scores, _SCORES, n_clusters), _SCORES))
+
+
+def _with_prediction(rows: DataFrame, training: DataFrame) -> DataFrame:
+    """Add ``predicted``, from a ridge regression with a penalty of 1. With nothing to learn from it is 0."""
+    n_rows, deviation = training.agg(F.count("*"), F.stddev_pop("actual")).first()
+    if not n_rows:
+        return rows.withColumn("predicted", F.lit(0.0))
+    # MLlib averages the errors, and divides its penalty by the target's standard deviation.
+    regression = LinearRegression(labelCol="actual", predictionCol="predicted", standardization=False, solver="normal")
+    return regression.setRegParam((deviation or 1.0) / n_rows).fit(training).transform(rows)
 
 
 def _standard_scores(means: DataFrame) -> DataFrame:

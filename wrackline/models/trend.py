@@ -5,17 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wrackline.functions.literals import constant
-from wrackline.models.additive import commonest_traits, encode, fit_ridge, traits
+from wrackline.models.additive import fit_ridge, traits
 from wrackline.operators.frames import without_nulls
 from wrackline.reports.observations import Observations
 from wrackline.sources.scratch import materialize
 
 FACTORS = ("year", "sampling_method", "region", "unit")
 
-# Every level is a model parameter. More than this means broken labels, and is refused.
-MAX_LEVELS = 100_000
-
 
 def method_adjusted_trend(data: Observations) -> DataFrame:
     """Per year, pollution relative to the overall level, as observed and as adjusted.
@@ -28,12 +24,7 @@ def method_adjusted_trend(data: Observations) -> DataFrame:
     codes = [name for name in samples.columns if name != "measurement"]
     cells = samples.groupBy(*codes).agg(F.count("*").alias("weight"), F.avg(F.log1p("measurement")).alias("y"))
     cells = materialize(data.decode(cells).select("year", "weight", "y", traits({name: name for name in FACTORS})))
-
-    levels = commonest_traits(cells, MAX_LEVELS + 1)
-    if len(levels) > MAX_LEVELS:
-        raise ValueError(f"{', '.join(FACTORS)} have more than {MAX_LEVELS} levels together")
-    effects = fit_ridge(encode(cells, levels), "y", len(levels), penalty=1.0).coefficients if levels else []
-    of_years = {level: float(effect) for level, effect in zip(levels, effects) if level.startswith("year=")}
+    model = fit_ridge(cells, "y", penalty=1.0)
 
     years = cells.groupBy("year").agg(F.sum("weight").alias("n_measured"), F.expr("sum(weight * y) AS total"))
     # Accepted dates span under 600 years, which bounds this window.
@@ -42,5 +33,5 @@ def method_adjusted_trend(data: Observations) -> DataFrame:
         "year",
         "n_measured",
         F.exp(F.col("total") / F.col("n_measured") - overall).alias("raw_index"),
-        F.exp(constant(of_years, "map<string,double>")[F.expr("concat('year=', year)")]).alias("adjusted_index"),
+        F.exp(model.effect_of(traits({"year": "year"}))).alias("adjusted_index"),
     )
