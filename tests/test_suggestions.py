@@ -83,3 +83,25 @@ def test_the_surface_recovers_hidden_cells_and_knows_how_well(spark):
     estimates, truth = surface.loc[sorted(hidden)], np.array([levels[cell] for cell in sorted(hidden)])
     assert np.sqrt(((estimates.log_estimate - truth) ** 2).mean()) < 0.3 * truth.std()
     assert 0.83 < ((estimates.low_90 <= np.expm1(truth)) & (np.expm1(truth) <= estimates.high_90)).mean() < 0.97
+
+
+def test_the_surface_covers_the_world_and_wide_gaps_get_wider_intervals(spark):
+    random = Random(2)
+    cells = [(row, col) for row in range(70) for col in range(70)]
+    levels = {(row, col): 5 + row / 20 + math.cos(col / 12) + random.gauss(0, 0.2) for row, col in cells}
+    hidden = [(row, col) for row, col in cells if row % 35 in range(10, 26) and col % 35 in range(10, 26)]
+    samples = [
+        {"latitude": row / 2, "longitude": col / 2, "measurement": math.expm1(levels[row, col])}
+        | {"unit": "u " if col % 2 else "u"}
+        for row, col in set(cells) - set(hidden)
+    ]
+    surface = interpolate_surface(raw_samples(spark, [*samples, samples[0] | {"unit": "lonely"}])).toPandas()
+    assert surface.unit.value_counts().to_dict() == {"u": 259_200 - len(samples), "lonely": 259_199}
+    assert ((surface.low_90 < surface.estimate) & (surface.estimate < surface.high_90)).all()
+
+    estimates = surface[surface.unit == "u"].set_index(["cell_row", "cell_col"]).loc[hidden]
+    estimates["truth"] = [levels[cell] for cell in hidden]
+    near, far = estimates[estimates.scale == 1], estimates[estimates.scale > 1]
+    assert len(far) == 400 and far.log_error.mean() > near.log_error.mean()
+    assert np.sqrt(((far.log_estimate - far.truth) ** 2).mean()) < 0.35 * far.truth.std()
+    assert np.expm1(far.truth).between(far.low_90, far.high_90).mean() > 0.8

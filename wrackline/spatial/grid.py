@@ -6,7 +6,7 @@ of bounded size however many samples there are.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wrackline.cleaning.rules import clean_labels, on_map
@@ -29,14 +29,15 @@ def in_cells(rows: DataFrame) -> DataFrame:
     return on_map(rows).withColumns(cell).drop(*POSITION)
 
 
-def spread(cells: DataFrame, reach: int = 1) -> DataFrame:
-    """Copy each row to all cells up to ``reach`` rows and columns away, its own included.
+def spread(cells: DataFrame, reach: int = 1, stride: Column | int = 1) -> DataFrame:
+    """Copy each row to all cells up to ``reach`` steps of ``stride`` rows and columns away, its own included.
 
-    ``north`` and ``east`` say how far a copy has moved. Columns wrap around; rows end at the poles.
+    ``north`` and ``east`` say how many cells a copy has moved. Columns wrap around; rows end at the poles.
     """
     steps = range(-reach, reach + 1)
     moves = [{"north": north, "east": east} for north in steps for east in steps]
-    moved = cells.select("*", F.inline(constant(moves, "array<struct<north int, east int>>"))).withColumns(
+    moved = cells.select("*", F.inline(constant(moves, "array<struct<north int, east int>>")))
+    moved = moved.withColumns({axis: F.col(axis) * stride for axis in ("north", "east")}).withColumns(
         {"cell_row": F.expr("cell_row + north"), "cell_col": wrap_grid_column(F.expr("cell_col + east"))}
     )
     return moved.where(f"cell_row BETWEEN {GRID_ROWS[0]} AND {GRID_ROWS[-1]}")

@@ -1,75 +1,123 @@
-"""Fill the gaps between sampled grid cells, so that a map can show a continuous surface."""
+"""Fill the gaps between sampled grid cells, so that a map can show a continuous surface.
+
+The grid is looked at in several *scales*: square blocks of 1, 3, 10, 40 and 120 cells a side. A cell takes
+its estimate from the finest scale at which sampled blocks are in reach. At the coarsest, the whole world is.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wrackline.fields import POSITION
-from wrackline.functions.geo import cartesian, cell_centre, surface_distance
+from wrackline.functions.geo import GRID_COLUMNS, GRID_ROWS, cartesian, cell_centre, surface_distance
+from wrackline.functions.literals import constant
+from wrackline.functions.text import strip
 from wrackline.operators.joins import lookup
 from wrackline.reports.observations import RawObservations
+from wrackline.session import shuffle_partitions
 from wrackline.sources.scratch import materialize
 from wrackline.spatial.grid import CELL, in_cells, spread
 
+SCALES = (1, 3, 10, 40, 120)
+# How many blocks away a sampled one still counts.
+REACH = 3
 # About half a cell. It keeps weights finite where cells shrink towards the poles.
 SMOOTHING_KM = 25.0
 # The half-width of a 90% interval, in standard errors.
 Z_90 = 1.645
-# How many held-out cells an estimate of the error needs before it outweighs the unit's overall one.
+# How many held-out cells an estimate of the error needs before it outweighs the next more general one.
 PRIOR_CELLS = 10
+# The squared error assumed for a unit whose cells show no spread at all.
+UNKNOWN_VARIANCE = 1.0
+
+_BLOCK = ["unit", "scale", *CELL]
+_FIGURES = ("log_estimate", "log_error", "n_neighbours", "nearest_km", "scale")
 
 
-def interpolate_surface(samples: DataFrame, reach: int = 3) -> DataFrame:
-    """Estimate the typical measurement, per unit, in unsampled cells up to ``reach`` cells from sampled ones.
+def interpolate_surface(samples: DataFrame) -> DataFrame:
+    """Estimate the typical measurement, per unit, in every cell of the world that has no sample in that unit.
 
     Measurements are heavy-tailed, so the work is done on ln(1 + measurement); negative ones are
-    ignored. ``log_estimate`` is the mean of the nearby cells' means, weighted by inverse squared
-    distance and by how well each is sampled.
+    ignored, and so is padding around a unit. ``log_estimate`` is the mean of the nearby blocks'
+    means, weighted by inverse squared distance and by how well each is sampled.
 
-    The uncertainty is measured, not assumed: each sampled cell is estimated from its neighbours
-    alone, and ``log_error`` is the root mean squared miss among cells with similar support. It is
-    null for a unit in which no two sampled cells are in reach of each other. ``estimate``,
-    ``low_90`` and ``high_90`` are back in the unit.
+    The uncertainty is measured, not assumed: each sampled cell is estimated as if it lay in a gap,
+    and ``log_error`` is the root mean squared miss at the same ``scale`` and with similar support.
+    Where few cells could be tested like that, it tends to the spread among all cells of the unit.
+    ``estimate``, ``low_90`` and ``high_90`` are back in the unit.
     """
-    measured = RawObservations(samples).samples(*POSITION, "unit", "measurement").dropna().where("measurement >= 0")
+    data = RawObservations(samples.withColumn("unit", strip(F.col("unit"))))
+    measured = data.samples(*POSITION, "unit", "measurement").dropna().where("measurement >= 0")
     level = F.avg(F.log1p("measurement")).alias("level")
-    cells = in_cells(measured).groupBy("unit", *CELL).agg(F.count("*").alias("n"), level)
-    estimates = materialize(_estimates_from_neighbours(cells, reach))
-    return lookup(estimates.where("observed IS NULL"), _errors_by_support(estimates), ["unit", "support"]).selectExpr(
+    cells = materialize(in_cells(measured).groupBy("unit", *CELL).agg(F.count("*").alias("n"), level))
+
+    scaled = cells.withColumn("scale", F.explode(constant(SCALES, "array<int>"))).withColumns(_corner(F.col("scale")))
+    estimates = materialize(_estimates_from_neighbours(scaled))
+    rated = materialize(lookup(estimates, _errors(estimates, scaled), ["unit", "scale", "support"]))
+
+    surface = _unsampled(cells)
+    for scale in SCALES:
+        blocks = rated.where(F.col("scale") == scale).select("unit", *CELL, F.struct(*_FIGURES))
+        located = surface.withColumns(dict(zip(("top", "left"), _corner(F.lit(scale)).values())))
+        surface = located.join(blocks.toDF("unit", "top", "left", f"at_{scale}"), ["unit", "top", "left"], "left")
+    finest = surface.withColumn("finest", F.coalesce(*[f"at_{scale}" for scale in SCALES]))
+    return finest.select(*CELL, "unit", "finest.*").selectExpr(
         *CELL,
         "unit",
         "expm1(log_estimate) AS estimate",
-        f"nvl2(log_error, greatest(expm1(log_estimate - {Z_90}D * log_error), 0), NULL) AS low_90",
+        f"greatest(expm1(log_estimate - {Z_90}D * log_error), 0) AS low_90",
         f"expm1(log_estimate + {Z_90}D * log_error) AS high_90",
-        "log_estimate",
-        "log_error",
-        "n_neighbours",
-        "nearest_km",
+        *_FIGURES,
     )
 
 
-def _estimates_from_neighbours(cells: DataFrame, reach: int) -> DataFrame:
-    """Every cell in reach of a sampled one. A cell's own ``observed`` level has no part in its estimate."""
-    here = cartesian(cell_centre(F.col("cell_row")), cell_centre(F.col("east")))
-    source = cartesian(cell_centre(F.expr("cell_row - north")), cell_centre(F.lit(0)))
+def _corner(scale: Column) -> dict[str, Column]:
+    """The first cell of the block that a cell lies in."""
+    first = dict(zip(CELL, (GRID_ROWS.start, GRID_COLUMNS.start)))
+    return {axis: F.col(axis) - (F.col(axis) - first[axis]) % scale for axis in CELL}
+
+
+def _unsampled(cells: DataFrame) -> DataFrame:
+    rows, columns = (F.explode(F.sequence(F.lit(axis[0]), F.lit(axis[-1]))) for axis in (GRID_ROWS, GRID_COLUMNS))
+    stripes = cells.select("unit").distinct().withColumn("cell_row", rows)
+    world = stripes.repartition(shuffle_partitions(cells.sparkSession), "cell_row").withColumn("cell_col", columns)
+    return world.join(cells, ["unit", *CELL], "left_anti")
+
+
+def _estimates_from_neighbours(scaled: DataFrame) -> DataFrame:
+    """Every block in reach of a sampled one. A block's own samples have no part in its estimate."""
+    blocks = scaled.groupBy(*_BLOCK).agg(F.sum("n").alias("n"), F.avg("level").alias("level"))
+    middle = F.expr("cell_row + (scale - 1) / 2")
+    here = cartesian(cell_centre(middle), cell_centre(F.col("east")))
+    source = cartesian(cell_centre(middle - F.col("north")), cell_centre(F.lit(0)))
     km = surface_distance(*[here[axis] - source[axis] for axis in here]) / 1000
-    reached = spread(cells, reach).withColumn("km", F.when(F.expr("north != 0 OR east != 0"), km))
-    weight = f"n / (n + 1) / (km * km + {SMOOTHING_KM**2}D)"
-    return reached.groupBy("unit", *CELL).agg(
+    reached = spread(blocks, REACH, F.col("scale")).where("north != 0 OR east != 0").withColumn("km", km)
+    weight = f"n / (n + 1) / (km * km + pow({SMOOTHING_KM}D * scale, 2))"
+    # A coarse scale serves only cells with no sample within a block's width, and is tested in the same way.
+    is_as_far = "FILTER (WHERE scale = 1 OR greatest(abs(north), abs(east)) > scale)"
+    return reached.groupBy(*_BLOCK).agg(
         F.expr(f"sum({weight} * level) / sum({weight}) AS log_estimate"),
+        F.expr(f"sum({weight} * level) {is_as_far} / sum({weight}) {is_as_far} AS test_estimate"),
         F.expr(f"floor(log2(sum({weight}))) AS support"),
-        F.expr("int(count(km)) AS n_neighbours"),
+        F.expr("int(count(*)) AS n_neighbours"),
         F.expr("min(km) AS nearest_km"),
-        F.expr("max(level) FILTER (WHERE km IS NULL) AS observed"),
     )
 
 
-def _errors_by_support(estimates: DataFrame) -> DataFrame:
-    misses = estimates.groupBy("unit", "support").agg(
-        F.expr("coalesce(sum(pow(log_estimate - observed, 2)), 0) AS squares"),
-        F.expr("count(log_estimate - observed) AS n"),
+def _errors(estimates: DataFrame, scaled: DataFrame) -> DataFrame:
+    """The ``log_error`` per unit, scale and support. It is never below the overall error of a finer scale."""
+    misses = estimates.join(scaled, _BLOCK, "left").groupBy("unit", "scale", "support").agg(
+        F.expr("coalesce(sum(pow(test_estimate - level, 2)), 0) AS squares"),
+        F.expr("count(test_estimate - level) AS n"),
     )
-    overall = "try_divide(sum(squares) OVER (PARTITION BY unit), sum(n) OVER (PARTITION BY unit))"
-    blended = f"(squares + {PRIOR_CELLS} * {overall}) / (n + {PRIOR_CELLS})"
-    return misses.selectExpr("unit", "support", f"sqrt({blended}) AS log_error")
+    # Guessing one cell from an unrelated one misses by twice their variance.
+    blind = F.expr(f"coalesce(nullif(2 * var_samp(level), 0), {UNKNOWN_VARIANCE}D) AS blind")
+    misses = misses.join(scaled.where("scale = 1").groupBy("unit").agg(blind), "unit")
+
+    of_scale = "OVER (PARTITION BY unit, scale)"
+    overall = f"(sum(squares) {of_scale} + {PRIOR_CELLS} * blind) / (sum(n) {of_scale} + {PRIOR_CELLS}) AS overall"
+    own = f"(squares + {PRIOR_CELLS} * overall) / (n + {PRIOR_CELLS})"
+    finer = "max(overall) OVER (PARTITION BY unit ORDER BY scale RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    error = f"sqrt(greatest({own}, {finer})) AS log_error"
+    return misses.selectExpr("*", overall).selectExpr("unit", "scale", "support", error)
