@@ -137,7 +137,8 @@ def _search(
         found = [so_far]
 
         to_beat = so_far.withColumnRenamed("score", "to_beat")
-        undecided = lookup(visits, crowded, ["cube"], "left_semi", stored=True).join(to_beat, list(probe), "left")
+        undecided = lookup(visits, crowded, ["cube"], "left_semi", stored=True)
+        undecided = lookup(undecided, to_beat, probe, stored=True)
         is_wanted = "to_beat IS NULL" if any_will_do else "to_beat IS NULL OR score < to_beat"
         hopes = _meet(undecided, parts, radius_m, to_box=True).where(is_wanted)
         visits = materialize(hopes.withColumn("cube", F.col("entry.part")).select(*visits.columns))
