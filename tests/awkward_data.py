@@ -159,6 +159,7 @@ def _archive(random: Random, delivery: Delivery, rows: list[dict]) -> list[dict]
     records = [",".join(written(row.get(fields.get(heading), 7)) for heading in delivery.header) for row in rows]
     records += ["", " ", '""', ",", "1,2", header, records[0], records[0] + ",", records[1] + ",x,y", '1,2,"a\r\nb"']
     records += ['1,2,"never closed', '1,2,in"side', '1,2,"closed"late', '1,2, "padded"', "1,2,bare\nbreak", "#1,2,3"]
+    records += [",".join(f'"{heading}"' for heading in delivery.header)]
     records += [header + ",", header[:-3], ",".join(reversed(delivery.header)), "," * 30_000, '"\\",1,2']
     random.shuffle(records)
     named = [(f"part_{part}.csv", record) for part in range(3) for record in (header, *records[part::3])]

@@ -6,6 +6,7 @@ import math
 import os
 from collections import Counter
 from collections.abc import Callable, Iterable, Mapping
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
@@ -27,7 +28,7 @@ SPREAD_OUT = {
     "spark.sql.session.timeZone": "Pacific/Kiritimati",
 }
 
-_SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string"}
+_SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP WITH TIME ZONE": "timestamp"}
 
 
 def data_folder(scale: str) -> str:
@@ -38,9 +39,8 @@ def data_folder(scale: str) -> str:
 
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
-    for table in SCHEMAS:
-        if Path(folder, f"{table}.parquet").exists():
-            connection.execute(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
+    for file in Path(folder).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {file.stem} AS FROM '{file}'")
     return connection
 
 
@@ -83,7 +83,13 @@ def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
     expected = duckdb_over(folder).sql(sql)
     types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
     assert result.dtypes == list(zip(expected.columns, types))
-    assert_same_rows(map(tuple, result.collect()), expected.fetchall())
+    # Spark hands over moments in local time, without a zone.
+    rows = [[_local(cell) if isinstance(cell, datetime) else cell for cell in row] for row in expected.fetchall()]
+    assert_same_rows(map(tuple, result.collect()), map(tuple, rows))
+
+
+def _local(moment: datetime) -> datetime:
+    return moment.astimezone().replace(tzinfo=None)
 
 
 def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:

@@ -35,11 +35,9 @@ def folder(spark, tmp_path_factory) -> Path:
     return root
 
 
-def test_a_refresh_quarantines_loads_and_reports(spark, folder, capsys):
+def test_a_refresh_quarantines_loads_and_reports(spark, folder):
     assert Snapshot(spark, f"{folder}/quarantine").read(SAMPLES.quarantine_table).count() == 1
-    main(["files", f"{folder}/reports"])
-    paths = dict(line.split("\t") for line in capsys.readouterr().out.splitlines())
-    (file,) = Path(paths["region_ocean_totals"]).glob("*.csv")
+    (file,) = folder.glob("reports/region_ocean_totals/*.csv")
     assert file.read_text() == "rank_no,region,ocean,sum_measurements,n_samples\n1,Barents Sea,Arctic,40.0,2\n"
 
 
@@ -57,14 +55,15 @@ def test_sql_takes_parameters(spark, folder, tmp_path):
 
 def test_export(spark, folder):
     with trial_database(spark) as database:
-        main(["export", f"{folder}/warehouse", database.url, "--foreign-keys"])
+        main(["export", f"{folder}/warehouse", database.url])
         with pytest.raises(Py4JJavaError, match="foreign key"):
             database.execute(["DELETE FROM dim_organization"])
         assert rows_of(read_star(database)["dim_organization"]) == [(1, "Lab"), (2, "Lab, North")]
 
 
 @pytest.mark.parametrize(
-    ("command", "path", "shown"), [("status", "warehouse", "Manta net"), ("profile", "species.csv", "42.5")]
+    ("command", "path", "shown"),
+    [("status", "warehouse", "Manta net"), ("files", "warehouse", "/dim_date/"), ("profile", "species.csv", "42.5")],
 )
 def test_commands_that_describe(folder, capsys, command, path, shown):
     main([command, f"{folder}/{path}"])

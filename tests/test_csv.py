@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import csv
 from pathlib import Path
 
 import pytest
 
 from tests.support import frame, in_order, rows_of
-from wrackline.intake.deliveries import SPECIES, extract_files
+from wrackline.intake.deliveries import SAMPLES, SPECIES, extract_files
 from wrackline.intake.inference import read_inferred
-from wrackline.sources.csv_output import read_csv_table, write_csv_table
-from wrackline.sources.store import changing
+from wrackline.sources.csv_input import CsvFolder
+from wrackline.sources.csv_output import CsvTables, publishing
+from wrackline.sources.store import Snapshot
+from wrackline.streaming.csv_ingest import CLEAN_SAMPLES, ingest_csv
+from wrackline.streaming.sink import catch_up
 
 
 def delivery(folder: Path, **files: str) -> str:
@@ -42,6 +46,27 @@ def test_malformed_records_are_set_aside_with_their_fault(spark, tmp_path):
     assert all(row.file_name.endswith("a.csv") for row in malformed.collect())
 
 
+@pytest.mark.parametrize("region", ["plain" * 300, '"one line, ""quoted"""'], ids=["no later quote", "later quotes"])
+def test_an_unclosed_quote_spoils_only_its_own_line(spark, tmp_path, tmp_path_factory, region):
+    sound, broken = [f"{number},0,Arctic,{region}" for number in range(1_001)], '0,0,"never closed'
+    folder = delivery(tmp_path, a="\n".join([",".join(SAMPLES.header), sound[0], broken, *sound[1:], ""]))
+    store = str(tmp_path_factory.mktemp("store"))
+    catch_up(ingest_csv(spark, CsvFolder(folder, SAMPLES.header), store))
+    streamed = [Snapshot(spark, store).read(name) for name in (CLEAN_SAMPLES, SAMPLES.quarantine_table)]
+
+    shown = next(csv.reader([region]))[0]
+    for accepted, malformed in (extract_files(spark, folder, SAMPLES), streamed):
+        assert rows_of(accepted.select("latitude", "region")) == [(number, shown) for number in range(1_001)]
+        assert rows_of(malformed.drop("file_name")) == [(broken, "broken_quoting")]
+
+
+def test_a_record_of_several_lines_right_after_an_unclosed_quote_is_quarantined_too(spark, tmp_path):
+    records = [",".join(SPECIES.header), '"open,0,0,0', "plain,1,1,1", '"cut\napart",2,2,2', '"two\nlines",3,3,3']
+    accepted, malformed = extract_files(spark, delivery(tmp_path, a="\n".join(records)), SPECIES)
+    assert rows_of(accepted.select("species_count")) == [(1,), (3,)]
+    assert rows_of(malformed.select("record_text")) == [('"cut',), ('"open,0,0,0',), ('apart",2,2,2',)]
+
+
 def test_a_missing_field_is_named(spark, tmp_path):
     with pytest.raises(ValueError, match="lacks Species Count"):
         extract_files(spark, delivery(tmp_path, a="Latitude,Longitude\n1,2\n"), SPECIES)
@@ -64,11 +89,22 @@ def test_types_are_inferred_from_every_record(spark, tmp_path):
 def test_written_tables_read_back_the_same_and_in_order(spread_out, tmp_path):
     texts = [None, "", " padded\t", 'a, "b"', "two\nlines", "cr\r\nlf", "back\\slash\\", "Río 🌊", "#1", "null", '""']
     rows = [(place, text, None if text is None else 5e-4 * place) for place, text in enumerate(texts * 3)]
-    with changing(spread_out, str(tmp_path)) as change:
-        write_csv_table(change, "report", frame(spread_out, "place int, text string, x double", rows[::-1]), ["place"])
-    assert rows_of(read_csv_table(change, "report")) == in_order(rows)
+    tables = CsvTables(spread_out, str(tmp_path))
+    tables.write("report", frame(spread_out, "place int, text string, x double", rows[::-1]), ["place"])
+    assert rows_of(tables.read("report")) == in_order(rows)
 
-    files = sorted(Path(*change.paths("report")).glob("*.csv"))
+    files = sorted(tmp_path.glob("report/*.csv"))
     first_places = [int(file.read_text().splitlines()[1].split(",")[0]) for file in files]
     assert len(files) > 1 and first_places == sorted(first_places)
     assert files[0].read_text().startswith("place,text,x\n0,,\n")
+
+
+def test_a_published_table_has_a_fixed_folder_with_the_files_of_one_complete_run(spark, tmp_path):
+    tables = CsvTables(spark, str(tmp_path / "some reports"))
+    for n_rows in (5, 2):
+        with publishing(tables) as draft:
+            draft.write("report", spark.range(n_rows))
+    with pytest.raises(ConnectionError), publishing(tables) as draft:
+        draft.write("report", spark.range(9))
+        raise ConnectionError("power cut")
+    assert tables.names == ["report"] and rows_of(tables.read("report")) == [(0,), (1,)]

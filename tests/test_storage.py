@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import shutil
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
@@ -54,13 +55,14 @@ def test_the_newest_of_many_versions_is_found(spark, store):
         assert Snapshot(spark, store).version == version
 
 
-def test_a_merge_rewrites_only_the_files_it_touches(spark, store):
+def test_a_merge_rewrites_only_the_folders_it_touches(spark, store):
     files_before = set(Snapshot(spark, store).read("things").inputFiles())
     with changing(spark, store) as change:
         change.merge("things", frame(spark, SCHEMA, [(2, "TWO"), (4, "four")]), ["key"])
     merged = Snapshot(spark, store)
     assert rows_of(merged.read("things")) == [(1, "one"), (2, "TWO"), (3, "three"), (4, "four")]
     assert len(files_before & set(merged.read("things").inputFiles())) == 1
+    assert [Path(path).is_dir() for path in merged.paths("things")] == [True, True]
 
     (unused,) = merged.unused_folders()
     assert rows_of(spark.read.parquet(unused)) == [(1, "one"), (2, "two")]

@@ -2,23 +2,26 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from tests.support import assert_matches_sql, rows_of
+from wrackline.catalog import all_jobs
 from wrackline.cleaning.rules import clean_samples
 from wrackline.definitions import sql_definition
 from wrackline.incremental import samples
 from wrackline.incremental.dimensions import add_members
 from wrackline.incremental.samples import REGION_TOTALS, YEAR_TOTALS, SampleTable
-from wrackline.intake.archive import unpack
+from wrackline.intake.archive import held_back, unpack
 from wrackline.intake.deliveries import SAMPLES
 from wrackline.sources.csv_input import CsvFolder
 from wrackline.sources.scratch import materialize
 from wrackline.sources.store import Change, Snapshot, changing
 from wrackline.sources.tables import raw_tables, read_table
-from wrackline.streaming import alerts, feed, star
+from wrackline.streaming import alerts, feed, replay, star
 from wrackline.streaming.csv_ingest import CLEAN_SAMPLES, ingest_csv
 from wrackline.streaming.sink import catch_up
 from wrackline.warehouse.model import DATE, LOCATION, REGION
@@ -114,7 +117,7 @@ def test_a_feed_job_survives_crashes_on_either_side_of_publishing(spark, awkward
 
 def test_csv_ingest_survives_crashes_on_either_side_of_publishing(spark, awkward_folder, tmp_path):
     archive = read_table(spark, awkward_folder, "sample_csv")
-    inbox, store = CsvFolder(str(tmp_path / "inbox"), SAMPLES.header, check_order=False), str(tmp_path / "store")
+    inbox, store = CsvFolder(str(tmp_path / "inbox"), SAMPLES.header, exact_header=True), str(tmp_path / "store")
     for is_published in (True, False):
         unpack(archive.where(f"(file_name = 'part_2.csv') = {is_published}"), SAMPLES, f"{inbox.path}/{is_published}")
         crash_while_publishing(lambda: ingest_csv(spark, inbox, store), is_published)
@@ -124,3 +127,25 @@ def test_csv_ingest_survives_crashes_on_either_side_of_publishing(spark, awkward
     quarantined = Snapshot(spark, store).read(SAMPLES.quarantine_table).drop("file_name")
     assert rows_of(quarantined) == [('1,2,in"side', "broken_quoting")]
     assert_matches_sql(Snapshot(spark, store).read(CLEAN_SAMPLES), awkward_folder, sql_definition("stream_csv_ingest"))
+
+
+@pytest.mark.parametrize("name", [*FEED_JOBS, "stream_csv_ingest"])
+def test_a_replay_resumes_on_its_store_and_can_then_be_repeated(spark, awkward_folder, tmp_path, monkeypatch, name):
+    def stop_after_one_wave(writer) -> None:
+        catch_up(writer)
+        raise ConnectionError("power cut")
+
+    replayed = partial(all_jobs()[name], spark, awkward_folder, str(tmp_path))
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(replay, "catch_up", stop_after_one_wave)
+        replayed()
+    replayed()
+    finished = Snapshot(spark, str(tmp_path))
+    assert_matches_sql(replayed(), awkward_folder, sql_definition(name))
+    assert Snapshot(spark, str(tmp_path)).version == finished.version
+
+    seen = rows_of(finished.read(feed.SEEN_MESSAGES, if_absent="message_id bigint"))
+    assert len(seen) == len(set(seen))
+    if name == "stream_csv_ingest":
+        malformed = held_back(read_table(spark, awkward_folder, "sample_csv"), SAMPLES)
+        assert rows_of(finished.read(SAMPLES.quarantine_table)) == rows_of(malformed)

@@ -2,26 +2,36 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date
+from random import Random
+from uuid import uuid4
 
 import pytest
 from pyspark import TaskContext
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, plan_of, rows_of
+from tests.support import assert_matches_sql, numbered, plan_of, rows_of, session_with
+from wrackline.cleaning.rules import clean_values
 from wrackline.definitions import has_definition, sql_definition
+from wrackline.fields import LABELS
 from wrackline.functions.dates import DateWindow
-from wrackline.plans.reporting import CHART_TABLES, REPORTS, read_reports, write_reports
-from wrackline.reports import kpis
-from wrackline.reports.observations import StarObservations
+from wrackline.operators import joins, ranking
+from wrackline.plans.reporting import CHART_TABLES, GROUPINGS, REPORTS, read_reports, write_reports
+from wrackline.reports import kpis, observations
+from wrackline.reports.observations import StarObservations, TalliedObservations
+from wrackline.reports.queries import region_avg_date_windows
 from wrackline.sources.jdbc import Database, trial_database
-from wrackline.sources.store import Snapshot
-from wrackline.sources.tables import raw_tables
-from wrackline.warehouse import export, staged
+from wrackline.sources.scratch import materialize
+from wrackline.sources.store import Change, Snapshot
+from wrackline.sources.tables import raw_tables, read_table
+from wrackline.warehouse import export, queries, staged
+from wrackline.warehouse.dimensions import label_tables
 from wrackline.warehouse.integrity import IntegrityError
-from wrackline.warehouse.model import COLUMNS, SAMPLE_FACT, SPECIES_FACT
-from wrackline.warehouse.queries import staged_batch_load
-from wrackline.warehouse.storage import Warehouse, row_counts
+from wrackline.warehouse.model import COLUMNS, LABEL_DIMENSIONS, SAMPLE_FACT, SPECIES_FACT
+from wrackline.warehouse.star import with_dimension_keys
+from wrackline.warehouse.storage import Warehouse, register_views, row_counts
 
 START, END = date(2010, 1, 1), date(2020, 1, 1)
 
@@ -95,12 +105,67 @@ def test_a_wide_matrix_holds_the_cells_of_the_long_one(reports, name, n_index_co
     assert wide_cells == [row[-1] for row in rows_of(reports[name])]
 
 
-def test_a_date_window_reaches_the_scan_of_the_fact(warehouse):
-    plan = plan_of(kpis.samples_per_year(StarObservations(warehouse.tables()), DateWindow(START)))
+def test_sql_binds_its_tables_without_touching_the_session(spark, warehouse, awkward_folder):
+    register_views(warehouse.tables())
+    region_avg_date_windows(spark, awkward_folder).collect()
+    statement = "WITH last AS (SELECT max(unit_id) FROM DIM_UNIT) SELECT '{braces}', count(*) FROM last; "
+    assert rows_of(warehouse.sql(statement)) == [("{braces}", 1)]
+    assert {view.name: tuple(spark.table(view.name).columns) for view in spark.catalog.listTables()} == COLUMNS
+
+
+@pytest.mark.parametrize("job", [queries.table_counts, queries.flat_samples])
+def test_reading_a_warehouse_needs_no_data_and_changes_nothing(spark, warehouse, job):
+    version = Snapshot(spark, warehouse.root).version
+    assert job(spark, "no such folder", warehouse.root).collect()
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        queries.warehouse_load(spark, "no such folder", warehouse.root)
+    assert Snapshot(spark, warehouse.root).version == version
+
+
+def test_a_load_that_fails_after_its_dimensions_is_completed_by_a_fresh_one(spark, awkward_folder, tmp_path):
+    def fail(phase: str) -> None:
+        raise ConnectionError(phase)
+
+    Warehouse(spark, tmp_path).reset()
+    with pytest.raises(ConnectionError, match="dimensions"):
+        Warehouse(spark, tmp_path).rebuild(*raw_tables(spark, awkward_folder), progress=fail)
+    assert {folder.name for folder in tmp_path.glob("data/*")} == set(COLUMNS) - {SAMPLE_FACT, SPECIES_FACT}
+    assert {row.n_rows for row in row_counts(Warehouse(spark, tmp_path).tables()).collect()} == {0}
+
+    Warehouse(spark, tmp_path).rebuild(*raw_tables(spark, awkward_folder))
+    assert_matches_sql(Warehouse(spark, tmp_path).tables()[SAMPLE_FACT], awkward_folder, sql_definition("build_star"))
+
+
+def test_a_date_window_reaches_the_scan_of_the_fact_and_skips_other_years(warehouse, awkward_folder):
+    years = kpis.samples_per_year(StarObservations(warehouse.tables(with_year=True)), DateWindow(START, END))
+    assert_matches_sql(years, awkward_folder, sql_definition("samples_per_year", START, END))
+    plan = plan_of(years)
     assert "GreaterThanOrEqual(date_id,20100101)" in plan
+    assert re.search(r"PartitionFilters: .* >= 2010.* <= 2019", plan)
     assert "Join" not in plan
 
 
+def test_the_aggregate_reports_share_one_scan_of_the_fact(warehouse, monkeypatch):
+    plans = []
+    for module in (observations, ranking):
+        monkeypatch.setattr(module, "materialize", lambda rows: plans.append(rows) or materialize(rows))
+    data = TalliedObservations(warehouse.tables(), GROUPINGS, DateWindow(START, END))
+    names = [name for name in REPORTS if hasattr(kpis, name) and name not in ("region_hotspots", "methods_by_depth")]
+    reports = [kpis.methods_by_depth(data), *(getattr(kpis, name)(data, DateWindow(START, END)) for name in names)]
+    (tally,) = [rows for rows in plans + reports if any(SAMPLE_FACT in path for path in rows.inputFiles())]
+    assert len(reports) == 13 and plan_of(tally).count("FileScan") == 1
+
+
+def test_a_large_dimension_does_not_keep_the_small_ones_from_being_broadcast(spark, folder_with, monkeypatch):
+    rows = numbered(dict.fromkeys(LABELS, "x") | {"organization": uuid4().hex} for _ in range(5_000))
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "30k"})
+    samples, counted = clean_values(read_table(session, folder_with(plastic_samples=rows), "plastic_samples")), []
+    monkeypatch.setattr(joins, "_piece_counts", lambda _, keys: counted.append(keys))
+    keyed = with_dimension_keys(samples, label_tables(samples, LABEL_DIMENSIONS)[1])
+    initial_plan = keyed._jdf.queryExecution().executedPlan().toString()
+    assert (initial_plan.count("BroadcastHashJoin"), counted) == (6, [["organization"]])
+
+
 def test_an_export_arrives_unchanged_even_if_tasks_send_their_rows_twice(spark, warehouse, monkeypatch):
     append = Database.append
     repeated = (f"{SAMPLE_FACT}_incoming", "dim_region_incoming")
@@ -132,13 +197,35 @@ def test_a_failed_export_leaves_empty_tables(spark, warehouse, table, column, va
         assert {row.n_rows for row in export.exported_counts(database).collect()} == {0}
 
 
+def test_a_lost_connection_leaves_the_last_export_in_place(spark, warehouse):
+    star = warehouse.tables()
+    failing = star[SPECIES_FACT].withColumn("species_count", F.expr("int(raise_error('connection lost'))"))
+    with trial_database(spark) as database:
+        export.export_star(star, database)
+        with pytest.raises(Exception, match="connection lost"):
+            export.export_star({**star, SPECIES_FACT: failing}, database)
+        assert rows_of(export.exported_counts(database).drop("n_null_values")) == rows_of(row_counts(star))
+
+
+def test_staged_ids_of_small_dimensions_are_tested_without_a_shuffle(spark, folder_with, tmp_path):
+    ids = Random(1).sample(range(10**12), 9_000)
+    folder = folder_with(
+        staged_locations=[{"location_id": number} for number in ids],
+        staged_sample_facts=[dict.fromkeys(["batch_id", *COLUMNS[SAMPLE_FACT][:10]], number) for number in ids],
+    )
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"})
+    faults = staged._find_faults(queries._staged_star(session, folder), Change(session, str(tmp_path)))
+    assert faults.count() == 8 * len(ids)
+    assert not re.search("SortMergeJoin|ShuffledHashJoin", plan_of(faults))
+
+
 def test_staged_batches_load_once_and_rejected_ones_get_another_chance(spark, folder_with, tmp_path):
     def load(location_ids: list[int], *facts: tuple) -> list[tuple]:
         folder = folder_with(
             staged_locations=[{"location_id": number} for number in location_ids],
             staged_sample_facts=[dict(zip(("batch_id", "unique_id", "location_id"), fact)) for fact in facts],
         )
-        return rows_of(staged_batch_load(spark, folder, str(tmp_path)).select("batch_id", "n_loaded_rows"))
+        return rows_of(queries.staged_batch_load(spark, folder, str(tmp_path)).select("batch_id", "n_loaded_rows"))
 
     sound, orphaned, clashing = [(1, 10, 1)], [(2, 20, 1), (2, 21, 2)], [(3, 10, 1)]
     assert load([1], *sound, *orphaned) == [(1, 1), (2, 0)]

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from argparse import ArgumentParser
+from argparse import ArgumentParser, BooleanOptionalAction
 from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
@@ -13,15 +13,17 @@ from pyspark.sql import DataFrame
 from wrackline.catalog import all_jobs
 from wrackline.functions.dates import DateWindow
 from wrackline.intake.inference import read_inferred
-from wrackline.plans.refresh import full_refresh
+from wrackline.plans.refresh import full_refresh, incremental_refresh
 from wrackline.plans.reporting import write_reports
 from wrackline.profiling.columns import numbers_of, texts_of
 from wrackline.profiling.exact import describe_columns, describe_numbers, describe_texts, preview
 from wrackline.session import build_session
 from wrackline.sources.jdbc import Database
 from wrackline.sources.store import Snapshot, changing
+from wrackline.sources.tables import raw_tables, read_table
 from wrackline.warehouse.export import export_star
 from wrackline.warehouse.model import PRIMARY_KEYS
+from wrackline.warehouse.queries import warehouse_reconciliation
 from wrackline.warehouse.storage import Warehouse, row_counts
 
 SHOWN_ROWS = 100
@@ -32,10 +34,21 @@ def refresh(samples: str, species: str, output: str, start: date | None, end: da
     _show(full_refresh(build_session(), samples, species, output, DateWindow(start, end), multi_line=not single_line))
 
 
+def update(warehouse: str, data_dir: str, output: str) -> None:
+    """Apply the feed of the data folder that a warehouse was loaded from, and republish its reports."""
+    spark = build_session()
+    feed = read_table(spark, data_dir, "sample_feed")
+    incremental_refresh(Warehouse(spark, warehouse), *raw_tables(spark, data_dir), feed, output)
+
+
+def audit(warehouse: str, data_dir: str) -> None:
+    """Count the rows that a warehouse lacks or has too many of, against a data folder and its feed."""
+    _show(warehouse_reconciliation(build_session(), data_dir, warehouse))
+
+
 def report(warehouse: str, output: str, start: date | None, end: date | None) -> None:
-    """Write all reports of a warehouse for one date window."""
+    """Write each report of a warehouse, for one date window, to OUTPUT/NAME."""
     write_reports(Warehouse(build_session(), warehouse).tables(), output, DateWindow(start, end))
-    files(output, unused=False)
 
 
 def reset(warehouse: str) -> None:
@@ -65,7 +78,7 @@ def export(warehouse: str, url: str, properties: Path | None, foreign_keys: bool
 
 
 def files(store: str, unused: bool) -> None:
-    """List where the tables of a warehouse, a report folder or any other store lie."""
+    """List where the tables of a warehouse or any other store lie."""
     snapshot = Snapshot(build_session(), store)
     in_use = [f"{name}\t{path}" for name in snapshot.names for path in snapshot.paths(name)]
     for line in snapshot.unused_folders() if unused else in_use:
@@ -134,6 +147,8 @@ def _parser() -> ArgumentParser:
     with_window(command(refresh, "samples", "species", "output")).add_argument(
         "--single-line", action="store_true", help="no field holds a line break, so large files may be split"
     )
+    command(update, "warehouse", "data_dir", "output")
+    command(audit, "warehouse", "data_dir")
     with_window(command(report, "warehouse", "output"))
     command(reset, "warehouse")
     command(status, "warehouse")
@@ -142,7 +157,7 @@ def _parser() -> ArgumentParser:
     )
     exporter = command(export, "warehouse", "url")
     exporter.add_argument("--properties", type=Path, help="a JSON file of connection properties, such as the login")
-    exporter.add_argument("--foreign-keys", action="store_true", help="have the database enforce these too")
+    exporter.add_argument("--foreign-keys", action=BooleanOptionalAction, default=True, help="declare these too")
     command(files, "store").add_argument(
         "--unused", action="store_true", help="list the folders that the newest version no longer needs"
     )

@@ -117,5 +117,14 @@ class DateWindow:
             inside &= day < stored_as(date_literal(self.end))
         return inside
 
+    def touches(self, year: Column) -> Column:
+        """Whether any day of a year is inside."""
+        touched = F.lit(True)
+        if self.start is not None:
+            touched &= year >= self.start.year
+        if self.end is not None:
+            touched &= year <= self.end.year - ((self.end.month, self.end.day) == (1, 1))
+        return touched
+
 
 ALL_DATES = DateWindow()

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from wrackline.cleaning.rules import clean_samples
 from wrackline.fields import POSITION
 from wrackline.incremental.dimensions import add_members
+from wrackline.incremental.history import HISTORY, sample_versions
 from wrackline.incremental.samples import WITHDRAW, YEAR_TOTALS, SampleTable
 from wrackline.sources.scratch import scratch_path, scratch_scope
 from wrackline.sources.store import Snapshot, changing
@@ -55,3 +56,12 @@ def extend_location_dimension(spark: SparkSession, data_dir: str, store: str | N
             messages = read_table(spark, data_dir, "sample_feed").where(F.col("change_kind") != WITHDRAW)
             add_members(change, [LOCATION], clean_samples(messages, fields=POSITION))
     return Snapshot(spark, store).read(LOCATION.table).withColumn("is_new", F.col(LOCATION.key) > last_old_id)
+
+
+def sample_history(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Every version of each sample, with the period in which it was valid."""
+    samples, feed = (read_table(spark, data_dir, name) for name in ("plastic_samples", "sample_feed"))
+    store = store or scratch_path(spark, "history")
+    with scratch_scope(spark), changing(spark, store) as change:
+        change.replace(HISTORY, sample_versions(samples, feed))
+    return change.read(HISTORY)

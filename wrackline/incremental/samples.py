@@ -113,11 +113,28 @@ class SampleTable:
         return compared.where("(last_sent_at, last_message_id) > (replaced.last_sent_at, replaced.last_message_id)")
 
     def _deciding(self, messages: DataFrame) -> DataFrame:
-        # An aggregate, not a window: each task passes on one message per sample, however busy it is.
-        content = f"struct(sent_at, message_id, change_kind = '{WITHDRAW}', {', '.join(self.fields)})"
-        latest = messages.groupBy("sample_id").agg(F.expr(f"max_by({content}, (sent_at, message_id)) AS message"))
-        stamped = latest.select("sample_id", "message.*").toDF("sample_id", *_STAMP, *self.fields)
-        return clean_samples(stamped, ("sample_id", *_STAMP), self.fields).select("sample_id", *self.fields, *_STAMP)
+        cleaned = clean_samples(deciding_messages(messages, self.fields), ("sample_id", *_STAMP), self.fields)
+        return cleaned.select("sample_id", *self.fields, *_STAMP)
+
+
+def deciding_messages(
+    messages: DataFrame, fields: Sequence[str] = SAMPLE_FIELDS, per_moment: bool = False
+) -> DataFrame:
+    """Each sample's last message: ``last_sent_at``, ``last_message_id``, ``is_withdrawn`` and its raw ``fields``.
+
+    With ``per_moment``, there is one for each time at which any was sent.
+    """
+    content = ", ".join(["sent_at", "message_id", f"change_kind = '{WITHDRAW}'", *fields])
+    # An aggregate, not a window: each task passes on one message per sample, however busy it is.
+    groups = messages.groupBy("sample_id", "sent_at") if per_moment else messages.groupBy("sample_id")
+    latest = groups.agg(F.expr(f"max_by(struct({content}), (sent_at, message_id)) AS message"))
+    return latest.select("sample_id", "message.*").toDF("sample_id", *_STAMP, *fields)
+
+
+def after_messages(samples: DataFrame, decided: DataFrame) -> DataFrame:
+    """The raw samples that remain of an export, or join it, by some :func:`deciding_messages`."""
+    untouched = samples.join(decided, "sample_id", "left_anti")
+    return union_all([untouched, decided.where("NOT is_withdrawn")]).select("sample_id", *SAMPLE_FIELDS)
 
 
 def _all_versions(snapshot: Snapshot) -> DataFrame:

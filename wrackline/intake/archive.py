@@ -31,7 +31,7 @@ def unpacked(spark: SparkSession, data_dir: str, delivery: Delivery) -> CsvFolde
     """:func:`unpack` a data folder's archive into scratch space."""
     path = scratch_path(spark, f"{delivery.name}-csv")
     unpack(read_table(spark, data_dir, ARCHIVES[delivery.name]), delivery, path)
-    return CsvFolder(path, delivery.header, check_order=False)
+    return CsvFolder(path, delivery.header, exact_header=True)
 
 
 def unpack(archive: DataFrame, delivery: Delivery, folder: str) -> None:

@@ -8,13 +8,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from wrackline.functions.dates import DateWindow
+from wrackline.incremental.star import with_sample_ids
 from wrackline.intake.archive import extract_archive
 from wrackline.operators.frames import union_all
-from wrackline.plans.refresh import refresh_from
+from wrackline.plans.refresh import incremental_refresh, refresh_from
 from wrackline.plans.reporting import read_reports, write_reports
 from wrackline.sources.scratch import scratch_path
-from wrackline.sources.tables import raw_tables
-from wrackline.warehouse.storage import Warehouse
+from wrackline.sources.tables import raw_tables, read_table
+from wrackline.warehouse.model import SAMPLE_FACT
+from wrackline.warehouse.storage import loaded_warehouse
 
 
 def full_refresh_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -22,6 +24,16 @@ def full_refresh_run(spark: SparkSession, data_dir: str, output: str | None = No
     return refresh_from(spark, partial(extract_archive, spark, data_dir), output or scratch_path(spark, "refresh"))
 
 
+def incremental_refresh_run(
+    spark: SparkSession, data_dir: str, root: str | None = None, output: str | None = None
+) -> DataFrame:
+    """Apply the feed to the warehouse at ``root``, or else a trial load; republish reports, return the sample fact."""
+    (samples, species), feed = raw_tables(spark, data_dir), read_table(spark, data_dir, "sample_feed")
+    warehouse = loaded_warehouse(spark, data_dir, root)
+    incremental_refresh(warehouse, samples, species, feed, output or scratch_path(spark, "reports"))
+    return with_sample_ids(warehouse.tables()[SAMPLE_FACT], samples, feed)
+
+
 def report_run(
     spark: SparkSession,
     data_dir: str,
@@ -31,9 +43,7 @@ def report_run(
 ) -> DataFrame:
     """Load a warehouse, write its reports, by default for the 2010s, and count what each file holds."""
     output = output or scratch_path(spark, "reports")
-    warehouse = Warehouse(spark, scratch_path(spark, "warehouse"))
-    warehouse.rebuild(*raw_tables(spark, data_dir))
-    write_reports(warehouse.tables(), output, DateWindow(start, end))
+    write_reports(loaded_warehouse(spark, data_dir).tables(), output, DateWindow(start, end))
     return union_all(
         rows.selectExpr(
             f"'{name}' AS report_name",

@@ -1,8 +1,8 @@
-"""The full refresh: from two CSV deliveries to a new warehouse and new reports.
+"""The two refreshes: from CSV deliveries to a new warehouse and reports, or from the feed to updated ones.
 
-The output folder gets three stores: ``quarantine``, ``warehouse`` and ``reports``. Each changes in
-one step, and only after its input was read in full. If a run stops, the earlier results stay
-readable and the remedy is to run it again.
+The output folder of a full refresh gets a ``quarantine``, a ``warehouse`` and ``reports``. Each changes
+only after its input was read in full. If a run stops, the earlier results stay readable and the remedy
+is to run it again.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from wrackline.functions.dates import ALL_DATES, DateWindow
+from wrackline.incremental.star import apply_feed
 from wrackline.intake.deliveries import SAMPLES, SPECIES, Delivery, Extract, extract_files
 from wrackline.operators.concurrency import run_each
 from wrackline.operators.frames import union_all
@@ -57,3 +58,11 @@ def refresh_from(
         rows.selectExpr(f"'{kind}' AS output_kind", "table_name AS output_name", "n_rows")
         for kind, rows in counts.items()
     )
+
+
+def incremental_refresh(
+    warehouse: Warehouse, samples: DataFrame, species: DataFrame, feed: DataFrame, output: str
+) -> None:
+    """:func:`apply_feed` to a warehouse, then republish all its reports, without date bounds, in ``output``."""
+    apply_feed(warehouse, samples, species, feed)
+    write_reports(warehouse.tables(), output)

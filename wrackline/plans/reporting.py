@@ -10,10 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from wrackline.functions.dates import ALL_DATES, DateWindow
 from wrackline.operators.concurrency import run_together
 from wrackline.reports import biodiversity, charts, kpis
-from wrackline.reports.observations import Observations, StarObservations
-from wrackline.sources.csv_output import read_csv_table, write_csv_table
+from wrackline.reports.observations import Observations, TalliedObservations
+from wrackline.sources.csv_output import CsvTables, publishing
 from wrackline.sources.scratch import materialize, scratch_scope
-from wrackline.sources.store import Change, Snapshot, changing
 from wrackline.warehouse.model import SAMPLE_FACT, Star
 
 # Every output, with the columns that order its file. Listings of single samples stay unordered.
@@ -49,31 +48,39 @@ CHART_TABLES = {
     "map_points": ["layer", "rank_no"],
 }
 
+# The groupings that the aggregate reports are summed up from.
+GROUPINGS = (
+    ("region", "ocean"),
+    ("region", "concentration_class_text", "is_classed"),
+    ("depth_band", "sampling_method"),
+    ("year", "sampling_method"),
+    ("month", "marine_setting"),
+    ("organization",),
+)
+
 
 def write_reports(star: Star, output: str, window: DateWindow = ALL_DATES) -> None:
-    """Publish all reports on ``star`` as CSV tables in the store ``output``.
+    """Publish each report on ``star`` as CSV files in ``<output>/<name>/``.
 
-    They take the place of an earlier run's all at once, so a reader never mixes two runs.
+    An earlier run's reports stay in place until all the new ones are complete.
     """
     spark = star[SAMPLE_FACT].sparkSession
-    with scratch_scope(spark), changing(spark, output) as change:
-        change.clear()
-        _ReportRun(StarObservations(star), window, change).write_all()
+    with scratch_scope(spark), publishing(CsvTables(spark, str(output))) as draft:
+        _ReportRun(TalliedObservations(star, GROUPINGS, window), window, draft).write_all()
 
 
 def read_reports(spark: SparkSession, output: str, names: Iterable[str] = REPORTS) -> dict[str, DataFrame]:
     """Published reports or chart tables, read back from their files."""
-    snapshot = Snapshot(spark, output)
-    return {name: read_csv_table(snapshot, name) for name in names}
+    return {name: CsvTables(spark, str(output)).read(name) for name in names}
 
 
 class _ReportRun:
     """Reports that share work are grouped in one step, and the steps run side by side."""
 
-    def __init__(self, data: Observations, window: DateWindow, change: Change):
+    def __init__(self, data: Observations, window: DateWindow, tables: CsvTables):
         self.data = data
         self.window = window
-        self.change = change
+        self.tables = tables
 
     def write_all(self) -> None:
         plain = (
@@ -98,15 +105,15 @@ class _ReportRun:
             self._oceans,
             self._organizations,
         )
-        run_together(self.change.spark, *grouped, *[partial(self._plain, report) for report in plain])
+        run_together(self.tables.spark, *grouped, *[partial(self._plain, report) for report in plain])
 
     def _write(self, name: str, rows: DataFrame) -> None:
-        write_csv_table(self.change, name, rows, (REPORTS | CHART_TABLES)[name])
+        self.tables.write(name, rows, (REPORTS | CHART_TABLES)[name])
 
     def _write_and_reuse(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a report and continue from its files, so that its charts do not scan the facts again."""
         self._write(name, rows)
-        return read_csv_table(self.change, name)
+        return self.tables.read(name)
 
     def _plain(self, report: Callable[[Observations, DateWindow], DataFrame]) -> None:
         self._write(report.__name__, report(self.data, self.window))

@@ -11,6 +11,8 @@ chosen among all samples so that no filter changes it.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,7 +21,8 @@ from wrackline.cleaning.labels import shown_spelling
 from wrackline.cleaning.rules import clean_labels, clean_species, clean_value, depth_band
 from wrackline.fields import LABELS, NUMBER_FIELDS, POSITION
 from wrackline.functions.dates import ALL_DATES, DateWindow, date_key, key_date
-from wrackline.operators.concurrency import computed_once
+from wrackline.functions.literals import constant
+from wrackline.operators.concurrency import computed_once, run_each
 from wrackline.operators.joins import lookup
 from wrackline.operators.ranking import repeat_rows
 from wrackline.sources.scratch import materialize
@@ -32,10 +35,17 @@ from wrackline.warehouse.model import (
     LOCATION,
     SAMPLE_FACT,
     SPECIES_FACT,
+    YEAR,
     Star,
 )
 
 _LABELS = (*LABELS, "country")
+_STATISTICS = (
+    "count(*) AS n_samples",
+    "count(measurement) AS n_measured",
+    "sum(measurement) AS total",
+    "var_pop(measurement) * count(measurement) AS squares",
+)
 
 
 class Observations(ABC):
@@ -132,12 +142,7 @@ class Observations(ABC):
 
 def _tally(rows: DataFrame) -> DataFrame:
     """Additive statistics of ``measurement``, grouped by all other columns."""
-    return rows.groupBy(*[name for name in rows.columns if name != "measurement"]).agg(
-        F.expr("count(*) AS n_samples"),
-        F.expr("count(measurement) AS n_measured"),
-        F.expr("sum(measurement) AS total"),
-        F.expr("var_pop(measurement) * count(measurement) AS squares"),
-    )
+    return rows.groupBy(*rows.drop("measurement").columns).agg(*map(F.expr, _STATISTICS))
 
 
 class RawObservations(Observations):
@@ -237,18 +242,60 @@ class StarObservations(Observations):
         return F.expr(derived.get(field, field))
 
     def _within(self, window: DateWindow) -> Column:
-        return window.contains(F.col(DATE.key), stored_as=date_key)
+        is_within = window.contains(F.col(DATE.key), stored_as=date_key)
+        return is_within & window.touches(F.col(YEAR)) if YEAR in self._samples.columns else is_within
 
     def _exact_spellings(self, label: str) -> DataFrame:
         dimension = self._DIMENSION_OF[label]
         return self._star[dimension.table].selectExpr(f"{dimension.key} AS {label}_code", f"{label} AS spelling")
 
     def _partial_summaries(self, by: tuple[str, ...], window: DateWindow) -> DataFrame:
-        parts = _tally(self.coded(*by, "measurement", window=window))
+        parts = self._coded_summaries(by, window)
         for label in set(by) & set(_LABELS):
             parts = parts.join(self.spellings(label).drop("spelling"), f"{label}_code", "left")
         return parts
 
+    def _coded_summaries(self, by: tuple[str, ...], window: DateWindow) -> DataFrame:
+        return _tally(self.coded(*by, "measurement", window=window))
+
+
+class TalliedObservations(StarObservations):
+    """A star whose samples are summed up once, in a single scan, for many reports.
+
+    That serves every summary by some fields of one of the ``groupings``, within ``window`` or over all
+    dates. It also shows which members are in use, and only those have a say in a label's spelling.
+    """
+
+    def __init__(self, star: Star, groupings: Sequence[tuple[str, ...]], window: DateWindow):
+        super().__init__(star)
+        self._groupings, self._window = groupings, window
+        fields = list(dict.fromkeys(chain(*groupings)))
+        codes = dict(zip(fields, self.coded(*fields).columns))
+        is_within = self._within(window).alias("is_within")
+        rows = self._samples.select(*map(self._coded_field, fields), "measurement", is_within)
+        sets = [["is_within", *map(codes.get, grouping)] for grouping in groupings]
+        grouped_by = F.array_compact(F.array(*[F.when(F.grouping(code) == 0, field) for field, code in codes.items()]))
+        tallies = rows.groupingSets(sets, "is_within", *codes.values())
+        tallies = tallies.agg(*map(F.expr, _STATISTICS), F.sort_array(grouped_by).alias("grouped_by"))
+        self._tallies = materialize(tallies)
+
+        def spellings_in_use(label: str) -> DataFrame:
+            used = self._exact_spellings(label).join(self._tallies, codes[label], "left_semi")
+            return materialize(used.withColumn(label, shown_spelling("spelling")))
+
+        labels = [field for field in fields if field in _LABELS]
+        self._spellings = dict(zip(labels, run_each(rows.sparkSession, spellings_in_use, labels)))
+
+    def spellings(self, label: str) -> DataFrame:
+        return self._spellings[label] if label in self._spellings else super().spellings(label)
+
+    def _coded_summaries(self, by: tuple[str, ...], window: DateWindow) -> DataFrame:
+        grouping = next((grouping for grouping in self._groupings if set(by) <= set(grouping)), None)
+        if grouping is None or window not in (self._window, ALL_DATES):
+            return super()._coded_summaries(by, window)
+        parts = self._tallies.where(F.col("grouped_by") == constant(sorted(grouping), "array<string>"))
+        return parts.where("is_within") if window == self._window else parts
+
 
 def samples_in(spark: SparkSession, data_dir: str) -> RawObservations:
     """A data folder's samples, ready for reporting."""

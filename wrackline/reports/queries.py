@@ -15,9 +15,8 @@ from wrackline.functions.dates import DateWindow
 from wrackline.operators.frames import union_all
 from wrackline.reports import biodiversity, charts, kpis
 from wrackline.reports.observations import StarObservations, observations_in, samples_in
-from wrackline.sources.csv_output import read_csv_table, write_csv_table
+from wrackline.sources.csv_output import CsvTables, publishing
 from wrackline.sources.scratch import materialize, scratch_path
-from wrackline.sources.store import changing
 from wrackline.sources.tables import read_table
 from wrackline.warehouse.model import REGION
 from wrackline.warehouse.star import build_mart
@@ -54,10 +53,10 @@ SELECT row_number() OVER (ORDER BY avg_microplastics DESC, region) AS rank_no, *
 
 def _exported(rows: DataFrame, name: str, order: list[str], output: str | None) -> DataFrame:
     """Publish the rows as the CSV table ``name`` and return what its files hold."""
-    spark = rows.sparkSession
-    with changing(spark, output or scratch_path(spark, "reports")) as change:
-        write_csv_table(change, name, rows, order)
-    return read_csv_table(change, name)
+    tables = CsvTables(rows.sparkSession, output or scratch_path(rows.sparkSession, "reports"))
+    with publishing(tables) as draft:
+        draft.write(name, rows, order)
+    return tables.read(name)
 
 
 def region_avg_top10(spark: SparkSession, data_dir: str, start: Bound = None, end: Bound = None) -> DataFrame:

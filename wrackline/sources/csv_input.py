@@ -36,6 +36,24 @@ def fault_of(record: Column, max_fields: int) -> Column:
     return F.when(is_sound, None).when(is_broken, "broken_quoting").otherwise("too_many_fields")
 
 
+def _judged(records: DataFrame, columns: list[str]) -> DataFrame:
+    """Add each record's ``_fault``, after taking apart those that an unclosed quote has run together.
+
+    Spark reads on from such a quote to the line of the next one, or the end of the file. That text is
+    cut again: into sound records wherever one starts, and into single lines elsewhere. If the next
+    quote opens a field of several lines, Spark has cut its record in two, and both parts are faulty.
+    """
+    records = records.withColumn("_fault", fault_of(F.col("text"), len(columns)))
+    pieces = F.regexp_extract_all("text", F.lit(rf"(?=[^\r\n])(?:{_FIELD}(?:,{_FIELD})*+(?![^\r\n])|[^\r\n]++)"), 0)
+    split = records.withColumn("piece", F.explode_outer(F.when(F.col("_fault") == "broken_quoting", pieces)))
+    piece, schema = F.col("piece"), ", ".join(f"{name} string" for name in columns)
+    anew = {name: F.col(f"parsed.{name}") for name in columns}
+    anew |= {"text": piece, "_fault": fault_of(piece, len(columns))}
+    return split.withColumn("parsed", F.from_csv(piece, schema, {"escape": '"'})).withColumns(
+        {name: F.when(piece.isNull(), F.col(name)).otherwise(value) for name, value in anew.items()}
+    )
+
+
 def read_header(spark: SparkSession, path: str) -> tuple[str, ...] | None:
     """The field names in the first line under ``path``, or None if there is no line."""
     first = spark.read.text(path, recursiveFileLookup=True).where("value != ''").first()
@@ -49,13 +67,14 @@ class CsvFolder:
     A file with line breaks inside fields must be read from its start, by one task. If the sender
     rules those out, set ``multi_line`` to False and large files are split among tasks.
 
-    A file whose header orders the fields differently fails the job, unless ``check_order`` is off.
+    A header is recognized however it is quoted, and one that orders the fields differently fails the
+    job. With ``exact_header``, only the header's very text is one, and any other record is data.
     """
 
     path: str
     header: tuple[str, ...]
     multi_line: bool = True
-    check_order: bool = True
+    exact_header: bool = False
 
     def read(self, spark: SparkSession, fields: Sequence[str], stream: bool = False) -> DataFrame:
         """One row per record, apart from empty ones and headers.
@@ -81,19 +100,17 @@ class CsvFolder:
         rewritten = f"""to_csv(struct({', '.join(columns)}, surplus), map('escape', '"'))"""
         marks = ", ".join(map(repr, MISSING_MARKS))
         places = {name: columns[self.header.index(name)] for name in fields}
-        return (
-            records.where(~self._is_header(places))
-            .withColumns({"_fault": fault_of(F.col("text"), len(columns)), "_file": F.col("_metadata.file_path")})
-            .selectExpr(
-                *[f"IF({column} IN ({marks}), NULL, {column}) AS {quoted(name)}" for name, column in places.items()],
-                "nvl2(_fault, _file, NULL) AS _file",
-                f"nvl2(_fault, coalesce(text, {rewritten}), NULL) AS _record",
-                "_fault",
-            )
+        judged = _judged(records.withColumn("_file", F.col("_metadata.file_path")), columns)
+        return judged.where(~self._is_header(places)).selectExpr(
+            *[f"IF({column} IN ({marks}), NULL, {column}) AS {quoted(name)}" for name, column in places.items()],
+            "nvl2(_fault, _file, NULL) AS _file",
+            f"nvl2(_fault, coalesce(text, {rewritten}), NULL) AS _record",
+            "_fault",
         )
 
     def _is_header(self, places: dict[str, str]) -> Column:
-        """Whether a record is the header, however it is quoted."""
+        if self.exact_header:
+            return F.col("text").eqNullSafe(",".join(self.header))
         unquoted = F.replace("text", F.lit('"'), F.lit(""))
         wanted = constant(list(places), "array<string>")
         names_them_all = F.size(F.array_except(wanted, F.split(unquoted, ","))) == 0
@@ -101,6 +118,6 @@ class CsvFolder:
         complaint = F.concat(F.lit("the fields are ordered differently in "), F.col("_metadata.file_path"))
         return (
             F.when(~F.col("text").contains(next(iter(places))), False)
-            .when(is_reordered & F.lit(self.check_order), F.raise_error(complaint))
+            .when(is_reordered, F.raise_error(complaint))
             .otherwise(unquoted.eqNullSafe(",".join(self.header)))
         )

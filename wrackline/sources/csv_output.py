@@ -1,4 +1,4 @@
-"""CSV tables in a store, written so that reading them back gives the same rows.
+"""CSV tables at fixed paths, written so that reading them back gives the same rows.
 
 A null is an empty field and an empty text is ``""``. Padding, accents, commas, quotes and line
 breaks all survive, which is not so with Spark's default options.
@@ -6,25 +6,62 @@ breaks all survive, which is not so with Spark's default options.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from wrackline.sources.store import Change, Snapshot, schema_of
+from wrackline.sources.files import SharedPath
+from wrackline.sources.store import schema_of
+
+# Where an output folder keeps unfinished runs and replaced tables. Both may be deleted between runs.
+DRAFTS, REPLACED = "_drafts", "_replaced"
 
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_SCHEMA_FILE = "_schema.txt"
+
+
+@dataclass(frozen=True)
+class CsvTables:
+    """Tables that each lie in ``<root>/<name>/``, with their column types in a file beside them."""
+
+    spark: SparkSession
+    root: str
+
+    @property
+    def names(self) -> list[str]:
+        """The names of all tables."""
+        return sorted(path.split("/")[-2] for path in self.path().find(f"*/{_SCHEMA_FILE}"))
+
+    def path(self, *parts: str) -> SharedPath:
+        """A place below the root."""
+        return SharedPath(self.spark, "/".join([self.root, *parts]))
+
+    def write(self, name: str, rows: DataFrame, order: Sequence[str] = ()) -> None:
+        """Write a new table. With an ``order``, the rows run through the files by file name."""
+        (rows.orderBy(*order) if order else rows).write.options(**_DIALECT).csv(f"{self.root}/{name}")
+        self.path(name, _SCHEMA_FILE).write_text(schema_of(rows))
 
+    def read(self, name: str) -> DataFrame:
+        """A table's rows, with their original types."""
+        # By default ``""`` is read as null too. Naming a null marker that no file holds prevents that.
+        reader = self.spark.read.options(**_DIALECT, multiLine=True, nullValue=uuid4().hex)
+        return reader.schema(self.path(name, _SCHEMA_FILE).read_text()).csv(f"{self.root}/{name}")
 
-def write_csv_table(change: Change, name: str, rows: DataFrame, order: Sequence[str] = ()) -> None:
-    """Replace a table by CSV files. With an ``order``, the rows run through the files by file name."""
-    schema = schema_of(rows)
-    change.create(name, schema)
-    (rows.orderBy(*order) if order else rows).write.options(**_DIALECT).csv(change.new_folder(name, schema))
 
+@contextmanager
+def publishing(output: CsvTables) -> Iterator[CsvTables]:
+    """Write tables aside, and rename them into place if the block ends without an error.
 
-def read_csv_table(snapshot: Snapshot, name: str) -> DataFrame:
-    """The rows of a table written by :func:`write_csv_table`, with their original types."""
-    # By default ``""`` is read as null too. Naming a null marker that no file holds prevents that.
-    reader = snapshot.spark.read.options(**_DIALECT, multiLine=True, nullValue=uuid4().hex)
-    return reader.schema(snapshot.schema(name)).csv(snapshot.paths(name))
+    A table's folder thus never holds a part of a table, or files of two runs. Nothing is deleted:
+    the folders that give way are kept under :data:`REPLACED`.
+    """
+    run = uuid4().hex
+    draft = CsvTables(output.spark, f"{output.root}/{DRAFTS}/{run}")
+    yield draft
+    for name in draft.names:
+        if output.path(name).exists():
+            output.path(name).rename(output.path(REPLACED, run, name))
+        draft.path(name).rename(output.path(name))

@@ -20,6 +20,10 @@ class SharedPath:
         """Whether anything is stored at this path."""
         return self._system.exists(self._path)
 
+    def make_folder(self) -> None:
+        """Create an empty folder here, unless there is a folder already."""
+        self._system.mkdirs(self._path)
+
     def find(self, pattern: str) -> list[str]:
         """The full paths below this folder that match a glob pattern."""
         return [found.getPath().toString() for found in self._system.globStatus(self._path.suffix(f"/{pattern}")) or ()]
@@ -38,3 +42,8 @@ class SharedPath:
         """Give this file the target's name in one step, unless that name is taken."""
         self._system.mkdirs(target._path.getParent())
         return not target.exists() and self._system.rename(self._path, target._path)
+
+    def rename(self, target: SharedPath) -> None:
+        """Like :meth:`rename_if_free`, but it is an error if that does not succeed."""
+        if not self.rename_if_free(target):
+            raise OSError(f"{self.location} could not be renamed to {target.location}")

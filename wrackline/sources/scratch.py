@@ -6,7 +6,7 @@ Nothing is kept on an executor's own disk or memory, so losing one only repeats
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -21,7 +21,7 @@ class _ScratchFolder(SharedPath):
 
     def __init__(self, spark: SparkSession):
         super().__init__(spark, f"{_checkpoint_dir(spark)}/wrackline-{uuid4().hex}")
-        self._system.mkdirs(self._path)
+        self.make_folder()
         self._system.deleteOnExit(self._path)
 
     def remove(self) -> None:
@@ -80,3 +80,16 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     plain = {f"parquet.enable.dictionary#{name}": False for name, kind in rows.dtypes if kind in ("bigint", "double")}
     rows.write.options(**plain).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_apart(rows: DataFrame, by: str, values: Iterable[str]) -> dict[str, DataFrame]:
+    """:func:`materialize` in one pass the rows for each of some plain ``values`` of the column ``by``, without it.
+
+    Spark sizes a filtered table as if the filter kept everything. These parts each have their own size.
+    """
+    spark, path, schema = rows.sparkSession, scratch_path(rows.sparkSession, "tables"), rows.drop(by).schema
+    rows.write.partitionBy(by).parquet(path)
+    folders = {value: SharedPath(spark, f"{path}/{by}={value}") for value in values}
+    for folder in folders.values():
+        folder.make_folder()
+    return {value: spark.read.schema(schema).parquet(folder.location) for value, folder in folders.items()}

@@ -1,7 +1,7 @@
 """Parquet tables that change together or not at all.
 
 Data files are only ever added, each write in a new folder under ``<root>/data``. A small JSON file
-in ``<root>/versions`` lists the files of every table, and readers follow the newest one. Publishing
+in ``<root>/versions`` lists the folders of every table, and readers follow the newest one. Publishing
 that file is therefore the single step that makes a change visible; a job that stops earlier leaves
 nothing that a reader or the next attempt would notice. A store has one writer at a time.
 """
@@ -12,7 +12,6 @@ import json
 from bisect import bisect_left
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -49,7 +48,7 @@ class Snapshot:
         return self._entry(name)["schema"]
 
     def paths(self, name: str) -> list[str]:
-        """The folders and files that hold a table's rows."""
+        """The folders that hold a table's rows."""
         return [f"{self.root}/data/{path}" for path in self._entry(name)["paths"]]
 
     def read(self, name: str, if_absent: str | None = None) -> DataFrame:
@@ -137,29 +136,28 @@ class Change(Snapshot):
         self.append_split(rows, F.lit(name), {name: rows.columns})
         return self._read_paths(name, self._entry(name)["paths"][n_before:])
 
-    def replace(self, name: str, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of a table."""
+    def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
+        """Make ``rows`` the whole content of a table. A partitioned table can only ever be replaced."""
         self.create(name, schema_of(rows))
-        self.append(name, rows)
+        rows.write.parquet(self.new_folder(name, schema_of(rows)), partitionBy=partition_by)
 
     def merge(self, name: str, rows: DataFrame, keys: Sequence[str], outdated: DataFrame | None = None) -> None:
         """Put ``rows`` in the place of the stored rows whose keys occur in ``outdated``.
 
-        By default those are the keys of ``rows`` themselves. Only the files that hold such a key
+        By default those are the keys of ``rows`` themselves. Only the folders that hold such a key
         are rewritten. Both frames are read more than once and should come from files.
         """
         if name in self._tables and self.paths(name):
             # As a struct, a key of several columns matches even if some of them are null.
             key = (F.struct(*keys) if len(keys) > 1 else F.col(keys[0])).alias("_key")
             outdated = (rows if outdated is None else outdated).select(key)
-            stored = self.read(name)
-            located = stored.select(key, F.col("_metadata.file_path").alias("_file"))
-            hits = lookup(located, outdated, ["_key"], "left_semi", stored=True).select("_file").distinct()
-            touched = {_relative(hit[0]) for hit in hits.collect()}
+            folder = F.regexp_extract("_metadata.file_path", "([^/]+/[^/]+)/[^/]+$", 1).alias("_folder")
+            hits = lookup(self.read(name).select(key, folder), outdated, ["_key"], "left_semi", stored=True)
+            touched = {hit[0] for hit in hits.select("_folder").distinct().collect()}
             if touched:
                 old_rows = self._read_paths(name, sorted(touched)).select("*", key)
                 rows = rows.unionByName(lookup(old_rows, outdated, ["_key"], "left_anti", stored=True).drop("_key"))
-                self._tables[name]["paths"] = sorted(set(map(_relative, stored.inputFiles())) - touched)
+                self._tables[name]["paths"] = sorted(set(self._entry(name)["paths"]) - touched)
         self.append(name, rows)
 
     def compact(self, name: str) -> None:
@@ -187,8 +185,3 @@ def changing(spark: SparkSession, root: str) -> Iterator[Change]:
 def schema_of(rows: DataFrame) -> str:
     """The frame's columns and types as DDL, all nullable."""
     return ", ".join(f"{quoted(name)} {kind}" for name, kind in rows.dtypes)
-
-
-def _relative(file_uri: str) -> str:
-    """A file's path below ``data``. Versions hold relative paths, so that a store can be moved."""
-    return "/".join(unquote(file_uri).split("/")[-3:])

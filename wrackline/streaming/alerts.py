@@ -56,15 +56,15 @@ def fix_thresholds(samples: DataFrame, species: DataFrame, store: str) -> None:
 
 def raise_alerts(feed: DataFrame, store: str) -> DataStreamWriter:
     """Append one alert per message that crosses the thresholds in ``store``, even if it is later superseded."""
-    messages = clean_samples(
-        feed.where(F.col("change_kind") != WITHDRAW), ("message_id", "sample_id"), (*POSITION, "unit", "measurement")
-    )
+    present = feed.where(F.col("change_kind") != WITHDRAW)
+    messages = clean_samples(present, ("message_id", "sample_id", "received_at"), (*POSITION, "unit", "measurement"))
     limits = Snapshot(feed.sparkSession, store).read(UNIT_CUT_OFFS)
     polluted = lookup(messages, limits, ["unit"], "inner", stored=True).where("measurement >= cut_off")
+    return into_store(polluted, store, _append)
 
-    def append(change: Change, batch: DataFrame) -> None:
-        watched = change.read(WATCHED_POSITIONS)
-        alerts = lookup(materialize(batch, change.spark), watched, POSITION, "inner", stored=True)
-        change.append(ALERTS, alerts.select(*_ALERT_COLUMNS))
 
-    return into_store(first_deliveries(polluted), store, append)
+def _append(change: Change, batch: DataFrame) -> None:
+    messages = first_deliveries(change, batch)
+    # Picking out the batch's positions lets a small batch scan the watched ones without shuffling them.
+    watched = change.read(WATCHED_POSITIONS).join(messages.select(*POSITION).distinct(), list(POSITION), "left_semi")
+    change.append(ALERTS, lookup(messages, watched, POSITION, "inner").select(*_ALERT_COLUMNS))

@@ -1,8 +1,8 @@
 """Live tables over the feed of change messages.
 
 Messages can be a month late and can be delivered twice, and none may be lost or counted twice. So
-there is no watermark: every ``message_id`` that matters stays in the state store. For a long-lived
-feed, run these jobs with Spark's RocksDB state store.
+there is no watermark, and what a job must remember grows without end. It is therefore not kept in
+Spark's state store but in a table, which is published together with the batch's results.
 """
 
 from __future__ import annotations
@@ -13,14 +13,17 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from wrackline.functions.dates import SECONDS_PER_DAY, utc_day
 from wrackline.incremental.samples import REGION_TOTALS, SampleTable
+from wrackline.operators.frames import union_all
 from wrackline.sources.scratch import materialize
 from wrackline.sources.store import Change, Snapshot
 from wrackline.sources.tables import SCHEMAS
 from wrackline.streaming.sink import into_store
 
 DAILY_INTAKE = "daily_intake"
+SEEN_MESSAGES = "seen_messages"
 
 _MICROS_PER_SECOND = 1_000_000
+_INTAKE_COUNTS = ("n_deliveries", "n_messages", "n_late")
 
 
 def read_feed(spark: SparkSession, inbox: str) -> DataFrame:
@@ -28,14 +31,22 @@ def read_feed(spark: SparkSession, inbox: str) -> DataFrame:
     return spark.readStream.schema(SCHEMAS["sample_feed"]).option("recursiveFileLookup", True).parquet(inbox)
 
 
-def first_deliveries(messages: DataFrame) -> DataFrame:
-    """Each message of a stream once, however often and however late it is delivered again.
+def first_deliveries(change: Change, batch: DataFrame) -> DataFrame:
+    """Once each, the messages of a batch that the store has not seen, which it remembers from now on.
 
-    On a stream, ``dropDuplicates`` has no map-side step and would send all copies of a message to one
-    task. They are therefore thinned out per input partition first.
+    A repeated delivery carries the ``received_at`` of the first. Ids are stored in about that order,
+    so Parquet's statistics skip all but the files of the batch's own span of time.
     """
-    thinned = messages.withColumn("_lane", F.spark_partition_id()).dropDuplicates(["message_id", "_lane"])
-    return thinned.drop("_lane").dropDuplicates(["message_id"])
+    messages = materialize(batch.dropDuplicates(["message_id"]), change.spark)
+    arrival = F.unix_micros("received_at").alias("arrival")
+    if SEEN_MESSAGES in change.names:
+        first, last = messages.agg(F.min(arrival), F.max(arrival)).first()
+        seen = change.read(SEEN_MESSAGES).where(F.col("arrival").between(F.lit(first), F.lit(last)))
+        # Picking out the repeated ids lets a small batch scan the stored ones without shuffling them.
+        repeated = seen.join(messages, "message_id", "left_semi")
+        messages = materialize(messages.join(repeated, "message_id", "left_anti"))
+    change.append(SEEN_MESSAGES, messages.select("message_id", arrival).sortWithinPartitions("arrival"))
+    return messages
 
 
 def track_region_totals(feed: DataFrame, store: str) -> DataStreamWriter:
@@ -53,22 +64,27 @@ def region_totals(snapshot: Snapshot) -> DataFrame:
 def track_daily_intake(feed: DataFrame, store: str) -> DataStreamWriter:
     """Keep, per UTC day of sending and kind of change, the deliveries, messages and late arrivals.
 
-    A message is late if it took more than a day. Each batch rewrites only the days that it touches.
+    A message is late if it took more than a day. Each batch adds to the days that it touches.
     """
+    return into_store(feed.select("message_id", "change_kind", "sent_at", "received_at"), store, _count_intake)
+
+
+def _count_intake(change: Change, batch: DataFrame) -> None:
     keys = ["sent_day", "change_kind"]
-    delay = F.expr("unix_micros(received_at) - unix_micros(sent_at) AS delay")
-    deliveries = feed.select("message_id", utc_day(F.col("sent_at")).alias("sent_day"), "change_kind", delay)
-    messages = first_deliveries(deliveries)
-    # Every delivery enters once without its delay, and every message once more with it.
-    both = messages.unionByName(deliveries.drop("delay"), allowMissingColumns=True)
-    days = both.groupBy(*keys).agg(
-        F.expr("count_if(delay IS NULL) AS n_deliveries"),
-        F.expr("count(delay) AS n_messages"),
-        F.expr(f"count_if(delay > {SECONDS_PER_DAY * _MICROS_PER_SECOND}) AS n_late"),
-        F.expr(f"(max(delay) - pmod(max(delay), {_MICROS_PER_SECOND})) DIV {_MICROS_PER_SECOND} AS max_delay_seconds"),
-    )
-
-    def update(change: Change, batch: DataFrame) -> None:
-        change.merge(DAILY_INTAKE, materialize(batch, change.spark), keys)
-
-    return into_store(days, store, update, "update")
+    delay = F.unix_micros("received_at") - F.unix_micros("sent_at")
+    deliveries = materialize(batch.withColumns({"sent_day": utc_day(F.col("sent_at")), "delay": delay}), change.spark)
+    tallies = [
+        deliveries.selectExpr(*keys, "1L AS n_deliveries"),
+        first_deliveries(change, deliveries).selectExpr(
+            *keys,
+            "1L AS n_messages",
+            f"bigint(delay > {SECONDS_PER_DAY * _MICROS_PER_SECOND}) AS n_late",
+            f"(delay - pmod(delay, {_MICROS_PER_SECOND})) DIV {_MICROS_PER_SECOND} AS max_delay_seconds",
+        ),
+    ]
+    if DAILY_INTAKE in change.names:
+        tallies.append(change.read(DAILY_INTAKE))
+    counts = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in _INTAKE_COUNTS]
+    # The table has a row per day and kind, so writing it anew costs less than finding the rows that change.
+    days = union_all(tallies).groupBy(*keys).agg(*counts, F.max("max_delay_seconds").alias("max_delay_seconds"))
+    change.replace(DAILY_INTAKE, days)

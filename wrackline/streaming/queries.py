@@ -1,6 +1,7 @@
 """Replay a data folder's feed or CSV delivery through a streaming job and return the table it builds.
 
-A ``store`` must be new. Without one, the jobs work in scratch space.
+Given the ``store`` of an earlier call, a job resumes where that one stopped.
+Without one, the jobs work in scratch space.
 """
 
 from __future__ import annotations
@@ -43,5 +44,6 @@ def stream_daily_intake(spark: SparkSession, data_dir: str, store: str | None =
 def stream_critical_alerts(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The messages that report high pollution at a place of high or low biodiversity."""
     store = store or scratch_path(spark, "stream")
-    alerts.fix_thresholds(*raw_tables(spark, data_dir), store)
+    if alerts.UNIT_CUT_OFFS not in Snapshot(spark, store).names:
+        alerts.fix_thresholds(*raw_tables(spark, data_dir), store)
     return _replayed(spark, data_dir, alerts.raise_alerts, store).read(alerts.ALERTS)

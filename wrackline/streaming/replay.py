@@ -1,21 +1,23 @@
 """Run archived input through a streaming job, to backfill it or to rehearse a restart.
 
 The input is delivered in waves. After each one the job is started afresh from its saved progress,
-catches up and stops.
+catches up and stops. A replay that was itself stopped continues when it is called again on its store.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
+from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wrackline.intake.archive import held_back, unpack
 from wrackline.intake.deliveries import SAMPLES
-from wrackline.session import at_most_partitions, estimated_bytes
 from wrackline.sources.csv_input import CsvFolder
+from wrackline.sources.files import SharedPath
 from wrackline.sources.store import Snapshot, changing
 from wrackline.streaming.csv_ingest import ingest_csv
 from wrackline.streaming.feed import read_feed
@@ -24,10 +26,6 @@ from wrackline.streaming.sink import catch_up
 # A streaming job over the feed, given the stream of messages and the store to keep its tables in.
 FeedJob = Callable[[DataFrame, str], DataStreamWriter]
 
-# Spark never merges small partitions of state, and each costs a file per batch. So small feeds get few.
-MIN_PARTITION_BYTES = 1 << 20
-MIN_STATE_PARTITIONS = 4
-
 
 def in_waves(rows: DataFrame, arrival: Column, n_waves: int) -> list[DataFrame]:
     """Split rows into consecutive, equally long spans of the non-null number ``arrival``."""
@@ -41,22 +39,30 @@ def in_waves(rows: DataFrame, arrival: Column, n_waves: int) -> list[DataFrame]:
 
 def replay_feed(messages: DataFrame, job: FeedJob, store: str, n_waves: int = 3) -> Snapshot:
     """Deliver messages to ``job`` in the order of their arrival, and return the store's final state."""
-    spark, inbox = messages.sparkSession, f"{store}/inbox"
-    state_partitions = max(estimated_bytes(messages) // MIN_PARTITION_BYTES, MIN_STATE_PARTITIONS)
+    spark = messages.sparkSession
     for number, wave in enumerate(in_waves(messages, F.unix_micros("received_at"), n_waves)):
-        wave.write.parquet(f"{inbox}/wave-{number}")
-        with at_most_partitions(spark, state_partitions):
-            query = job(read_feed(spark, inbox), store).trigger(availableNow=True).start()
-        query.awaitTermination()
+        _deliver_once(spark, store, number, wave.write.parquet)
+        catch_up(job(read_feed(spark, f"{store}/inbox"), store))
     return Snapshot(spark, store)
 
 
 def replay_csv(archive: DataFrame, store: str, n_waves: int = 2) -> Snapshot:
     """Deliver an archived sample delivery to :func:`ingest_csv`, and return the store's final state."""
-    spark, inbox = archive.sparkSession, CsvFolder(f"{store}/inbox", SAMPLES.header, check_order=False)
+    spark, inbox = archive.sparkSession, CsvFolder(f"{store}/inbox", SAMPLES.header, exact_header=True)
     for number, wave in enumerate(in_waves(archive, F.col("record_no"), n_waves)):
-        unpack(wave, SAMPLES, f"{inbox.path}/wave-{number}")
+        if number >= Snapshot(spark, store).notes.get("quarantined_waves", 0):
+            with changing(spark, store) as change:
+                change.append(SAMPLES.quarantine_table, held_back(wave, SAMPLES))
+                change.notes["quarantined_waves"] = number + 1
+        _deliver_once(spark, store, number, partial(unpack, wave, SAMPLES))
         catch_up(ingest_csv(spark, inbox, store))
-    with changing(spark, store) as change:
-        change.append(SAMPLES.quarantine_table, held_back(archive, SAMPLES))
     return Snapshot(spark, store)
+
+
+def _deliver_once(spark: SparkSession, store: str, number: int, write: Callable[[str], None]) -> None:
+    """Write a wave aside and rename it into the inbox, so that it is there whole or not at all."""
+    delivered = SharedPath(spark, f"{store}/inbox/wave-{number}")
+    if not delivered.exists():
+        draft = SharedPath(spark, f"{store}/outbox/{uuid4().hex}")
+        write(draft.location)
+        draft.rename(delivered)

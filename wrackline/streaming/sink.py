@@ -11,31 +11,27 @@ from wrackline.sources.scratch import scratch_scope
 from wrackline.sources.store import Change
 
 
-def into_store(
-    stream: DataFrame, store: str, apply: Callable[[Change, DataFrame], None], output_mode: str = "append"
-) -> DataStreamWriter:
+def into_store(stream: DataFrame, store: str, apply: Callable[[Change, DataFrame], None]) -> DataStreamWriter:
     """A writer that turns each micro-batch into one version of ``store``. The caller picks the trigger.
 
     The batch's number is published together with its tables. If the job stops before Spark has
     recorded its own progress, the repeated batch is therefore recognized and skipped. That progress
     is kept in the store as well, since neither is of any use without the other.
 
-    ``apply`` should compute its batch once and in full, because that advances the stream's state.
+    The stream must be stateless: what ``apply`` needs of earlier batches, it keeps in the store.
     """
     spark = stream.sparkSession
 
     def deliver(batch: DataFrame, batch_no: int) -> None:
         change = Change(spark, store)
         if batch_no <= change.notes.get("last_batch", -1):
-            batch.write.format("noop").mode("overwrite").save()
             return
         with scratch_scope(spark):
             apply(change, batch)
         change.notes["last_batch"] = batch_no
         change.publish()
 
-    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{store}/progress")
-    return writer.foreachBatch(deliver)
+    return stream.writeStream.option("checkpointLocation", f"{store}/progress").foreachBatch(deliver)
 
 
 def catch_up(writer: DataStreamWriter) -> None:

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wrackline.cleaning.rules import clean_samples
-from wrackline.fields import MEASURES, SAMPLE_FIELDS
+from wrackline.fields import MEASURES
 from wrackline.incremental.dimensions import add_members
 from wrackline.incremental.samples import NEW
-from wrackline.sources.scratch import materialize
 from wrackline.sources.store import Change, Snapshot
 from wrackline.streaming.feed import first_deliveries
 from wrackline.streaming.sink import into_store
@@ -22,12 +21,12 @@ _IDS = ("message_id", "sample_id")
 
 def append_to_star(feed: DataFrame, store: str) -> DataStreamWriter:
     """Add one fact row per ``new`` message, after any dimension members that it is the first to name."""
-    messages = first_deliveries(feed.where(F.col("change_kind") == NEW).select(*_IDS, *SAMPLE_FIELDS))
-    return into_store(clean_samples(messages, keep=_IDS), store, _append)
+    messages = feed.where(F.col("change_kind") == NEW)
+    return into_store(clean_samples(messages, keep=(*_IDS, "received_at")), store, _append)
 
 
 def _append(change: Change, batch: DataFrame) -> None:
-    samples = materialize(batch, change.spark)
+    samples = first_deliveries(change, batch)
     add_members(change, DIMENSIONS, samples)
     facts = with_dimension_keys(samples, {dimension.table: change.read(dimension.table) for dimension in DIMENSIONS})
     change.append(SAMPLE_FACT, facts.select(*_IDS, *[dimension.key for dimension in DIMENSIONS], *MEASURES))

@@ -17,7 +17,7 @@ from wrackline.functions.literals import constant
 from wrackline.operators.frames import without_nulls
 from wrackline.operators.joins import null_safe_join
 from wrackline.operators.ranking import number_rows
-from wrackline.sources.scratch import materialize
+from wrackline.sources.scratch import materialize, materialize_apart
 from wrackline.warehouse.model import COLUMNS, CONCENTRATION, DATE, LABEL_DIMENSIONS, Dimension, Star
 
 _MEMBER_ORDER = ("dim_name", "class_range", "label_text")
@@ -39,8 +39,11 @@ def label_tables(samples: DataFrame, dimensions: Sequence[Dimension]) -> tuple[S
     spellings = materialize(_spellings(samples, dimensions))
     members = _number_members(spellings)
     numbered = null_safe_join(spellings, members, _MEMBER_ORDER, "inner")
-    raw = materialize(numbered.select("dim_name", "member_id", "raw.*"))
-    return _unstack(members, dimensions), _unstack(raw, dimensions)
+    tables = [dimension.table for dimension in dimensions]
+    # Stored apart, each lookup table is broadcast or not by its own size.
+    raw = materialize_apart(numbered.select("dim_name", "member_id", "raw.*"), "dim_name", tables)
+    clean = {table: members.where(F.col("dim_name") == table) for table in tables}
+    return _with_own_names(clean, dimensions), _with_own_names(raw, dimensions)
 
 
 def date_dimension(samples: DataFrame) -> DataFrame:
@@ -87,11 +90,10 @@ def _number_members(spellings: DataFrame) -> DataFrame:
     return numbered.select("dim_name", member_id.alias("member_id"), "label_text", "class_range")
 
 
-def _unstack(members: DataFrame, dimensions: Sequence[Dimension]) -> Star:
-    """Stacked members as one table per dimension, under its own column names."""
+def _with_own_names(members: Star, dimensions: Sequence[Dimension]) -> Star:
+    """Each dimension's part of the stacked members, under its own column names."""
     tables = {}
     for dimension in dimensions:
         sources = ["member_id", *["class_range", "label_text"][-len(dimension.fields) :]]
-        own = members.where(f"dim_name = '{dimension.table}'").selectExpr(*sources)
-        tables[dimension.table] = own.toDF(dimension.key, *dimension.fields)
+        tables[dimension.table] = members[dimension.table].selectExpr(*sources).toDF(dimension.key, *dimension.fields)
     return tables

@@ -45,8 +45,13 @@ def locations_and_species_fact(samples: DataFrame, species: DataFrame) -> tuple[
     Those rows carry nothing of the sample, so they are made from counts and no samples are joined.
     """
     locations, estimates = locations_and_estimates(samples, species)
+    return locations, species_fact(estimates)
+
+
+def species_fact(estimates: DataFrame) -> DataFrame:
+    """The species fact, from stored estimates like those of :func:`locations_and_estimates`."""
     tally = estimates.selectExpr(LOCATION.key, "species_count", "greatest(n_samples, 1) AS n_rows")
-    return locations, repeat_rows(tally, "n_rows", "species_id")
+    return repeat_rows(tally, "n_rows", "species_id")
 
 
 def locations_and_estimates(samples: DataFrame, species: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -43,6 +43,9 @@ LABEL_REQUIRED = (OCEAN, REGION)
 SAMPLE_FACT = "fact_microplastics"
 SPECIES_FACT = "fact_species"
 
+# The column by which the stored sample fact is partitioned. It follows from the date key.
+YEAR = "sample_year"
+
 # The dimensions that each fact refers to, through a column named like the dimension's key.
 FOREIGN_KEYS = {SAMPLE_FACT: DIMENSIONS, SPECIES_FACT: (LOCATION,)}
 

@@ -6,26 +6,25 @@ Jobs that store something take a target. Without one they work in scratch space,
 from __future__ import annotations
 
 import logging
-from contextlib import nullcontext
+from contextlib import nullcontext, suppress
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wrackline.incremental.samples import after_messages, deciding_messages
 from wrackline.sources.jdbc import Database, trial_database
 from wrackline.sources.scratch import materialize, scratch_path, scratch_scope
 from wrackline.sources.store import Snapshot
 from wrackline.sources.tables import raw_tables, read_table
 from wrackline.warehouse import dimensions, export, integrity, locations, staged, star
-from wrackline.warehouse.model import DIMENSIONS, SAMPLE_FACT, Star
-from wrackline.warehouse.storage import Warehouse, column_counts, register_views, row_counts
+from wrackline.warehouse.model import SAMPLE_FACT, Star
+from wrackline.warehouse.reconciliation import reconcile
+from wrackline.warehouse.storage import Warehouse, column_counts, loaded_warehouse, register_views, row_counts
 
 log = logging.getLogger(__name__)
 
 
-def _loaded(spark: SparkSession, data_dir: str, root: str | None) -> Star:
-    warehouse = Warehouse(spark, root or scratch_path(spark, "warehouse"))
-    warehouse.reset()
-    warehouse.rebuild(*raw_tables(spark, data_dir))
-    return warehouse.tables()
+class _Interruption(Exception):
+    """What stops the load in a recovery drill."""
 
 
 def _staged_star(spark: SparkSession, data_dir: str) -> Star:
@@ -65,31 +64,43 @@ def build_star(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Reset and load the warehouse, then count what each column of its SQL views holds."""
-    tables = _loaded(spark, data_dir, root)
+    """Replace all that the warehouse holds, then count what each column of its SQL views holds."""
+    warehouse = Warehouse(spark, root or scratch_path(spark, "warehouse"))
+    warehouse.rebuild(*raw_tables(spark, data_dir))
+    tables = warehouse.tables()
     register_views(tables)
     return column_counts(tables)
 
 
 def table_counts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Reset and load the warehouse, then count the rows of each table."""
-    return row_counts(_loaded(spark, data_dir, root))
+    """The rows of each table of the warehouse at ``root``, which is only read, or else of a trial load."""
+    return row_counts(loaded_warehouse(spark, data_dir, root).tables())
 
 
 def flat_samples(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Reset and load the warehouse, then join its samples back to all nine dimensions as one wide table."""
-    return star.flatten(_loaded(spark, data_dir, root))
+    """The samples of the warehouse at ``root``, or else of a trial load, joined back to all nine dimensions."""
+    return star.flatten(loaded_warehouse(spark, data_dir, root).tables())
+
+
+def warehouse_reconciliation(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """How far the warehouse at ``root``, or else a trial load, is from what the export and the feed now call for."""
+    samples, species = raw_tables(spark, data_dir)
+    current = after_messages(samples, materialize(deciding_messages(read_table(spark, data_dir, "sample_feed"))))
+    return reconcile(loaded_warehouse(spark, data_dir, root).tables(), current, species)
 
 
 def warehouse_load_restart(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """A recovery drill: abandon a load after its dimensions, load again, and report what readers saw."""
+    """A recovery drill: reset, stop a load after its dimensions, load again, and report what readers saw."""
+
+    def interrupt(phase: str) -> None:
+        raise _Interruption(f"stopped after the {phase}")
+
     warehouse = Warehouse(spark, root or scratch_path(spark, "warehouse"))
     warehouse.reset()
-    with scratch_scope(spark):
-        tables = star.build_star(*raw_tables(spark, data_dir))
-        warehouse.begin_load(tables).write(dimension.table for dimension in DIMENSIONS)
-        after_stop = row_counts(warehouse.tables()).withColumnRenamed("n_rows", "n_rows_after_stop")
-        warehouse.load(tables)
+    with suppress(_Interruption):
+        warehouse.rebuild(*raw_tables(spark, data_dir), progress=interrupt)
+    after_stop = row_counts(warehouse.tables()).withColumnRenamed("n_rows", "n_rows_after_stop")
+    warehouse.rebuild(*raw_tables(spark, data_dir))
     after_restart = integrity.key_figures(warehouse.tables())
     after_restart = after_restart.selectExpr("table_name", "n_rows AS n_rows_after_restart", "n_distinct_keys")
     return after_stop.join(after_restart, "table_name")

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wrackline.operators.concurrency import run_together
 from wrackline.operators.frames import melt, union_all
 from wrackline.operators.joins import lookup
+from wrackline.session import fits_broadcast
 from wrackline.sources.scratch import materialize, scratch_scope
 from wrackline.sources.store import Change, Snapshot, changing, schema_of
-from wrackline.warehouse.integrity import unknown_ids
 from wrackline.warehouse.model import (
     DIMENSIONS,
     FOREIGN_KEYS,
@@ -18,12 +20,16 @@ from wrackline.warehouse.model import (
     PRIMARY_KEYS,
     SAMPLE_FACT,
     SPECIES_FACT,
+    Dimension,
     Star,
 )
 
 BATCHES = "batches"
 FAULTS = "faults"
 
+_ROW_NAME = ("batch_id", "table_name", "row_key")
+_UNKNOWN_MEMBER = "unknown_member"
+
 
 def rejected_table(fact: str) -> str:
     """The quarantine table that holds the rows of a fact's rejected batches."""
@@ -94,29 +100,46 @@ def _not_yet_loaded(staged: Star, target: Change) -> dict[str, DataFrame]:
 
 
 def _find_faults(staged: Star, target: Change) -> DataFrame:
-    """One row per fact row and faulty column."""
-    bad_ids = [unknown_ids(staged).withColumn("fault", F.lit("unknown_member"))]
-    cells = []
-    for fact, dimensions in FOREIGN_KEYS.items():
-        rows, key = staged[fact], PRIMARY_KEYS[fact]
-        keys = rows.select(key).union(target.read(fact, if_absent=schema_of(rows)).select(key))
-        repeated = keys.groupBy(key).count().where("count > 1")
-        bad_ids.append(repeated.selectExpr(f"'{key}' AS column_name", f"{key} AS id", "'duplicate_key' AS fault"))
-        named = rows.selectExpr("*", f"'{fact}' AS table_name", f"{key} AS row_key")
-        columns = [key, *(dimension.key for dimension in dimensions)]
-        cells.append(melt(named, columns, "id", keep=["batch_id", "table_name", "row_key"]))
+    """One row per fact row and faulty column.
 
-    in_question = union_all(cells).where("id IS NOT NULL OR row_key IS NULL")
-    checked = lookup(in_question, union_all(bad_ids), ["column_name", "id"])
-    is_null_key = F.col("id").isNull() & F.col("column_name").isin([PRIMARY_KEYS[fact] for fact in FOREIGN_KEYS])
-    fault = F.when(is_null_key, "null_key").otherwise(F.col("fault")).alias("fault")
-    return checked.select("batch_id", "table_name", "row_key", "column_name", "id", fault).where("fault IS NOT NULL")
+    Ids of small dimensions are tested where they lie. Only for a fact's key and for large dimensions
+    are the bad ids found first, and then joined to that one column.
+    """
+    small = [dimension for dimension in DIMENSIONS if fits_broadcast(staged[dimension.table].select(dimension.key))]
+    faults = []
+    for fact, dimensions in FOREIGN_KEYS.items():
+        key = PRIMARY_KEYS[fact]
+        rows = staged[fact].selectExpr("*", f"'{fact}' AS table_name", f"{key} AS row_key")
+        keys = rows.select(key).union(target.read(fact, if_absent=schema_of(staged[fact])).select(key))
+        repeated = keys.groupBy(key).count().where("count > 1").select(key)
+        faults.append(_faulty(rows.where(F.isnull(key)), key, "null_key"))
+        faults.append(_faulty(lookup(rows, repeated, [key], "left_semi"), key, "duplicate_key"))
+        faults += _orphans_in_place(rows, staged, [dimension for dimension in dimensions if dimension in small])
+        for large in (dimension for dimension in dimensions if dimension not in small):
+            unknown = rows.select(large.key).dropna().distinct().join(staged[large.table], large.key, "left_anti")
+            faults.append(_faulty(lookup(rows, unknown, [large.key], "left_semi"), large.key, _UNKNOWN_MEMBER))
+    return union_all(faults)
+
+
+def _faulty(rows: DataFrame, column: str, fault: str) -> DataFrame:
+    return rows.selectExpr(*_ROW_NAME, f"'{column}' AS column_name", f"{column} AS id", f"'{fault}' AS fault")
+
+
+def _orphans_in_place(rows: DataFrame, staged: Star, dimensions: list[Dimension]) -> Iterator[DataFrame]:
+    """The faults in the keys of dimensions that fit a broadcast, from one scan."""
+    for dimension in dimensions:
+        members = staged[dimension.table].selectExpr(dimension.key, "true AS is_member").distinct()
+        rows = rows.join(F.broadcast(members), dimension.key, "left")
+        rows = rows.withColumn(dimension.key, F.expr(f"IF(is_member, NULL, {dimension.key})")).drop("is_member")
+    if dimensions:
+        cells = melt(rows, [dimension.key for dimension in dimensions], "id", keep=_ROW_NAME)
+        yield cells.dropna(subset="id").withColumn("fault", F.lit(_UNKNOWN_MEMBER))
 
 
 def _judge_batches(facts: Star, faults: DataFrame) -> DataFrame:
     # Rows that share a key, or have none, each have exactly one key fault. Any other key is one row.
     faulty_rows = faults.groupBy("batch_id", "table_name", "row_key").agg(
-        F.expr("greatest(count_if(fault != 'unknown_member'), 1) AS n_faulty_rows")
+        F.expr(f"greatest(count_if(fault != '{_UNKNOWN_MEMBER}'), 1) AS n_faulty_rows")
     )
     tallies = union_all(
         [

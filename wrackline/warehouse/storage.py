@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+import re
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,12 +12,18 @@ from pyspark.sql import functions as F
 
 from wrackline.operators.concurrency import run_each
 from wrackline.operators.frames import melt, union_all
-from wrackline.sources.scratch import scratch_scope
+from wrackline.sources.scratch import scratch_path, scratch_scope
 from wrackline.sources.store import Change, Snapshot, changing
+from wrackline.sources.tables import raw_tables
 from wrackline.warehouse.integrity import require_integrity
-from wrackline.warehouse.model import COLUMNS, SAMPLE_FACT, Star, table_schema
+from wrackline.warehouse.model import COLUMNS, DATE, DIMENSIONS, FOREIGN_KEYS, SAMPLE_FACT, YEAR, Star, table_schema
 from wrackline.warehouse.star import build_star
 
+# The phases of a load, and the tables that each one writes side by side.
+PHASES = {"dimensions": [dimension.table for dimension in DIMENSIONS], "facts": list(FOREIGN_KEYS)}
+
+Progress = Callable[[str], None]
+
 
 class Warehouse:
     """A star kept in the folder ``root``, on any file system that Spark can reach."""
@@ -31,48 +39,65 @@ class Warehouse:
             for table in COLUMNS:
                 change.create(table, table_schema(table))
 
-    def rebuild(self, samples: DataFrame, species: DataFrame) -> None:
+    def rebuild(self, samples: DataFrame, species: DataFrame, progress: Progress | None = None) -> None:
         """Model the two raw tables as a star and :meth:`load` it."""
         with scratch_scope(self.spark):
-            self.load(build_star(samples, species))
+            self.load(build_star(samples, species), progress)
+
+    def load(self, star: Star, progress: Progress | None = None) -> None:
+        """Replace every table by those of ``star``. If anything fails, readers keep the old ones.
 
-    def load(self, star: Star) -> None:
-        """Replace every table by those of ``star``. If anything fails, readers keep the old ones."""
-        load = self.begin_load(star)
-        # The facts take longest, so they start first.
-        load.write(reversed(COLUMNS))
-        load.publish()
+        ``progress`` is told the name of each of the :data:`PHASES` once its tables are written.
+        """
+        with self.changing() as change:
+            change.clear()
+            for phase, tables in PHASES.items():
+                run_each(self.spark, lambda table: write_table(change, table, star[table]), tables)
+                if progress:
+                    progress(phase)
+
+    @contextmanager
+    def changing(self) -> Iterator[Change]:
+        """Prepare a change. Readers see it once the block has ended and the tables, as written, proved sound."""
+        with changing(self.spark, self.root) as change:
+            yield change
+            require_integrity(star_in(change))
 
-    def begin_load(self, star: Star) -> Load:
-        """Start a load whose steps the caller takes one by one."""
-        return Load(Change(self.spark, self.root), star)
+    def tables(self, with_year: bool = False) -> Star:
+        """The published tables, all from the same load.
 
-    def tables(self) -> Star:
-        """The published tables, all from the same load."""
+        The sample fact is partitioned by :data:`YEAR`. With that column, a date window skips the other years.
+        """
         snapshot = Snapshot(self.spark, self.root)
-        return {table: snapshot.read(table) for table in COLUMNS}
+        return {table: snapshot.read(table) for table in COLUMNS} if with_year else star_in(snapshot)
 
     def sql(self, text: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
         """:func:`run_sql` on the published tables."""
         return run_sql(self.tables(), text, parameters)
 
 
-class Load:
-    """A load in progress. Readers see nothing of it before :meth:`publish`, so it can just be abandoned."""
+def loaded_warehouse(spark: SparkSession, data_dir: str, root: str | None = None) -> Warehouse:
+    """The warehouse that exists at ``root``. Without one, a data folder is loaded into scratch space."""
+    if root:
+        return Warehouse(spark, root)
+    warehouse = Warehouse(spark, scratch_path(spark, "warehouse"))
+    warehouse.rebuild(*raw_tables(spark, data_dir))
+    return warehouse
+
 
-    def __init__(self, change: Change, star: Star):
-        change.clear()
-        self._change = change
-        self._star = star
+def star_in(snapshot: Snapshot) -> Star:
+    """The eleven tables of one version of a warehouse."""
+    return {table: snapshot.read(table).drop(YEAR) for table in COLUMNS}
 
-    def write(self, tables: Iterable[str]) -> None:
-        """Write these tables of the star, side by side."""
-        run_each(self._change.spark, lambda table: self._change.replace(table, self._star[table]), tables)
 
-    def publish(self) -> None:
-        """Check the tables as they were written and, if they are sound, show them to readers."""
-        require_integrity({table: self._change.read(table) for table in COLUMNS})
-        self._change.publish()
+def write_table(change: Change, table: str, rows: DataFrame) -> None:
+    """Replace one of the eleven tables."""
+    if table == SAMPLE_FACT:
+        # Rebalancing keeps each task from writing a sliver of every year, and splits the large years.
+        by_year = rows.withColumn(YEAR, F.expr(f"int({DATE.key} DIV 10000)")).hint("rebalance", YEAR)
+        change.replace(table, by_year, partition_by=YEAR)
+    else:
+        change.replace(table, rows)
 
 
 def register_views(star: Star) -> None:
@@ -82,9 +107,14 @@ def register_views(star: Star) -> None:
 
 
 def run_sql(star: Star, text: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
-    """Run SQL on a star's tables. ``:name`` markers take ``parameters``; None binds as null."""
-    register_views(star)
-    return star[SAMPLE_FACT].sparkSession.sql(text, args=dict(parameters or {}))
+    """Run a SQL query on a star's tables. ``:name`` markers take ``parameters``; None binds as null.
+
+    The tables are bound for this query alone, and the session's views stay as they are.
+    """
+    named = {table: rows for table, rows in star.items() if table == SAMPLE_FACT or table in text.lower()}
+    bindings = ", ".join(f"{table} AS (SELECT * FROM {{{table}}})" for table in named)
+    query = re.sub(r"[{}]", r"\g<0>\g<0>", text.strip().removesuffix(";"))
+    return star[SAMPLE_FACT].sparkSession.sql(f"WITH {bindings} (\n{query}\n)", args=dict(parameters or {}), **named)
 
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
