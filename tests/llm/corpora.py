@@ -3,15 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from pathlib import Path
 from random import Random
 
-import duckdb
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tests.support import frame
-from wrackline.definitions import sql_definition
 
 DOCUMENTS = "doc_id bigint, text string"
 
@@ -51,11 +48,3 @@ def repetitive_corpus() -> list[tuple]:
 def documents(spark: SparkSession, rows: Iterable[tuple], schema: str = DOCUMENTS) -> DataFrame:
     """The rows over several partitions, with further columns whose names clash."""
     return frame(spark, schema, rows).withColumns(dict.fromkeys(CLASHING, F.lit("untouched"))).repartition(3)
-
-
-def stated_rows(folder: str, name: str) -> list[tuple]:
-    """What a job's SQL statement gives for a data folder."""
-    connection = duckdb.connect()
-    for table in ("documents", "pages"):
-        connection.execute(f"CREATE VIEW {table} AS FROM '{Path(folder, table)}.parquet'")
-    return connection.sql(sql_definition(name)).fetchall()

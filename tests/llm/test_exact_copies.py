@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tests.llm.corpora import documents, prose, stated_rows
-from tests.support import data_folder, rows_of
+from tests.llm.corpora import documents, prose
+from tests.support import assert_matches_sql, data_folder, rows_of
+from wrackline.definitions import sql_definition
 from wrackline.llm import exact_copies, queries
 from wrackline.llm.exact_copies import DigestIndex, drop_copies, drop_known_texts, group_copies, sha256
 from wrackline.llm.perfect_hash import PerfectHash
@@ -67,4 +68,4 @@ def test_a_stored_index_removes_known_texts_from_a_new_delivery(spark, tmp_path)
 
 def test_the_job_matches_its_sql(spark):
     folder = data_folder("sf0.01")
-    assert rows_of(queries.exact_copy_groups(spark, folder)) == sorted(stated_rows(folder, "exact_copy_groups"))
+    assert_matches_sql(queries.exact_copy_groups(spark, folder), folder, sql_definition("exact_copy_groups"))

@@ -9,8 +9,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.corpora import documents, prose, stated_rows, with_substitutions
-from tests.support import data_folder, rows_of
+from tests.llm.corpora import documents, prose, with_substitutions
+from tests.support import assert_matches_sql, data_folder, rows_of
+from wrackline.definitions import sql_definition
 from wrackline.llm import near_copies, queries
 from wrackline.llm.arrays import mix
 from wrackline.llm.near_copies import Similarity, drop_near_copies, group_near_copies
@@ -85,4 +86,4 @@ def test_one_row_of_a_group_stays_whatever_the_ids(spark):
 
 def test_the_job_matches_its_sql(spark):
     folder = data_folder("sf0.01")
-    assert rows_of(queries.near_copy_groups(spark, folder)) == sorted(stated_rows(folder, "near_copy_groups"))
+    assert_matches_sql(queries.near_copy_groups(spark, folder), folder, sql_definition("near_copy_groups"))

@@ -12,8 +12,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpora import documents, prose, repetitive_corpus, stated_rows
-from tests.support import data_folder, in_order, rows_of
+from tests.llm.corpora import documents, prose, repetitive_corpus
+from tests.support import assert_matches_sql, data_folder, in_order, rows_of
+from wrackline.definitions import sql_definition
 from wrackline.llm import queries, repeated_bytes
 from wrackline.llm.anchors import Routing
 from wrackline.llm.corpus import Corpus
@@ -135,8 +136,7 @@ def test_no_rows_give_no_rows_and_a_match_cannot_be_empty(spark, remove):
 
 def test_the_window_job_matches_its_sql(spark):
     folder = data_folder("sf0.01")
-    expected = sorted(stated_rows(folder, "repeated_window_removal"))
-    assert rows_of(queries.repeated_window_removal(spark, folder)) == expected
+    assert_matches_sql(queries.repeated_window_removal(spark, folder), folder, sql_definition("repeated_window_removal"))
 
 
 def test_the_byte_job_matches_brute_force(spark):
