@@ -136,7 +136,8 @@ def test_no_rows_give_no_rows_and_a_match_cannot_be_empty(spark, remove):
 
 def test_the_window_job_matches_its_sql(spark):
     folder = data_folder("sf0.01")
-    assert_matches_sql(queries.repeated_window_removal(spark, folder), folder, sql_definition("repeated_window_removal"))
+    result = queries.repeated_window_removal(spark, folder)
+    assert_matches_sql(result, folder, sql_definition("repeated_window_removal"))
 
 
 def test_the_byte_job_matches_brute_force(spark):
