@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from tests.support import rows_of
 from wrackline.functions.literals import constant
 from wrackline.llm import token_counts
 from wrackline.llm.token_counts import EDITS, SegmentTree, count_tokens
+from wrackline.llm.vocabulary import PRE_TOKEN_PATTERN
 
 # Pieces whose pre-tokens change with their neighbours.
 PIECES = ["the", " ", "  ", "\n", "'", "s", "ll", "12", ".", "é", "海", "。", "\xa0", "\x1c", "🌊"]
@@ -36,6 +38,20 @@ def test_a_tree_stays_exact_through_any_edits(vocabulary, text, changes, segment
             assert (tree.chars[1], tree.tokens[1]) == (len(edited), vocabulary.count(edited))
 
 
+@settings(deadline=None)
+@given(TEXTS, st.sampled_from([0, 1_024, 1_025, 1_026, 3_000]), TEXTS)
+def test_pre_tokens_are_those_of_the_usual_pattern(before, n_spaces, after):
+    text = before + " " * n_spaces + after
+    usual = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+    assert regex.findall(PRE_TOKEN_PATTERN, text) == regex.findall(usual, text)
+
+
+def test_huge_pre_tokens_are_counted(vocabulary):
+    spaces = " " * 1_200_000
+    assert vocabulary.count(f"{spaces}x{spaces}") == 2 * len(spaces)
+    assert vocabulary.count("a" * 1_200_000) == 300_000
+
+
 def test_stored_trees_spare_all_but_the_edited_segments(spark, vocabulary, tmp_path):
     text = prose(1, 100_000)
     count_tokens(documents(spark, [(1, text)]), vocabulary=vocabulary).write.parquet(str(tmp_path / "counted"))

@@ -9,8 +9,11 @@ from pathlib import Path
 from tiktoken import Encoding
 
 DEFAULT_FILE = "byte_bpe_50k.tiktoken"
-# The GPT-2 pattern, which cuts a text into pre-tokens. No token reaches across two of them.
-PRE_TOKEN_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The GPT-2 pattern, which cuts a text into pre-tokens. No token reaches across two of them. Long white
+# space is taken in strides, which changes no match but keeps a million spaces from overflowing tiktoken's stack.
+PRE_TOKEN_PATTERN = (
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|(?:\s{1024}(?=\s\s))*\s+(?!\S)|\s+"
+)
 
 
 class Vocabulary:
