@@ -70,6 +70,13 @@ def test_groups_equal_brute_force(spread_out, monkeypatch, block_texts):
     assert rows_of(group_near_copies(documents(spread_out, rows), Similarity(words=4))) == brute_force(rows, 4)
 
 
+def test_rare_and_common_shingles_both_count_in_a_large_block():
+    # Texts 2n and 2n + 1 share 6 words with all and 2 with each other: 8 of 10, or of 11 if n is odd.
+    texts = [f"a b c d e f g{at // 2} h{at // 2} {at} {-at if at % 4 == 3 else ''}" for at in range(400)]
+    links = ShingleSets.of(pa.array(texts), 1).links(np.arange(400), 80)
+    assert list(links) == [(place + 1, place) for place in range(0, 400, 4)]
+
+
 def test_a_group_of_similar_sets_gives_a_tree_and_not_all_pairs():
     sets = ShingleSets.of(pa.array([f"{numbers(0, 100)} end{number}" for number in range(300)]), 5)
     assert len(list(sets.links(np.arange(300), 80))) == 299

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from wrackline.llm.arrays import RollingHash, bounds_of, list_sums, mix, ranges, run_starts
+from wrackline.llm.arrays import RollingHash, bounds_of, mix, ranges, run_starts
 from wrackline.llm.texts import Words
 
 _EMPTY = np.uint64(2**64 - 1)
@@ -76,22 +76,41 @@ class ShingleSets:
         Sets with equal ``labels`` are connected already. No two connected sets are compared, so a
         group of similar sets gives a tree and not all its pairs.
         """
-        _, numbers, counts = np.unique(self.hashes, return_inverse=True, return_counts=True)
-        is_shared = counts[numbers] > 1
-        shared, bounds = numbers[is_shared], bounds_of(is_shared)[self.bounds]
-        sizes, n_shared, labels, is_own = self.sizes, np.diff(bounds), labels.copy(), np.zeros(len(counts), bool)
-
+        overlaps, sizes, labels = _Intersections(self), self.sizes, labels.copy()
+        n_shared = overlaps.n_shared
         for one in np.flatnonzero(100 * n_shared >= percent * sizes):
             needed = -(-percent * (sizes[:one] + sizes[one]) // (100 + percent))
             could_link = np.minimum(n_shared[:one], n_shared[one]) >= needed
             others = np.flatnonzero(could_link & (labels[:one] != labels[one]))
-            if not len(others):
-                continue
-            own = shared[bounds[one] : bounds[one + 1]]
-            is_own[own] = True
-            common = list_sums(is_own[shared[ranges(bounds[others], n_shared[others])]], bounds_of(n_shared[others]))
-            is_own[own] = False
-            linked = others[common >= needed[others]]
-            for label, first in zip(*np.unique(labels[linked], return_index=True)):
-                labels[labels == label] = labels[one]
-                yield one, linked[first]
+            if len(others):
+                linked = others[overlaps.sizes(one, others) >= needed[others]]
+                for label, first in zip(*np.unique(labels[linked], return_index=True)):
+                    labels[labels == label] = labels[one]
+                    yield one, linked[first]
+
+
+class _Intersections:
+    """Exact intersection sizes. A shingle that many sets have gets a bit in each; a rare one, a list of its sets."""
+
+    def __init__(self, sets: ShingleSets):
+        n_sets, order = len(sets.sizes), np.argsort(sets.hashes)
+        self._holders = np.repeat(np.arange(n_sets), sets.sizes)[order]
+        firsts = np.flatnonzero(run_starts(sets.hashes[order]))
+        counts = np.diff(firsts, append=len(order))
+        self.n_shared = np.bincount(self._holders[np.repeat(counts > 1, counts)], minlength=n_sets)
+
+        is_common = counts > max(n_sets // 64, 1)
+        bits = np.repeat(np.arange(is_common.sum(), dtype=np.uint64), counts[is_common])
+        self._bitmaps = np.zeros((n_sets, is_common.sum() // 64 + 1), np.uint64)
+        words = self._holders[np.repeat(is_common, counts)] * self._bitmaps.shape[1] + (bits >> 6).view(np.int64)
+        np.add.at(self._bitmaps.ravel(), words, 1 << (bits & 63))
+
+        # For each shingle of each set, the range of holders that lists it, which is empty unless it is rare.
+        self._bounds, self._lists = sets.bounds, np.empty((2, len(order)), np.int64)
+        self._lists[:, order] = np.repeat([firsts, np.where(is_common, 0, counts)], counts, axis=1)
+
+    def sizes(self, one: int, others: np.ndarray) -> np.ndarray:
+        """How many shingles ``one`` set shares with each of some ``others``."""
+        listed = self._holders[ranges(*self._lists[:, self._bounds[one] : self._bounds[one + 1]])]
+        n_common = np.bitwise_count(self._bitmaps[others] & self._bitmaps[one]).sum(axis=1, dtype=np.int64)
+        return n_common + np.bincount(listed, minlength=len(self._bitmaps))[others]
