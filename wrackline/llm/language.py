@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from wrackline.llm.automaton import Lanes, PhraseParser, suffix_automaton
 from wrackline.llm.texts import folded, text_udf, valid_text
-from wrackline.operators.joins import lookup
 from wrackline.sources.scratch import materialize
 
 UNDETERMINED = "und"
@@ -97,7 +96,9 @@ def fit_languages(labelled: DataFrame, sample_texts: int = 256, language_bytes:
 
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
     drawn = draws.withColumn("place", place).where(F.col("place") <= sample_texts).drop("place")
-    sample = lookup(texts, drawn, ["lang", "draw"], "left_semi").withColumn("text", F.substring("text", 1, n_bytes))
+    # At most sample_texts draws for each of the languages just counted.
+    sample = texts.join(F.broadcast(drawn), ["lang", "draw"], "left_semi")
+    sample = sample.withColumn("text", F.substring("text", 1, n_bytes))
     schema = "lang string, n_bytes bigint, edges binary"
     learned = sample.distinct().groupBy("lang").applyInArrow(lambda rows: _learn_language(n_bytes, rows), schema)
     languages = {
