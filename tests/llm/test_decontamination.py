@@ -12,7 +12,7 @@ from tests.support import rows_of
 from wrackline.llm import decontamination
 from wrackline.llm.arrays import mix
 from wrackline.llm.decontamination import drop_contaminated, find_overlaps, flag_contaminated
-from wrackline.llm.seeds import OverlapRule
+from wrackline.llm.seeds import OverlapRule, SeededText
 
 ITEMS = "item_id bigint, text string"
 QUESTION, SHORT = prose(1, 40), prose(2, 7)
@@ -29,8 +29,8 @@ def test_seeds_miss_no_window_with_three_substitutions(text, item):
         if sum(a != b for a, b in zip(text[start : start + 13], item[offset:])) <= 3
         for place in range(start, start + 13)
     }
-    spans = OverlapRule().overlaps(*(mix(np.array(words, np.int64)) for words in (text, item)))
-    assert [place for start, end in zip(spans.start, spans.end) for place in range(start, end)] == sorted(expected)
+    spans = SeededText(mix(np.array(text, np.int64)), OverlapRule()).overlaps(mix(np.array(item)))
+    assert [place for start, end in spans for place in range(start, end)] == sorted(expected)
 
 
 def test_masks_that_could_miss_an_overlap_are_refused():

@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 
 from wrackline.llm.arrays import owners
 from wrackline.llm.corpus import Corpus, filter_serials
-from wrackline.llm.seeds import OverlapRule
+from wrackline.llm.seeds import OverlapRule, SeededText
 from wrackline.llm.spans import SPAN_LIST, total_length
-from wrackline.llm.texts import ALPHANUMERIC, Words, folded, portions, text_udf, valid_text
+from wrackline.llm.texts import ALPHANUMERIC, Words, folded, portions, valid_text
+from wrackline.operators.frames import union_all
 from wrackline.operators.joins import lookup
 from wrackline.sources.scratch import materialize
 
@@ -38,7 +39,8 @@ def find_overlaps(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule
     with nothing, a row with a missing or repeated id counts like any other, other columns are
     ignored, and an empty table gives no overlaps.
     """
-    return _overlaps(Corpus(documents), benchmark, rule).drop("serial")
+    corpus = Corpus(documents)
+    return corpus.serials_to_ids(_overlaps(corpus, benchmark, rule).withColumnRenamed("serial", "doc_id"), "doc_id")
 
 
 def flag_contaminated(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
@@ -65,16 +67,18 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, rule: OverlapR
 
 
 def _overlaps(corpus: Corpus, benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
-    items = Corpus(benchmark, "item_id").texts
-    item_seeds = materialize(_seeds(items, rule).withColumnRenamed("serial", "item"))
+    items = Corpus(benchmark, "item_id")
+    item_seeds = materialize(_seeds(items.texts, rule).withColumnRenamed("serial", "item"))
     hits = materialize(_seeds(corpus.texts, rule, _bloom_filter(item_seeds)))
     pairs = materialize(lookup(hits, item_seeds, ["seed"], "inner", stored=True).select("serial", "item").distinct())
 
-    suspects = lookup(pairs, filter_serials(corpus.texts, pairs), ["serial"], "inner")
-    items = items.selectExpr("serial AS item", "item_id", "text AS item_text")
-    spans = text_udf(partial(_verify, rule), SPAN_LIST)(valid_text("text"), valid_text("item_text"))
-    compared = lookup(suspects, items, ["item"], "inner", same_keys=pairs).withColumn("spans", spans)
-    return materialize(compared.select("serial", "doc_id", "item_id", "spans")).where(F.size("spans") > 0)
+    # A suspect's text is sent once, followed by those of all its items, however many they are.
+    suspects = filter_serials(corpus.texts, pairs).select("serial", "text")
+    accused = lookup(pairs, items.texts.selectExpr("serial AS item", "text"), ["item"], "inner")
+    cases = union_all([suspects, accused]).withColumn("text", valid_text("text")).repartition("serial")
+    schema = f"serial bigint, item_id bigint, spans {SPAN_LIST}"
+    found = materialize(cases.sortWithinPartitions("serial", "item").mapInArrow(partial(_verify, rule), schema))
+    return items.serials_to_ids(found, "item_id")
 
 
 def _seeds(texts: DataFrame, rule: OverlapRule, bloom: np.ndarray | None = None) -> DataFrame:
@@ -115,12 +119,14 @@ def _hash_seeds(
             yield from found.group_by(found.column_names, use_threads=False).aggregate([]).to_batches()
 
 
-def _word_hashes(texts: pa.Array) -> list[np.ndarray]:
-    words = Words.of(folded(texts), ALPHANUMERIC)
-    return np.split(words.hashes(), words.bounds[1:-1])
-
-
-def _verify(rule: OverlapRule, texts: pa.Array, items: pa.Array) -> pa.Array:
-    found = map(rule.overlaps, _word_hashes(texts), _word_hashes(items))
+def _verify(rule: OverlapRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     span = pa.struct({"start": pa.int64(), "end": pa.int64()})
-    return pa.array([list(zip(spans.start, spans.end)) for spans in found], pa.list_(span))
+    schema = pa.schema({"serial": pa.int64(), "item": pa.int64(), "spans": pa.list_(span)})
+    for rows in portions(batches):
+        words, found = Words.of(folded(rows["text"]), ALPHANUMERIC), []
+        for row, hashes in zip(rows.drop_columns("text").to_pylist(), np.split(words.hashes(), words.bounds[1:-1])):
+            if row["item"] is None:
+                document = SeededText(hashes, rule)
+            elif spans := document.overlaps(hashes):
+                found.append(row | {"spans": spans})
+        yield pa.RecordBatch.from_pylist(found, schema)

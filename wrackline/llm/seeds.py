@@ -44,22 +44,31 @@ class OverlapRule:
                     seeds += words[place : place + len(seeds)] * factors[place]
             yield len(mask), seeds
 
-    def overlaps(self, text: np.ndarray, item: np.ndarray) -> Spans:
-        """The longest runs of a text's words that overlap with an item. Both are sequences of word hashes."""
-        window, allowed = (self.window, self.substitutions) if len(item) >= self.window else (len(item), 0)
+
+class SeededText:
+    """A sequence of word hashes with its seeds sorted, to be compared with any number of items."""
+
+    def __init__(self, words: np.ndarray, rule: OverlapRule):
+        self._words, self._rule = words, rule
+        self._seeds = [(seeds, np.argsort(seeds)) for _, seeds in rule.seeds(words)]
+
+    def overlaps(self, item: np.ndarray) -> list[tuple[int, int]]:
+        """The start and end of the longest runs of words that overlap with an item's."""
+        text, rule = self._words, self._rule
+        window, allowed = (rule.window, rule.substitutions) if len(item) >= rule.window else (len(item), 0)
         begins_overlap = np.zeros(len(text), bool)
-        for shift in self._shifts(text, item):
+        for shift in self._shifts(item):
             first, last = max(shift, 0), min(shift + len(item), len(text))
             differences = bounds_of(text[first:last] != item[first - shift : last - shift])
             begins_overlap[first + np.flatnonzero(differences[window:] - differences[:-window] <= allowed)] = True
         starts = np.flatnonzero(begins_overlap)
-        return Spans(np.zeros_like(starts), starts, starts + window).merged()
+        runs = Spans(np.zeros_like(starts), starts, starts + window).merged()
+        return list(zip(runs.start, runs.end))
 
-    def _shifts(self, text: np.ndarray, item: np.ndarray) -> np.ndarray:
+    def _shifts(self, item: np.ndarray) -> np.ndarray:
         """Where in the text the item would begin, according to any pair of equal seeds."""
-        is_hit = np.zeros(len(item) + len(text), bool)
-        for (_, in_text), (_, in_item) in zip(self.seeds(text), self.seeds(item)):
-            order = np.argsort(in_text)
+        is_hit = np.zeros(len(item) + len(self._words), bool)
+        for (in_text, order), (_, in_item) in zip(self._seeds, self._rule.seeds(item)):
             firsts, ends = (np.searchsorted(in_text, in_item, side, order) for side in ("left", "right"))
             for offset in np.flatnonzero(ends > firsts):
                 is_hit[order[firsts[offset] : ends[offset]] - offset + len(item)] = True
