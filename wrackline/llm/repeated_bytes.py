@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from wrackline.llm.anchors import STRETCHES, Routing
 from wrackline.llm.corpus import Corpus
-from wrackline.llm.shards import BLOCKS, count_shards, gathered, map_shards, pack, unpack
+from wrackline.llm.shards import BLOCKS, count_shards, gathered, map_shards, map_texts, pack, unpack
 from wrackline.llm.spans import Spans, cut_out, total_length, with_spans
 from wrackline.llm.suffix_levels import LevelFamily
 from wrackline.llm.texts import binary_array, flat_bytes, text_udf
@@ -103,7 +103,7 @@ def plan_routing(texts: DataFrame, match_bytes: int = 100, shard_bytes: int = SH
 
 
 def _stretch_blocks(texts: DataFrame, routing: Routing) -> DataFrame:
-    return texts.select("serial", "text").mapInArrow(partial(_deal_stretches, routing=routing), BLOCKS)
+    return map_texts(texts, partial(_deal_stretches, routing=routing))
 
 
 def _deal_stretches(batches: Iterator[pa.RecordBatch], routing: Routing) -> Iterator[pa.RecordBatch]:

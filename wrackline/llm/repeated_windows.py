@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from wrackline.llm.arrays import SECOND_MULTIPLIER, RollingHash, mix, ranges, run_starts
 from wrackline.llm.corpus import Corpus
-from wrackline.llm.shards import BLOCKS, count_shards, gathered, map_shards, pack, unpack
+from wrackline.llm.shards import BLOCKS, count_shards, gathered, map_shards, map_texts, pack, unpack
 from wrackline.llm.spans import Spans, cut_out, total_length, with_spans
 from wrackline.llm.texts import Words, portions, text_udf
 
@@ -47,7 +47,7 @@ def remove_repeated_windows(documents: DataFrame, window: int = 20, shard_bytes:
     n_shards = count_shards(texts, shard_bytes)
     deal = partial(_deal_windows, window=window, n_shards=n_shards)
     count = partial(_count_shard, window=window, n_shards=n_shards)
-    repeats = map_shards(texts.select("serial", "text").mapInArrow(deal, BLOCKS), count, BLOCKS)
+    repeats = map_shards(map_texts(texts, deal), count, BLOCKS)
 
     remove = text_udf(_remove_words, "struct<kept: binary, n_words: bigint>")
     cut = with_spans(texts, repeats).withColumn("cut", remove("text", "spans"))

@@ -70,6 +70,15 @@ def unpack(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([_decode(parts, field.type) for field in schema], schema=schema)
 
 
+def map_texts(texts: DataFrame, deal: Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]]) -> DataFrame:
+    """The :data:`BLOCKS` that ``deal`` makes of the ``serial`` and ``text`` of each partition.
+
+    What a buffer settles by itself depends on which texts it holds. They are therefore put in order,
+    so that a task that has to run again sends exactly the same blocks.
+    """
+    return texts.select("serial", "text").sortWithinPartitions("serial").mapInArrow(deal, BLOCKS)
+
+
 def map_shards(
     blocks: DataFrame, work: Callable[[Iterator[dict]], Iterable[pa.RecordBatch]], schema: str, *order: str
 ) -> DataFrame:
