@@ -67,6 +67,12 @@ def test_reputation_solves_the_pagerank_equations(spread_out):
         assert np.allclose(found[:, kind], exact, atol=1e-4)
 
 
+def test_many_tiny_shares_still_add_up(spark):
+    links = spark.range(2, 5_002).selectExpr("stack(2, 0L, id, id, 1L) AS (host, target)")
+    seeds = frame(spark, "host bigint, trust double, distrust double", [(0, 1.0, 0.0)])
+    assert spread_reputation(links, seeds).where("host = 1").first().trust == pytest.approx(0.85**2)
+
+
 def test_linking_to_a_blocked_host_gets_a_host_blocked_unless_it_is_trusted(spark):
     sites = {
         "good.test": linking_to("critic.test"),

@@ -33,19 +33,22 @@ def spread_reputation(links: DataFrame, seeds: DataFrame, damping: float = 0.85,
 
     Both are personalised PageRanks, scaled so that a host without links keeps its seed value. A host
     hands ``damping`` of its trust to the hosts that it links to, in equal parts, and as much of its
-    distrust to those that link to it. Each round passes on only what arrived in the round before,
-    until no host receives more than ``tolerance``. Rounds are written out, so none is ever repeated.
+    distrust to those that link to it. Each step passes on only what arrived in the step before, until
+    all that is still under way could raise no score by over ``tolerance``. Steps are written out, so
+    losing an executor repeats none of them.
     """
+    if not 0 <= damping < 1 or tolerance <= 0:
+        raise ValueError("the damping must be from 0 to below 1, and the tolerance positive")
     directions = "struct(true AS is_trust, host, target), struct(false AS is_trust, target AS host, host AS target)"
     arcs, sender = materialize(links.selectExpr(f"inline(array({directions}))")), ["is_trust", "host"]
     fans = arcs.groupBy(*sender).agg((damping / F.count("*")).alias("share"))
     arcs = materialize(lookup(arcs, fans, sender, "inner"))
 
     kinds = "struct(true AS is_trust, double(trust) AS amount), struct(false AS is_trust, double(distrust) AS amount)"
-    rounds = [materialize(seeds.selectExpr("host", f"inline(array({kinds}))").where("amount > 0"))]
-    while (rounds[-1].agg(F.max("amount")).first()[0] or 0) > tolerance:
-        sent = lookup(arcs, rounds[-1], sender, "inner", stored=True).groupBy(F.col("target").alias("host"), "is_trust")
-        rounds.append(materialize(sent.agg(F.expr("sum(amount * share) AS amount"))))
-    return union_all(rounds).groupBy("host").agg(
+    steps = [materialize(seeds.selectExpr("host", f"inline(array({kinds}))").where("amount > 0"))]
+    while (steps[-1].agg(F.sum("amount")).first()[0] or 0) * damping / (1 - damping) > tolerance:
+        sent = lookup(arcs, steps[-1], sender, "inner", stored=True).groupBy(F.col("target").alias("host"), "is_trust")
+        steps.append(materialize(sent.agg(F.expr("sum(amount * share) AS amount"))))
+    return union_all(steps).groupBy("host").agg(
         F.expr("sum(IF(is_trust, amount, 0)) AS trust"), F.expr("sum(IF(is_trust, 0, amount)) AS distrust")
     )
