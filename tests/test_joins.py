@@ -1,14 +1,17 @@
-"""Skew-proof joins against nested loops."""
+"""Skew-proof joins against nested loops, and narrowing a scan to the keys of a batch."""
 
 from __future__ import annotations
 
+import re
 from random import Random
 
 import pytest
 
 from tests.support import frame, in_order, largest_task_share, plan_of, rows_of
 from wrackline.operators.joins import full_outer_join, lookup
+from wrackline.operators.pruning import near_values
 from wrackline.session import fits_broadcast
+from wrackline.sources.scratch import materialize
 
 
 def skewed_rows(busy_keys: list, seed: int, n_rows: int = 400) -> list[tuple]:
@@ -58,3 +61,11 @@ def test_outer_join_with_busy_keys(spread_out, busy_left, busy_right):
     joined = full_outer_join(*sides, ["key"])
     assert rows_of(joined) == in_order(expected)
     assert largest_task_share(joined) < 0.6
+
+
+@pytest.mark.parametrize("wanted", [[], [None], [7], [-(2**62), 3, 5, None], [10, 11, 500, 999]])
+def test_a_small_batch_narrows_the_scan_of_a_large_table(spread_out, wanted):
+    nearby = near_values(materialize(spread_out.range(1_000)), frame(spread_out, "id bigint", zip(wanted)), "id")
+    found = {row.id for row in nearby.collect()}
+    assert set(wanted) & set(range(1_000)) <= found and len(found) <= 6
+    assert not found or re.search(r"PushedFilters: .*GreaterThanOrEqual\(id", plan_of(nearby))

@@ -11,6 +11,7 @@ import pytest
 
 from tests.support import frame, rows_of
 from wrackline.functions.geo import EARTH_RADIUS_M
+from wrackline.operators import joins
 from wrackline.operators.components import connected_components
 from wrackline.operators.proximity import chain_positions, nearest_point
 from wrackline.spatial.sites import group_into_sites
@@ -72,6 +73,21 @@ def test_chains_hold_across_the_pole_and_longitude_180(spread_out):
     assert sorted(sites) == sorted((number, min(site), len(site)) for site in expected for number in site)
 
 
+def test_the_positions_of_a_crowded_cube_are_spread_while_they_search_another(spread_out, monkeypatch):
+    piece_counts, spread_keys = joins._piece_counts, []
+
+    def watched(rows, keys):
+        pieces = piece_counts(rows, keys)
+        spread_keys.extend([] if pieces is None else [keys])
+        return pieces
+
+    monkeypatch.setattr(joins, "_piece_counts", watched)
+    # Two rows of positions, each 22 m long, whose nearer ends are 489 m apart.
+    positions = [(start + step / 10**6, 0.001) for start in (0.0001, 0.0047) for step in range(200)]
+    assert chain_positions(frame(spread_out, POSITION, positions), 500).select("chain_id").distinct().count() == 1
+    assert ["a", "b"] in spread_keys
+
+
 def test_a_radius_must_be_positive(spark):
     with pytest.raises(ValueError, match="radius"):
         chain_positions(frame(spark, POSITION, []), 0)

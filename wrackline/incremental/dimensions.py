@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from wrackline.functions.literals import constant
 from wrackline.operators.frames import union_all
 from wrackline.operators.joins import null_safe_join
+from wrackline.operators.pruning import near_values
 from wrackline.operators.ranking import number_rows
 from wrackline.session import fits_broadcast
 from wrackline.sources.scratch import materialize
 from wrackline.sources.store import Change
 from wrackline.warehouse.dimensions import stacked_values, with_calendar, with_dim_name
-from wrackline.warehouse.model import COLUMNS, DATE, Dimension, table_schema
+from wrackline.warehouse.model import COLUMNS, DATE, LOCATION, Dimension, table_schema
 
 
 def add_members(change: Change, dimensions: Sequence[Dimension], samples: DataFrame) -> None:
@@ -25,10 +26,11 @@ def add_members(change: Change, dimensions: Sequence[Dimension], samples: DataFr
     and handled together, so the number of shuffles does not depend on how many there are.
     """
     named = with_dim_name(stacked_values(samples, dimensions), dimensions)
-    stored = union_all(_stored_members(change, dimension) for dimension in dimensions)
-    unseen = number_rows(_missing_from(stored, named), named.columns, "place")
+    stored = {dimension: _stored_members(change, dimension) for dimension in dimensions}
+    nearby = [near_values(rows, samples, "latitude") if each == LOCATION else rows for each, rows in stored.items()]
+    unseen = number_rows(_missing_from(union_all(nearby), named), named.columns, "place")
 
-    numbers = union_all([unseen.select("dim_name", "place"), stored.select("dim_name", "id")])
+    numbers = union_all([unseen, *stored.values()]).select("dim_name", "place", "id")
     shifts = dict(numbers.groupBy("dim_name").agg(F.expr("coalesce(max(id), 0) + 1 - min(place)")).collect())
     new_id = F.col("place") + constant(shifts, "map<string,bigint>")[F.col("dim_name")]
     members = unseen.withColumns({dimension.key: new_id for dimension in dimensions})

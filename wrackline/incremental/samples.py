@@ -21,6 +21,7 @@ from wrackline.cleaning.rules import clean_samples
 from wrackline.fields import SAMPLE_FIELDS
 from wrackline.operators.frames import union_all
 from wrackline.operators.joins import null_safe_join
+from wrackline.operators.pruning import near_values
 from wrackline.operators.totals import totals_after
 from wrackline.session import estimated_bytes
 from wrackline.sources.scratch import materialize
@@ -80,7 +81,7 @@ class SampleTable:
         rows = clean_samples(raw_samples, keep=("sample_id",), fields=self.fields).selectExpr(
             "*", "timestamp(NULL) AS last_sent_at", "bigint(NULL) AS last_message_id", "false AS is_withdrawn"
         )
-        change.replace(BASE, rows)
+        change.replace(BASE, _in_order(rows))
         for summary in self.summaries:
             summary.update(change, change.read(BASE).withColumn("sign", F.lit(1)))
 
@@ -90,14 +91,14 @@ class SampleTable:
         is_first = BASE not in change.names
         if is_first:
             change.create(BASE, schema_of(proposed))
-        accepted = change.append_and_read(LOG, self._later_than_stored(change, proposed))
+        accepted = change.append_and_read(LOG, _in_order(self._later_than_stored(change, proposed)))
         if is_first or accepted.inputFiles():
             taken_back = accepted.selectExpr("replaced.*", "-1 AS sign")
             signed = union_all([accepted.withColumn("sign", F.lit(1)), taken_back]).where("NOT is_withdrawn")
             for summary in self.summaries:
                 summary.update(change, signed)
         if estimated_bytes(change.read(LOG)) > max(estimated_bytes(change.read(BASE)), MIN_FOLD_BYTES):
-            change.replace(BASE, _newest_versions(change))
+            change.replace(BASE, _in_order(_newest_versions(change)))
             change.drop(LOG)
 
     def read(self, snapshot: Snapshot) -> DataFrame:
@@ -108,7 +109,8 @@ class SampleTable:
         """The proposed versions that win, each with the one it ``replaced``, if there was one."""
         # Only summaries need to know what the replaced version held.
         replaced = F.max(F.struct(*_STAMP, *(self.fields if self.summaries else ()))).alias("replaced")
-        stored = _all_versions(snapshot).join(proposed.select("sample_id"), "sample_id", "left_semi")
+        nearby = near_values(_all_versions(snapshot), proposed, "sample_id")
+        stored = nearby.join(proposed.select("sample_id"), "sample_id", "left_semi")
         compared = proposed.join(stored.groupBy("sample_id").agg(replaced), "sample_id", "left")
         return compared.where("(last_sent_at, last_message_id) > (replaced.last_sent_at, replaced.last_message_id)")
 
@@ -137,6 +139,11 @@ def after_messages(samples: DataFrame, decided: DataFrame) -> DataFrame:
     return union_all([untouched, decided.where("NOT is_withdrawn")]).select("sample_id", *SAMPLE_FIELDS)
 
 
+def _in_order(versions: DataFrame) -> DataFrame:
+    """Files sorted by id let a small merge skip most of their pages."""
+    return versions.sortWithinPartitions("sample_id")
+
+
 def _all_versions(snapshot: Snapshot) -> DataFrame:
     return union_all(snapshot.read(table).drop("replaced") for table in (BASE, LOG) if table in snapshot.names)
 

@@ -12,6 +12,7 @@ from wrackline.fields import POSITION
 from wrackline.incremental.samples import WITHDRAW
 from wrackline.operators.concurrency import run_together
 from wrackline.operators.joins import lookup
+from wrackline.operators.pruning import near_values
 from wrackline.operators.quantiles import cut_offs
 from wrackline.sources.scratch import materialize, scratch_scope
 from wrackline.sources.store import Change, Snapshot, changing
@@ -44,7 +45,7 @@ def fix_thresholds(samples: DataFrame, species: DataFrame, store: str) -> None:
         low, high = edges.first() or (None, None)
         richness = F.col("avg_species")
         kind = F.when(richness >= high, "high_high").when(richness <= low, "low_high")
-        return positions.withColumn("zone_kind", kind).dropna(subset="zone_kind")
+        return positions.withColumn("zone_kind", kind).dropna(subset="zone_kind").sortWithinPartitions("latitude")
 
     with scratch_scope(spark), changing(spark, store) as change:
         run_together(
@@ -65,6 +66,7 @@ def raise_alerts(feed: DataFrame, store: str) -> DataStreamWriter:
 
 def _append(change: Change, batch: DataFrame) -> None:
     messages = first_deliveries(change, batch)
+    nearby = near_values(change.read(WATCHED_POSITIONS), messages, "latitude")
     # Picking out the batch's positions lets a small batch scan the watched ones without shuffling them.
-    watched = change.read(WATCHED_POSITIONS).join(messages.select(*POSITION).distinct(), list(POSITION), "left_semi")
+    watched = nearby.join(messages.select(*POSITION).distinct(), list(POSITION), "left_semi")
     change.append(ALERTS, lookup(messages, watched, POSITION, "inner").select(*_ALERT_COLUMNS))

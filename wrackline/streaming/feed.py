@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from wrackline.functions.dates import SECONDS_PER_DAY, utc_day
 from wrackline.incremental.samples import REGION_TOTALS, SampleTable
 from wrackline.operators.frames import union_all
+from wrackline.operators.pruning import near_values
 from wrackline.sources.scratch import materialize
 from wrackline.sources.store import Change, Snapshot
 from wrackline.sources.tables import SCHEMAS
@@ -35,17 +36,16 @@ def first_deliveries(change: Change, batch: DataFrame) -> DataFrame:
     """Once each, the messages of a batch that the store has not seen, which it remembers from now on.
 
     A repeated delivery carries the ``received_at`` of the first. Ids are stored in about that order,
-    so Parquet's statistics skip all but the files of the batch's own span of time.
+    so only those from the batch's own spans of time are read.
     """
-    messages = materialize(batch.dropDuplicates(["message_id"]), change.spark)
-    arrival = F.unix_micros("received_at").alias("arrival")
+    arrived = batch.withColumn("arrival", F.unix_micros("received_at"))
+    messages = materialize(arrived.dropDuplicates(["message_id"]), change.spark)
     if SEEN_MESSAGES in change.names:
-        first, last = messages.agg(F.min(arrival), F.max(arrival)).first()
-        seen = change.read(SEEN_MESSAGES).where(F.col("arrival").between(F.lit(first), F.lit(last)))
+        seen = near_values(change.read(SEEN_MESSAGES), messages, "arrival")
         # Picking out the repeated ids lets a small batch scan the stored ones without shuffling them.
         repeated = seen.join(messages, "message_id", "left_semi")
         messages = materialize(messages.join(repeated, "message_id", "left_anti"))
-    change.append(SEEN_MESSAGES, messages.select("message_id", arrival).sortWithinPartitions("arrival"))
+    change.append(SEEN_MESSAGES, messages.select("message_id", "arrival").sortWithinPartitions("arrival"))
     return messages
 
 
