@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wrackline.functions.bitmaps import word_number, word_of
+from wrackline.operators.frames import union_all
 from wrackline.operators.joins import lookup
 from wrackline.operators.ranking import number_rows
 from wrackline.session import fits_broadcast
@@ -69,8 +70,23 @@ def filter_serials(rows: DataFrame, serials: DataFrame, keep: bool = True) -> Da
     The list is packed 64 serials to a word. While that fits a broadcast, the rows and their texts
     stay where they are. Beyond it they are shuffled, and evenly, as no word has more than 64 rows.
     """
-    word_no = word_number("serial").alias("_word_no")
-    words = materialize(serials.groupBy(word_no).agg(word_of("serial").alias("_word")))
+    return _filter(rows, _packed(serials), keep)
+
+
+def with_findings(rows: DataFrame, findings: DataFrame) -> DataFrame:
+    """A left join on a unique ``serial``. While the packed serials fit a broadcast, only rows with a partner move."""
+    findings = materialize(findings)
+    words = _packed(findings)
+    if not fits_broadcast(words):
+        return rows.join(findings, "serial", "left")
+    return union_all([_filter(rows, words, keep=True).join(findings, "serial"), _filter(rows, words, keep=False)])
+
+
+def _packed(serials: DataFrame) -> DataFrame:
+    return materialize(serials.groupBy(word_number("serial").alias("_word_no")).agg(word_of("serial").alias("_word")))
+
+
+def _filter(rows: DataFrame, words: DataFrame, keep: bool) -> DataFrame:
     words = F.broadcast(words) if fits_broadcast(words) else words
-    is_listed = F.expr("coalesce(getbit(_word, int(serial & 63)) = 1, false)")
-    return rows.select("*", word_no).join(words, "_word_no", "left").where(is_listed == keep).select(*rows.columns)
+    joined = rows.withColumn("_word_no", word_number("serial")).join(words, "_word_no", "left")
+    return joined.where(F.expr("coalesce(getbit(_word, int(serial & 63)) = 1, false)") == keep).select(*rows.columns)

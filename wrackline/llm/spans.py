@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wrackline.llm.arrays import bounds_of, run_starts
+from wrackline.llm.corpus import with_findings
 from wrackline.llm.shards import map_shards, pack, unpack
 from wrackline.llm.texts import binary_array, flat_bytes
 
@@ -53,7 +54,7 @@ class Spans(NamedTuple):
 def with_spans(texts: DataFrame, blocks: DataFrame) -> DataFrame:
     """Add ``spans``: the longest runs that the packed spans of each ``serial`` cover, in order."""
     found = map_shards(blocks, _lists_per_document, f"serial bigint, spans {SPAN_LIST}")
-    return texts.join(found, "serial", "left").withColumn("spans", F.coalesce("spans", F.array().cast(SPAN_LIST)))
+    return with_findings(texts, found).withColumn("spans", F.coalesce("spans", F.array().cast(SPAN_LIST)))
 
 
 def total_length(spans: str) -> Column:
