@@ -82,6 +82,24 @@ def test_a_group_of_similar_sets_gives_a_tree_and_not_all_pairs():
     assert len(list(sets.links(np.arange(300), 80))) == 299
 
 
+def test_large_groups_of_one_neighbourhood_are_not_compared_block_by_block(spark, monkeypatch):
+    visits_across_blocks, n_visits = near_copies._visits_across_blocks, []
+
+    def counted(*tables):
+        visits = visits_across_blocks(*tables)
+        n_visits.append(visits.count())
+        return visits
+
+    monkeypatch.setattr(near_copies, "BLOCK_TEXTS", 16)
+    monkeypatch.setattr(near_copies, "_visits_across_blocks", counted)
+    # Two groups of 400, and between them a chain of texts that share buckets but are too different to link.
+    groups = [f"{numbers(start, start + 100)} end{number}" for start in (0, 120) for number in range(400)]
+    rows = list(enumerate(groups + [numbers(start, start + 100) for start in range(15, 120, 15)]))
+    kept = sorted(row.doc_id for row in drop_near_copies(documents(spark, rows)).collect())
+    assert kept == [0, 400, *range(800, 807)]
+    assert 0 < sum(n_visits) < 2 * len(rows)
+
+
 def test_one_row_of_a_group_stays_whatever_the_ids(spark):
     text = prose(1, 100)
     rows = documents(spark, [(None, text + " more"), (3, text), (3, text), (None, "alone"), (3, None), (3, None)])

@@ -5,12 +5,13 @@
 2. Texts that agree in a band share a *bucket*. Buckets that share texts form a *neighbourhood*.
 3. Only texts in shared buckets are shuffled. They meet in *blocks* of bounded size, which compare
    their full sets and return a forest of links. Most neighbourhoods are a single block.
-4. A larger neighbourhood sends its *hub*, the text with the fullest buckets, to all its blocks. What
-   gets connected to the hub is its *core*, and needs no more comparing. Every other text then meets
-   each block with which it shares a bucket, so no candidate is lost.
+4. A larger neighbourhood has several blocks. Each also gets its *hub*, the text with the fullest
+   buckets, and the first text of each member's fullest bucket. Through these, a large group of
+   similar texts becomes connected across blocks: a *core*, within which nothing is compared again.
+5. Every text then meets each other block with which it shares a bucket, so no candidate is lost.
 
-Pairs of candidates never become rows. Identical sets and the core cost linear work. The rest of a
-crowded bucket is quadratic, as exact answers demand, but is spread over bounded tasks.
+Pairs of candidates never become rows. Identical sets and cores cost linear work. The rest of a
+crowded bucket is quadratic, but is spread over bounded tasks.
 """
 
 from __future__ import annotations
@@ -113,7 +114,8 @@ def _shared_buckets(sets: DataFrame) -> DataFrame:
 def _verified_links(corpus: Corpus, members: DataFrame, similarity: Similarity) -> DataFrame:
     areas = connected_components(members.where("serial != leader").selectExpr("serial AS a", "leader AS b").distinct())
     fill = F.greatest(F.max("n_shingles"), F.lit(BLOCK_SHINGLES // BLOCK_TEXTS)).alias("fill")
-    candidates = members.groupBy("serial").agg(fill, F.sum("load").alias("pull"))
+    leader = F.max(F.struct("load", "leader"))["leader"].alias("leader")
+    candidates = members.groupBy("serial").agg(fill, leader, F.sum("load").alias("pull"))
     candidates = materialize(candidates.join(areas.toDF("serial", "area"), "serial"))
     texts = materialize(filter_serials(corpus.texts, candidates).select("serial", "text"))
 
@@ -122,7 +124,7 @@ def _verified_links(corpus: Corpus, members: DataFrame, similarity: Similarity)
         return materialize(tiles.applyInArrow(lambda tile: _link_tile(similarity, tile), "a bigint, b bigint"))
 
     blocked = _in_blocks(candidates, ["area"], F.max(F.struct("pull", "serial"))["serial"].alias("hub"))
-    visits = blocked.selectExpr("block AS tile", "explode(array(serial, hub)) AS serial").distinct()
+    visits = blocked.selectExpr("block AS tile", "explode(array(serial, hub, leader)) AS serial").distinct()
     links = compare(visits.withColumn("label", F.col("serial")))
     crowded = blocked.where("n_blocks > 1")
     if crowded.count() == 0:
@@ -138,19 +140,19 @@ def _in_blocks(candidates: DataFrame, group: list[str], *more: Column) -> DataFr
 
 
 def _visits_across_blocks(crowded: DataFrame, members: DataFrame, components: DataFrame) -> DataFrame:
-    """Which texts go to which ``tile``, a pair of blocks that share a bucket and are not both in the core."""
+    """Which texts go to which ``tile``, a pair of blocks that share a bucket and are not of the same core."""
     labelled = crowded.join(components.toDF("serial", "label"), "serial", "left")
-    labelled = lookup(labelled, components.toDF("hub", "hub_label"), ["hub"], same_keys=crowded)
-    label, hub_label = F.coalesce("label", "serial"), F.coalesce("hub_label", "hub")
-    labelled = labelled.select("serial", "area", "fill", label.alias("label"), (label == hub_label).alias("is_core"))
-    blocked = _in_blocks(materialize(labelled), ["area", "is_core"])
-
-    placed = materialize(members.join(blocked, "serial").select("serial", "label", "bucket", "block", "is_core"))
-    # A block outside the core is met from both sides of it, and a block of the core only from outside.
-    met_from = "explode(IF(is_core, array(false), array(false, true))) AS is_core"
-    blocks = placed.selectExpr("bucket", "block AS other", met_from).distinct()
+    labelled = materialize(labelled.selectExpr("serial", "area", "fill", "coalesce(label, serial) AS label"))
+    cores = labelled.groupBy("label").agg(F.sum("fill").alias("fill")).where(F.col("fill") > BLOCK_SHINGLES)
+    # As a struct, the missing core of all other texts can be grouped and joined on like any other.
+    labelled = lookup(labelled, cores.selectExpr("label", "label AS id"), ["label"]).withColumn("core", F.struct("id"))
+    blocked = _in_blocks(labelled, ["area", "core"])
+
+    placed = materialize(members.join(blocked, "serial").select("serial", "label", "bucket", "block", "core"))
+    blocks = materialize(placed.selectExpr("bucket", "block AS other", "core AS other_core").distinct())
+    to_meet = lookup(blocks, blocks.selectExpr("bucket", "other_core AS core").distinct(), ["bucket"], "inner")
+    visits = lookup(placed, to_meet.where("core.id IS NULL OR core != other_core"), ["bucket", "core"], "inner")
     tile = F.xxhash64(F.least("block", "other"), F.greatest("block", "other")).alias("tile")
-    visits = lookup(placed, blocks, ["bucket", "is_core"], "inner")
     return materialize(visits.select(tile, "serial", "label").distinct())
 
 
