@@ -48,12 +48,15 @@ def test_merged_spans_cover_the_same_and_never_touch(rows):
 
 
 @settings(deadline=None)
-@given(st.lists(st.tuples(st.integers(0, 5), INT64, st.binary(max_size=9))))
-def test_packed_records_come_back_unchanged_and_each_route_in_one_shard(rows):
-    schema = pa.schema({"route": pa.int64(), "number": pa.int64(), "text": pa.large_binary()})
+@given(st.lists(st.tuples(st.integers(0, 5), INT64, st.binary(max_size=9))), st.sampled_from([1, 300]), st.booleans())
+def test_packed_records_come_back_unchanged_and_each_route_in_one_shard(rows, repeats, has_text):
+    rows = [row[: 2 + has_text] for row in rows] * repeats
+    schema = pa.schema([("route", pa.int64()), ("number", pa.int64()), ("text", pa.large_binary())][: 2 + has_text])
     records = pa.RecordBatch.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
-    shards = list(unpack(pack(records, records["route"].to_numpy(), 3).to_pylist(), schema))
-    assert sorted(tuple(row.values()) for shard in shards for row in shard.to_pylist()) == sorted(rows)
+    blocks = pack(records, records["route"].to_numpy(), 3)
+    assert set(blocks["is_compressed"].to_pylist()) <= {repeats > 1}
+    assert sorted(tuple(row.values()) for part in unpack([blocks], schema) for row in part.to_pylist()) == sorted(rows)
+    shards = unpack([blocks.slice(place, 1) for place in range(len(blocks))], schema)
     assert sum(len(shard["route"].unique()) for shard in shards) == len({row[0] for row in rows})
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import astuple, replace
 from functools import partial
-from itertools import groupby
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +37,7 @@ _MAX_CROWDED_ANCHORS = 1 << 20
 
 # A level is named by the store version that wrote it and its place in the family, which is below this.
 _PLACES = 64
-_INDEX_ROWS = f"{BLOCKS}, level bigint"
+_INDEX_ROWS = f"{BLOCKS}, level bigint, entries binary"
 
 
 def remove_repeated_bytes(documents: DataFrame, match_bytes: int = 100, shard_bytes: int = SHARD_BYTES) -> DataFrame:
@@ -74,9 +74,10 @@ def extend_index(documents: DataFrame, root: str, routing: Routing | None = None
         levels = lookup(index.read("levels", if_absent=_INDEX_ROWS), retired, retired.columns, "left_anti", stored=True)
 
         extend = partial(_extend_shard, routing=routing, batch_bytes=BATCH_BYTES, version=index.version + 1)
-        changes = map_shards(union_all([levels, _stretch_blocks(texts, routing)]), extend, _INDEX_ROWS, "level")
-        table = F.expr("CASE WHEN level IS NULL THEN 'repeats' WHEN block IS NULL THEN 'retired' ELSE 'levels' END")
-        columns = {"repeats": ["shard", "block"], "retired": retired.columns, "levels": changes.columns}
+        stretches = _stretch_blocks(texts, routing)
+        changes = map_shards(union_all([stretches, levels]), extend, _INDEX_ROWS, "level")
+        table = F.expr("CASE WHEN level IS NULL THEN 'repeats' WHEN entries IS NULL THEN 'retired' ELSE 'levels' END")
+        columns = {"repeats": stretches.columns, "retired": retired.columns, "levels": changes.columns}
         index.drop("repeats")
         index.append_split(changes, table, columns)
     return _cleaned(texts, index.read("repeats"))
@@ -122,36 +123,44 @@ def _deal_stretches(batches: Iterator[pa.RecordBatch], routing: Routing) -> Iter
         yield pack(stretches, np.append(route[~later], owner), routing.n_shards)
 
 
-def _feed(family: LevelFamily, rows: Iterator[dict], batch_bytes: int) -> Iterator[Spans]:
-    for batch in gathered(unpack(rows, STRETCHES), batch_bytes):
+def _feed(family: LevelFamily, blocks: Iterator[pa.RecordBatch], batch_bytes: int) -> Iterator[Spans]:
+    for batch in gathered(unpack(blocks, STRETCHES), batch_bytes):
         is_settled = np.diff(flat_bytes(batch["text"])[1]) == 0
         serial, start, length = (batch[name].to_numpy()[is_settled] for name in ("serial", "start", "length"))
         found = family.add(batch.filter(~is_settled))
         yield Spans(*map(np.append, found, (serial, start, start + length)))
 
 
-def _scan_shard(rows: Iterator[dict], routing: Routing, batch_bytes: int) -> Iterator[pa.RecordBatch]:
-    return (spans.packed(routing.n_shards) for spans in _feed(LevelFamily(routing), rows, batch_bytes))
+def _scan_shard(blocks: Iterator[pa.RecordBatch], routing: Routing, batch_bytes: int) -> Iterator[pa.RecordBatch]:
+    return (spans.packed(routing.n_shards) for spans in _feed(LevelFamily(routing), blocks, batch_bytes))
 
 
-def _extend_shard(rows: Iterator[dict], routing: Routing, batch_bytes: int, version: int) -> Iterator[pa.RecordBatch]:
-    """A shard's repeats (rows without a level), its new levels, and those merged away (rows without a block)."""
-    family, stored = LevelFamily(routing), set()
-    for (shard, is_level), alike in groupby(rows, lambda row: (row["shard"], row["level"] is not None)):
-        if is_level:
-            for row in alike:
-                family.load(row["level"], *row["block"])
+def _extend_shard(
+    rows: Iterator[pa.RecordBatch], routing: Routing, batch_bytes: int, version: int
+) -> Iterator[pa.RecordBatch]:
+    """A shard's repeats, its new levels, and without ``entries`` the levels that were merged away.
+
+    Its rows are its stored levels, and then the blocks of new stretches.
+    """
+    first = next(rows)
+    family, stored, shard = LevelFamily(routing), set(), first["shard"][0].as_py()
+
+    def blocks_after_loading() -> Iterator[pa.RecordBatch]:
+        for batch in chain([first], rows):
+            for row in batch.select(["level", "entries"]).drop_null().to_pylist():
+                family.load(row["level"], row["entries"])
                 stored.add(row["level"])
-            continue
-        for spans in _feed(family, alike, batch_bytes):
-            blocks = spans.packed(routing.n_shards)
-            yield blocks.append_column("level", pa.nulls(len(blocks), pa.int64()))
-        changes = [{"level": name} for name in stored - {level.name for level in family.levels}]
-        for place, level in enumerate(family.levels):
-            if level.name is None:
-                changes.append({"level": version * _PLACES + place, "block": [level.to_bytes()]})
-        schema = pa.schema({"shard": pa.int32(), "block": pa.list_(pa.binary()), "level": pa.int64()})
-        yield pa.RecordBatch.from_pylist([{"shard": shard} | change for change in changes], schema)
+            yield batch.filter(batch["level"].is_null())
+
+    for spans in _feed(family, blocks_after_loading(), batch_bytes):
+        repeats = spans.packed(routing.n_shards)
+        blanks = [pa.nulls(len(repeats), first[name].type) for name in ("level", "entries")]
+        yield pa.record_batch(repeats.columns + blanks, schema=first.schema)
+    changes = [{"shard": shard, "level": name} for name in stored - {level.name for level in family.levels}]
+    for place, level in enumerate(family.levels):
+        if level.name is None:
+            changes.append({"shard": shard, "level": version * _PLACES + place, "entries": level.to_bytes()})
+    yield pa.RecordBatch.from_pylist(changes, first.schema)
 
 
 def _cleaned(texts: DataFrame, repeats: DataFrame) -> DataFrame:

@@ -86,10 +86,10 @@ def _deal_windows(batches: Iterator[pa.RecordBatch], window: int, n_shards: int)
         yield pack(pa.record_batch(columns, schema=_RECORDS), np.append(route[first], settled.owner), n_shards)
 
 
-def _count_shard(rows: Iterator[dict], window: int, n_shards: int) -> Iterator[pa.RecordBatch]:
+def _count_shard(blocks: Iterator[pa.RecordBatch], window: int, n_shards: int) -> Iterator[pa.RecordBatch]:
     """The repeats of a shard. Only the earliest occurrence so far of each key is remembered."""
     earliest = pa.RecordBatch.from_pylist([], _RECORDS)
-    for arrived in gathered(unpack(rows, _RECORDS)):
+    for arrived in gathered(unpack(blocks, _RECORDS)):
         records = pa.concat_batches([earliest, arrived])
         key, serial, start, n_settled = (column.to_numpy() for column in records.columns)
         is_open = n_settled == 0

@@ -1,9 +1,11 @@
-"""Shuffling very many small records as compressed blocks.
+"""Shuffling very many small records as blocks.
 
-A Spark row costs some 30 bytes and a microsecond to shuffle, too much for a record per word of a
-corpus. A task therefore sorts its records by *shard* and sends one row per shard, with the records
-compressed column by column. The number of shards follows the size of the corpus, so that a shard
-fits the memory of a task however few partitions the session has.
+A Spark row costs some 30 bytes and a microsecond to shuffle, which is much for a record per word of a
+corpus. A task therefore sorts its records by *shard* and sends one row per shard. The number of shards
+follows the size of the corpus, so that a shard fits the memory of a task however few partitions there are.
+
+Large blocks are compressed column by column. With many shards the blocks are too small to repay that.
+They are then cut and joined without a Python loop, and compressing is left to Spark's own codec.
 """
 
 from __future__ import annotations
@@ -11,10 +13,10 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby, pairwise
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,9 +25,12 @@ from wrackline.llm.arrays import bounds_of, mix, run_starts
 from wrackline.llm.texts import binary_array, flat_bytes
 from wrackline.session import shuffle_partitions
 
-BLOCKS = "shard int, block array<binary>"
+BLOCKS = "shard int, is_compressed boolean, numbers binary, texts binary"
 # A task gathers this many bytes of records before it packs them.
 BUFFER_BYTES = 24 << 20
+MIN_COMPRESSED_BYTES = 4 << 10
+
+BatchFunction = Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]]
 
 
 def count_shards(texts: DataFrame, shard_bytes: int) -> int:
@@ -49,28 +54,40 @@ def gathered(batches: Iterable[pa.RecordBatch], n_bytes: int = BUFFER_BYTES) ->
 
 
 def pack(records: pa.RecordBatch, routes: np.ndarray, n_shards: int) -> pa.RecordBatch:
-    """Rows of :data:`BLOCKS` for records of int64 and binary columns. Equal ``routes`` lead to the same shard."""
+    """Rows of :data:`BLOCKS`, in which equal ``routes`` lead to the same shard.
+
+    The records' columns are int64, but for a last one named ``text`` that they may have.
+    """
     shards = (mix(routes) % np.uint64(n_shards)).astype(np.min_scalar_type(n_shards))
     order = np.argsort(shards, kind="stable")
-    cuts = np.flatnonzero(run_starts(shards[order]))
-    compress = zstandard.ZstdCompressor(level=1).compress
-    blocks = [
-        [compress(part) for column in records.take(order[start:end]).columns for part in _encode(column)]
-        for start, end in pairwise([*cuts, len(order)])
-    ]
-    numbers = shards[order[cuts]].astype(np.int32)
-    return pa.record_batch({"shard": numbers, "block": pa.array(blocks, pa.list_(pa.binary()))})
-
-
-def unpack(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """The records in the block of each row."""
+    bounds = np.append(np.flatnonzero(run_starts(shards[order])), len(order))
+    n_blocks = len(bounds) - 1
+    is_compressed = records.nbytes > MIN_COMPRESSED_BYTES * n_blocks > 0
+    if is_compressed:
+        compressor = zstandard.ZstdCompressor(level=1)
+        blocks = (_flatten(records.take(order[start:end])) for start, end in pairwise(bounds))
+        parts = zip(*[(_compress(numbers, compressor), compressor.compress(data)) for numbers, data, _ in blocks])
+    else:
+        numbers, data, text_bounds = _flatten(records.take(order))
+        parts = binary_array(numbers.T.tobytes(), 8 * len(numbers) * bounds), binary_array(data, text_bounds[bounds])
+    columns = [shards[order[bounds[:-1]]].astype(np.int32), np.full(n_blocks, is_compressed)]
+    columns += [pa.array(part).cast(pa.binary()) for part in parts]
+    return pa.record_batch(columns, names=["shard", "is_compressed", "numbers", "texts"])
+
+
+def unpack(blocks: Iterable[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """The records in rows of :data:`BLOCKS`."""
     decompress = zstandard.ZstdDecompressor().decompress
-    for row in rows:
-        parts = map(decompress, row["block"])
-        yield pa.record_batch([_decode(parts, field.type) for field in schema], schema=schema)
+    for rows in blocks:
+        for block in rows.filter(rows["is_compressed"]).to_pylist():
+            yield _records(_from_planes(decompress(block["numbers"]), len(schema)), decompress(block["texts"]), schema)
+        plain = rows.filter(pc.invert(rows["is_compressed"]))
+        if len(plain):
+            numbers = np.frombuffer(flat_bytes(plain["numbers"])[0], np.int64).reshape(-1, len(schema))
+            yield _records(numbers.T, flat_bytes(plain["texts"])[0], schema)
 
 
-def map_texts(texts: DataFrame, deal: Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]]) -> DataFrame:
+def map_texts(texts: DataFrame, deal: BatchFunction) -> DataFrame:
     """The :data:`BLOCKS` that ``deal`` makes of the ``serial`` and ``text`` of each partition.
 
     What a buffer settles by itself depends on which texts it holds. They are therefore put in order,
@@ -79,39 +96,45 @@ def map_texts(texts: DataFrame, deal: Callable[[Iterator[pa.RecordBatch]], Itera
     return texts.select("serial", "text").sortWithinPartitions("serial").mapInArrow(deal, BLOCKS)
 
 
-def map_shards(
-    blocks: DataFrame, work: Callable[[Iterator[dict]], Iterable[pa.RecordBatch]], schema: str, *order: str
-) -> DataFrame:
+def map_shards(blocks: DataFrame, work: BatchFunction, schema: str, *order: str) -> DataFrame:
     """Stream the rows of each shard through one call of ``work``, sorted by ``order`` with nulls last."""
 
     def each_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (batch.slice(place, 1).to_pylist()[0] for batch in batches for place in range(len(batch)))
-        for _, of_shard in groupby(rows, itemgetter("shard")):
+        slices = (
+            batch.slice(start, end - start)
+            for batch in batches
+            for start, end in pairwise([*np.flatnonzero(run_starts(batch["shard"].to_numpy())), len(batch)])
+        )
+        for _, of_shard in groupby(slices, lambda rows: rows["shard"][0].as_py()):
             yield from work(of_shard)
 
     dealt = blocks.repartitionById(shuffle_partitions(blocks.sparkSession), "shard")
     return dealt.sortWithinPartitions("shard", *map(F.asc_nulls_last, order)).mapInArrow(each_shard, schema)
 
 
-def _encode(column: pa.Array) -> list[bytes]:
-    if column.type == pa.int64():
-        return [_to_planes(column.to_numpy())]
-    data, bounds = flat_bytes(column)
-    return [_to_planes(np.diff(bounds)), data]
+def _flatten(records: pa.RecordBatch) -> tuple[np.ndarray, bytes, np.ndarray]:
+    """A row of numbers per column, with the lengths standing for the texts; the texts' bytes; and their bounds."""
+    if "text" not in records.column_names:
+        return np.stack(records.columns), b"", np.zeros(len(records) + 1, np.int64)
+    data, bounds = flat_bytes(records["text"])
+    return np.stack([*records.columns[:-1], np.diff(bounds)]), data, bounds
 
 
-def _decode(parts: Iterator[bytes], kind: pa.DataType) -> pa.Array:
-    numbers = _from_planes(next(parts))
-    return pa.array(numbers) if kind == pa.int64() else binary_array(next(parts), bounds_of(numbers))
+def _records(numbers: np.ndarray, data: bytes, schema: pa.Schema) -> pa.RecordBatch:
+    last = binary_array(data, bounds_of(numbers[-1])) if "text" in schema.names else numbers[-1]
+    return pa.record_batch([*numbers[:-1], last], schema=schema)
 
 
-def _to_planes(numbers: np.ndarray) -> bytes:
-    """The bits in which each number differs from the one before, byte by byte: mostly long runs of zeros."""
-    changes = numbers.copy()
-    changes[1:] ^= numbers[:-1]
-    return changes.view(np.uint8).reshape(-1, 8).T.copy().tobytes()
+def _compress(numbers: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
+    """Store the bits in which each number differs from the one before, byte by byte: mostly long runs of zeros."""
+    numbers[:, 1:] ^= numbers[:, :-1]
+    stream, parts = compressor.compressobj(numbers.nbytes), []
+    for column in numbers:
+        parts.append(stream.compress(column.view(np.uint8).reshape(-1, 8).T.ravel()))
+        parts.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
+    return b"".join([*parts, stream.flush()])
 
 
-def _from_planes(planes: bytes) -> np.ndarray:
-    changes = np.stack(np.frombuffer(planes, np.uint8).reshape(8, -1), axis=1).view(np.int64)
-    return np.bitwise_xor.accumulate(changes.ravel())
+def _from_planes(planes: bytes, n_columns: int) -> np.ndarray:
+    changes = np.stack(np.frombuffer(planes, np.uint8).reshape(n_columns, 8, -1).swapaxes(0, 1), axis=-1)
+    return np.bitwise_xor.accumulate(changes.reshape(n_columns, -1).view(np.int64), axis=1)

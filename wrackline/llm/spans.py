@@ -71,8 +71,8 @@ def cut_out(texts: pa.Array, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     return binary_array(np.frombuffer(data, np.uint8)[stays], bounds - removed_before).cast(pa.binary())
 
 
-def _lists_per_document(rows: Iterator[dict]) -> Iterator[pa.RecordBatch]:
-    records = pa.concat_batches(list(unpack(rows, _RECORDS)))
+def _lists_per_document(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    records = pa.concat_batches(list(unpack(blocks, _RECORDS)))
     serial, start, length = (column.to_numpy() for column in records.columns)
     serial, start, end = Spans(serial, start, start + length).merged()
     firsts = np.flatnonzero(run_starts(serial))
