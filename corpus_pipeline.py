@@ -13,9 +13,18 @@ from wrackline.llm import decontamination, exact_copies, language, mixing, near_
 from wrackline.sources.scratch import scratch_path, scratch_scope
 from wrackline.sources.tables import read_as_stored
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, hand Python 8 MB of text at a time. A batch is held several times."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "8m")
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop the texts that are in none of them."""
+    _prefer_small_batches(spark)
     return language.keep_known_languages(docs, language.fit_languages(docs))
 
 
@@ -26,11 +35,13 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of texts linked by 80% of their five-word shingles, keep the one with the smallest id."""
+    _prefer_small_batches(spark)
     return near_copies.drop_near_copies(docs, near_copies.Similarity(words=5, percent=80))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a passage of the data folder's ``benchmark``."""
+    _prefer_small_batches(spark)
     return decontamination.drop_contaminated(docs, read_as_stored(spark, sf_dir, "benchmark"))
 
 
