@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import documents, prose, with_substitutions
-from tests.support import assert_matches_sql, data_folder, rows_of
+from tests.support import assert_matches_sql, data_folder, frame, rows_of
 from wrackline.definitions import sql_definition
 from wrackline.llm import near_copies, queries
 from wrackline.llm.arrays import mix
@@ -36,6 +36,21 @@ def brute_force(rows: list[tuple], width: int) -> list[tuple]:
     return sorted((doc_id, len(sets[doc_id]), name, name == doc_id) for doc_id, name in component.items())
 
 
+@pytest.fixture
+def n_visits(monkeypatch) -> list[int]:
+    """With blocks of 16 texts, how often each run sends a text to meet another block."""
+    visits_across_blocks, counts = near_copies._visits_across_blocks, []
+
+    def counted(placed):
+        visits = visits_across_blocks(placed)
+        counts.append(visits.count())
+        return visits
+
+    monkeypatch.setattr(near_copies, "BLOCK_TEXTS", 16)
+    monkeypatch.setattr(near_copies, "_visits_across_blocks", counted)
+    return counts
+
+
 def test_sketches_equal_the_minima_over_all_rounds():
     sets, n_bins = ShingleSets.of(pa.array([numbers(0, size) for size in (1, 2, 30, 40_000)]), 1), 8
     for sketch, shingles in zip(sets.sketches(n_bins), np.split(sets.hashes, sets.bounds[1:-1])):
@@ -82,16 +97,7 @@ def test_a_group_of_similar_sets_gives_a_tree_and_not_all_pairs():
     assert len(list(sets.links(np.arange(300), 80))) == 299
 
 
-def test_large_groups_of_one_neighbourhood_are_not_compared_block_by_block(spark, monkeypatch):
-    visits_across_blocks, n_visits = near_copies._visits_across_blocks, []
-
-    def counted(*tables):
-        visits = visits_across_blocks(*tables)
-        n_visits.append(visits.count())
-        return visits
-
-    monkeypatch.setattr(near_copies, "BLOCK_TEXTS", 16)
-    monkeypatch.setattr(near_copies, "_visits_across_blocks", counted)
+def test_large_groups_of_one_neighbourhood_are_not_compared_block_by_block(spark, n_visits):
     # Two groups of 400, and between them a chain of texts that share buckets but are too different to link.
     groups = [f"{numbers(start, start + 100)} end{number}" for start in (0, 120) for number in range(400)]
     rows = list(enumerate(groups + [numbers(start, start + 100) for start in range(15, 120, 15)]))
@@ -100,6 +106,30 @@ def test_large_groups_of_one_neighbourhood_are_not_compared_block_by_block(spark
     assert 0 < sum(n_visits) < 2 * len(rows)
 
 
+def test_texts_that_only_share_a_passage_are_not_compared_block_by_block(spark, n_visits):
+    texts = [f"{numbers(0, 100)} {prose(seed, 18 + seed % 20)}" for seed in range(600)]
+    rows = list(enumerate(texts + [f"{text} more" for text in texts[::6]]))
+    assert rows_of(group_near_copies(documents(spark, rows))) == brute_force(rows, 5)
+    # Meeting all the 44 blocks would take over 30,000 visits.
+    assert n_visits and sum(n_visits) < 2 * len(rows)
+
+
+def test_busy_buckets_keep_the_texts_that_could_just_reach_the_limit(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "BUSY_BLOCKS", 0)
+    # Per bucket, two texts with 80 common words and this many of their own. The last two are one group already.
+    own_words, texts, members = [(10, 10), (0, 20), (11, 11), (0, 21), (0, 0)], [], []
+    for bucket, pair in enumerate(own_words):
+        for serial, n_own in enumerate(pair, 2 * bucket):
+            own = numbers(1_000 * (serial + 1), 1_000 * (serial + 1) + n_own)
+            texts.append((serial, f"{numbers(100 * bucket, 100 * bucket + 80)} {own}"))
+            members.append((bucket, serial, 80 + n_own, min(serial, 8), serial))
+    placed = frame(spark, "bucket bigint, serial bigint, n_shingles bigint, label bigint, block bigint", members)
+    placed = placed.selectExpr("*", "struct(bigint(NULL) AS id) AS core")
+    texts = frame(spark, "serial bigint, text string", texts)
+    remaining = near_copies._thin_busy_buckets(placed, texts, Similarity(words=1))
+    assert sorted(row.serial for row in remaining.collect()) == [0, 1, 2, 3, 6]
+
+
 def test_one_row_of_a_group_stays_whatever_the_ids(spark):
     text = prose(1, 100)
     rows = documents(spark, [(None, text + " more"), (3, text), (3, text), (None, "alone"), (3, None), (3, None)])

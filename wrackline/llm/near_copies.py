@@ -6,12 +6,15 @@
 3. Only texts in shared buckets are shuffled. They meet in *blocks* of bounded size, which compare
    their full sets and return a forest of links. Most neighbourhoods are a single block.
 4. A larger neighbourhood has several blocks. Each also gets its *hub*, the text with the fullest
-   buckets, and the first text of each member's fullest bucket. Through these, a large group of
-   similar texts becomes connected across blocks: a *core*, within which nothing is compared again.
-5. Every text then meets each other block with which it shares a bucket, so no candidate is lost.
-
-Pairs of candidates never become rows. Identical sets and cores cost linear work. The rest of a
-crowded bucket is quadratic, but is spread over bounded tasks.
+   buckets, and the first texts of each member's fullest and emptiest bucket. Through these, groups of
+   similar texts become connected across blocks. A large one is a *core*, and is not compared again.
+5. A text leaves a busy bucket if too many of its shingles occur only in its own group for any further
+   link. That bound is exact, and empties the buckets that a common passage has filled.
+6. Every text then meets each other block with which it still shares a bucket, so no link is lost.
+
+Pairs of candidates never become rows. Identical sets, cores and common passages cost linear work.
+Only texts that have hardly anything of their own, and yet are unlike each other, cost quadratic work,
+which is spread over bounded tasks.
 """
 
 from __future__ import annotations
@@ -37,6 +40,8 @@ from wrackline.sources.scratch import materialize
 # A block holds about this many shingles, or this many texts, whichever is reached first.
 BLOCK_SHINGLES = 1 << 18
 BLOCK_TEXTS = 1 << 10
+# A bucket is busy if each of its texts would meet more blocks than this. Counting their shingles is then cheaper.
+BUSY_BLOCKS = 8
 
 
 @dataclass(frozen=True)
@@ -115,7 +120,8 @@ def _verified_links(corpus: Corpus, members: DataFrame, similarity: Similarity)
     areas = connected_components(members.where("serial != leader").selectExpr("serial AS a", "leader AS b").distinct())
     fill = F.greatest(F.max("n_shingles"), F.lit(BLOCK_SHINGLES // BLOCK_TEXTS)).alias("fill")
     leader = F.max(F.struct("load", "leader"))["leader"].alias("leader")
-    candidates = members.groupBy("serial").agg(fill, leader, F.sum("load").alias("pull"))
+    nearest = F.expr("coalesce(min(IF(serial = leader, NULL, struct(load, leader))).leader, serial) AS nearest")
+    candidates = members.groupBy("serial").agg(fill, leader, nearest, F.sum("load").alias("pull"))
     candidates = materialize(candidates.join(areas.toDF("serial", "area"), "serial"))
     texts = materialize(filter_serials(corpus.texts, candidates).select("serial", "text"))
 
@@ -124,12 +130,13 @@ def _verified_links(corpus: Corpus, members: DataFrame, similarity: Similarity)
         return materialize(tiles.applyInArrow(lambda tile: _link_tile(similarity, tile), "a bigint, b bigint"))
 
     blocked = _in_blocks(candidates, ["area"], F.max(F.struct("pull", "serial"))["serial"].alias("hub"))
-    visits = blocked.selectExpr("block AS tile", "explode(array(serial, hub, leader)) AS serial").distinct()
+    visits = blocked.selectExpr("block AS tile", "explode(array(serial, hub, leader, nearest)) AS serial").distinct()
     links = compare(visits.withColumn("label", F.col("serial")))
     crowded = blocked.where("n_blocks > 1")
     if crowded.count() == 0:
         return links
-    return links.unionByName(compare(_visits_across_blocks(crowded, members, connected_components(links))))
+    placed = _unsettled_members(crowded, members, connected_components(links))
+    return links.unionByName(compare(_visits_across_blocks(_thin_busy_buckets(placed, texts, similarity))))
 
 
 def _in_blocks(candidates: DataFrame, group: list[str], *more: Column) -> DataFrame:
@@ -139,8 +146,8 @@ def _in_blocks(candidates: DataFrame, group: list[str], *more: Column) -> DataFr
     return materialize(lookup(candidates, groups, group, "inner").withColumn("block", block))
 
 
-def _visits_across_blocks(crowded: DataFrame, members: DataFrame, components: DataFrame) -> DataFrame:
-    """Which texts go to which ``tile``, a pair of blocks that share a bucket and are not of the same core."""
+def _unsettled_members(crowded: DataFrame, members: DataFrame, components: DataFrame) -> DataFrame:
+    """The members of the buckets that are not yet one group, with their group's ``label``, ``core`` and ``block``."""
     labelled = crowded.join(components.toDF("serial", "label"), "serial", "left")
     labelled = materialize(labelled.selectExpr("serial", "area", "fill", "coalesce(label, serial) AS label"))
     cores = labelled.groupBy("label").agg(F.sum("fill").alias("fill")).where(F.col("fill") > BLOCK_SHINGLES)
@@ -148,7 +155,43 @@ def _visits_across_blocks(crowded: DataFrame, members: DataFrame, components: Da
     labelled = lookup(labelled, cores.selectExpr("label", "label AS id"), ["label"]).withColumn("core", F.struct("id"))
     blocked = _in_blocks(labelled, ["area", "core"])
 
-    placed = materialize(members.join(blocked, "serial").select("serial", "label", "bucket", "block", "core"))
+    placed = members.join(blocked, "serial").select("bucket", "serial", "n_shingles", "label", "block", "core")
+    return materialize(_held_by_several_groups(materialize(placed), "bucket"))
+
+
+def _held_by_several_groups(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` occurs with more than one ``label``."""
+    keys = rows.groupBy(key).agg(F.expr("min(label) < max(label) AS is_mixed")).where("is_mixed").select(key)
+    return lookup(rows, materialize(keys), [key], "left_semi", stored=True)
+
+
+def _thin_busy_buckets(placed: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Take out of busy buckets the texts that cannot be linked there with one of another group.
+
+    Two such texts can agree only in shingles that several groups hold. All their other shingles add to
+    the union alone, which bounds their similarity without comparing them.
+    """
+    per_core = placed.groupBy("bucket", "core").agg(F.count_distinct("block").alias("n"))
+    n_met = F.expr("sum(n) - max(IF(core.id IS NULL, 0, n)) AS n_met")
+    busy = materialize(per_core.groupBy("bucket").agg(n_met).where(F.col("n_met") > BUSY_BLOCKS).select("bucket"))
+    if busy.count() == 0:
+        return placed
+    inside, outside = (lookup(placed, busy, ["bucket"], how, stored=True) for how in ("left_semi", "left_anti"))
+
+    labelled = materialize(texts.join(inside.select("serial", "label").distinct(), "serial"))
+    sets = labelled.mapInArrow(partial(_list_shingles, similarity), "serial bigint, label bigint, set array<bigint>")
+    shingles = _held_by_several_groups(sets.select("serial", "label", F.explode("set").alias("shingle")), "shingle")
+    counted = inside.join(shingles.groupBy("serial").agg(F.count("*").alias("n_common")), "serial")
+    counted = materialize(counted.where(f"100 * n_common >= {similarity.percent} * n_shingles"))
+
+    partners = counted.groupBy("bucket").agg(F.expr("min(n_shingles - n_common) AS least_own"))
+    could_link = f"100 * n_common >= {similarity.percent} * (n_shingles + least_own)"
+    remaining = lookup(counted, partners, ["bucket"], "inner").where(could_link)
+    return materialize(outside.unionByName(remaining.select(*placed.columns)))
+
+
+def _visits_across_blocks(placed: DataFrame) -> DataFrame:
+    """Which texts go to which ``tile``, a pair of blocks that share a bucket and are not of the same core."""
     blocks = materialize(placed.selectExpr("bucket", "block AS other", "core AS other_core").distinct())
     to_meet = lookup(blocks, blocks.selectExpr("bucket", "other_core AS core").distinct(), ["bucket"], "inner")
     visits = lookup(placed, to_meet.where("core.id IS NULL OR core != other_core"), ["bucket", "core"], "inner")
@@ -174,6 +217,13 @@ def _sketch(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterat
         )
 
 
+def _list_shingles(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for texts in portions(batches):
+        sets = ShingleSets.of(texts["text"], similarity.words)
+        lists = pa.ListArray.from_arrays(sets.bounds, sets.hashes.view(np.int64))
+        yield texts.select(["serial", "label"]).append_column("set", lists)
+
+
 def _link_tile(similarity: Similarity, tile: pa.Table) -> pa.Table:
     sets = ShingleSets.of(tile["text"].combine_chunks(), similarity.words)
     pairs = np.array(list(sets.links(tile["label"].to_numpy(), similarity.percent)), np.int64).reshape(-1, 2)
