@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +19,12 @@ def literal_table(spark: SparkSession, rows: list[dict], schema: str) -> DataFra
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name. A column that one of them lacks is null in its rows."""
-    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
+    frames = list(frames)
+    if len(frames) < 2:
+        return frames[0]
+    # Spark analyses all that lies below each new union, so adding frames one by one takes quadratic time.
+    half = len(frames) // 2
+    return union_all(frames[:half]).unionByName(union_all(frames[half:]), allowMissingColumns=True)
 
 
 def melt(rows: DataFrame, columns: Sequence[str], value: str, keep: Sequence[str] = ()) -> DataFrame:

@@ -14,6 +14,8 @@ DEFAULT_SETTINGS = {
     # compiled code after a hundred, and compiles it again for every restarted stream.
     "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # The sample fact has a folder per year. Above 32 folders, Spark would start a job each time it lists them.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
 }
 
 
