@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import data_folder, defined_rows, numbered, raw_samples, rows_of
+from tests.support import data_folder, defined_rows, numbered, raw_samples, rows_of, session_with
 from wrackline.models import additive, queries, samples
 from wrackline.sources.tables import read_table
 
@@ -120,6 +120,55 @@ def test_the_rarest_of_many_traits_is_learned_too(spark):
     assert 0.1 * (logits[True] - logits[False]) == pytest.approx(8 * (1 - chances[True]) + 20 * chances[False], 1e-5)
 
 
+def nested_places(spark, weight: float):
+    """Weighted rows at spots that lie in bays, which lie in seas, so that the three factors overlap."""
+    rows = spark.range(0, 6_000, 1, 2).selectExpr("int(sqrt(id * 40)) AS spot", "id % 7 AS gear", "sin(id) + 2 AS y")
+    rows = rows.selectExpr("*", "spot DIV 6 AS bay", "spot DIV 60 AS sea", f"{weight}D * (1 + gear) AS weight")
+    return rows.select("*", additive.traits({name: name for name in ("sea", "spot", "gear", "bay")}))
+
+
+@pytest.mark.parametrize("weight", [1, 10_000])
+def test_more_samples_take_no_more_iterations(spark, monkeypatch, weight):
+    solve, directions = additive._conjugate_gradients, []
+
+    def counted(times, *rest):
+        return solve(lambda direction: directions.append(direction) or times(direction), *rest)
+
+    monkeypatch.setattr(additive, "_conjugate_gradients", counted)
+    additive.fit_ridge(nested_places(spark, weight), "y", penalty=3.0)
+    assert 0 < len(directions) <= 10
+
+
+def test_pairs_of_traits_are_summed_without_multiplying_the_rows(spark, monkeypatch):
+    factors = {f"one_of_{n}": f"id % {n}" for n in range(2, 12)}
+    rows = spark.range(0, 20_000, 1, 2).select(F.sin("id").alias("y"), additive.traits(factors))
+    fetch, fetched = type(rows).toArrow, []
+    monkeypatch.setattr(type(rows), "toArrow", lambda sums: fetched.append(sums) or fetch(sums))
+    additive.fit_ridge(rows, "y", penalty=3.0)
+
+    def most_rows(step) -> int:
+        if step.nodeName().endswith("QueryStage"):
+            return most_rows(step.plan())
+        made, below = step.metrics().get("numOutputRows"), step.children()
+        counts = [most_rows(below.apply(place)) for place in range(below.size())]
+        return max([made.get().value() if made.isDefined() else 0, *counts])
+
+    assert [most_rows(sums._jdf.queryExecution().executedPlan().executedPlan()) for sums in fetched] == [20_000]
+
+
+@pytest.mark.parametrize("dense_traits", [16, 2_048], ids=["some traits fit", "all traits fit"])
+def test_the_fit_is_exact_whatever_fits_in_memory(spark, monkeypatch, dense_traits):
+    monkeypatch.setattr(additive, "DENSE_TRAITS", dense_traits)
+    monkeypatch.setattr(additive, "BLOCK_ROWS", 700)
+    rows = nested_places(session_with(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "400"}), 1)
+    fitted = additive.regress(rows, "y", F.lit(True), penalty=3.0).toPandas()
+
+    design = pd.get_dummies(fitted[["sea", "spot", "gear", "bay"]].astype(str)).assign(intercept=1).to_numpy(float)
+    weighted, penalties = design.T * fitted.weight.to_numpy(), np.diag([3.0] * (design.shape[1] - 1) + [0.0])
+    effects = np.linalg.solve(weighted @ design + penalties, weighted @ fitted.y)
+    assert np.allclose(fitted.predicted, design @ effects, 1e-9, 0)
+
+
 def test_an_unfinished_fit_is_never_returned(spark, monkeypatch):
     monkeypatch.setattr(additive, "MAX_NEWTON_STEPS", 1)
     rows = spark.range(50).select(F.expr("id < 9 AS is_high"), additive.traits({"half": "id < 25"}))

@@ -12,10 +12,11 @@ traits and not the rows, and they are all that the fit needs.
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
@@ -26,6 +27,10 @@ RESIDUAL_SHARE = 1e-14
 # Newton's method squares its error, so a step this small leaves one of about a millionth.
 LAST_NEWTON_STEP = 1e-3
 MAX_NEWTON_STEPS = 50
+# A task sums up about this many rows at a time, which bounds its memory.
+BLOCK_ROWS = 100_000
+# The side of the largest dense matrix. Traits that do not fit are learned as exactly, in more iterations.
+DENSE_TRAITS = 2_048
 
 # Send this module's functions along with the job, so that executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -47,12 +52,13 @@ class AdditiveModel:
         """The summed effects of an array of trait ids, which is equally long in all rows."""
         if not len(self.ids):
             return F.lit(0.0)
+        # An unknown trait gets the place -1, and with it the 0 at the end.
+        known, effects = pd.Index(self.ids), np.append(self.effects, 0)
 
         @F.arrow_udf("double")
         def summed(lists: pa.Array) -> pa.Array:
-            ids = lists.flatten().to_numpy().reshape(len(lists), -1)
-            places = np.searchsorted(self.ids, ids) % len(self.ids)
-            return pa.array(np.where(self.ids[places] == ids, self.effects[places], 0).sum(axis=1))
+            places = known.get_indexer(lists.flatten().to_numpy())
+            return pa.array(effects[places].reshape(len(lists), -1).sum(axis=1))
 
         return summed(traits)
 
@@ -72,10 +78,10 @@ def traits(factors: Mapping[str, str]) -> Column:
 
 def fit_ridge(rows: DataFrame, target: str, penalty: float, intercept_penalty: float = 0.0) -> AdditiveModel:
     """Minimize the squared errors plus ``penalty`` times the squared effects. Without rows, all is 0."""
-    weighted = rows.selectExpr("traits", target, f"double({'weight' if 'weight' in rows.columns else 1}) AS weight")
-    uses = weighted.select("*", F.posexplode("traits").alias("factor", "trait"))
-    pairs = uses.withColumn("other", F.explode(F.slice("traits", 1, F.col("factor") + 1)))
-    sums = pairs.groupBy("factor", "trait", "other").agg(F.sum("weight"), F.sum(F.col("weight") * F.col(target)))
+    weight = F.zeroifnull(F.col("weight") if "weight" in rows.columns else F.lit(1)).cast("double")
+    weighted = rows.select("traits", weight.alias("weight"), F.zeroifnull(weight * F.col(target)).alias("total"))
+    pairs = weighted.mapInArrow(_pair_sums, "factor int, trait bigint, other bigint, weight double, total double")
+    sums = pairs.groupBy("factor", "trait", "other").agg(F.sum("weight"), F.sum("total"))
     sums = sums.toArrow().sort_by([("trait", "ascending"), ("other", "ascending")])
     return _solve(*(column.to_numpy() for column in sums.columns), penalty, intercept_penalty) if len(sums) else _BLANK
 
@@ -107,6 +113,36 @@ def classify(rows: DataFrame, target: str, is_training: Column, penalty: float =
     raise ConvergenceError(f"{target} was not learned in {MAX_NEWTON_STEPS} steps")
 
 
+def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+    block = []
+    for batch in filter(len, batches):
+        block.append(batch)
+        if sum(map(len, block)) >= BLOCK_ROWS:
+            yield block
+            block = []
+    if block:
+        yield block
+
+
+def _numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The place of each value among the different ones, and those. A hash table that starts small stays in cache."""
+    return pd.factorize(values, size_hint=1_024)
+
+
+def _pair_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per block of rows, the summed ``weight`` and ``total`` of each trait with itself and with each one before it."""
+    for block in _blocks(batches):
+        amounts = {name: np.concatenate([batch[name].to_numpy() for batch in block]) for name in ("weight", "total")}
+        tables = [batch["traits"].flatten().to_numpy().reshape(len(batch), -1).T for batch in block]
+        factors = [_numbered(np.concatenate(parts)) for parts in zip(*tables, strict=True)]
+        for factor, (places, ids) in enumerate(factors):
+            for other_places, other_ids in factors[: factor + 1]:
+                pair_of_row, pairs = _numbered(places * len(other_ids) + other_places)
+                one, two = np.divmod(pairs, len(other_ids))
+                keys = {"factor": np.full(len(pairs), factor, np.int32), "trait": ids[one], "other": other_ids[two]}
+                yield pa.record_batch(keys | {name: np.bincount(pair_of_row, each) for name, each in amounts.items()})
+
+
 def _solve(
     factor: np.ndarray,
     trait: np.ndarray,
@@ -129,23 +165,67 @@ def _solve(
     def times(x: np.ndarray) -> np.ndarray:
         return diagonal * x + np.bincount(one, together * x[two], n + 1) + np.bincount(two, together * x[one], n + 1)
 
-    solution = _conjugate_gradients(times, diagonal, np.append(totals, totals[is_first].sum()))
+    is_finest = np.append(factor == np.bincount(factor).argmax(), False)
+    roughly_solved = _preconditioner(diagonal, one, two, together, is_finest)
+    solution = _conjugate_gradients(times, roughly_solved, diagonal, np.append(totals, totals[is_first].sum()))
     # Moving a constant between a factor's effects and the intercept changes no estimate, so rounding
     # errors collect there. With a free intercept, the exact effects of each factor add up to 0.
     drift = np.bincount(factor, solution[:n]) / np.bincount(factor)
     return AdditiveModel(float(solution[n] + drift.sum()), ids, solution[:n] - drift[factor])
 
 
-def _conjugate_gradients(times: Callable, diagonal: np.ndarray, aim: np.ndarray) -> np.ndarray:
+def _preconditioner(
+    diagonal: np.ndarray, one: np.ndarray, two: np.ndarray, together: np.ndarray, is_finest: np.ndarray
+) -> Callable:
+    """A rough solver for the symmetric matrix with this diagonal and ``together`` between ``one`` and ``two``.
+
+    Factors that say nearly the same, like a wide square and the narrow ones in it, are told apart by the
+    penalty alone, so plain iterations grow in number with the rows. Here the factor with the most traits is
+    eliminated, which is cheap as no row has two of them, and the heaviest other traits are solved directly.
+    """
+    finest, others = np.flatnonzero(is_finest), np.flatnonzero(~is_finest)
+    heavy = others[np.argsort(-diagonal[others], kind="stable")[:DENSE_TRAITS]]
+    n_heavy, n_placed = len(heavy), len(heavy) + len(finest)
+    places = np.full(len(diagonal), n_placed, np.int32)
+    places[np.append(heavy, finest)] = np.arange(n_placed)
+    low, high = np.minimum(places[one], places[two]), np.maximum(places[one], places[two])
+    within, across = high < n_heavy, (low < n_heavy) & (high >= n_heavy) & (high < n_placed)
+    row, column, link = high[across] - n_heavy, low[across], together[across]
+    pivots = diagonal[finest]
+
+    # The margin keeps the matrix positive definite where rounding swallows the penalty.
+    reduced = np.diag(diagonal[heavy] * (1 + 1e-10))
+    reduced[low[within], high[within]] = reduced[high[within], low[within]] = together[within]
+    for start in range(0, len(finest), DENSE_TRAITS):
+        inside = (row >= start) & (row < start + DENSE_TRAITS)
+        strip = np.zeros((min(DENSE_TRAITS, len(finest) - start), n_heavy))
+        strip[row[inside] - start, column[inside]] = link[inside] / np.sqrt(pivots[row[inside]])
+        reduced -= strip.T @ strip
+    inverse_root = np.linalg.inv(np.linalg.cholesky(reduced))
+
+    def roughly_solved(aim: np.ndarray) -> np.ndarray:
+        x = aim / diagonal
+        left = aim[heavy] - np.bincount(column, link * x[finest][row], n_heavy)
+        x[heavy] = inverse_root.T @ (inverse_root @ left)
+        x[finest] -= np.bincount(row, link * x[heavy][column], len(finest)) / pivots
+        return x
+
+    return roughly_solved
+
+
+def _conjugate_gradients(
+    times: Callable, roughly_solved: Callable, diagonal: np.ndarray, aim: np.ndarray
+) -> np.ndarray:
     """The ``x`` with ``times(x) == aim``, for a positive definite matrix with this diagonal."""
-    solution, residual, direction = np.zeros_like(aim), aim, aim / diagonal
-    size = first_size = residual @ direction
+    solution, residual, direction = np.zeros_like(aim), aim, roughly_solved(aim)
+    size, small_enough = residual @ direction, aim @ (aim / diagonal) * RESIDUAL_SHARE**2
     for _ in range(100 * len(aim)):
-        if size <= first_size * RESIDUAL_SHARE**2:
+        if residual @ (residual / diagonal) <= small_enough:
             return solution
         image = times(direction)
         step = size / (direction @ image)
         solution, residual = solution + step * direction, residual - step * image
-        size, size_before = residual @ (residual / diagonal), size
-        direction = residual / diagonal + size / size_before * direction
+        correction = roughly_solved(residual)
+        size, size_before = residual @ correction, size
+        direction = correction + size / size_before * direction
     raise ConvergenceError("the normal equations were not solved")
